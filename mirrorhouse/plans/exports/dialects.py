@@ -43,8 +43,9 @@ def with_dialects(archives: DataFrame) -> DataFrame:
 def _detect_separators(archives: DataFrame) -> DataFrame:
     """The candidate under which the most lines are whole records of one width.
 
-    Only a delimiter that splits the first line counts, so a one-column file with commas in its
-    text stays one column.
+    Properly quoted fields count extra, since they hardly occur by chance under a wrong delimiter.
+    If no delimiter splits the first line, the file has one column and gets the one that splits
+    the fewest other lines.
     """
     settings = {name: F.lit(value) for name, value in _LINE_BY_LINE.items()}
     unpacked = unpack_archives(archives.withColumns(settings))
@@ -72,7 +73,7 @@ def _detect_separators(archives: DataFrame) -> DataFrame:
             quoted_lines="sum(if(width IS NULL, 0, quoted))",
         )
     )
-    scores = scores.withColumn("score", F.expr("if(splits, split_lines, consistency)"))
+    scores = scores.selectExpr("*", "if(splits, split_lines + quoted_lines, -split_lines) AS score")
     best = latest_per_key(scores, ["file_id"], ["splits", "score", "preference"])
     # Lines say little about the quote when values span them, so it is the one seen around fields.
     quotes = scores.join(best, ["file_id", "delimiter"], "left_semi")

@@ -43,6 +43,14 @@ class Reconciliation:
     differences: DataFrame
     extracted: DataFrame | None
 
+    def extraction_totals(self) -> DataFrame:
+        """Per site: how many archives were read, and how many of their CSVs were saved."""
+        if self.extracted is None:
+            counts = named(archives="count(*) + count_if(has_partner)", saved="0L")
+            return self.summary.groupBy("site").agg(*counts)
+        counts = named(archives="count(*)", saved="count_if(status = 'saved')")
+        return self.extracted.groupBy("site").agg(*counts)
+
 
 class ArchivePairs:
     """The left archives and their partners, read and counted once."""
@@ -173,6 +181,7 @@ def _summarize(pairs: DataFrame, singles: DataFrame, wanted: str) -> DataFrame:
             OR ({wanted} AND obstacle IS NOT NULL)) IS TRUE AS failed""",
         "coalesce(edw, 0) AS only_edw",
         "coalesce(dhub, 0) AS only_dhub",
+        "right IS NOT NULL AS has_partner",
         "obstacle",
     )
 

@@ -83,10 +83,12 @@ def _describe(
     within: Sequence[str],
 ) -> DataFrame:
     """The small tables are joined first, so facts are shuffled at most once, by the finer key."""
+    if courses is not None:
+        is_chosen = F.col("orgunitid").isin(*courses)
+        facts, objects, units = (table.where(is_chosen) for table in (facts, objects, units))
     course = [*within, "orgunitid"]
     names = units.selectExpr(*course, "code AS coursecode", "name AS coursename")
-    joined = facts.join(objects.join(names, course), [*course, object_id])
-    return joined if courses is None else joined.where(F.col("orgunitid").isin(*courses))
+    return facts.join(objects.join(names, course), [*course, object_id])
 
 
 def audit_joins(facts: DataFrame, objects: DataFrame, object_id: str, units: DataFrame) -> DataFrame:

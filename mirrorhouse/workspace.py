@@ -30,7 +30,8 @@ def shared_root(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current and (not named or _is_child(current, named)):
         return current
-    context.setCheckpointDir(named or _temporary_root(context))
+    root = named or _temporary_root(context)
+    context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 
