@@ -81,7 +81,7 @@ def _character(code: Column) -> Column:
     impossible = ~code.between(1, 0x10FFFF) | code.between(0xD800, 0xDFFF)
     utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
     return (
-        F.when(impossible, "�")
+        F.when(impossible, "\ufffd")
         .when(code.between(128, 159), F.substring(F.lit(windows), (code - 127).cast("int"), 1))
         .otherwise(F.decode(utf32, "UTF-32"))
     )

@@ -27,7 +27,7 @@ MISSING_TOKENS = (
 )
 
 # Unicode white space other than the plain space, and the four ASCII separator controls.
-_OTHER_SPACES = r"\t-\r\x1c-\x1f\x85\xa0  -     　"
+_OTHER_SPACES = r"\t-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITE_SPACE = f"[ {_OTHER_SPACES}]"
 
 # A lone plain space is already right, and leaving it unmatched makes ordinary prose cheap.

@@ -18,7 +18,7 @@ QUOTES = ('"', "'")
 DEFAULT_DIALECT = {"delimiter": DELIMITERS[0], "quote": QUOTES[0], "has_header": True}
 
 # No text has this noncharacter as its quote, so every physical line becomes a record.
-_LINE_BY_LINE = {"delimiter": ",", "quote": "￿", "has_header": False}
+_LINE_BY_LINE = {"delimiter": ",", "quote": "\uffff", "has_header": False}
 
 
 def detect_dialects(archives: DataFrame) -> DataFrame:

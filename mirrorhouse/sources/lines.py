@@ -23,7 +23,7 @@ from mirrorhouse.workspace import checkpoint, stage
 # Bits of the line number that each level of spans absorbs; the last level takes the other 23.
 SPAN_BITS = (18, 23)
 
-_BOM = "﻿"
+_BOM = "\ufeff"
 _RECORD = ["file_name", "record_no"]
 _SUMMARY = ["file_name", "unit", "flips", "starts_outside", "starts_inside", "extent"]
 _EARLIER = (

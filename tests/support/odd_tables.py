@@ -41,7 +41,7 @@ TEXTS = [
     "two\nlines",
     "two\r\nlines\r\n\r\n",
     "ΟΔΟΣ İstanbul ẞ",
-    "　wide\x1fspace\x85",
+    "\u3000wide\x1fspace\x85",
     "\U0001f600 and ～",
     "～",
     "#hash",
@@ -179,7 +179,7 @@ def _data_set_text(random: Random, header: list[str], rows: list[tuple], pools:
     elif change == 6:
         table.append([*table[1], "overlong"])
     text = csv_text(table, lineterminator=random.choice(["\n", "\r\n", "\r\n"]))
-    return random.choice(["", "", "﻿"]) + text
+    return random.choice(["", "", "\ufeff"]) + text
 
 
 def _broken_files(random: Random) -> dict[str, bytes]:
@@ -191,7 +191,7 @@ def _broken_files(random: Random) -> dict[str, bytes]:
         with_bad_checksum(good),
         csv_zip(b"a,b\n1,\xff\n"),
         csv_zip(""),
-        csv_zip("﻿\r\n\n"),
+        csv_zip("\ufeff\r\n\n"),
         csv_zip("\n\na,b\n"),
         csv_zip('a,b\n5" disk,x\n"q"r,y\n'),
         csv_zip(f'a,b\n1,"{"long, " * 30_000}"\n'),
@@ -231,10 +231,10 @@ def _csv_lines(random: Random) -> list[tuple]:
     typed = _draw(random, 40, ["1", "1.0", "0", "-0.0", ""], ["True", "true"], TIMES, TEXTS)
     noise = "".join(random.choices(['"', '""', ",", ",", "\n", "\n", "\r\n", "x", "é"], k=600))
     files = {
-        "typed.csv": "﻿" + csv_text([["n", "flag", "at", "two\nlines"], *typed, ["short"], []]),
+        "typed.csv": "\ufeff" + csv_text([["n", "flag", "at", "two\nlines"], *typed, ["short"], []]),
         "noise.csv": f"a,b\n{noise}\n",
         "header only.csv": "a,b\n",
-        "header-only.csv": "﻿\r\n\nx,x\n﻿\n1,2\n",
+        "header-only.csv": "\ufeff\r\n\nx,x\n\ufeff\n1,2\n",
         "unclosed.csv": 'a,b\n1,2\n3,"never\nends\n',
         "blank.csv": "\n\r\n",
     }

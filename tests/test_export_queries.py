@@ -171,7 +171,7 @@ def large_files(data_dir):
         if records and records[-1][1].count('"') % 2:
             records[-1][1] += "\n" + line.line_text
         else:
-            records.append([line.line_no, line.line_text.removeprefix("" if records else "﻿")])
+            records.append([line.line_no, line.line_text.removeprefix("" if records else "\ufeff")])
 
     field = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
     for name, records in texts.items():

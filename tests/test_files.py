@@ -73,11 +73,11 @@ def test_reconciling_two_folders(spark, tmp_path):
 
 def test_extraction_keeps_inner_paths_and_stays_inside_its_folder(spark, tmp_path):
     escape = zip_of(("../" * 5 + "escaped.csv", "v\n"))
-    left = folder_of(tmp_path / "l", {"a.zip": zip_of(("in/ner.CSV", "﻿v\r\n")), "b.zip": escape})
+    left = folder_of(tmp_path / "l", {"a.zip": zip_of(("in/ner.CSV", "\ufeffv\r\n")), "b.zip": escape})
     right = folder_of(tmp_path / "r", {"a.zip": column("1"), "c.zip": column()})
     result = reconcile_folders(spark, left, right, str(tmp_path / "out"), extract=True)
     assert files_below(tmp_path / "out" / "extracted" / "default") == {
-        "edw/a.zip/in/ner.CSV": "﻿v\r\n".encode(),
+        "edw/a.zip/in/ner.CSV": "\ufeffv\r\n".encode(),
         "dhub/a.zip/data.csv": b"v\n1",
     }
     assert not list(tmp_path.rglob("escaped.csv"))

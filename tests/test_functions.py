@@ -54,7 +54,7 @@ def test_html_to_text(apply):
         "<p don't>it's</p>": "it's",
         "&amp;lt; &lt;b&gt;": "&lt; <b>",
         "&nosuch; &notaname; &#; & &": "&nosuch; &notaname; &#; & &",
-        "&#0;&#xD800;&#99999999999999999999;": "�" * 3,
+        "&#0;&#xD800;&#99999999999999999999;": "\ufffd" * 3,
         "a<!-- > -->b<![CDATA[c]]><?d?>e": "abe",
         "a<script x='>'>b</style></scripts></SCRIPT >c<scripts>d": "acd",
         "a<style/>b": "ab",

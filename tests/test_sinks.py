@@ -16,7 +16,7 @@ from tests.support.compare import assert_rows
 @pytest.mark.parametrize("single_file", [False, True])
 def test_any_value_survives_an_export(spark, tmp_path, single_file):
     random = Random(1)
-    letters = [*"\",\n\r\\ a#\t'\0é﻿ ", "\r\n", "NULL"]
+    letters = [*"\",\n\r\\ a#\t'\0é\ufeff ", "\r\n", "NULL"]
     texts = [None, *("".join(random.choices(letters, k=random.randrange(6))) for _ in range(3000))]
     numbers = [None, 0.1 + 0.2, 5e-324, 1e7, float("nan"), float("-inf")]
     moments = [None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime(1582, 10, 10)]
