@@ -33,14 +33,14 @@ def looks_like_html(text: Column) -> Column:
     return text.contains("<") & text.rlike(_RICH_TEXT)
 
 
-def strip_html(text: Column) -> Column:
-    """Remove tags, comments, scripts and styles without a separator, then decode entities once."""
-    return let(F.regexp_replace(text, _MARKUP, "$2"), decode_entities)
-
-
 def html_to_text(text: Column) -> Column:
-    """Rich text as folded plain text; ``''`` for null."""
-    return fold_text(strip_html(F.coalesce(text, F.lit(""))))
+    """Rich text as folded plain text; ``''`` for null.
+
+    Tags, comments, scripts and styles go without a separator; then entities are decoded once.
+    """
+    stripped = F.when(text.contains("<"), F.regexp_replace(text, _MARKUP, "$2"))
+    decoded = let(F.coalesce(stripped, text, F.lit("")), decode_entities)
+    return let(decoded, fold_text)
 
 
 def decode_entities(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """Normalizing text so that two exports of one value compare equal."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +28,8 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Unicode white space other than the plain space, and the four ASCII separator controls.
-_OTHER_SPACES = r"\t-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WHITE_SPACE = f"[ {_OTHER_SPACES}]"
-
-# A lone plain space is already right, and leaving it unmatched makes ordinary prose cheap.
-_UNTIDY_SPACE = f" {WHITE_SPACE}++|[{_OTHER_SPACES}]{WHITE_SPACE}*+"
+# Unicode white space, the no-break space included, and the four ASCII separator controls.
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def is_missing(text: Column) -> Column:
@@ -47,12 +45,15 @@ def blank_missing(text: Column) -> Column:
 
 def fold_text(text: Column) -> Column:
     """Collapse each run of white space to one space, trim the ends and lower the case."""
-    return F.lower(F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " ")))
+    # Most values are printable ASCII, and seeing that costs far less than a replacement.
+    is_tidy = text.rlike(r"^[ -~]*+\z") & ~text.contains("  ")
+    collapsed = F.when(is_tidy, text).otherwise(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
+    return F.lower(F.trim(collapsed))
 
 
-def normalize_text(text: Column) -> Column:
-    """The comparable form of a plain text value; never null."""
-    return fold_text(blank_missing(text))
+def normalize_text(text: Column, clean: Callable[[Column], Column] = fold_text) -> Column:
+    """The comparable form of a value: ``''`` if it is missing, else what ``clean`` makes of it."""
+    return F.when(is_missing(text), "").otherwise(clean(text))
 
 
 def canonical_number(text: Column) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.columns import named, quoted
-from mirrorhouse.functions.markup import looks_like_html, strip_html
-from mirrorhouse.functions.text import blank_missing, fold_text
+from mirrorhouse.functions.markup import html_to_text, looks_like_html
+from mirrorhouse.functions.text import fold_text, normalize_text
 
 LEFT_LABEL, RIGHT_LABEL = "from_EDW", "from_DHUB"
 HTML_SAMPLE_ROWS = 10
@@ -40,8 +40,7 @@ def detect_html_columns(
 @lru_cache(maxsize=1024)
 def normalized(path: str, html: bool = False) -> Column:
     """The comparable form of the column or struct field at ``path``; never null."""
-    text = blank_missing(F.col(path))
-    return fold_text(strip_html(text) if html else text)
+    return normalize_text(F.col(path), html_to_text if html else fold_text)
 
 
 def normalize_table(

@@ -1,8 +1,13 @@
 """Finding the minimal keys of many tables at once.
 
-The search goes up one column at a time and looks only at sets whose subsets all failed. A set
-whose largest group of equal rows is ``g`` can't become a key with a column of fewer than ``g``
-values, which settles most wide sets without reading a row.
+The search goes up one column at a time and looks only at sets whose subsets all failed. Each
+candidate then meets three tests, from cheap to costly, and the first that it fails settles it:
+
+1. A set whose largest group of equal rows is ``g`` can't become a key with a column of fewer than
+   ``g`` values. This reads no row.
+2. A file's rows are dealt into shards, and a repeat inside any shard refutes the set. This
+   shuffles each row once, not once per set.
+3. What survives in a file of several shards is checked across all of them.
 """
 
 from functools import reduce
@@ -10,34 +15,36 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from mirrorhouse.functions.columns import named
-from mirrorhouse.operators.joins import lookup_join
-from mirrorhouse.workspace import checkpoint
+from mirrorhouse.session import task_count
+from mirrorhouse.workspace import checkpoint, stage
 
-_SET = ["file_id", "places"]
+_SET = ["file_id", "shards", "places"]
+_SHARD = ["file_id", "shards", "shard"]
 
 
 def minimal_keys(records: DataFrame, max_width: int = 3) -> DataFrame:
     """The smallest column sets that tell a file's distinct ``fields`` apart.
 
-    Gives ``file_id``, ``places`` (from 0, ascending) and ``distinct_rows``. A file with fewer
-    than two distinct records has no keys.
+    ``records`` also says into how many ``shards`` its file is to be dealt. Gives ``file_id``,
+    ``places`` (from 0, ascending) and ``distinct_rows``. A file with fewer than two distinct
+    records has no keys.
     """
-    # Long values are shuffled once per column set, so they travel as their SHA-256.
+    # Long values are compared many times, so their SHA-256 stands for them.
     compact = "transform(fields, v -> if(octet_length(v) < 64, v, sha2(v, 256))) AS fields"
-    rows = checkpoint(records.selectExpr("file_id", compact).distinct())
+    rows = checkpoint(records.selectExpr("file_id", "shards", compact).distinct())
 
-    cells = rows.selectExpr("file_id", "posexplode(fields) AS (place, value)")
-    levels = [checkpoint(_measure(cells.selectExpr("file_id", "array(place) AS places", "value")))]
+    single_columns = rows.selectExpr("file_id", "shards", "size(fields) AS width").distinct()
+    single_columns = single_columns.selectExpr(
+        "file_id", "shards", "explode(transform(sequence(0, width - 1), i -> array(i))) AS places"
+    )
+    levels = [_judge(rows, single_columns.selectExpr("*", "1L AS largest_group"), width=1)]
     columns = levels[0].where("largest_group > 1 AND groups > 1")
     columns = columns.selectExpr("file_id", "places[0] AS place", "groups AS column_values")
     for width in range(2, max_width + 1):
-        candidates = _widen(levels[-1], columns, width)
-        ruled_out = candidates.where("largest_group > 1")
-        measured = _measure(_project(rows, candidates.where("largest_group = 1")))
-        levels.append(checkpoint(measured.unionByName(ruled_out, allowMissingColumns=True)))
+        levels.append(_judge(rows, _widen(levels[-1], columns, width), width))
 
     keys = reduce(DataFrame.unionByName, levels).where("largest_group = 1 AND groups > 1")
-    return keys.selectExpr(*_SET, "groups AS distinct_rows")
+    return keys.selectExpr("file_id", "places", "groups AS distinct_rows")
 
 
 def _widen(sets: DataFrame, columns: DataFrame, width: int) -> DataFrame:
@@ -46,18 +53,33 @@ def _widen(sets: DataFrame, columns: DataFrame, width: int) -> DataFrame:
         sets.where("largest_group > 1")
         .join(columns, "file_id")
         .where("NOT array_contains(places, place)")
-        .groupBy("file_id", *named(places="sort_array(array_append(places, place))"))
+        .groupBy("file_id", "shards", *named(places="sort_array(array_append(places, place))"))
         .agg(*named(subsets="count(*)", largest_group="max(ceil(largest_group / column_values))"))
         .where(f"subsets = {width}")
         .drop("subsets")
     )
 
 
-def _project(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    projected = lookup_join(rows, candidates.select(_SET), "file_id")
-    return projected.selectExpr(*_SET, "transform(places, place -> fields[place]) AS value")
-
+def _judge(rows: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """Each candidate with a lower bound of its ``largest_group``, which is 1 exactly for a key.
 
-def _measure(values: DataFrame) -> DataFrame:
+    ``groups`` is an upper bound of its distinct values, and exact for a key.
+    """
+    values = named(**{f"value_{i}": f"fields[places[{i}]]" for i in range(width)})
     sizes = named(groups="count(*)", largest_group="max(count)")
-    return values.groupBy(*_SET, "value").count().groupBy(_SET).agg(*sizes)
+
+    open_sets = candidates.where("largest_group = 1").selectExpr(
+        *_SET, "explode(sequence(0L, shards - 1)) AS shard"
+    )
+    dealt = rows.selectExpr("*", "pmod(xxhash64(fields), shards) AS shard")
+    in_shards = dealt.repartition(task_count(rows.sparkSession), *_SHARD).join(open_sets, _SHARD)
+    measured = in_shards.groupBy(*_SET, "shard", *values).count().groupBy(_SET).agg(*sizes)
+    ruled_out = candidates.where("largest_group > 1")
+    judged = checkpoint(measured.unionByName(ruled_out, allowMissingColumns=True))
+
+    is_unproven = "largest_group = 1 AND shards > 1"
+    if judged.where(is_unproven).isEmpty():
+        return judged
+    across = rows.join(stage(judged.where(is_unproven).select(_SET)), ["file_id", "shards"])
+    proven = checkpoint(across.groupBy(*_SET, *values).count().groupBy(_SET).agg(*sizes))
+    return judged.where(f"NOT ({is_unproven})").unionByName(proven)

@@ -49,7 +49,11 @@ def _detect_separators(archives: DataFrame) -> DataFrame:
     """
     settings = {name: F.lit(value) for name, value in _LINE_BY_LINE.items()}
     unpacked = unpack_archives(archives.withColumns(settings))
-    lines = unpacked.records().selectExpr("file_id", "record_no", "array_join(fields, ',') AS line")
+    # Without their text most lines look alike, so candidates are tried once per distinct outline.
+    text = f"[^{''.join(DELIMITERS + QUOTES)}]++"
+    outline = F.regexp_replace(F.array_join("fields", ","), text, "x").alias("line")
+    lines = unpacked.records().groupBy("file_id", outline)
+    lines = lines.agg(*named(copies="count(*)", is_first="min(record_no) = 1"))
     candidates = [(delimiter, quote) for delimiter in DELIMITERS for quote in QUOTES]
     readings = [_reading(-rank, *candidate) for rank, candidate in enumerate(candidates)]
     candidate = ["file_id", "preference", "delimiter", "quote"]
@@ -57,13 +61,14 @@ def _detect_separators(archives: DataFrame) -> DataFrame:
         lines.select("*", F.inline(F.array(*readings)))
         .selectExpr(
             *candidate,
-            "record_no = 1 AND contains(bare, delimiter) AS splits_first",
-            "bare != line AS quoted",
+            "copies",
+            "is_first AND contains(bare, delimiter) AS splits_first",
+            "if(bare != line, copies, 0) AS quoted",
             """if(startswith(bare, quote) OR contains(bare, concat(delimiter, quote)), NULL,
                 octet_length(bare) - octet_length(replace(bare, delimiter)) + 1) AS width""",
         )
         .groupBy(*candidate, "width")
-        .agg(*named(lines="count(*)", quoted="count_if(quoted)", splits="bool_or(splits_first)"))
+        .agg(*named(lines="sum(copies)", quoted="sum(quoted)", splits="bool_or(splits_first)"))
     )
     scores = by_width.groupBy(candidate).agg(
         *named(

@@ -80,7 +80,8 @@ def mirror_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_table_keys(spark: SparkSession, data_dir: str, max_width: int = 3) -> DataFrame:
     """The smallest column sets that identify each table's rows, since exports declare no keys."""
     unpacked = unpack_archives(read_archives(spark, data_dir, CURRENT))
-    keys = minimal_keys(unpacked.well_formed(), max_width)
+    records = unpacked.well_formed().withColumnRenamed("block_count", "shards")
+    keys = minimal_keys(records, max_width)
     return keys.join(unpacked.readable, "file_id").selectExpr(
         *PAIR_KEY,
         "array_join(transform(places, place -> place + 1), ',') AS column_positions",

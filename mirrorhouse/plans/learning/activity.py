@@ -26,22 +26,20 @@ def activities(submissions: DataFrame, posts: DataFrame) -> DataFrame:
 def engagement(enrollments: DataFrame, submissions: DataFrame, posts: DataFrame) -> DataFrame:
     """One activity record per learner and course, inactive learners included."""
     learners = enrollments.where("rolename = 'Learner'").select(LEARNER).dropna().distinct()
-    # A learner's set of days is bounded by the calendar, however many rows there are.
-    totals = named(
-        assignment_count="count(DISTINCT dropboxid)",
-        post_count="count(DISTINCT postid)",
-        days="sort_array(collect_set(unix_date(day)))",
-        last_active="max(time)",
-    )
-    active = activities(submissions, posts).groupBy(LEARNER).agg(*totals)
-    return learners.join(active, LEARNER, "left").selectExpr(
-        *LEARNER,
-        "coalesce(assignment_count, 0) AS assignment_count",
-        "coalesce(post_count, 0) AS post_count",
-        "bigint(coalesce(array_size(days), 0)) AS active_days",
-        "last_active",
-        "bigint(array_max(transform(days, (day, i) -> day - get(days, i - 1)))) AS longest_gap_days",
+    done = activities(submissions, posts).dropna(subset=LEARNER)
+    objects = done.select(*LEARNER, "dropboxid", "postid").distinct().groupBy(LEARNER)
+    objects = objects.agg(*named(assignment_count="count(dropboxid)", post_count="count(postid)"))
+    # A learner's window has one row per calendar day, however many activities there are.
+    gap = "datediff(day, lag(day) OVER (PARTITION BY orgunitid, userid ORDER BY day))"
+    days = (
+        done.groupBy(*LEARNER, "day")
+        .agg(*named(time="max(time)"))
+        .selectExpr("*", f"bigint({gap}) AS gap")
+        .groupBy(LEARNER)
+        .agg(*named(active_days="count(day)", last_active="max(time)", longest_gap_days="max(gap)"))
     )
+    records = learners.join(objects, LEARNER, "left").join(days, LEARNER, "left")
+    return records.fillna(0, ENGAGEMENT_COUNTS)
 
 
 def engagement_segments(learners: DataFrame, segments: int = 4) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from mirrorhouse.functions.columns import named
 from mirrorhouse.operators.joins import fan_out_join, lookup_join
 from mirrorhouse.operators.ordering import exact_medians, latest_per_key
+from mirrorhouse.workspace import checkpoint
 
 ASSIGNMENT = ["orgunitid", "dropboxid"]
 ATTEMPTS = [*ASSIGNMENT, "submitterid"]
@@ -43,7 +44,8 @@ def summarize_assignments(summary: DataFrame, submissions: DataFrame) -> DataFra
     Identical rows count once, further attempts separately. The median is exact.
     """
     assignments = due_dates(summary)
-    attempts = submissions.distinct().selectExpr("*", f"{finite('score')} AS points")
+    facts = [*ATTEMPTS, "lastsubmissiondate", "feedbackisread", f"{finite('score')} AS points"]
+    attempts = checkpoint(submissions.distinct().selectExpr(*facts))
     counts = {
         "submission_count": "count(*)",
         "submitter_count": "count(DISTINCT submitterid)",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mirrorhouse import storage
 from mirrorhouse.functions.columns import named
-from mirrorhouse.functions.markup import looks_like_html, strip_html
+from mirrorhouse.functions.markup import html_to_text, looks_like_html
 from mirrorhouse.functions.names import stem, subfolder
 from mirrorhouse.functions.text import blank_missing, fold_text
 from mirrorhouse.functions.times import run_stamp
@@ -100,7 +100,7 @@ class ArchivePairs:
         values = F.zip_with(
             aligned,
             "is_html",
-            lambda text, is_html: fold_text(F.when(is_html, strip_html(text)).otherwise(text)),
+            lambda text, is_html: F.when(is_html, html_to_text(text)).otherwise(fold_text(text)),
         )
         records = self._unpacked.records(sides)
         return records.select(*PAIR_KEY, "is_left", values.alias("field_values"))

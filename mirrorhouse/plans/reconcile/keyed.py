@@ -92,14 +92,15 @@ def merge_export(table: KeyedTable, export: DataFrame, html_columns: Collection[
     others = [name for name in stored.columns if name != key]
     sides = stack_sides(stored.withColumn("row_no", F.lit(0)), export.where(has_key(key)))
 
-    def comparable(side: str) -> Column:
-        return F.array(*(normalized(f"{side}.{quoted(n)}", n in html_columns) for n in others))
+    def agrees(name: str) -> Column:
+        left, right, html = f"left.{quoted(name)}", f"right.{quoted(name)}", name in html_columns
+        if_normalized = normalized(left, html) == normalized(right, html)
+        return F.when(F.expr(f"{left} <=> {right}"), True).otherwise(if_normalized)
 
-    identical = F.expr(" AND ".join(f"left.{name} <=> right.{name}" for name in map(quoted, others)))
     action = (
         F.when(F.isnull("left"), "inserted")
         .when(F.isnull("right"), "retained")
-        .when(identical | (comparable("left") == comparable("right")), "unchanged")
+        .when(F.array_min(F.array(F.lit(True), *map(agrees, others))), "unchanged")
         .otherwise("updated")
     )
     decided = match_by_key(sides, key).withColumn("action", action)

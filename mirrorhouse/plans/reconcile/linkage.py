@@ -7,7 +7,8 @@ Rows that still share a key are the training data. They show:
 3. how often each rule finds the right row when the key is ignored, which gives its confidence.
 
 A row is linked by the strictest rule that finds anything. Each rule is an equality lookup in an
-aggregate of the other side, so no candidate pairs are listed, however many rows look alike.
+aggregate of the other side, so no candidate pairs are listed, however many rows look alike. Rows
+that agree with a counterpart in every column are taken; only the rest try the looser rules.
 """
 
 from collections.abc import Sequence
@@ -42,7 +43,7 @@ def link_keyless_rows(exports: TextExports, key: str, min_confidence: float = 0.
     columns = [name for name in exports.columns if name != key]
     rows = checkpoint(_canonical_rows(exports, key, columns))
     rules = _learn_rules(rows, len(columns))
-    matches = checkpoint(_strictest_matches(rows, rules))
+    matches = checkpoint(_match(rows, rules))
 
     # Laplace's rule of succession: a rule that was never put to the test gets one half.
     tested = matches.where("key IS NOT NULL AND found_key IS NOT NULL AND is_unique")
@@ -102,24 +103,34 @@ def _learn_rules(rows: DataFrame, width: int) -> list[Rule]:
     return sorted(rules, key=lambda rule: (-len(rule), -support[rule], rule))
 
 
-def _strictest_matches(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _match(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every row with the first ``rule`` that finds a row on the other side, and what it found."""
+    [strictest, *looser] = enumerate(rules)
+    twins = checkpoint(_look_up(rows, [strictest]))
+    others = checkpoint(rows.join(twins, _ROW, "left_anti"))
+    found = twins.union(_look_up(others, looser)) if looser else twins
+    keys = rows.selectExpr("NOT is_left AS is_left", "row_no AS found_row_no", "key AS found_key")
+    return rows.drop("hashes").join(found.join(keys, ["is_left", "found_row_no"]), _ROW, "left")
+
+
+def _look_up(rows: DataFrame, numbered_rules: Sequence[tuple[int, Rule]]) -> DataFrame:
+    """The rows that some rule finds a counterpart for, each with the lowest such ``rule``."""
     signatures = ", ".join(
-        f"xxhash64({number}, {', '.join(f'hashes[{place}]' for place in rule)})"
-        for number, rule in enumerate(rules)
+        f"{number}, xxhash64({number}, {', '.join(f'hashes[{place}]' for place in rule)})"
+        for number, rule in numbered_rules
     )
     # Copies of a post are one counterpart. Without a key, equal values identify them.
     signed = rows.selectExpr(
         *_ROW,
         "if(key IS NULL, xxhash64(hashes), xxhash64(key)) AS identity",
-        f"posexplode(array({signatures})) AS (rule, signature)",
+        f"stack({len(numbered_rules)}, {signatures}) AS (rule, signature)",
     )
     counterparts = signed.groupBy("signature", *named(is_left="NOT is_left")).agg(
         *named(found_row_no="max(row_no)", is_unique="min(identity) = max(identity)")
     )
-    strictest = named(
-        rule="min(rule)", found_row_no="min_by(found_row_no, rule)", is_unique="min_by(is_unique, rule)"
+    lowest = named(
+        rule="min(rule)",
+        found_row_no="min_by(found_row_no, rule)",
+        is_unique="min_by(is_unique, rule)",
     )
-    found = lookup_join(signed, counterparts, ["signature", "is_left"]).groupBy(_ROW).agg(*strictest)
-    keys = rows.selectExpr("NOT is_left AS is_left", "row_no AS found_row_no", "key AS found_key")
-    return rows.drop("hashes").join(found.join(keys, ["is_left", "found_row_no"]), _ROW, "left")
+    return lookup_join(signed, counterparts, ["signature", "is_left"]).groupBy(_ROW).agg(*lowest)

@@ -13,6 +13,7 @@ from mirrorhouse.functions.columns import named
 from mirrorhouse.functions.markup import html_to_text
 from mirrorhouse.functions.text import is_missing
 from mirrorhouse.functions.times import parse_time, spreadsheet_time
+from mirrorhouse.workspace import stage
 
 
 def assignments(
@@ -82,13 +83,16 @@ def _describe(
     courses: Collection[int] | None,
     within: Sequence[str],
 ) -> DataFrame:
-    """The small tables are joined first, so facts are shuffled at most once, by the finer key."""
+    """Join the two small tables first and measure the result.
+
+    If it is small enough to broadcast, facts aren't shuffled at all; else once, by the finer key.
+    """
     if courses is not None:
         is_chosen = F.col("orgunitid").isin(*courses)
         facts, objects, units = (table.where(is_chosen) for table in (facts, objects, units))
     course = [*within, "orgunitid"]
     names = units.selectExpr(*course, "code AS coursecode", "name AS coursename")
-    return facts.join(objects.join(names, course), [*course, object_id])
+    return facts.join(stage(objects.join(names, course)), [*course, object_id])
 
 
 def audit_joins(facts: DataFrame, objects: DataFrame, object_id: str, units: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 RUNTIME_SETTINGS = {
     # Split a hot join key over many tasks even if a later step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and formatting text costs much more per shuffled byte than Spark's defaults assume.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A JSON object that repeats a key is valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -66,7 +66,7 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> CsvExpo
     spark = frame.sparkSession
     path = storage.qualify(spark, path)
     if not single_file:
-        frame.write.options(**_FORMAT).csv(path)
+        frame.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_PART).csv(path)
         return CsvExport(spark, path, frame.schema)
     if storage.exists(path):
         raise FileExistsError(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mirrorhouse.operators import diff, graph
 from mirrorhouse.operators.clustering import fit_centers
 from mirrorhouse.operators.joins import fan_out_join
+from mirrorhouse.operators.keys import minimal_keys
 from mirrorhouse.operators.ordering import SortedRows, exact_medians
 from mirrorhouse.operators.similarity import jaccard_join
 from mirrorhouse.session import temporary_settings
@@ -109,6 +110,17 @@ def test_jaccard_join_misses_no_pair(spark, threshold):
     assert_rows(jaccard_join(frame, threshold), expected)
 
 
+@pytest.mark.parametrize("shards", [1, 40])
+def test_minimal_keys_see_repeats_that_no_single_shard_holds(spark, shards):
+    rows = [[n, n % 7, n % 11, n % 13, min(n, 898), 0] for n in range(900)]
+    records = spark.createDataFrame(
+        [(1, shards, list(map(str, row))) for row in rows * 2],
+        "file_id long, shards int, fields array<string>",
+    )
+    expected = [[0], [1, 4], [2, 4], [3, 4], [1, 2, 3]]
+    assert_rows(minimal_keys(records), [(1, places, 900) for places in expected])
+
+
 def test_centers_are_found_from_a_coarse_summary(spark):
     random = np.random.default_rng(0)
     blobs = [random.normal(center, 0.3, (400, 2)) for center in ([0, 0], [0, 4], [6, 6])]
