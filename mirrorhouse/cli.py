@@ -1,32 +1,42 @@
-"""The command line: ``python -m mirrorhouse COMMAND``, or ``spark-submit`` with ``__main__.py``."""
+"""The command line: ``python -m mirrorhouse COMMAND``, or ``spark-submit __main__.py COMMAND``."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirrorhouse.catalog import describe, ready_made_queries
 from mirrorhouse.plans.exports.inventory import count_records
 from mirrorhouse.plans.exports.unpack import unpack_flat
 from mirrorhouse.plans.extracts import listings
 from mirrorhouse.plans.extracts.landing import Landing
 from mirrorhouse.plans.mirror import refresh
+from mirrorhouse.plans.mirror.combine import load_lines
 from mirrorhouse.plans.mirror.store import Mirror
 from mirrorhouse.plans.reconcile.folders import reconcile_folders
 from mirrorhouse.plans.reports.named import export_mirror_queries, standard_queries
 from mirrorhouse.session import create_session
 from mirrorhouse.sources.archives import DEFAULT_SITE, list_archives
+from mirrorhouse.sources.lines import read_lines
+from mirrorhouse.workspace import scratch_space, stage
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], int]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if it finished but had to leave some input out."""
     arguments = _parser().parse_args(argv)
-    return arguments.run(spark or create_session(), arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    with scratch_space():
+        return arguments.run(spark or create_session(), arguments)
 
 
 def _show(result: DataFrame, arguments: Arguments, trouble: str = "false") -> int:
+    result = stage(result)
     result.show(arguments.show, truncate=False)
     return 0 if result.where(trouble).isEmpty() else 1
 
@@ -56,12 +66,21 @@ def _build(spark: SparkSession, arguments: Arguments) -> int:
 def _refresh(spark: SparkSession, arguments: Arguments) -> int:
     """Reload changed archives and drop the tables of removed ones."""
     folders = {arguments.site: arguments.folder}
-    changes = refresh.refresh_from_folder(spark, folders, arguments.mirror, arguments.detect_dialect)
+    changes = refresh.refresh_from_folder(
+        spark, folders, arguments.mirror, arguments.detect_dialect
+    )
     if arguments.row_counts:
         refresh.report_row_counts(Mirror(spark, arguments.mirror), arguments.row_counts)
     return _show(changes, arguments, trouble="action IN ('bad_name', 'unreadable', 'no_csv')")
 
 
+def _load_csv(spark: SparkSession, arguments: Arguments) -> int:
+    """Load unpacked CSV files of any size into the mirror, each parsed by many tasks."""
+    lines = read_lines(spark, arguments.path)
+    columns = load_lines(Mirror(spark, arguments.mirror), lines, arguments.site)
+    return _show(columns, arguments, trouble="dropped_records > 0")
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> int:
     """Export the standard reports for some courses, and any SQL files, as stamped CSV."""
     queries = standard_queries(arguments.course) if arguments.course else {}
@@ -104,8 +123,19 @@ def _unpack(spark: SparkSession, arguments: Arguments) -> int:
     return _show(unpack_flat(archives, arguments.output), arguments)
 
 
+def _run(spark: SparkSession, arguments: Arguments) -> int:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = ready_made_queries()[arguments.name](spark, arguments.data_dir)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+        result = spark.read.schema(result.schema).parquet(arguments.save)
+    return _show(result, arguments)
+
+
 # Every option, as the arguments of ``add_argument``.
 _OPTIONS = {
+    "name": {"choices": ready_made_queries(), "metavar": "QUERY"},
+    "--save": {"metavar": "FOLDER", "help": "also store the result there as Parquet"},
     "--site": {"default": DEFAULT_SITE, "help": "the installation that the files belong to"},
     "--show": {"type": int, "default": 200, "help": "how many result rows to print"},
     "--dataset": {"action": "append", "help": "only this data set; may be repeated"},
@@ -124,8 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mirrorhouse")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, run: Callable[[SparkSession, Arguments], int], usage: str) -> None:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Command, usage: str, **layout) -> None:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **layout)
         command.set_defaults(run=run)
         for argument in [*usage.split(), "--show"]:
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
@@ -134,8 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     add("land", _land, "responses files output --dataset --waves")
     add("build", _build, "folder mirror --site --detect-dialect")
     add("refresh", _refresh, "folder mirror --site --detect-dialect --row-counts")
+    add("load-csv", _load_csv, "path mirror --site")
     add("query", _query, "mirror output --site --course --sql --single-file")
     add("reconcile", _reconcile, "edw dhub output --site --always-diff --extract --single-file")
     add("count", _count, "folder --site")
     add("unpack", _unpack, "folder output --site")
+    listing = {"epilog": describe(), "formatter_class": argparse.RawDescriptionHelpFormatter}
+    add("run", _run, "name data_dir --save", **listing)
     return parser

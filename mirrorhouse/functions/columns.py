@@ -1,6 +1,6 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +11,30 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as columns called by their keywords: ``named(rows="count(*)")``."""
-    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+def each_below(count: Column) -> Column:
+    """One row for each of 0, 1, ... ``count - 1``; ``count`` is at least 1."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def each_of(*alternatives: Mapping[str, Column]) -> Column:
+    """One row for each mapping of column names to values. Unlike a union, this is one pass."""
+    rows = (F.struct(*(value.alias(name) for name, value in row.items())) for row in alternatives)
+    return F.inline(F.array(*rows))
+
+
+def is_true(condition: Column) -> Column:
+    """``condition`` with false in place of null."""
+    return condition.eqNullSafe(True)
+
+
+def sum_where(condition: Column, value: str) -> Column:
+    """The sum of a column over the rows that meet ``condition``; 0 if none does."""
+    return F.sum(F.when(condition, F.col(value)).otherwise(0))
+
+
+def finite(value: Column) -> Column:
+    """A number unless it is NaN or infinite, else null."""
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -38,7 +38,7 @@ def is_strictly_quoted(record: Column) -> Column:
     return ~record.contains('"') | record.rlike(rf"^{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
 
 
-def count_of(text: Column, character: str) -> Column:
+def count_of(text: Column, character: Column | str) -> Column:
     """How often an ASCII character occurs in ``text``."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
@@ -61,3 +61,13 @@ def empty_as_null(fields: Column) -> Column:
 def pick(fields: Column, positions: Column) -> Column:
     """The fields at ``positions`` (from 0), with null where a short record has none."""
     return F.transform(positions, lambda position: F.get(fields, position))
+
+
+def place_of(name: Column, header: Column) -> Column:
+    """Where ``name`` first occurs in a header, from 0; -1 if it doesn't."""
+    return (F.array_position(header, name) - 1).cast("int")
+
+
+def lower_names(header: Column) -> Column:
+    """A header in the form in which SQL matches column names."""
+    return F.transform(header, lambda name: F.lower(name))

@@ -11,32 +11,29 @@ ITEM_PATHS = ("$", "$.Items", "$.Objects")
 _END_MARK = "end of body"
 
 
-def listing_items(body: Column) -> Column:
-    """The items of a listing as ``array<variant>``.
+def listing_items(body: Column, fields: str) -> Column:
+    """The items of a listing as an array of structs with ``fields``; null for a non-object item.
 
     The result is empty for JSON without items, and null if ``body`` is null or not JSON.
     """
+    items_type = f"array<struct<{fields}>>"
     # The parser stops after one value, so a mark behind the body is what exposes trailing text.
     framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
 
     def items(document: Column) -> Column:
-        found = [
-            F.try_variant_get(document, path.replace("$", "$[0]"), "array<variant>")
-            for path in ITEM_PATHS
-        ]
+        paths = [path.replace("$", "$[0]") for path in ITEM_PATHS]
+        found = [F.try_variant_get(document, path, items_type) for path in paths]
         is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.coalesce(*found, F.array().cast("array<variant>")))
+        return F.when(is_whole, F.coalesce(*found, F.array().cast(items_type)))
 
     return let(framed, items)
 
 
-def text_field(item: Column, name: str) -> Column:
-    """A field of a JSON object if it is a string, else null."""
-    value = F.try_variant_get(item, f"$.{name}", "variant")
+def json_text(value: Column) -> Column:
+    """A variant as text if it is a JSON string, else null; a cast would spell out numbers too."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def object_field(item: Column, name: str) -> Column:
-    """A field of a JSON object if it is an object, else null."""
-    is_object = F.try_variant_get(item, f"$.{name}", "map<string,variant>").isNotNull()
-    return F.when(is_object, F.try_variant_get(item, f"$.{name}", "variant"))
+def non_empty_json_text(value: Column) -> Column:
+    """``json_text``, with null for the empty string."""
+    return F.when(value.cast("string") != "", json_text(value))

@@ -21,10 +21,10 @@ _CODE = rf"(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*
 _TAG = rf"/?[a-z]{_ATTRIBUTES}>"
 _DECLARATION = r"(?!!--)[/!?][^>]*+>"
 # Markup that never closes is captured and put back: no text is lost and none is scanned twice.
-_CUT_OFF = r"(<[a-z/!?].*+)"
-_MARKUP = f"(?is)<(?:{_COMMENT}|{_CODE}|{_TAG}|{_DECLARATION})|{_CUT_OFF}"
+_CUT_OFF = r"(?<=(<))([a-z/!?].*+)"
+_MARKUP = f"(?is)<(?:{_COMMENT}|{_CODE}|{_TAG}|{_DECLARATION}|{_CUT_OFF})"
 
-_LEADING_ENTITY = r"^&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+);?"
+_LEADING_ENTITY = r"^(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+);?"
 _FREQUENT_ENTITIES = ("amp;", "nbsp;", "quot;", "lt;", "gt;")
 
 
@@ -38,23 +38,27 @@ def html_to_text(text: Column) -> Column:
 
     Tags, comments, scripts and styles go without a separator; then entities are decoded once.
     """
-    stripped = F.when(text.contains("<"), F.regexp_replace(text, _MARKUP, "$2"))
+    stripped = F.when(text.contains("<"), F.regexp_replace(text, _MARKUP, "$2$3"))
     decoded = let(F.coalesce(stripped, text, F.lit("")), decode_entities)
     return let(decoded, fold_text)
 
 
 def decode_entities(text: Column) -> Column:
     """Decode named and numeric HTML5 entities. Unknown names stay as they are."""
-    pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_entity)
+    pieces = F.transform(
+        F.split(text, "&"),
+        lambda piece, place: F.when(place > 0, _decode_after_ampersand(piece)).otherwise(piece),
+    )
     return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
-def _decode_leading_entity(piece: Column) -> Column:
+def _decode_after_ampersand(piece: Column) -> Column:
     def decode(entity: Column) -> Column:
-        character = F.when(entity.startswith("&#"), let(_code_point(entity), _character)).when(
+        character = F.when(entity.startswith("#"), let(_code_point(entity), _character)).when(
             entity != "", F.try_element_at(_named_entities(), entity)
         )
-        return F.coalesce(F.concat(character, F.substr(piece, F.length(entity) + 1)), piece)
+        rest = F.substr(piece, F.length(entity) + 1)
+        return F.coalesce(F.concat(character, rest), F.concat(F.lit("&"), piece))
 
     return let(F.regexp_extract(piece, _LEADING_ENTITY, 0), decode)
 
@@ -65,14 +69,14 @@ def _named_entities() -> Column:
     names = sorted(
         html5, key=lambda name: (name not in _FREQUENT_ENTITIES, name[:-1] not in name2codepoint)
     )
-    entries = "\x1e".join(f"&{name}\x1f{html5[name]}" for name in names)
+    entries = "\x1e".join(f"{name}\x1f{html5[name]}" for name in names)
     return F.str_to_map(F.lit(entries), F.lit("\x1e"), F.lit("\x1f"))
 
 
 def _code_point(entity: Column) -> Column:
     """The number of a numeric entity. Eight digits are already beyond Unicode in either base."""
-    digits = F.regexp_extract(entity, "^&#[xX]?0*([0-9a-fA-F]{1,8})", 1)
-    return F.when(entity.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+    digits = F.regexp_extract(entity, "^#[xX]?0*([0-9a-fA-F]{1,8})", 1)
+    return F.when(entity.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("long")
 
 
 def _character(code: Column) -> Column:

@@ -31,6 +31,9 @@ MISSING_TOKENS = (
 # Unicode white space, the no-break space included, and the four ASCII separator controls.
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
+# Any run of white space but the single space, which is too frequent to replace by itself.
+_IRREGULAR_SPACE = f"{WHITE_SPACE}(?:{WHITE_SPACE}++|(?<! ))"
+
 
 def is_missing(text: Column) -> Column:
     """Whether ``text`` is null or exactly one of ``MISSING_TOKENS``."""
@@ -47,7 +50,7 @@ def fold_text(text: Column) -> Column:
     """Collapse each run of white space to one space, trim the ends and lower the case."""
     # Most values are printable ASCII, and seeing that costs far less than a replacement.
     is_tidy = text.rlike(r"^[ -~]*+\z") & ~text.contains("  ")
-    collapsed = F.when(is_tidy, text).otherwise(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
+    collapsed = F.when(is_tidy, text).otherwise(F.regexp_replace(text, _IRREGULAR_SPACE, " "))
     return F.lower(F.trim(collapsed))
 
 

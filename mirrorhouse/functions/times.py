@@ -37,7 +37,11 @@ def parse_time(text: Column) -> Column:
 def spreadsheet_time(timestamp: Column) -> Column:
     """A timestamp or date as ``MM/dd/yyyy HH:mm:ss``, which spreadsheets read as a date."""
     iso = timestamp.cast("timestamp_ntz").cast("string")
-    return F.regexp_replace(iso, r"^(.\d++)-(\d\d)-(\d\d)( .{8}).*+", "$2/$3/$1$4")
+    year, month, day = (F.substring(iso, start, size) for start, size in ((1, 4), (6, 2), (9, 2)))
+    usual = F.concat(month, F.lit("/"), day, F.lit("/"), year, F.substring(iso, 11, 9))
+    # A year before 0 or after 9999 starts with a sign and may be longer.
+    signed = F.regexp_replace(iso, r"^(.\d++)-(\d\d)-(\d\d)( .{8}).*+", "$2/$3/$1$4")
+    return F.when(iso >= "0", usual).otherwise(signed)
 
 
 def run_stamp() -> str:

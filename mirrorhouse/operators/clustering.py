@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from mirrorhouse.workspace import checkpoint
 
 MAX_SUMMARY_CELLS = 20_000
+SUMMARY_ATTEMPTS = 16
+SUMMARY_PASSES = 200
 
 
 def fit_centers(
@@ -29,7 +31,8 @@ def fit_centers(
     if not len(cells):
         return np.zeros((1, len(axes)))
     random = np.random.default_rng(seed)
-    attempts = [_fit_summary(cells[:, :-1], cells[:, -1], k, random) for _ in range(16)]
+    means, weights = cells[:, :-1], cells[:, -1]
+    attempts = [_fit_summary(means, weights, k, random) for _ in range(SUMMARY_ATTEMPTS)]
     centers, _ = min(attempts, key=lambda attempt: attempt[1])
     for _ in range(max_passes):
         moved = _means(weighted, axes, [nearest_center(axes, centers)], k)[:, :-1]
@@ -41,17 +44,20 @@ def fit_centers(
 
 def nearest_center(axes: Sequence[str], centers: np.ndarray) -> Column:
     """The index of the center that is closest to the point in the columns ``axes``."""
-    distances = [
-        " + ".join(f"pow({axis} - double('{value}'), 2)" for axis, value in zip(axes, center))
-        for center in centers
+
+    def distance(center: np.ndarray) -> Column:
+        return sum((F.col(axis) - float(value)) ** 2 for axis, value in zip(axes, center))
+
+    choices = [
+        F.struct(distance(center).alias("distance"), F.lit(index).alias("index"))
+        for index, center in enumerate(centers)
     ]
-    choices = ", ".join(f"({sql} AS distance, {i} AS center)" for i, sql in enumerate(distances))
-    return F.expr(f"array_min(array({choices})).center")
+    return F.array_min(F.array(*choices))["index"]
 
 
 def _means(weighted: DataFrame, axes: Sequence[str], keys: list[Column], limit: int) -> np.ndarray:
     """The mean point and the weight of at most ``limit`` groups, sorted."""
-    means = [F.expr(f"sum({axis} * weight) / sum(weight)") for axis in axes]
+    means = [F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in axes]
     groups = weighted.groupBy(keys).agg(*means, F.sum("weight")).limit(limit).collect()
     return np.array(sorted(group[len(keys) :] for group in groups), dtype=float)
 
@@ -79,7 +85,7 @@ def _fit_summary(
         return points[[random.choice(len(points), p=odds / odds.sum())]]
 
     centers = draw(weights)
-    for _ in range(200):
+    for _ in range(SUMMARY_PASSES):
         # This seeds the centers, and later replaces any that lost all its points.
         while len(centers) < min(k, len(points)):
             centers = np.vstack([centers, draw(weights * distances(centers).min(axis=1))])

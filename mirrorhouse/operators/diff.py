@@ -6,7 +6,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named, quoted
+from mirrorhouse.functions.columns import quoted
 from mirrorhouse.functions.markup import html_to_text, looks_like_html
 from mirrorhouse.functions.text import fold_text, normalize_text
 
@@ -46,7 +46,7 @@ def normalized(path: str, html: bool = False) -> Column:
 def normalize_table(
     table: DataFrame, columns: Sequence[str], html_columns: Collection[str] = ()
 ) -> DataFrame:
-    """Blank missing values, strip ``html_columns``, and fold case and white space in ``columns``."""
+    """In ``columns``: blank missing values, strip ``html_columns``, fold case and white space."""
     return table.withColumns(
         {name: normalized(quoted(name), name in html_columns) for name in columns}
     )
@@ -63,7 +63,8 @@ def stack_sides(
     if missing := [name for name in columns if name not in right.columns]:
         raise ValueError(f"the right table lacks the columns {missing}")
     names = [quoted(name) for name in columns]
-    return left.selectExpr(*names, "true AS is_left").union(right.selectExpr(*names, "false"))
+    lefts = left.select(*names, F.lit(True).alias("is_left"))
+    return lefts.union(right.select(*names, F.lit(False)))
 
 
 def count_sides(sides: DataFrame, columns: Sequence[str], *extra: Column) -> DataFrame:
@@ -71,18 +72,21 @@ def count_sides(sides: DataFrame, columns: Sequence[str], *extra: Column) -> Dat
 
     Rows are grouped by their values, not by a hash, and copies merge before the shuffle.
     """
-    counts = named(left_count="count_if(is_left)", right_count="count_if(NOT is_left)")
-    return sides.groupBy(*map(quoted, columns)).agg(*counts, *extra)
+    return sides.groupBy(*map(quoted, columns)).agg(
+        F.count_if("is_left").alias("left_count"),
+        F.count_if(~F.col("is_left")).alias("right_count"),
+        *extra,
+    )
 
 
 def is_single() -> Column:
     """For counted rows: whether the row occurs exactly once in both sides together."""
-    return F.expr("left_count + right_count = 1")
+    return F.col("left_count") + F.col("right_count") == 1
 
 
 def side_label() -> Column:
     """For counted rows that are on one side only: the label of that side."""
-    return F.expr(f"if(left_count > 0, '{LEFT_LABEL}', '{RIGHT_LABEL}')")
+    return F.when(F.col("left_count") > 0, LEFT_LABEL).otherwise(RIGHT_LABEL)
 
 
 def diff_tables(

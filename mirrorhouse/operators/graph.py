@@ -1,19 +1,21 @@
 """Trees, hierarchies and connected components over integer ids.
 
 Every loop needs a number of passes that is logarithmic in the longest path. Passes are staged as
-tables in the shared folder, so a lost executor costs at most part of one pass.
+tables in the shared folder, so a lost executor costs at most part of one pass. Like a partial
+aggregate, each task first shortens the paths that lie within its own rows, which saves passes.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import each_of
 from mirrorhouse.operators.joins import lookup_join
-from mirrorhouse.workspace import ship_package, stage
+from mirrorhouse.tasks import map_chunks
+from mirrorhouse.workspace import stage
 
 # How many rows a task simplifies in memory at a time before the distributed passes.
 CHUNK_ROWS = 2_000_000
@@ -22,32 +24,15 @@ _WALK_SCHEMA = "node bigint, root bigint, depth bigint, next bigint, status stri
 _EDGE_SCHEMA = "graph bigint, high bigint, low bigint"
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    pending, size = [], 0
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            pending.append(batch.slice(start, rows))
-            size += len(pending[-1])
-            if size >= rows:
-                yield pa.Table.from_batches(pending)
-                pending, size = [], 0
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
 def find_roots(nodes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Follow ``parent`` from every distinct ``node``, by pointer doubling.
 
     Gives ``status``, ``root`` and ``depth``. A walk is 'rooted' if it ends at a node without a
     parent, 'orphaned' if the last parent is no node, and else a 'cycle', without root or depth.
     """
-    ship_package(nodes.sparkSession)
-
-    def walk_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_walk_within, _chunks(batches, chunk_rows))
-
     # Ids are mostly issued in order of time, so sorting puts most parents in their child's chunk.
-    walks = stage(nodes.select("node", "parent").orderBy("node").mapInArrow(walk_chunks, _WALK_SCHEMA))
+    ordered = nodes.select("node", "parent").orderBy("node")
+    walks = stage(map_chunks(ordered, _walk_within, _WALK_SCHEMA, chunk_rows))
     ended, open_before = [], None
     while True:
         ended.append(walks.where("status IS NOT NULL"))
@@ -59,12 +44,9 @@ def find_roots(nodes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         walks = stage(_extend_walks(unfinished, reduce(DataFrame.union, ended, unfinished)))
         open_before = open_now
     walks = reduce(DataFrame.union, ended, unfinished.fillna({"status": "cycle"}))
-    return walks.selectExpr(
-        "node",
-        "status",
-        "if(status = 'cycle', NULL, root) AS root",
-        "if(status = 'cycle', NULL, depth) AS depth",
-    )
+    has_end = F.col("status") != "cycle"
+    ends = [F.when(has_end, F.col(name)).alias(name) for name in ("root", "depth")]
+    return walks.select("node", "status", *ends)
 
 
 def _walk_within(chunk: pa.Table) -> pa.RecordBatch:
@@ -93,32 +75,35 @@ def _walk_within(chunk: pa.Table) -> pa.RecordBatch:
 
 
 def _extend_walks(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
-    onward = walks.selectExpr("node AS next", "(root, depth, next, status) AS onward")
-    return unfinished.join(onward, "next", "left").selectExpr(
+    """Continue each unfinished walk with the walk that starts at its ``next`` node."""
+    onward = walks.select(
+        F.col("node").alias("next"), F.struct("root", "depth", "next", "status").alias("onward")
+    )
+    return unfinished.join(onward, "next", "left").select(
         "node",
-        "coalesce(onward.root, root) AS root",
-        "depth + coalesce(onward.depth + 1, 0) AS depth",
-        "onward.next AS next",
-        "if(onward IS NULL, 'orphaned', onward.status) AS status",
+        F.coalesce("onward.root", "root").alias("root"),
+        (F.col("depth") + F.zeroifnull(F.col("onward.depth") + 1)).alias("depth"),
+        "onward.next",
+        F.when(F.isnull("onward"), "orphaned").otherwise(F.col("onward.status")).alias("status"),
     )
 
 
 def ancestors(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with each other node above it, once, from edges of ``node`` and ``parent``.
+    """Every ``node`` with each ``ancestor`` above it, once, from edges of ``node`` and ``parent``.
 
     Nodes may have several parents, and edges may loop. Each pass doubles the distance covered.
     """
-    first_steps = edges.where("node != parent").selectExpr("node", "parent AS ancestor", "1L AS steps")
-    paths, reach = stage(first_steps.distinct()), 1
-    while not (longest := paths.where(f"steps = {reach}")).isEmpty():
+    parents = edges.where("node != parent").select("node", F.col("parent").alias("ancestor"))
+    paths, reach = stage(parents.distinct().withColumn("steps", F.lit(1))), 1
+    while not (longest := paths.where(F.col("steps") == reach)).isEmpty():
         longer = (
-            longest.selectExpr("node", "ancestor AS via")
+            longest.select("node", F.col("ancestor").alias("via"))
             .join(paths.withColumnRenamed("node", "via"), "via")
             .where("node != ancestor")
-            .selectExpr("node", "ancestor", f"steps + {reach} AS steps")
+            .select("node", "ancestor", F.col("steps") + reach)
         )
-        shortest = paths.union(longer).groupBy("node", "ancestor").agg(*named(steps="min(steps)"))
-        paths, reach = stage(shortest), 2 * reach
+        routes = paths.union(longer).groupBy("node", "ancestor")
+        paths, reach = stage(routes.agg(F.min("steps").alias("steps"))), 2 * reach
     return paths.drop("steps")
 
 
@@ -129,16 +114,13 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
     than that smallest one. Graphs that one chunk doesn't settle go through the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    ship_package(edges.sparkSession)
-
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_stars_within, _chunks(batches, chunk_rows))
-
-    pending = edges.where("a != b").selectExpr("graph", "greatest(a, b) AS high", "least(a, b) AS low")
+    pending = edges.where("a != b").select(
+        "graph", F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    )
     settled = []
     while True:
         ordered = pending.distinct().orderBy("graph", "high", "low")
-        stars = stage(ordered.mapInArrow(contract_chunks, _EDGE_SCHEMA))
+        stars = stage(map_chunks(ordered, _stars_within, _EDGE_SCHEMA, chunk_rows))
         tangled = stage(_tangled_graphs(stars))
         if tangled.isEmpty():
             return reduce(DataFrame.union, settled, stars).toDF("graph", "node", "component")
@@ -148,14 +130,16 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
 
 def _stars_within(chunk: pa.Table) -> pa.RecordBatch:
     """Replace a chunk's edges by one from each node to the smallest node that they link it to."""
-    graph = chunk["graph"].to_numpy()
-    graphs, graph_rank = np.unique(graph, return_inverse=True)
+    # A vertex is a node within a graph; vertices are numbered in that order.
+    graphs, graph_rank = np.unique(chunk["graph"].to_numpy(), return_inverse=True)
     ends = np.concatenate([chunk["high"].to_numpy(), chunk["low"].to_numpy()])
     nodes, node_rank = np.unique(ends, return_inverse=True)
-    vertices, vertex = np.unique(np.tile(graph_rank, 2) * len(nodes) + node_rank, return_inverse=True)
+    codes, vertex = np.unique(np.tile(graph_rank, 2) * len(nodes) + node_rank, return_inverse=True)
+    graph_of, node_of = graphs[codes // len(nodes)], nodes[codes % len(nodes)]
 
-    label = np.arange(len(vertices))
-    a, b = vertex[: len(graph)], vertex[len(graph) :]
+    # Hook the higher end of each edge to the lower one, flatten, and go on with the open edges.
+    label = np.arange(len(codes))
+    a, b = np.split(vertex, 2)
     while len(a):
         np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(jumped := label[label], label):
@@ -163,37 +147,38 @@ def _stars_within(chunk: pa.Table) -> pa.RecordBatch:
         apart = label[a] != label[b]
         a, b = label[a][apart], label[b][apart]
 
-    moved = label != np.arange(len(vertices))
+    moved = label != np.arange(len(codes))
     return pa.record_batch(
-        {
-            "graph": graphs[vertices[moved] // len(nodes)],
-            "high": nodes[vertices[moved] % len(nodes)],
-            "low": nodes[vertices[label[moved]] % len(nodes)],
-        }
+        {"graph": graph_of[moved], "high": node_of[moved], "low": node_of[label[moved]]}
     )
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("graph", "stack(2, high, low, low, high) AS (node, neighbor)")
+    high, low = F.col("high"), F.col("low")
+    directions = each_of({"node": high, "neighbor": low}, {"node": low, "neighbor": high})
+    return edges.select("graph", directions)
 
 
 def _tangled_graphs(edges: DataFrame) -> DataFrame:
     """The graphs that aren't stars yet: some node has a lower neighbor and another neighbor."""
-    degrees = named(lower="count_if(neighbor < node)", degree="count(*)")
-    nodes = _both_ways(edges).groupBy("graph", "node").agg(*degrees)
-    return nodes.where("lower > 0 AND degree > 1").select("graph").distinct()
+    neighbors = _both_ways(edges).groupBy("graph", "node")
+    nodes = neighbors.agg(F.min("neighbor").alias("lowest"), F.count("*").alias("degree"))
+    return nodes.where("lowest < node AND degree > 1").select("graph").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbors to the lowest of it and its neighbors."""
     links = _both_ways(edges)
-    lowest = links.groupBy("graph", "node").agg(*named(lowest="min(neighbor)"))
-    relinked = lookup_join(links.where("neighbor > node"), lowest, ["graph", "node"])
-    return relinked.selectExpr("graph", "neighbor AS high", "least(node, lowest) AS low")
+    lowest = links.groupBy("graph", "node").agg(F.min("neighbor").alias("lowest"))
+    return lookup_join(links.where("neighbor > node"), lowest, ["graph", "node"]).select(
+        "graph", F.col("neighbor").alias("high"), F.least("node", "lowest").alias("low")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbors to the lowest of them."""
-    lowest = edges.groupBy("graph", "high").agg(*named(lowest="min(low)"))
-    relinked = lookup_join(edges, lowest, ["graph", "high"])
-    return relinked.selectExpr("graph", "if(low = lowest, high, low) AS high", "lowest AS low")
+    lowest = edges.groupBy("graph", "high").agg(F.min("low").alias("lowest"))
+    other_end = F.coalesce(F.nullif(F.col("low"), F.col("lowest")), "high")
+    return lookup_join(edges, lowest, ["graph", "high"]).select(
+        "graph", other_end.alias("high"), F.col("lowest").alias("low")
+    )

@@ -3,35 +3,36 @@
 ``files`` has a ``file_id`` and a ``header``; ``records`` has a ``file_id`` and ``fields``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named, quoted
+from mirrorhouse.functions.columns import quoted, sum_where
 from mirrorhouse.functions.times import parse_time
 from mirrorhouse.functions.types import fitting_types, type_name
 
 _COLUMN = ["file_id", "place"]
 
 
-def _values(records: DataFrame) -> DataFrame:
-    return records.selectExpr("file_id", "posexplode(fields) AS (place, value)").where("value != ''")
+def _cells(records: DataFrame) -> DataFrame:
+    return records.select("file_id", F.posexplode("fields").alias("place", "value"))
 
 
 def _judge_columns(records: DataFrame) -> DataFrame:
     """``column_type`` and ``value_count`` of the columns that have values."""
-    common_type = type_name(F.col("bits")).alias("column_type")
+    common_types = F.bit_and(fitting_types(F.col("value")))
     return (
-        _values(records)
+        _cells(records)
+        .where(F.col("value") != "")
         .groupBy(_COLUMN)
-        .agg(F.bit_and(fitting_types(F.col("value"))).alias("bits"), *named(value_count="count(*)"))
-        .select(*_COLUMN, common_type, "value_count")
+        .agg(common_types.alias("bits"), F.count("*").alias("value_count"))
+        .select(*_COLUMN, type_name(F.col("bits")).alias("column_type"), "value_count")
     )
 
 
 def _header_columns(files: DataFrame) -> DataFrame:
-    columns = files.selectExpr("*", "posexplode(header) AS (place, name)")
-    numbered = columns.selectExpr("*", "bigint(place + 1) AS column_no", "name AS column_name")
-    return numbered.drop("header", "name")
+    columns = files.select("*", F.posexplode("header").alias("place", "name"))
+    numbered = {"column_no": (F.col("place") + 1).cast("bigint"), "column_name": F.col("name")}
+    return columns.withColumns(numbered).drop("header", "name")
 
 
 def infer_columns(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -42,12 +43,19 @@ def infer_columns(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def infer_schemas(files: DataFrame, records: DataFrame) -> DataFrame:
     """``files`` with the arrays ``column_types`` and ``value_counts``, in header order."""
-    by_place = "map_from_entries(collect_list((place, (column_type, value_count))))"
-    judged = _judge_columns(records).groupBy("file_id").agg(*named(judged=by_place))
-    return files.join(judged, "file_id", "left").selectExpr(
+    verdict = F.struct("place", F.struct("column_type", "value_count"))
+    by_place = F.map_from_entries(F.collect_list(verdict)).alias("verdicts")
+    judged = _judge_columns(records).groupBy("file_id").agg(by_place)
+
+    def in_header_order(fact: str, default: str | int) -> Column:
+        return F.transform(
+            "header", lambda _, place: F.coalesce(F.col("verdicts")[place][fact], F.lit(default))
+        )
+
+    return files.join(judged, "file_id", "left").select(
         *files.columns,
-        "transform(header, (_, i) -> coalesce(judged[i].column_type, 'string')) AS column_types",
-        "transform(header, (_, i) -> coalesce(judged[i].value_count, 0)) AS value_counts",
+        in_header_order("column_type", "string").alias("column_types"),
+        in_header_order("value_count", 0).alias("value_counts"),
     )
 
 
@@ -68,19 +76,20 @@ def infer_types(table: DataFrame) -> DataFrame:
 
 def profile_columns(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row per file and column with exact counts, the longest length and the commonest value."""
-    cells = records.selectExpr("file_id", "posexplode(fields) AS (place, value)")
-    statistics = named(
-        row_count="sum(count)",
-        null_count="sum(if(value = '', count, 0))",
-        distinct_count="count_if(value != '')",
-        max_length="bigint(nullif(max(length(value)), 0))",
-        top="min(if(value != '', (-count AS rank, value, count), NULL))",
+    frequencies = _cells(records).groupBy(*_COLUMN, "value").count()
+    is_empty = F.col("value") == ""
+    commonest_first = F.struct(-F.col("count"), "value", "count")
+    profiles = frequencies.groupBy(_COLUMN).agg(
+        F.sum("count").alias("row_count"),
+        sum_where(is_empty, "count").alias("null_count"),
+        F.count_if(~is_empty).alias("distinct_count"),
+        F.max(F.when(~is_empty, F.length("value"))).cast("bigint").alias("max_length"),
+        F.min(F.when(~is_empty, commonest_first)).alias("top"),
     )
-    profiles = cells.groupBy(*_COLUMN, "value").count().groupBy(_COLUMN).agg(*statistics)
     return (
         _header_columns(files)
         .join(profiles, _COLUMN, "left")
         .fillna(0, ["row_count", "null_count", "distinct_count"])
-        .selectExpr("*", "top.value AS top_value", "top.count AS top_count")
+        .withColumns({"top_value": F.col("top.value"), "top_count": F.col("top.count")})
         .drop("place", "top")
     )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import each_below
+from mirrorhouse.operators.diff import count_sides, stack_sides
 from mirrorhouse.session import task_count
 from mirrorhouse.workspace import stage
 
@@ -34,19 +35,19 @@ def fan_out_join(
     key's rows are salted into as many tiles as its counts need; rare keys aren't copied at all.
     """
     keys = list(on)
-    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    tiles = named(
-        left_tiles=f"ceil(count_if(is_left) / {tile_rows})",
-        right_tiles=f"ceil(count_if(NOT is_left) / {tile_rows})",
-    )
-    grid = stage(sides.groupBy(keys).agg(*tiles).where("left_tiles > 0 AND right_tiles > 0"))
+    counts = count_sides(stack_sides(left, right, keys), keys)
+    tiles = [
+        F.ceil(F.col(f"{side}_count") / tile_rows).alias(f"{side}_tiles")
+        for side in ("left", "right")
+    ]
+    grid = stage(counts.where("left_count > 0 AND right_count > 0").select(*keys, *tiles))
     tile = [*keys, "left_tile", "right_tile"]
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         placed = side.join(grid, keys).select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), f"{own}_tiles").alias(f"{own}_tile"),
-            F.expr(f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile"),
+            each_below(F.col(f"{other}_tiles")).alias(f"{other}_tile"),
         )
         return placed.repartition(task_count(side.sparkSession), *tile)
 

@@ -12,14 +12,16 @@ candidate then meets three tests, from cheap to costly, and the first that it fa
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import each_below
 from mirrorhouse.session import task_count
 from mirrorhouse.workspace import checkpoint, stage
 
-_SET = ["file_id", "shards", "places"]
-_SHARD = ["file_id", "shards", "shard"]
+_FILE = ["file_id", "shards"]
+_SET = [*_FILE, "places"]
+_SHARD = [*_FILE, "shard"]
 
 
 def minimal_keys(records: DataFrame, max_width: int = 3) -> DataFrame:
@@ -29,34 +31,41 @@ def minimal_keys(records: DataFrame, max_width: int = 3) -> DataFrame:
     ``places`` (from 0, ascending) and ``distinct_rows``. A file with fewer than two distinct
     records has no keys.
     """
-    # Long values are compared many times, so their SHA-256 stands for them.
-    compact = "transform(fields, v -> if(octet_length(v) < 64, v, sha2(v, 256))) AS fields"
-    rows = checkpoint(records.selectExpr("file_id", "shards", compact).distinct())
+    compact = records.select(*_FILE, F.transform("fields", _short_form).alias("fields"))
+    shard = F.pmod(F.xxhash64("fields"), "shards").cast("int")
+    rows = checkpoint(compact.distinct().withColumn("shard", shard))
 
-    single_columns = rows.selectExpr("file_id", "shards", "size(fields) AS width").distinct()
-    single_columns = single_columns.selectExpr(
-        "file_id", "shards", "explode(transform(sequence(0, width - 1), i -> array(i))) AS places"
+    widths = rows.select(*_FILE, F.size("fields").alias("width")).distinct()
+    single_columns = widths.withColumn("place", each_below(F.col("width"))).select(
+        *_FILE, F.array("place").alias("places"), F.lit(1).alias("largest_group")
     )
-    levels = [_judge(rows, single_columns.selectExpr("*", "1L AS largest_group"), width=1)]
+    levels = [_judge(rows, single_columns, width=1)]
     columns = levels[0].where("largest_group > 1 AND groups > 1")
     columns = columns.selectExpr("file_id", "places[0] AS place", "groups AS column_values")
     for width in range(2, max_width + 1):
         levels.append(_judge(rows, _widen(levels[-1], columns, width), width))
 
     keys = reduce(DataFrame.unionByName, levels).where("largest_group = 1 AND groups > 1")
-    return keys.selectExpr("file_id", "places", "groups AS distinct_rows")
+    return keys.select("file_id", "places", F.col("groups").alias("distinct_rows"))
+
+
+def _short_form(value: Column) -> Column:
+    """Long values are compared many times, so their SHA-256, of 64 digits, stands for them."""
+    return F.when(F.octet_length(value) < 64, value).otherwise(F.sha2(value, 256))
 
 
 def _widen(sets: DataFrame, columns: DataFrame, width: int) -> DataFrame:
     """Sets of ``width`` columns with no key inside, and a lower bound of their largest group."""
+    wider = F.sort_array(F.array_append("places", F.col("place")))
+    bound = F.ceil(F.col("largest_group") / F.col("column_values"))
     return (
         sets.where("largest_group > 1")
         .join(columns, "file_id")
-        .where("NOT array_contains(places, place)")
-        .groupBy("file_id", "shards", *named(places="sort_array(array_append(places, place))"))
-        .agg(*named(subsets="count(*)", largest_group="max(ceil(largest_group / column_values))"))
-        .where(f"subsets = {width}")
-        .drop("subsets")
+        .where(~F.array_contains("places", F.col("place")))
+        .groupBy(*_FILE, wider.alias("places"))
+        .agg(F.count("*").alias("failed_subsets"), F.max(bound).alias("largest_group"))
+        .where(F.col("failed_subsets") == width)
+        .drop("failed_subsets")
     )
 
 
@@ -65,21 +74,24 @@ def _judge(rows: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
 
     ``groups`` is an upper bound of its distinct values, and exact for a key.
     """
-    values = named(**{f"value_{i}": f"fields[places[{i}]]" for i in range(width)})
-    sizes = named(groups="count(*)", largest_group="max(count)")
-
-    open_sets = candidates.where("largest_group = 1").selectExpr(
-        *_SET, "explode(sequence(0L, shards - 1)) AS shard"
-    )
-    dealt = rows.selectExpr("*", "pmod(xxhash64(fields), shards) AS shard")
-    in_shards = dealt.repartition(task_count(rows.sparkSession), *_SHARD).join(open_sets, _SHARD)
-    measured = in_shards.groupBy(*_SET, "shard", *values).count().groupBy(_SET).agg(*sizes)
+    open_sets = candidates.where("largest_group = 1").select(_SET)
+    dealt = rows.repartition(task_count(rows.sparkSession), *_SHARD)
+    in_shards = dealt.join(open_sets.withColumn("shard", each_below(F.col("shards"))), _SHARD)
     ruled_out = candidates.where("largest_group > 1")
+    measured = _measure_groups(in_shards, width, "shard")
     judged = checkpoint(measured.unionByName(ruled_out, allowMissingColumns=True))
 
-    is_unproven = "largest_group = 1 AND shards > 1"
+    is_unproven = (F.col("largest_group") == 1) & (F.col("shards") > 1)
     if judged.where(is_unproven).isEmpty():
         return judged
-    across = rows.join(stage(judged.where(is_unproven).select(_SET)), ["file_id", "shards"])
-    proven = checkpoint(across.groupBy(*_SET, *values).count().groupBy(_SET).agg(*sizes))
-    return judged.where(f"NOT ({is_unproven})").unionByName(proven)
+    across = rows.join(stage(judged.where(is_unproven).select(_SET)), _FILE)
+    return judged.where(~is_unproven).unionByName(checkpoint(_measure_groups(across, width)))
+
+
+def _measure_groups(rows_by_set: DataFrame, width: int, *within: str) -> DataFrame:
+    """Per set: the number of ``groups`` of rows that agree in it, and the ``largest_group``."""
+    values = [F.col("fields")[F.col("places")[i]].alias(f"value_{i}") for i in range(width)]
+    groups = rows_by_set.groupBy(*_SET, *within, *values).count()
+    return groups.groupBy(_SET).agg(
+        F.count("*").alias("groups"), F.max("count").alias("largest_group")
+    )

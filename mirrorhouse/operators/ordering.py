@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named, quoted
+from mirrorhouse.functions.columns import quoted
 from mirrorhouse.workspace import checkpoint
 
 
@@ -22,17 +22,21 @@ class SortedRows:
         self._group = list(group_by) or ["_whole"]
         ordered = frame.orderBy(*group_by, *self._order)
         # Range bounds come from a sample, so slices are stable only once they are stored.
-        self._sliced = checkpoint(
-            ordered.select("*", *named(_slice="spark_partition_id()", _whole="0"))
-        )
+        marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        self._sliced = checkpoint(ordered.withColumns({**marks, "_whole": F.lit(0)}))
 
     @property
     def rows(self) -> DataFrame:
         """The rows, in order from the first partition to the last."""
         return self._sliced.select(self._columns)
 
+    def positioned(self, slice_no: str, position: str) -> DataFrame:
+        """Add each row's slice, and a number that rises with the order but has gaps; no shuffle."""
+        marks = F.col("_slice").alias(slice_no), F.col("_position").alias(position)
+        return self._sliced.select(*self._columns, *marks)
+
     def with_running_total(self, name: str, weight: Column, total: str | None = None) -> DataFrame:
-        """Add the sum of ``weight`` up to and including each row, and maybe its group's ``total``."""
+        """Add the sum of ``weight`` through each row, and on request its group's ``total``."""
         in_slice = [*self._group, "_slice"]
         slices = self._sliced.groupBy(in_slice).agg(F.sum(weight).alias("_sum"))
         group = Window.partitionBy(self._group)

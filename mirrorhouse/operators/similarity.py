@@ -6,9 +6,11 @@ hashed into ``k`` classes, two of these fall into one class. So only sets that s
 rare tokens are compared, and text that many rows have in common brings none of them together.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import each_below, once
+from mirrorhouse.operators.diff import count_sides
 from mirrorhouse.operators.joins import fan_out_join, lookup_join
 from mirrorhouse.session import task_count
 from mirrorhouse.workspace import checkpoint
@@ -24,44 +26,47 @@ def jaccard_join(sets: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("the threshold must be above 0 and at most 1")
     sets = checkpoint(sets)
     signatures = checkpoint(_signatures(_rarest_first(sets), threshold))
+    matches = fan_out_join(*_split_sides(signatures, "id", "size"), ["signature"])
+    size_ratio = F.least("left_size", "right_size") / F.greatest("left_size", "right_size")
+    candidates = matches.where(size_ratio >= threshold).select("left_id", "right_id").distinct()
 
-    def side(frame: DataFrame, name: str, *columns: str) -> DataFrame:
-        rows = frame.where("is_left" if name == "left" else "NOT is_left").drop("is_left")
-        return rows.withColumnsRenamed({column: f"{name}_{column}" for column in columns})
-
-    matches = fan_out_join(
-        side(signatures, "left", "id", "size"), side(signatures, "right", "id", "size"), ["signature"]
-    )
+    lefts, rights = _split_sides(sets, "id", "tokens")
+    either = F.size("left_tokens") + F.size("right_tokens") - F.col("shared")
     return (
-        matches.where(f"least(left_size, right_size) / greatest(left_size, right_size) >= {threshold}")
-        .select("left_id", "right_id")
-        .distinct()
-        .join(side(sets, "left", "id", "tokens"), "left_id")
-        .join(side(sets, "right", "id", "tokens"), "right_id")
-        .selectExpr("*", "size(array_intersect(left_tokens, right_tokens)) AS shared")
-        .selectExpr(
-            "left_id",
-            "right_id",
-            "shared / (size(left_tokens) + size(right_tokens) - shared) AS similarity",
-        )
-        .where(f"similarity >= {threshold}")
+        candidates.join(lefts, "left_id")
+        .join(rights, "right_id")
+        .withColumn("shared", once(F.size(F.array_intersect("left_tokens", "right_tokens"))))
+        .select("left_id", "right_id", (F.col("shared") / either).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
     )
 
 
+def _split_sides(frame: DataFrame, *columns: str) -> list[DataFrame]:
+    """The left and the right rows, each with its side's name before those of ``columns``."""
+    return [
+        frame.where(F.col("is_left") == (side == "left"))
+        .drop("is_left")
+        .withColumnsRenamed({column: f"{side}_{column}" for column in columns})
+        for side in ("left", "right")
+    ]
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """Each set's ``size``, and as ``ranked`` the hashes of its tokens that both sides have.
 
     Tokens of one side only count as the rarest. They can't be shared, so they aren't listed.
     """
-    tokens = sets.selectExpr("is_left", "id", "size(tokens) AS size", "explode(tokens) AS token")
-    tokens = tokens.selectExpr("is_left", "id", "size", "xxhash64(token) AS token")
-    pairings = named(pairings="double(count_if(is_left)) * count_if(NOT is_left)")
-    common = tokens.groupBy("token").agg(*pairings).where("pairings > 0")
+    tokens = sets.select(
+        "is_left", "id", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
+    ).withColumn("token", F.xxhash64("token"))
+    pairings = F.col("left_count").cast("double") * F.col("right_count")
+    frequencies = count_sides(tokens, ["token"]).select("token", pairings.alias("pairings"))
+    ranked = F.sort_array(F.collect_list(F.struct("pairings", "token")))["token"]
     return (
-        lookup_join(tokens, common, "token")
+        lookup_join(tokens, frequencies.where("pairings > 0"), "token")
         .repartition(task_count(sets.sparkSession), "is_left", "id")
         .groupBy("is_left", "id", "size")
-        .agg(*named(ranked="sort_array(collect_list((pairings, token))).token"))
+        .agg(ranked.alias("ranked"))
     )
 
 
@@ -72,32 +77,32 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
     pair decides the ``level``, so a right set signs for each level that a partner may have. At
     level 0 one shared token is enough, and a token pairs with itself.
     """
-
-    def least_overlap(size: str) -> str:
-        return f"int(ceil({size} * {threshold}D - 1e-9))"
-
-    def level(overlap: str) -> str:
-        return f"if({overlap} <= 1, 0, greatest(1, int((length(bin({overlap})) - 1) div 2)))"
-
-    own = level("overlap")
-    lowest, highest = level(least_overlap("overlap")), level("size")
-    fronts = (
-        sets.selectExpr("*", f"{least_overlap('size')} AS overlap")
-        .where("size(ranked) >= overlap")
-        .selectExpr("*", f"explode(if(is_left, array({own}), sequence({lowest}, {highest}))) AS level")
-        .selectExpr("*", "if(level = 0, 0, shiftleft(1, 2 * (level - 1))) AS classes")
-        .selectExpr("*", "explode(sequence(0, greatest(classes - 1, 0))) AS class")
-        .selectExpr(
-            "is_left",
-            "id",
-            "size",
-            "level",
-            "explode(array(filter(slice(ranked, 1, size(ranked) - overlap + classes + 1),"
-            " token -> pmod(token, greatest(classes, 1)) = class))) AS front",
-        )
-    )
+    size, overlap, level, classes = map(F.col, ("size", "overlap", "level", "classes"))
+    partner_levels = F.sequence(_level(_least_overlap(overlap, threshold)), _level(size))
+    levels = F.when(F.col("is_left"), F.array(_level(overlap))).otherwise(partner_levels)
+    must_share = F.when(level == 0, 1).otherwise(classes + 1)
+    front = F.slice("ranked", 1, F.size("ranked") - overlap + must_share)
+    in_class = F.filter(front, lambda token: F.pmod(token, classes) == F.col("class"))
+    seconds = F.when(level == 0, F.array("first")).otherwise(F.slice("front", 1, F.col("place")))
     return (
-        fronts.selectExpr("*", "posexplode(front) AS (place, first)")
-        .selectExpr("*", "explode(if(level = 0, array(first), slice(front, 1, place))) AS second")
-        .selectExpr("is_left", "id", "size", "xxhash64(level, first, second) AS signature")
+        sets.withColumn("overlap", _least_overlap(size, threshold))
+        .where(F.size("ranked") >= overlap)
+        .withColumn("level", F.explode(levels))
+        .withColumn("classes", F.ceil(F.pow(F.lit(4), level - 1)).cast("int"))
+        .withColumn("class", each_below(classes))
+        .withColumn("front", once(in_class))
+        .select("*", F.posexplode("front").alias("place", "first"))
+        .withColumn("second", F.explode(seconds))
+        .select("is_left", "id", "size", F.xxhash64("level", "first", "second").alias("signature"))
     )
+
+
+def _least_overlap(size: Column, threshold: float) -> Column:
+    """How many tokens a set shares with any similar one; the margin absorbs rounding errors."""
+    return F.ceil(size * threshold - 1e-9).cast("int")
+
+
+def _level(overlap: Column) -> Column:
+    """Level ``n`` has ``4 ** (n - 1)`` classes, about a quarter of the overlap at most."""
+    log4 = F.shiftright(F.length(F.bin(overlap)) - 1, 1)
+    return F.when(overlap <= 1, 0).otherwise(F.greatest(log4, F.lit(1)))

@@ -3,17 +3,16 @@
 ``archives`` holds both snapshots; ``old`` and ``new`` name their folders.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
-from mirrorhouse.functions.fields import pick
+from mirrorhouse.functions.fields import lower_names, pick, place_of
 from mirrorhouse.operators.diff import count_sides
-from mirrorhouse.operators.inference import infer_columns
+from mirrorhouse.operators.inference import infer_schemas
 from mirrorhouse.operators.joins import lookup_join
-from mirrorhouse.sources.archives import PAIR_KEY, pair_folders
-from mirrorhouse.sources.records import inspect_archives, unpack_archives
-from mirrorhouse.workspace import checkpoint, stage
+from mirrorhouse.sources.archives import PAIR_KEY, fingerprint_files, pair_folders, unpair
+from mirrorhouse.sources.records import UnpackedArchives, inspect_archives, unpack_archives
+from mirrorhouse.workspace import stage
 
 
 def classify_changes(archives: DataFrame, old: str, new: str) -> DataFrame:
@@ -21,74 +20,73 @@ def classify_changes(archives: DataFrame, old: str, new: str) -> DataFrame:
 
     An added archive with the bytes of a removed one is ``renamed_from`` it.
     """
-    found = checkpoint(inspect_archives(archives).select(*PAIR_KEY, "folder", "md5", "csv_md5"))
-    changes = pair_folders(found, old, new, "full").selectExpr(
-        *PAIR_KEY,
-        "left.md5 AS old_md5",
-        "right.md5 AS new_md5",
-        """CASE WHEN left IS NULL THEN 'added'
-            WHEN right IS NULL THEN 'removed'
-            WHEN left.md5 = right.md5 THEN 'unchanged'
-            WHEN left.csv_md5 = right.csv_md5 THEN 'repacked'
-            ELSE 'changed' END AS change_kind""",
+    found = inspect_archives(archives).select(*PAIR_KEY, "folder", "md5", "csv_md5")
+    kind = (
+        F.when(F.isnull("left"), "added")
+        .when(F.isnull("right"), "removed")
+        .when(F.col("left.md5") == F.col("right.md5"), "unchanged")
+        .when(F.col("left.csv_md5") == F.col("right.csv_md5"), "repacked")
+        .otherwise("changed")
     )
-    removed = changes.where("change_kind = 'removed'").groupBy("site", *named(new_md5="old_md5"))
-    former_names = removed.agg(*named(former_name="min(file_name)"))
-    return lookup_join(changes, former_names, ["site", "new_md5"], "left").selectExpr(
-        *changes.columns, "if(change_kind = 'added', former_name, NULL) AS renamed_from"
+    hashes = F.col("left.md5").alias("old_md5"), F.col("right.md5").alias("new_md5")
+    pairs = pair_folders(found, old, new, "full")
+    changes = stage(pairs.select(*PAIR_KEY, *hashes, kind.alias("change_kind")))
+
+    former_names = (
+        changes.where("change_kind = 'removed'")
+        .groupBy("site", F.col("old_md5").alias("new_md5"))
+        .agg(F.min("file_name").alias("former_name"))
     )
+    renamed_from = F.when(F.col("change_kind") == "added", F.col("former_name"))
+    matched = lookup_join(changes, former_names, ["site", "new_md5"], "left")
+    return matched.select(*changes.columns, renamed_from.alias("renamed_from"))
 
 
 def column_changes(archives: DataFrame, old: str, new: str) -> DataFrame:
     """The columns that were added, removed or retyped. Names match in any case, as in SQL."""
-    unpacked = unpack_archives(archives)
-    schemas = (
-        infer_columns(unpacked.readable, unpacked.well_formed())
-        .groupBy(*PAIR_KEY, "folder")
-        .agg(*named(columns="sort_array(collect_list((column_no, column_name, column_type)))"))
-        .selectExpr(
-            *PAIR_KEY,
-            "folder",
-            "transform(columns, c -> lower(c.column_name)) AS names",
-            "columns.column_type AS types",
-        )
+    unpacked = _unpack_changed(archives, old, new)
+    schemas = infer_schemas(unpacked.readable, unpacked.well_formed()).select(
+        *PAIR_KEY, "folder", lower_names(F.col("header")).alias("names"), "column_types"
     )
 
-    def type_on(side: str) -> str:
-        return f"get({side}.types, int(array_position({side}.names, column_name)) - 1)"
+    def type_on(side: str) -> Column:
+        return F.get(f"{side}.column_types", place_of(F.col("column_name"), F.col(f"{side}.names")))
 
+    drift = (
+        F.when(F.isnull("old_type"), "added")
+        .when(F.isnull("new_type"), "removed")
+        .when(F.col("old_type") != F.col("new_type"), "retyped")
+    )
     return (
         pair_folders(schemas, old, new)
-        .selectExpr("*", "explode(array_union(left.names, right.names)) AS column_name")
-        .select("*", *named(old_type=type_on("left"), new_type=type_on("right")))
-        .where("old_type IS DISTINCT FROM new_type")
-        .selectExpr(
-            *PAIR_KEY,
-            "column_name",
-            "if(old_type IS NULL, 'added', if(new_type IS NULL, 'removed', 'retyped')) AS drift",
-            "old_type",
-            "new_type",
-        )
+        .withColumn("column_name", F.explode(F.array_union("left.names", "right.names")))
+        .withColumns({"old_type": type_on("left"), "new_type": type_on("right")})
+        .select(*PAIR_KEY, "column_name", drift.alias("drift"), "old_type", "new_type")
+        .where("drift IS NOT NULL")
     )
 
 
 def row_changes(archives: DataFrame, old: str, new: str) -> DataFrame:
     """The raw rows, over the columns that both snapshots have, whose number of copies changed."""
-    unpacked = unpack_archives(archives)
-    sides = (
+    unpacked = _unpack_changed(archives, old, new)
+    pairs = (
         pair_folders(unpacked.readable, old, new)
-        .selectExpr("*", "array_intersect(right.header, left.header) AS shared")
-        .where("size(shared) > 0")
-        .selectExpr("*", "stack(2, true, left, false, right) AS (is_left, side)")
-        .selectExpr(
-            *PAIR_KEY,
-            "is_left",
-            "side.*",
-            "transform(shared, name -> int(array_position(side.header, name)) - 1) AS places",
-        )
+        .withColumn("shared", F.array_intersect("right.header", "left.header"))
+        .where(F.size("shared") > 0)
+    )
+    places = F.transform("shared", lambda name: place_of(name, F.col("side.header")))
+    sides = unpair(pairs).select(
+        *PAIR_KEY, "is_left", "side.file_id", "side.block_count", places.alias("places")
     )
     rows = unpacked.well_formed(stage(sides)).withColumn(
         "field_values", pick(F.col("fields"), F.col("places"))
     )
     counted = count_sides(rows, [*PAIR_KEY, "field_values"]).where("left_count != right_count")
     return counted.withColumnsRenamed({"left_count": "old_count", "right_count": "new_count"})
+
+
+def _unpack_changed(archives: DataFrame, old: str, new: str) -> UnpackedArchives:
+    """Unpack only the pairs whose bytes differ; hashing is far cheaper than parsing."""
+    pairs = pair_folders(fingerprint_files(archives), old, new)
+    changed = stage(pairs.where("left.md5 != right.md5").select(PAIR_KEY))
+    return unpack_archives(archives.join(changed, PAIR_KEY, "left_semi"))

@@ -1,9 +1,12 @@
 """Detecting each CSV's delimiter, quote and header from all of its lines."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import let, sum_where
+from mirrorhouse.functions.fields import count_of, split_fields
 from mirrorhouse.functions.types import TYPE_BITS, fitting_types
 from mirrorhouse.operators.inference import infer_columns
 from mirrorhouse.operators.ordering import latest_per_key
@@ -17,8 +20,13 @@ QUOTES = ('"', "'")
 
 DEFAULT_DIALECT = {"delimiter": DELIMITERS[0], "quote": QUOTES[0], "has_header": True}
 
-# No text has this noncharacter as its quote, so every physical line becomes a record.
-_LINE_BY_LINE = {"delimiter": ",", "quote": "\uffff", "has_header": False}
+# Up to this share of a one-column file's lines may be malformed without changing its delimiter.
+STRAY_LINE_SHARE = 0.1
+
+# No line holds a line end or this noncharacter, so every physical line becomes one field.
+_LINE_BY_LINE = {"delimiter": "\n", "quote": "\uffff", "has_header": True}
+
+_CANDIDATE = [*ARCHIVE_KEY, "preference", "delimiter", "quote"]
 
 
 def detect_dialects(archives: DataFrame) -> DataFrame:
@@ -27,11 +35,21 @@ def detect_dialects(archives: DataFrame) -> DataFrame:
     That is the ``column_count``, whether the file ``uses_quotes``, and ``consistency``: the share
     of lines that are whole records of the usual width.
     """
-    separators = stage(_detect_separators(archives))
-    assuming_header = archives.join(separators, ARCHIVE_KEY).withColumn("has_header", F.lit(True))
-    return separators.join(_detect_headers(assuming_header), ARCHIVE_KEY).select(
-        *ARCHIVE_KEY, *DIALECT_COLUMNS, "column_count", "uses_quotes", "consistency"
-    )
+    settings = {name: F.lit(value) for name, value in _LINE_BY_LINE.items()}
+    unpacked = unpack_archives(archives.withColumns(settings))
+    firsts = unpacked.readable.selectExpr(*ARCHIVE_KEY, "header[0] AS line", "true AS is_first")
+    lines = firsts.union(unpacked.records().selectExpr(*ARCHIVE_KEY, "fields[0]", "false"))
+    separators = _choose_separators(_score_candidates(lines)).join(firsts, ARCHIVE_KEY)
+
+    first_fields = split_fields(F.col("line"), F.col("delimiter"), F.col("quote"))
+    is_clear = F.col("column_count").isNotNull() & let(first_fields, _are_names)
+    found = stage(separators.withColumn("has_header", is_clear).drop("line", "is_first"))
+    doubtful = found.where("NOT has_header").drop("has_header", "column_count")
+    if not doubtful.isEmpty():
+        judged = doubtful.join(_judge_headers(archives.join(doubtful, ARCHIVE_KEY)), ARCHIVE_KEY)
+        found = found.where("has_header").unionByName(judged)
+    evidence = ["column_count", "uses_quotes", "consistency"]
+    return found.select(*ARCHIVE_KEY, *DIALECT_COLUMNS, *evidence)
 
 
 def with_dialects(archives: DataFrame) -> DataFrame:
@@ -40,51 +58,58 @@ def with_dialects(archives: DataFrame) -> DataFrame:
     return archives.join(dialects, ARCHIVE_KEY, "left").fillna(DEFAULT_DIALECT)
 
 
-def _detect_separators(archives: DataFrame) -> DataFrame:
-    """The candidate under which the most lines are whole records of one width.
-
-    Properly quoted fields count extra, since they hardly occur by chance under a wrong delimiter.
-    If no delimiter splits the first line, the file has one column and gets the one that splits
-    the fewest other lines.
-    """
-    settings = {name: F.lit(value) for name, value in _LINE_BY_LINE.items()}
-    unpacked = unpack_archives(archives.withColumns(settings))
+def _score_candidates(lines: DataFrame) -> DataFrame:
+    """How well each delimiter and quote turn a file's lines into whole records of one width."""
     # Without their text most lines look alike, so candidates are tried once per distinct outline.
-    text = f"[^{''.join(DELIMITERS + QUOTES)}]++"
-    outline = F.regexp_replace(F.array_join("fields", ","), text, "x").alias("line")
-    lines = unpacked.records().groupBy("file_id", outline)
-    lines = lines.agg(*named(copies="count(*)", is_first="min(record_no) = 1"))
-    candidates = [(delimiter, quote) for delimiter in DELIMITERS for quote in QUOTES]
-    readings = [_reading(-rank, *candidate) for rank, candidate in enumerate(candidates)]
-    candidate = ["file_id", "preference", "delimiter", "quote"]
+    outline = F.regexp_replace("line", f"[^{''.join(DELIMITERS + QUOTES)}]++", "x").alias("line")
+    outlines = lines.groupBy(*ARCHIVE_KEY, "is_first", outline).agg(F.count("*").alias("copies"))
+    readings = [_reading(-rank, *pair) for rank, pair in enumerate(product(DELIMITERS, QUOTES))]
+
+    bare, delimiter, quote, width = map(F.col, ("bare", "delimiter", "quote", "width"))
+    # A line in which a quoted field stays open has no width.
+    stays_open = bare.startswith(quote) | bare.contains(F.concat(delimiter, quote))
     by_width = (
-        lines.select("*", F.inline(F.array(*readings)))
-        .selectExpr(
-            *candidate,
-            "copies",
-            "is_first AND contains(bare, delimiter) AS splits_first",
-            "if(bare != line, copies, 0) AS quoted",
-            """if(startswith(bare, quote) OR contains(bare, concat(delimiter, quote)), NULL,
-                octet_length(bare) - octet_length(replace(bare, delimiter)) + 1) AS width""",
+        outlines.select("*", F.inline(F.array(*readings)))
+        .groupBy(*_CANDIDATE, F.when(~stays_open, count_of(bare, delimiter) + 1).alias("width"))
+        .agg(
+            F.sum("copies").alias("lines"),
+            sum_where(bare != F.col("line"), "copies").alias("quoted"),
+            F.bool_or("is_first").alias("has_first"),
+            F.bool_or(F.col("is_first") & bare.contains(delimiter)).alias("splits_first"),
         )
-        .groupBy(*candidate, "width")
-        .agg(*named(lines="sum(copies)", quoted="sum(quoted)", splits="bool_or(splits_first)"))
     )
-    scores = by_width.groupBy(candidate).agg(
-        *named(
-            splits="bool_or(splits)",
-            consistency="max(if(width IS NULL, 0, lines)) / sum(lines)",
-            split_lines="max(if(width > 1, lines, 0))",
-            quoted_lines="sum(if(width IS NULL, 0, quoted))",
-        )
+    candidates = by_width.repartition(*ARCHIVE_KEY).groupBy(_CANDIDATE)
+    return candidates.agg(
+        F.max(F.when(F.col("has_first"), width)).cast("bigint").alias("column_count"),
+        F.bool_or("splits_first").alias("splits_first"),
+        (_most_lines(width.isNotNull()) / F.sum("lines")).alias("consistency"),
+        _most_lines(width > 1).alias("split_lines"),
+        (sum_where(width > 1, "lines") / F.sum("lines")).alias("split_share"),
+        sum_where(width.isNotNull(), "quoted").alias("quoted_lines"),
     )
-    scores = scores.selectExpr("*", "if(splits, split_lines + quoted_lines, -split_lines) AS score")
-    best = latest_per_key(scores, ["file_id"], ["splits", "score", "preference"])
-    # Lines say little about the quote when values span them, so it is the one seen around fields.
-    quotes = scores.join(best, ["file_id", "delimiter"], "left_semi")
-    chosen = latest_per_key(quotes, ["file_id"], ["quoted_lines", "preference"])
-    return unpacked.readable.join(chosen, "file_id").selectExpr(
-        *ARCHIVE_KEY, "delimiter", "quote", "quoted_lines > 0 AS uses_quotes", "consistency"
+
+
+def _most_lines(is_counted: Column) -> Column:
+    """How many lines have the commonest of the counted widths."""
+    return F.max(F.when(is_counted, F.col("lines")).otherwise(0))
+
+
+def _choose_separators(scores: DataFrame) -> DataFrame:
+    """Per file, the delimiter under which the most lines are whole records of one width.
+
+    Properly quoted fields count extra, since they hardly occur by chance under a wrong delimiter.
+    If no delimiter splits the first line, the file has one column and gets the one that splits
+    the fewest other lines. Lines say little about the quote when values span them, so it is the
+    one that is seen around most fields.
+    """
+    if_one_column = -F.greatest("split_share", F.lit(STRAY_LINE_SHARE))
+    if_several = F.col("split_lines") + F.col("quoted_lines")
+    score = F.when(F.col("splits_first"), if_several).otherwise(if_one_column)
+    with_any_quote = Window.partitionBy(*ARCHIVE_KEY, "delimiter")
+    merit = F.max(F.struct("splits_first", score, "preference")).over(with_any_quote)
+    ranked = scores.withColumn("merit", merit)
+    return latest_per_key(ranked, ARCHIVE_KEY, ["merit", "quoted_lines", "preference"]).selectExpr(
+        *_CANDIDATE, "column_count", "quoted_lines > 0 AS uses_quotes", "consistency"
     )
 
 
@@ -102,21 +127,20 @@ def _reading(preference: int, delimiter: str, quote: str) -> Column:
     )
 
 
-def _detect_headers(archives: DataFrame) -> DataFrame:
-    """The first record is a header if it doesn't fit the types of the records below it.
+def _are_names(fields: Column) -> Column:
+    """Whether a first record is clearly a header: distinct, non-empty fields of plain text."""
+    is_text = F.forall(fields, lambda field: (field != "") & (fitting_types(field) == 0))
+    return is_text & (F.array_distinct(fields) == fields)
 
-    Without a typed column, it is one if its fields are distinct, non-empty and not typed either.
-    """
-    unpacked = unpack_archives(archives)
+
+def _judge_headers(archives: DataFrame) -> DataFrame:
+    """Any other first record is a header only if it doesn't fit the types of those below it."""
+    unpacked = unpack_archives(archives.withColumn("has_header", F.lit(True)))
     columns = infer_columns(unpacked.readable, unpacked.well_formed())
     bit_of_type = F.create_map(*(F.lit(part) for entry in TYPE_BITS.items() for part in entry))
-    columns = columns.withColumns(
-        {
-            "own_bits": fitting_types(F.col("column_name")),
-            "column_bit": F.try_element_at(bit_of_type, "column_type"),
-        }
+    name = F.col("column_name")
+    misfits = fitting_types(name).bitwiseAND(F.try_element_at(bit_of_type, "column_type")) == 0
+    return columns.groupBy(ARCHIVE_KEY).agg(
+        (F.count_if((name != "") & misfits) > 0).alias("has_header"),
+        F.count("*").alias("column_count"),
     )
-    has_header = """coalesce(
-        bool_or(if(column_name = '', NULL, own_bits & column_bit = 0)),
-        bool_and(column_name != '' AND own_bits = 0) AND count(DISTINCT column_name) = count(*))"""
-    return columns.groupBy(ARCHIVE_KEY).agg(*named(has_header=has_header, column_count="count(*)"))

@@ -3,29 +3,28 @@
 from typing import BinaryIO
 from zipfile import ZipFile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mirrorhouse.functions.columns import is_true
 from mirrorhouse.functions.names import table_name
-from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.plans.exports.rows import count_shapes
 from mirrorhouse.sources import zipped
 from mirrorhouse.sources.archives import ARCHIVE_KEY, fingerprint_files, visit_files
 from mirrorhouse.sources.records import unpack_archives
 
 
-def name_tables(archives: DataFrame) -> DataFrame:
-    """Each archive's key and ``table_name``; ``name_ok`` unless that is empty or shared."""
-    table = ["site", "folder", "table_name"]
-    names = archives.select(*ARCHIVE_KEY, table_name(F.col("file_name")).alias("table_name"))
-    return lookup_join(names, names.groupBy(table).count(), table).selectExpr(
-        *ARCHIVE_KEY, "table_name", "table_name != '' AND count = 1 AS name_ok"
-    )
+def name_tables(files: DataFrame) -> DataFrame:
+    """Add each archive's ``table_name``, and ``name_ok`` unless that is empty or shared."""
+    # A window holds only the names that clash within one folder of one site.
+    namesakes = F.count("*").over(Window.partitionBy("site", "folder", "table_name"))
+    named = files.withColumn("table_name", table_name(F.col("file_name")))
+    return named.withColumn("name_ok", (F.col("table_name") != "") & (namesakes == 1))
 
 
 def take_inventory(archives: DataFrame) -> DataFrame:
     """Each archive's ``size_bytes``, ``md5``, ``table_name`` and ``name_ok``."""
-    return fingerprint_files(archives).join(name_tables(archives), ARCHIVE_KEY)
+    return name_tables(fingerprint_files(archives))
 
 
 def list_members(archives: DataFrame) -> DataFrame:
@@ -78,14 +77,7 @@ def compare_row_counts(archives: DataFrame) -> DataFrame:
     """The plain count, the loader's and the comparison's side by side; they differ on bad rows."""
     unpacked = unpack_archives(archives)
     parsed = count_shapes(unpacked).select(*ARCHIVE_KEY, "loaded_rows", "compared_rows")
-    return (
-        count_records(archives)
-        .join(parsed, ARCHIVE_KEY)
-        .selectExpr(
-            *ARCHIVE_KEY,
-            "record_count AS counted_records",
-            "loaded_rows",
-            "compared_rows",
-            "(record_count = loaded_rows AND loaded_rows = compared_rows) IS TRUE AS counts_agree",
-        )
-    )
+    counted = count_records(archives).withColumnRenamed("record_count", "counted_records")
+    plain, loaded, compared = map(F.col, ("counted_records", "loaded_rows", "compared_rows"))
+    agree = is_true((plain == loaded) & (loaded == compared)).alias("counts_agree")
+    return counted.join(parsed, ARCHIVE_KEY).select(*ARCHIVE_KEY, plain, loaded, compared, agree)

@@ -3,49 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.fields import empty_as_null
+from mirrorhouse.functions.fields import empty_as_null, pick
 from mirrorhouse.operators.inference import infer_columns, profile_columns
 from mirrorhouse.operators.keys import minimal_keys
-from mirrorhouse.plans.exports import changes, dialects, inventory, rows, unpack
+from mirrorhouse.plans.exports import changes, dialects, inventory, quality, rows, unpack
 from mirrorhouse.plans.runs import Run
 from mirrorhouse.sources.archives import PAIR_KEY
 from mirrorhouse.sources.lines import count_line_records, parse_lines
 from mirrorhouse.sources.records import unpack_archives
 from mirrorhouse.sources.tables import CURRENT, PREVIOUS, WAREHOUSE, read_archives, read_table
+from mirrorhouse.workspace import stage
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archive's size, MD5 and table name, and whether that name can be loaded."""
+    """Every archive's size, MD5 and table name, and whether that name can be loaded.
+
+    Damaged archives are listed too. ``name_ok`` is false for a table name that is empty or that two
+    archives of a folder would share.
+    """
     return inventory.take_inventory(read_archives(spark, data_dir))
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each archive holds and which member a load takes, to expose ignored CSVs."""
+    """What each archive holds and which member a load takes, to expose ignored CSVs.
+
+    One row per entry of each ZIP directory, with the size that it declares; no data is unpacked.
+    """
     return inventory.list_members(read_archives(spark, data_dir))
 
 
 def count_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of CSV records in every archive, without loading any table."""
+    """The number of CSV records in every archive, without loading any table.
+
+    All ``.csv`` members count, less a header each. A line break inside quotes adds nothing; blank
+    and malformed lines do. The count is null without a CSV or if the archive is damaged.
+    """
     return inventory.count_records(read_archives(spark, data_dir))
 
 
 def row_count_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three row counts of each archive side by side, to expose records lost in loading."""
+    """The three row counts of each archive side by side, to expose records lost in loading.
+
+    ``counted_records`` comes from line ends, ``loaded_rows`` leaves out malformed records, and
+    ``compared_rows`` keeps short ones but is null if any is overlong.
+    """
     return inventory.compare_row_counts(read_archives(spark, data_dir))
 
 
 def unpack_all_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack every CSV into one flat folder per site and export, and list the files left there."""
+    """Unpack every CSV into one flat folder per site and export, and list the files left there.
+
+    Where names collide, the archive that sorts last wins. Each row names the member behind a file
+    and gives the size and MD5 of what was written. A damaged archive writes nothing.
+    """
     return unpack.unpack_flat(read_archives(spark, data_dir), Run.start(spark, "unpacked").folder)
 
 
 def read_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current export's records as the loader sees them: well-formed, empty fields null."""
+    """The current export's records as the loader sees them: well-formed, empty fields null.
+
+    ``record_no`` counts from the header on, so a dropped record leaves a gap.
+    """
     return rows.loaded_rows(unpack_archives(read_archives(spark, data_dir, CURRENT))).drop("folder")
 
 
 def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records that a load would silently drop in a quarantine table, and return it."""
+    """Store the records that a load would silently drop in a quarantine table, and return it.
+
+    One row per record that is 'short' or 'overlong' for its header, with its fields as they came.
+    """
     malformed = rows.malformed_records(unpack_archives(read_archives(spark, data_dir)))
     table = Run.start(spark, "quarantine").folder
     malformed.write.parquet(table)
@@ -63,14 +89,21 @@ def read_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of the current export, judged by every record."""
+    """The type of each column of the current export, judged by every record.
+
+    A column gets the first of boolean, bigint, double, date and timestamp that all its non-empty
+    values fit, else string. Codes with leading zeros stay text.
+    """
     unpacked = unpack_archives(read_archives(spark, data_dir, CURRENT))
     columns = infer_columns(unpacked.readable, unpacked.well_formed())
     return columns.select(*PAIR_KEY, "column_no", "column_name", "column_type", "value_count")
 
 
 def mirror_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, longest and most frequent value of each current column."""
+    """Nulls, distinct values, longest and most frequent value of each current column.
+
+    Figures are exact and describe the raw text of well-formed records; only an empty field is null.
+    """
     unpacked = unpack_archives(read_archives(spark, data_dir, CURRENT))
     files = unpacked.readable.select(*PAIR_KEY, "file_id", "header")
     profile = profile_columns(files, unpacked.well_formed())
@@ -78,48 +111,104 @@ def mirror_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_table_keys(spark: SparkSession, data_dir: str, max_width: int = 3) -> DataFrame:
-    """The smallest column sets that identify each table's rows, since exports declare no keys."""
+    """The smallest column sets that identify each table's rows, since exports declare no keys.
+
+    One row per key of up to ``max_width`` columns that holds no smaller key. Repeated records count
+    once, so they don't spoil a key.
+    """
     unpacked = unpack_archives(read_archives(spark, data_dir, CURRENT))
-    records = unpacked.well_formed().withColumnRenamed("block_count", "shards")
+    files = stage(unpacked.readable)
+    records = unpacked.well_formed(files).withColumnRenamed("block_count", "shards")
     keys = minimal_keys(records, max_width)
-    return keys.join(unpacked.readable, "file_id").selectExpr(
+    return keys.join(files, "file_id").select(
         *PAIR_KEY,
-        "array_join(transform(places, place -> place + 1), ',') AS column_positions",
-        "transform(places, place -> header[place]) AS column_names",
+        F.array_join(F.transform("places", lambda place: place + 1), ",").alias("column_positions"),
+        pick(F.col("header"), F.col("places")).alias("column_names"),
         "distinct_rows",
     )
 
 
+def find_type_outliers(spark: SparkSession, data_dir: str, min_share: float = 0.9) -> DataFrame:
+    """The few odd values that turn a number, flag or time column of the current export to text.
+
+    One row per such value, with its record and the ``likely_type`` that at least ``min_share`` of
+    the column's values fit. Once they are corrected, the column loads with that type.
+    """
+    unpacked = unpack_archives(read_archives(spark, data_dir, CURRENT))
+    return quality.type_outliers(unpacked, min_share).drop("folder")
+
+
+def find_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that an archive repeats: reports multiply them and the diff hides them.
+
+    One row per archive and well-formed record that it holds more than once, compared as raw text.
+    """
+    return quality.repeated_records(unpack_archives(read_archives(spark, data_dir)))
+
+
+def check_table_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which id columns link a site's current tables, and how many rows a join on them drops.
+
+    One row per table and id column whose values another table, the ``parent_file``, lists.
+    ``orphan_values`` and ``orphan_ids`` count the values and distinct ids that the parent lacks.
+    """
+    unpacked = unpack_archives(read_archives(spark, data_dir, CURRENT))
+    return quality.id_references(unpacked).drop("folder")
+
+
 def detect_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each CSV's delimiter, quote and header, so that foreign exports load without settings."""
+    """Each CSV's delimiter, quote and header, so that foreign exports load without settings.
+
+    One row per readable archive, judged by all its lines. ``consistency`` is the share of them that
+    are whole records of the usual width.
+    """
     return dialects.detect_dialects(read_archives(spark, data_dir))
 
 
 def plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a refresh: the archives added, removed, renamed, zipped again or really changed."""
+    """Preview a refresh: the archives added, removed, renamed, zipped again or really changed.
+
+    One row per archive name in either export, with both hashes. Nothing is loaded, and modification
+    times play no part.
+    """
     archives = read_archives(spark, data_dir, PREVIOUS, CURRENT)
     return changes.classify_changes(archives, PREVIOUS, CURRENT)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that a refresh adds, removes or retypes, before they break a report."""
+    """The columns that a refresh adds, removes or retypes, before they break a report.
+
+    Covers the archives that are readable in both exports. A column that only moves or changes its
+    case is no drift.
+    """
     archives = read_archives(spark, data_dir, PREVIOUS, CURRENT)
     return changes.column_changes(archives, PREVIOUS, CURRENT)
 
 
 def snapshot_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that appeared or disappeared between the previous and the current export."""
+    """The rows that appeared or disappeared between the previous and the current export.
+
+    Rows are raw text over the columns that both exports have, with the number of copies in each. An
+    edit shows as one row gone and one new.
+    """
     archives = read_archives(spark, data_dir, PREVIOUS, CURRENT)
     return changes.row_changes(archives, PREVIOUS, CURRENT)
 
 
 def count_large_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines and records of very large unpacked CSV files whose quoted values span lines."""
+    """The lines and records of very large unpacked CSV files whose quoted values span lines.
+
+    One row per file. ``ends_in_quote`` warns of a quote that never closes, as in a cut file.
+    """
     return count_line_records(read_table(spark, data_dir, "csv_lines"))
 
 
 def parse_large_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of very large CSV files as numbered records; malformed ones have no fields."""
+    """The lines of very large CSV files as numbered records; malformed ones have no fields.
+
+    A record is ``well_formed`` if it is as wide as the header and quotes only whole fields.
+    ``first_line_no`` leads back to its place in the file.
+    """
     return parse_lines(read_table(spark, data_dir, "csv_lines")).records.select(
         F.col("file_id").alias("file_name"),
         "record_no",

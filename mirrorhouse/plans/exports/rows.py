@@ -7,8 +7,8 @@ and rejects a file with an overlong one because its columns can't be trusted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
-from mirrorhouse.functions.fields import empty_as_null
+from mirrorhouse.functions.columns import is_true
+from mirrorhouse.functions.fields import empty_as_null, pick
 from mirrorhouse.functions.text import blank_missing
 from mirrorhouse.sinks.typed_tables import distinct_names
 from mirrorhouse.sources.archives import ARCHIVE_KEY
@@ -26,13 +26,14 @@ def loaded_rows(unpacked: UnpackedArchives) -> DataFrame:
 
 def malformed_records(unpacked: UnpackedArchives) -> DataFrame:
     """The records that a load drops, with the ``reason``: 'short' or 'overlong'."""
-    malformed = unpacked.records().where("size(fields) != size(header)")
-    return malformed.selectExpr(
+    excess = F.size("fields") - F.col("width")
+    malformed = unpacked.records().where(excess != 0)
+    return malformed.select(
         *ARCHIVE_KEY,
         "record_no",
-        f"if(size(fields) < size(header), 'short', '{OVERLONG}') AS reason",
-        "bigint(size(header)) AS expected_fields",
-        "fields AS field_values",
+        F.when(excess < 0, "short").otherwise(OVERLONG).alias("reason"),
+        F.col("width").cast("bigint").alias("expected_fields"),
+        F.col("fields").alias("field_values"),
     )
 
 
@@ -42,38 +43,42 @@ def count_shapes(unpacked: UnpackedArchives, **extra: Column) -> DataFrame:
     The ``status`` of a readable file with an overlong record becomes 'overlong'. A count is null
     where its reader takes nothing from the file.
     """
-    counts = named(
-        records="count(*)",
-        well_formed="count_if(size(fields) = size(header))",
-        overlong="bool_or(size(fields) > size(header))",
+    by_file = unpacked.records().groupBy("file_id")
+    shapes = by_file.agg(
+        F.count("*").alias("records"),
+        F.count_if(F.size("fields") == F.col("width")).alias("well_formed"),
+        F.bool_or(F.size("fields") > F.col("width")).alias("has_overlong"),
+        *(column.alias(name) for name, column in extra.items()),
     )
-    extras = [column.alias(name) for name, column in extra.items()]
-    shapes = unpacked.records().groupBy("file_id").agg(*counts, *extras)
-    readable = f"status = '{READABLE}'"
-    return unpacked.files.join(shapes, "file_id", "left").selectExpr(
+    is_readable, has_overlong = F.col("status") == READABLE, is_true(F.col("has_overlong"))
+    return unpacked.files.join(shapes, "file_id", "left").select(
         *unpacked.files.drop("status").columns,
-        f"if(overlong, '{OVERLONG}', status) AS status",
-        f"if({readable}, coalesce(well_formed, 0), NULL) AS loaded_rows",
-        f"if({readable} AND overlong IS NOT TRUE, coalesce(records, 0), NULL) AS compared_rows",
+        F.when(has_overlong, OVERLONG).otherwise(F.col("status")).alias("status"),
+        F.when(is_readable, F.zeroifnull("well_formed")).alias("loaded_rows"),
+        F.when(is_readable & ~has_overlong, F.zeroifnull("records")).alias("compared_rows"),
         *extra,
     )
 
 
 def text_rows(unpacked: UnpackedArchives) -> tuple[DataFrame, DataFrame]:
     """The padded records with missing values blank, and the rejected archives with the reason."""
-    files = stage(count_shapes(unpacked))
-    padded = F.transform("header", lambda _, place: blank_missing(F.get("fields", place)))
-    rows = unpacked.records(files.where(f"status = '{READABLE}'"))
-    rejected = files.where(f"status != '{READABLE}'").selectExpr(*ARCHIVE_KEY, "status AS reason")
-    return rows.select(*ARCHIVE_KEY, "record_no", padded.alias("field_values")), rejected
+    rejected = count_shapes(unpacked).where(F.col("status") != READABLE)
+    rejected = stage(rejected.select(*ARCHIVE_KEY, "file_id", "status"))
+    places = F.sequence(F.lit(0), F.col("width") - 1)
+    padded = F.transform(pick(F.col("fields"), places), blank_missing)
+    rows = unpacked.records().join(rejected, "file_id", "left_anti")
+    return (
+        rows.select(*ARCHIVE_KEY, "record_no", padded.alias("field_values")),
+        rejected.selectExpr(*ARCHIVE_KEY, "status AS reason"),
+    )
 
 
 def archive_table(unpacked: UnpackedArchives, file_name: str) -> DataFrame:
     """One archive's well-formed records as string columns under the header's names."""
-    chosen = unpacked.readable.where(F.col("file_name") == file_name)
-    headers = chosen.select("header").take(2)
+    is_chosen = F.col("file_name") == file_name
+    headers = unpacked.readable.where(is_chosen).select("header").take(2)
     if len(headers) != 1:
         raise LookupError(f"{file_name!r} must name exactly one readable archive")
     names = distinct_names(headers[0].header)
-    values = [f"nullif(fields[{place}], '')" for place in range(len(names))]
-    return unpacked.well_formed(chosen).selectExpr(*values).toDF(*names)
+    values = [F.nullif(F.col("fields")[place], F.lit("")) for place in range(len(names))]
+    return unpacked.well_formed().where(is_chosen).select(values).toDF(*names)

@@ -5,9 +5,9 @@ from typing import BinaryIO
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirrorhouse import storage
-from mirrorhouse.functions.columns import named
 from mirrorhouse.functions.names import subfolder
 from mirrorhouse.operators.ordering import latest_per_key
 from mirrorhouse.sources import zipped
@@ -24,7 +24,7 @@ def unpack_flat(archives: DataFrame, root: str) -> DataFrame:
     """
     members = visit_files(archives, _intact_csv_members, "csv_name string, member_no int")
     winners = latest_per_key(members, ["site", "folder", "csv_name"], ["file_name", "member_no"])
-    wanted = stage(winners.groupBy(ARCHIVE_KEY).agg(*named(members="collect_list(member_no)")))
+    wanted = stage(winners.groupBy(ARCHIVE_KEY).agg(F.collect_list("member_no").alias("members")))
     written = visit_files(
         _with_target(archives.join(wanted, ARCHIVE_KEY), root),
         _save_members,

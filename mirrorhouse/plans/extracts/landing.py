@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse import storage
-from mirrorhouse.functions.columns import named
 from mirrorhouse.functions.names import subfolder
 from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.sinks.versions import KeyedTable
@@ -19,6 +18,9 @@ _LINK = ["site", "download_link"]
 _LANDED = [*_LINK, "saved_as"]
 _LEDGER_SCHEMA = "site string, download_link string, saved_as string, size_bytes bigint, md5 string"
 
+# Even at four bytes a character, a stem and a hash fit in a file name.
+_MAX_STEM_CHARS = 54
+
 
 class Landing:
     """The job of copying each selected extract to ``{root}/{site}/{data set}.zip``.
@@ -54,13 +56,13 @@ class Landing:
 
     def status(self) -> DataFrame:
         """One row per site and link: 'landed', 'pending', or 'unavailable' if nothing serves it."""
-        return self._plan.join(self._ledger.read(), _LANDED, "left").selectExpr(
+        has_landed = F.isnotnull("md5")
+        status = F.when(has_landed, "landed").when(F.isnull("file_name"), "unavailable")
+        return self._plan.join(self._ledger.read(), _LANDED, "left").select(
             *_LINK,
             "dataset_name",
-            """CASE WHEN md5 IS NOT NULL THEN 'landed'
-                WHEN file_name IS NULL THEN 'unavailable'
-                ELSE 'pending' END AS status""",
-            "if(md5 IS NULL, NULL, saved_as) AS saved_as",
+            status.otherwise("pending").alias("status"),
+            F.when(has_landed, F.col("saved_as")).alias("saved_as"),
             "size_bytes",
             "md5",
         )
@@ -79,21 +81,18 @@ def _plan_downloads(selection: DataFrame, remote: DataFrame) -> DataFrame:
     links = (
         selection.where("status = 'selected'")
         .groupBy(_LINK)
-        .agg(*named(dataset_name="min(dataset_name)"))
-        .withColumn("stem", F.substring(readable_name, 1, 54))
+        .agg(F.min("dataset_name").alias("dataset_name"))
+        .withColumn("stem", F.substring(readable_name, 1, _MAX_STEM_CHARS))
         .withColumn("folded", F.lower("stem"))
     )
     namesakes = links.groupBy("site", "folded").count()
-    sources = remote.groupBy(_LINK).agg(*named(source="min((folder, file_name))"))
+    suffix = F.when(F.col("count") > 1, F.md5("download_link"))
+    saved_as = F.concat(F.concat_ws("~", "stem", suffix), F.lit(".zip"))
+    sources = remote.groupBy(_LINK).agg(F.min(F.struct("folder", "file_name")).alias("source"))
     return (
         lookup_join(links, namesakes, ["site", "folded"])
         .join(sources, _LINK, "left")
-        .selectExpr(
-            *_LINK,
-            "dataset_name",
-            "concat(stem, if(count > 1, concat('~', md5(download_link)), ''), '.zip') AS saved_as",
-            "source.*",
-        )
+        .select(*_LINK, "dataset_name", saved_as.alias("saved_as"), "source.*")
     )
 
 

@@ -9,8 +9,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named, once
-from mirrorhouse.functions.listings import listing_items, object_field, text_field
+from mirrorhouse.functions.columns import once
+from mirrorhouse.functions.listings import json_text, listing_items, non_empty_json_text
 from mirrorhouse.functions.times import parse_time
 from mirrorhouse.operators.joins import lookup_join
 
@@ -18,49 +18,49 @@ UNNAMED = "Unnamed Dataset"
 SELECTION_KEY = ["listing_link", "item_no"]
 SELECTION_COLUMNS = [*SELECTION_KEY, "dataset_name", "status", "created_at", "download_link"]
 
+_DATASET_FIELDS = "Name variant, ExtractsLink variant"
+_EXTRACT_FIELDS = "BdsType variant, CreatedDate string, DownloadLink variant"
+
 
 def flatten_datasets(responses: DataFrame) -> DataFrame:
     """One row per listed data set. An item's ``Full`` object, if it has one, stands for it."""
+    listed = listing_items(F.col("body"), f"{_DATASET_FIELDS}, Full struct<{_DATASET_FIELDS}>")
     items = responses.where("kind = 'datasets'").select(
-        "link", "site", F.posexplode(listing_items(F.col("body"))).alias("place", "item")
-    )
-    dataset = F.coalesce("full", "item")
-    fields = items.withColumn("full", object_field(F.col("item"), "Full")).withColumns(
-        {"name": text_field(dataset, "Name"), "extracts": text_field(dataset, "ExtractsLink")}
-    )
-    return fields.selectExpr(
-        "link AS listing_link",
-        "bigint(place + 1) AS item_no",
-        "site",
-        "full IS NOT NULL AS from_full",
-        f"coalesce(nullif(name, ''), '{UNNAMED}') AS dataset_name",
-        "nullif(extracts, '') AS extracts_link",
+        "link", "site", F.posexplode(listed).alias("place", "item")
     )
+    from_full = F.col("item.Full").isNotNull()
 
+    def field(name: str) -> Column:
+        value = F.when(from_full, F.col("item.Full")[name]).otherwise(F.col("item")[name])
+        return non_empty_json_text(value)
 
-def _extract(item: Column, place: Column) -> Column:
-    return F.struct(
-        (place + 1).cast("bigint").alias("item_no"),
-        text_field(item, "BdsType").alias("extract_type"),
-        parse_time(F.try_variant_get(item, "$.CreatedDate", "string")).alias("created_at"),
-        F.nullif(text_field(item, "DownloadLink"), F.lit("")).alias("download_link"),
+    return items.select(
+        F.col("link").alias("listing_link"),
+        (F.col("place") + 1).cast("bigint").alias("item_no"),
+        "site",
+        from_full.alias("from_full"),
+        F.coalesce(field("Name"), F.lit(UNNAMED)).alias("dataset_name"),
+        field("ExtractsLink").alias("extracts_link"),
     )
 
 
-def _with_extracts(responses: DataFrame) -> DataFrame:
-    extracts = F.transform(listing_items(F.col("body")), _extract)
-    return responses.select("link", "fetched_at", once(extracts).alias("extracts"))
-
-
 def flatten_extracts(responses: DataFrame) -> DataFrame:
     """One row per listed extract; ``full_rank`` numbers a response's full ones, newest first."""
-    extracts = _with_extracts(responses.where("kind = 'extracts'"))
-    is_full = F.expr("extract_type <=> 'Full'")
+    items = responses.where("kind = 'extracts'").select(
+        "link", F.posexplode(listing_items(F.col("body"), _EXTRACT_FIELDS)).alias("place", "item")
+    )
+    extracts = items.select(
+        "link",
+        (F.col("place") + 1).cast("bigint").alias("item_no"),
+        json_text(F.col("item.BdsType")).alias("extract_type"),
+        parse_time(F.col("item.CreatedDate")).alias("created_at"),
+        non_empty_json_text(F.col("item.DownloadLink")).alias("download_link"),
+    )
+    is_full = F.col("extract_type").eqNullSafe("Full")
     # A window holds the items of one response, which came from a single value.
     newest_first = Window.partitionBy("link", is_full).orderBy(F.desc("created_at"), "item_no")
-    return extracts.selectExpr("link", "inline(extracts)").withColumn(
-        "full_rank", F.when(is_full, F.row_number().over(newest_first).cast("bigint"))
-    )
+    rank = F.row_number().over(newest_first).cast("bigint")
+    return extracts.withColumn("full_rank", F.when(is_full, rank))
 
 
 def newest_full_extracts(responses: DataFrame) -> DataFrame:
@@ -69,32 +69,45 @@ def newest_full_extracts(responses: DataFrame) -> DataFrame:
     Invalid dates rank last and ties go to the first listed. If the newest full extract has no
     download link, an older one is not taken instead: that would land stale data unnoticed.
     """
-    winner = """array_max(transform(filter(extracts, e -> e.extract_type = 'Full'),
-        e -> (e.created_at AS created_at, -e.item_no AS priority, e.download_link AS link)))"""
-    status = """CASE
-        WHEN extracts IS NULL THEN 'error'
-        WHEN size(extracts) = 0 THEN 'no_extracts'
-        WHEN winner IS NULL THEN 'no_full_extract'
-        WHEN winner.link IS NULL THEN 'no_download_link'
-        ELSE 'selected' END"""
+
+    def candidate(item: Column, place: Column) -> Column:
+        rank = F.struct(
+            parse_time(item["CreatedDate"]).alias("created_at"),
+            (-place).alias("priority"),
+            non_empty_json_text(item["DownloadLink"]).alias("link"),
+        )
+        return F.when(item["BdsType"].cast("string") == "Full", rank)
+
+    def is_newer(item: Column) -> Column:
+        return parse_time(item["CreatedDate"]) > F.col("winner.created_at")
+
+    has_link = F.isnotnull("winner.link")
+    status = (
+        F.when(has_link, "selected")
+        .when(F.isnotnull("winner"), "no_download_link")
+        .when(F.array_size("items") > 0, "no_full_extract")
+        .when(F.isnotnull("items"), "no_extracts")
+        .otherwise("error")
+    )
     return (
-        _with_extracts(responses)
-        .select("*", *named(winner=winner))
-        .selectExpr(
-            "link AS extracts_link",
-            f"{status} AS status",
-            "if(winner.link IS NULL, NULL, winner.created_at) AS created_at",
-            "winner.link AS download_link",
+        responses.withColumn("items", once(listing_items(F.col("body"), _EXTRACT_FIELDS)))
+        .withColumn("winner", once(F.array_max(F.transform("items", candidate))))
+        .select(
+            F.col("link").alias("extracts_link"),
+            status.alias("status"),
+            F.when(has_link, F.col("winner.created_at")).alias("created_at"),
+            F.col("winner.link").alias("download_link"),
             "fetched_at",
-            "bigint(size(filter(extracts, e -> e.created_at > winner.created_at))) AS newer_extracts",
+            F.array_size(F.filter("items", is_newer)).cast("bigint").alias("newer_extracts"),
         )
     )
 
 
 def attach_extracts(datasets: DataFrame, offers: DataFrame) -> DataFrame:
     """Give each data set its row of ``newest_full_extracts``, or the reason that it has none."""
-    status = "if(extracts_link IS NULL, 'no_extracts_link', coalesce(status, 'error'))"
-    return datasets.join(offers, "extracts_link", "left").withColumn("status", F.expr(status))
+    if_unmatched = F.when(F.isnull("extracts_link"), "no_extracts_link").otherwise("error")
+    attached = datasets.join(offers, "extracts_link", "left")
+    return attached.withColumn("status", F.coalesce("status", if_unmatched))
 
 
 def select_extracts(responses: DataFrame, names: Collection[str] | None = None) -> DataFrame:
@@ -107,25 +120,26 @@ def select_extracts(responses: DataFrame, names: Collection[str] | None = None)
 
 def unusable_listings(responses: DataFrame) -> DataFrame:
     """The data set listings that are 'invalid' or 'empty', and so select nothing for their site."""
-    items = responses.where("kind = 'datasets'").select(
-        "link", "site", once(F.array_size(listing_items(F.col("body")))).alias("items")
-    )
-    return items.where("items IS NULL OR items = 0").selectExpr(
-        "link AS listing_link", "site", "if(items IS NULL, 'invalid', 'empty') AS problem"
+    item_count = once(F.array_size(listing_items(F.col("body"), _DATASET_FIELDS)))
+    items = responses.where("kind = 'datasets'").select("link", "site", item_count.alias("items"))
+    return items.where("items IS NULL OR items = 0").select(
+        F.col("link").alias("listing_link"),
+        "site",
+        F.when(F.isnull("items"), "invalid").otherwise("empty").alias("problem"),
     )
 
 
 def freshness(selection: DataFrame, archives: DataFrame) -> DataFrame:
     """How old each selected extract was when it was listed, and whether ``archives`` holds it."""
-    held = archives.selectExpr("site", "download_link", "true AS held").distinct()
+    held = archives.select("site", "download_link").distinct().withColumn("held", F.lit(True))
     selected = selection.where("status = 'selected'")
-    age = "cast(cast(fetched_at - created_at AS INTERVAL SECOND) AS decimal(24, 6))"
-    return lookup_join(selected, held, ["site", "download_link"], "left").selectExpr(
+    age = (F.col("fetched_at") - F.col("created_at")).cast("interval second")
+    return lookup_join(selected, held, ["site", "download_link"], "left").select(
         *SELECTION_KEY,
         "site",
         "dataset_name",
         "created_at",
-        f"bigint(floor({age} / 3600)) AS age_hours",
-        "if(created_at IS NULL, NULL, newer_extracts) AS newer_extracts",
-        "held IS NOT NULL AS already_held",
+        F.floor(age.cast("decimal(24, 6)") / 3600).cast("bigint").alias("age_hours"),
+        F.when(F.isnotnull("created_at"), F.col("newer_extracts")).alias("newer_extracts"),
+        F.isnotnull("held").alias("already_held"),
     )

@@ -30,19 +30,28 @@ CORE_DATASETS = (
 
 
 def flatten_dataset_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalog of the data sets that each site lists, whatever JSON envelope it uses."""
+    """A catalog of the data sets that each site lists, whatever JSON envelope it uses.
+
+    One row per listing and ``item_no``. A listing that is missing or no JSON adds nothing.
+    """
     return listings.flatten_datasets(read_table(spark, data_dir, "api_responses"))
 
 
 def flatten_extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed extract, with the full ones of each listing ranked newest first."""
+    """Every listed extract, with the full ones of each listing ranked newest first.
+
+    One row per listing and ``item_no``. ``created_at`` is in UTC, and null for an invalid date;
+    such extracts rank last.
+    """
     return listings.flatten_extracts(read_table(spark, data_dir, "api_responses"))
 
 
 def select_latest_full_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest full extract of every data set, or the reason that it has none.
 
-    Data set listings that are invalid or empty are exported as ``unusable_listings``.
+    One row per listed data set. Its ``status`` is 'selected' or the first obstacle on the way:
+    'no_extracts_link', 'error' (no usable response), 'no_extracts', 'no_full_extract' or
+    'no_download_link'. Listings that are invalid or empty are exported as ``unusable_listings``.
     """
     responses = read_table(spark, data_dir, "api_responses")
     Run.start(spark, "selection").export(listings.unusable_listings(responses), "unusable_listings")
@@ -52,13 +61,20 @@ def select_latest_full_extracts(spark: SparkSession, data_dir: str) -> DataFrame
 def select_listed_full_extracts(
     spark: SparkSession, data_dir: str, names: Collection[str] = CORE_DATASETS
 ) -> DataFrame:
-    """The newest full extract of only the data sets on an allow-list."""
+    """The newest full extract of only the data sets on an allow-list.
+
+    The rows of ``select_latest_full_extracts`` whose name is in ``names``, letter for letter.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     return listings.select_extracts(responses, names).select(listings.SELECTION_COLUMNS)
 
 
 def extract_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age of each selected extract, and whether the current export already holds it."""
+    """The age of each selected extract, and whether the current export already holds it.
+
+    ``age_hours`` runs from the extract's creation to the fetch of its listing. ``newer_extracts``
+    counts what that listing offers beyond it, differential extracts included.
+    """
     selection = listings.select_extracts(read_table(spark, data_dir, "api_responses"))
     return listings.freshness(selection, read_archives(spark, data_dir, CURRENT))
 
@@ -66,7 +82,8 @@ def extract_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_selected_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every selected extract in its site's folder, pausing halfway and resuming.
 
-    ``export_files`` serves the download links.
+    ``export_files`` serves the download links. One row per site and link, with the name, size and
+    MD5 of the landed file, or with the ``status`` 'unavailable'.
     """
     landing = Landing(
         listings.select_extracts(read_table(spark, data_dir, "api_responses")),

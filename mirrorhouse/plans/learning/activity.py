@@ -1,9 +1,9 @@
 """Submissions and posts together, by learner, week, day and organizational unit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import each_below
 from mirrorhouse.operators.clustering import fit_centers, nearest_center
 from mirrorhouse.operators.graph import ancestors
 from mirrorhouse.operators.joins import lookup_join
@@ -16,27 +16,35 @@ ENGAGEMENT_COUNTS = ["assignment_count", "post_count", "active_days"]
 def activities(submissions: DataFrame, posts: DataFrame) -> DataFrame:
     """One row per submission or post: course, user, time, day and the assignment's or post's id."""
     handed_in = submissions.selectExpr(
-        "orgunitid", "submitterid AS userid", "lastsubmissiondate AS time", "dropboxid", "false AS is_post"
+        "orgunitid", "submitterid AS userid", "lastsubmissiondate AS time", "dropboxid"
     )
-    written = posts.selectExpr("orgunitid", "userid", "dateposted AS time", "postid", "true AS is_post")
-    both = handed_in.unionByName(written, allowMissingColumns=True)
-    return both.selectExpr("*", "date(time) AS day")
+    written = posts.selectExpr("orgunitid", "userid", "dateposted AS time", "postid")
+    both = handed_in.withColumn("is_post", F.lit(False)).unionByName(
+        written.withColumn("is_post", F.lit(True)), allowMissingColumns=True
+    )
+    return both.withColumn("day", F.col("time").cast("date"))
 
 
 def engagement(enrollments: DataFrame, submissions: DataFrame, posts: DataFrame) -> DataFrame:
     """One activity record per learner and course, inactive learners included."""
     learners = enrollments.where("rolename = 'Learner'").select(LEARNER).dropna().distinct()
     done = activities(submissions, posts).dropna(subset=LEARNER)
-    objects = done.select(*LEARNER, "dropboxid", "postid").distinct().groupBy(LEARNER)
-    objects = objects.agg(*named(assignment_count="count(dropboxid)", post_count="count(postid)"))
+    touched = done.select(*LEARNER, "dropboxid", "postid").distinct()
+    objects = touched.groupBy(LEARNER).agg(
+        F.count("dropboxid").alias("assignment_count"), F.count("postid").alias("post_count")
+    )
     # A learner's window has one row per calendar day, however many activities there are.
-    gap = "datediff(day, lag(day) OVER (PARTITION BY orgunitid, userid ORDER BY day))"
+    active_before = F.lag("day").over(Window.partitionBy(LEARNER).orderBy("day"))
     days = (
         done.groupBy(*LEARNER, "day")
-        .agg(*named(time="max(time)"))
-        .selectExpr("*", f"bigint({gap}) AS gap")
+        .agg(F.max("time").alias("time"))
+        .withColumn("gap", F.datediff("day", active_before).cast("bigint"))
         .groupBy(LEARNER)
-        .agg(*named(active_days="count(day)", last_active="max(time)", longest_gap_days="max(gap)"))
+        .agg(
+            F.count("day").alias("active_days"),
+            F.max("time").alias("last_active"),
+            F.max("gap").alias("longest_gap_days"),
+        )
     )
     records = learners.join(objects, LEARNER, "left").join(days, LEARNER, "left")
     return records.fillna(0, ENGAGEMENT_COUNTS)
@@ -61,16 +69,14 @@ def weekly_activity(submissions: DataFrame, posts: DataFrame) -> DataFrame:
     # Bodies only tell repeats apart here, so their digests are shuffled instead.
     distinct_posts = posts.withColumn("body", F.unhex(F.sha2("body", 256))).distinct()
     dated = activities(submissions.distinct(), distinct_posts).dropna(subset=["orgunitid", "time"])
-    weeks = dated.groupBy("orgunitid", *named(week_start="trunc(day, 'week')")).agg(
-        *named(
-            submission_count="count_if(NOT is_post)",
-            post_count="count_if(is_post)",
-            active_users="count(DISTINCT userid)",
-        )
+    weeks = dated.groupBy("orgunitid", F.trunc("day", "week").alias("week_start")).agg(
+        F.count_if(~F.col("is_post")).alias("submission_count"),
+        F.count_if("is_post").alias("post_count"),
+        F.count_distinct("userid").alias("active_users"),
     )
-    week_before = """max(active_users) OVER (PARTITION BY orgunitid ORDER BY unix_date(week_start)
-        RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"""
-    return weeks.selectExpr("*", f"active_users - coalesce({week_before}, 0) AS user_change")
+    course = Window.partitionBy("orgunitid").orderBy(F.unix_date("week_start"))
+    week_before = F.max("active_users").over(course.rangeBetween(-7, -7))
+    return weeks.withColumn("user_change", F.col("active_users") - F.zeroifnull(week_before))
 
 
 def active_users(submissions: DataFrame, posts: DataFrame, window_days: int = 28) -> DataFrame:
@@ -79,36 +85,34 @@ def active_users(submissions: DataFrame, posts: DataFrame, window_days: int = 28
     Each day gets one HyperLogLog sketch (standard error 0.8%); windows merge sketches, not rows.
     """
     dated = activities(submissions, posts).dropna(subset=["userid", "time"])
-    days = dated.groupBy("day").agg(*named(rows="count(*)", users="hll_sketch_agg(userid, 14)"))
-    spread = days.selectExpr("*", f"explode(sequence(0, {window_days - 1})) AS age")
-    windows = spread.groupBy(*named(activity_date="date_add(day, age)")).agg(
-        *named(
-            activity_count="max(if(age = 0, rows, NULL))",
-            daily_users="max(if(age = 0, hll_sketch_estimate(users), NULL))",
-            rolling_users="hll_sketch_estimate(hll_union_agg(users))",
-        )
+    days = dated.groupBy("day").agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg("userid", 14).alias("users")
+    )
+    in_windows = days.withColumn("age", each_below(F.lit(window_days)))
+    is_last_day = F.col("age") == 0
+    windows = in_windows.groupBy(F.date_add("day", "age").alias("activity_date")).agg(
+        F.max(F.when(is_last_day, F.col("rows"))).alias("activity_count"),
+        F.max(F.when(is_last_day, F.hll_sketch_estimate("users"))).alias("daily_users"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("rolling_users"),
     )
     return windows.where("activity_count IS NOT NULL")
 
 
 def roll_up_units(units: DataFrame, submissions: DataFrame, posts: DataFrame) -> DataFrame:
     """The units, submissions and posts in each unit's subtree, each counted once per subtree."""
-    marks = (
-        units.selectExpr("orgunitid AS node", "1 AS is_unit", "0 AS submission", "0 AS post")
-        .union(submissions.selectExpr("orgunitid", "0", "1", "0"))
-        .union(posts.selectExpr("orgunitid", "0", "0", "1"))
-    )
-    own_counts = named(is_unit="max(is_unit)", submissions="sum(submission)", posts="sum(post)")
-    own = marks.dropna().groupBy("node").agg(*own_counts).where("is_unit = 1")
+    known = units.select("orgunitid").dropna().distinct()
+    counts = {"submission_count": submissions, "post_count": posts}
+    own = known
+    for name, facts in counts.items():
+        per_unit = facts.groupBy("orgunitid").agg(F.count("*").alias(name))
+        own = own.join(per_unit, "orgunitid", "left")
+    own = own.fillna(0, list(counts)).withColumnRenamed("orgunitid", "node")
 
-    # A parent that is no unit has no parent itself, so it ends a path and is dropped last.
     above = ancestors(units.selectExpr("orgunitid AS node", "parentorgunitid AS parent"))
-    inherited = lookup_join(above, own, "node").selectExpr("ancestor", "0", "submissions", "posts")
-    totals = named(
-        is_unit="max(is_unit)",
-        unit_count="count(*)",
-        submission_count="sum(submissions)",
-        post_count="sum(posts)",
+    inherited = lookup_join(above, own, "node")
+    members = own.withColumn("ancestor", F.col("node")).unionByName(inherited)
+    subtrees = members.groupBy(F.col("ancestor").alias("orgunitid")).agg(
+        F.count("*").alias("unit_count"), *(F.sum(name).alias(name) for name in counts)
     )
-    subtrees = own.union(inherited).groupBy(*named(orgunitid="node")).agg(*totals)
-    return subtrees.where("is_unit = 1").drop("is_unit")
+    # A parent that is no unit has no parent itself, so it ends a path and can be dropped last.
+    return subtrees.join(known, "orgunitid", "left_semi")

@@ -1,8 +1,9 @@
 """Topics, reply trees and groups of people who talk with each other."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import each_of
 from mirrorhouse.operators.graph import connected_components, find_roots
 from mirrorhouse.operators.joins import lookup_join
 
@@ -11,49 +12,58 @@ _TOPIC = ["orgunitid", "topicid"]
 
 def summarize_topics(topics: DataFrame, posts: DataFrame) -> DataFrame:
     """Per topic: its posts, replies, authors, unanswered threads and time span."""
-    answered = posts.selectExpr("parentpostid AS postid", "true AS answered").distinct()
-    versions = posts.where("postid IS NOT NULL").select(
-        *_TOPIC, "postid", "userid", "isreply", "dateposted"
-    )
-    counts = {
-        "post_count": "count(DISTINCT postid)",
-        "reply_count": "count(DISTINCT if(isreply, postid, NULL))",
-        "author_count": "count(DISTINCT userid)",
-        "unanswered_count": "count(DISTINCT if(NOT isreply AND answered IS NULL, postid, NULL))",
+    parents = posts.select(F.col("parentpostid").alias("postid")).distinct()
+    answered = parents.withColumn("answered", F.lit(True))
+    is_unanswered = ~F.col("isreply") & F.isnull("answered")
+    counted_ids = {
+        "post_count": F.col("postid"),
+        "reply_count": F.when(F.col("isreply"), F.col("postid")),
+        "author_count": F.col("userid"),
+        "unanswered_count": F.when(is_unanswered, F.col("postid")),
     }
-    span = {"first_posted": "min(dateposted)", "last_posted": "max(dateposted)"}
-    totals = lookup_join(versions, answered, "postid", "left").groupBy(_TOPIC)
-    totals = totals.agg(*named(**counts, **span))
+    marked = lookup_join(posts.where("postid IS NOT NULL"), answered, "postid", "left")
+    totals = marked.groupBy(_TOPIC).agg(
+        *(F.count_distinct(value).alias(name) for name, value in counted_ids.items()),
+        F.min("dateposted").alias("first_posted"),
+        F.max("dateposted").alias("last_posted"),
+    )
     listed = topics.select(_TOPIC).dropna().distinct()
-    return listed.join(totals, _TOPIC, "left").fillna(0, list(counts))
+    return listed.join(totals, _TOPIC, "left").fillna(0, list(counted_ids))
 
 
 def thread_roots(posts: DataFrame) -> DataFrame:
     """Each post's first post and its depth below it. Of several parents, the smallest counts."""
-    nodes = posts.where("postid IS NOT NULL").groupBy(*named(node="postid"))
-    roots = find_roots(nodes.agg(*named(parent="min(parentpostid)")))
+    nodes = posts.where("postid IS NOT NULL").groupBy(F.col("postid").alias("node"))
+    roots = find_roots(nodes.agg(F.min("parentpostid").alias("parent")))
     return roots.withColumnsRenamed({"node": "postid", "root": "root_postid"})
 
 
 def reply_groups(posts: DataFrame) -> DataFrame:
     """Per course and author: the group that replies connect them to, named by its smallest user."""
+    author, group = ["orgunitid", "userid"], ["orgunitid", "group_id"]
+    authored = posts.dropna(subset=[*author, "postid"])
+    members = connected_components(_reply_links(authored)).toDF(*author, "group_id")
+    # The user who names a group isn't listed among its members.
+    sizes = members.groupBy(group).agg((F.count("*") + 1).alias("group_size"))
+    authors = authored.select(author).distinct().join(members, author, "left")
+    grouped = authors.withColumn("group_id", F.coalesce("group_id", "userid"))
+    sized = lookup_join(grouped, sizes, group, "left").fillna({"group_size": 1})
+    return sized.select(*author, "group_id", "group_size")
+
+
+def _reply_links(posts: DataFrame) -> DataFrame:
+    """Edges between users, with each course as its own graph.
+
+    All who wrote or answered an answered post are connected, so each is linked to one of them
+    instead of to every other.
+    """
     post = ["orgunitid", "postid"]
-    authored = posts.dropna(subset=[*post, "userid"])
-    involved = authored.selectExpr(
-        "orgunitid", "userid", "stack(2, postid, true, parentpostid, false) AS (postid, wrote)"
-    ).dropna()
-    # All who wrote or answered an answered post are connected, so each is linked to one of them
-    # instead of to every other.
-    hubs = involved.groupBy(post).agg(*named(hub="min(userid)", answered="min(wrote) != max(wrote)"))
-    links = lookup_join(involved, hubs.where("answered"), post)
-    components = connected_components(links.selectExpr("orgunitid AS graph", "userid AS a", "hub AS b"))
-
-    members = components.toDF("orgunitid", "userid", "group_id")
-    sizes = members.groupBy("orgunitid", "group_id").agg(*named(group_size="count(*) + 1"))
-    authors = authored.select("orgunitid", "userid").distinct()
-    grouped = authors.join(members, ["orgunitid", "userid"], "left").selectExpr(
-        "orgunitid", "userid", "coalesce(group_id, userid) AS group_id"
-    )
-    return lookup_join(grouped, sizes, ["orgunitid", "group_id"], "left").selectExpr(
-        "orgunitid", "userid", "group_id", "coalesce(group_size, 1) AS group_size"
+    roles = each_of(
+        {"postid": F.col("postid"), "wrote": F.lit(True)},
+        {"postid": F.col("parentpostid"), "wrote": F.lit(False)},
     )
+    involved = posts.select("orgunitid", "userid", roles).dropna()
+    has_both_roles = F.bool_or("wrote") & ~F.bool_and("wrote")
+    hubs = involved.groupBy(post).agg(F.when(has_both_roles, F.min("userid")).alias("hub"))
+    links = lookup_join(involved, hubs.dropna(), post)
+    return links.select("orgunitid", "userid", "hub").toDF("graph", "a", "b")

@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import finite, is_true
 from mirrorhouse.operators.joins import fan_out_join, lookup_join
 from mirrorhouse.operators.ordering import exact_medians, latest_per_key
 from mirrorhouse.workspace import checkpoint
@@ -13,29 +14,25 @@ ASSIGNMENT = ["orgunitid", "dropboxid"]
 ATTEMPTS = [*ASSIGNMENT, "submitterid"]
 
 
-def finite(value: str) -> str:
-    """SQL for ``value`` unless it is NaN or infinite, else null."""
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
-
-
 def with_worth(submissions: DataFrame, summary: DataFrame) -> DataFrame:
     """The submissions to assignments that are worth points, with ``worth`` and ``percent``."""
-    worths = summary.groupBy(ASSIGNMENT).agg(*named(worth=f"max({finite('possiblescore')})"))
+    worths = summary.groupBy(ASSIGNMENT).agg(F.max(finite(F.col("possiblescore"))).alias("worth"))
     joined = lookup_join(submissions, worths.where("worth > 0"), ASSIGNMENT)
-    return joined.selectExpr("*", f"100 * {finite('score')} / worth AS percent")
+    return joined.withColumn("percent", 100 * finite(F.col("score")) / F.col("worth"))
 
 
 def latest_attempts(submissions: DataFrame) -> DataFrame:
     """Each learner's latest submission per assignment; ties go to the highest finite score."""
-    attempts = submissions.dropna(subset=ATTEMPTS).selectExpr(
-        *ATTEMPTS, "lastsubmissiondate", f"{finite('score')} AS score"
+    attempts = submissions.dropna(subset=ATTEMPTS).select(
+        *ATTEMPTS, "lastsubmissiondate", finite(F.col("score")).alias("score")
     )
     return latest_per_key(attempts, ATTEMPTS, ["lastsubmissiondate", "score"])
 
 
 def due_dates(summary: DataFrame) -> DataFrame:
     """One row per assignment, with the latest ``duedate`` that it was given."""
-    return summary.dropna(subset=ASSIGNMENT).groupBy(ASSIGNMENT).agg(*named(duedate="max(duedate)"))
+    assignments = summary.dropna(subset=ASSIGNMENT).groupBy(ASSIGNMENT)
+    return assignments.agg(F.max("duedate").alias("duedate"))
 
 
 def summarize_assignments(summary: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -44,17 +41,20 @@ def summarize_assignments(summary: DataFrame, submissions: DataFrame) -> DataFra
     Identical rows count once, further attempts separately. The median is exact.
     """
     assignments = due_dates(summary)
-    facts = [*ATTEMPTS, "lastsubmissiondate", "feedbackisread", f"{finite('score')} AS points"]
-    attempts = checkpoint(submissions.distinct().selectExpr(*facts))
+    facts = [*ATTEMPTS, "lastsubmissiondate", "feedbackisread"]
+    points = finite(F.col("score")).alias("points")
+    attempts = checkpoint(submissions.distinct().select(*facts, points))
     counts = {
-        "submission_count": "count(*)",
-        "submitter_count": "count(DISTINCT submitterid)",
-        "graded_count": "count(points)",
-        "late_count": "count_if(lastsubmissiondate > duedate)",
-        "feedback_read_count": "count_if(feedbackisread)",
+        "submission_count": F.count("*"),
+        "submitter_count": F.count_distinct("submitterid"),
+        "graded_count": F.count("points"),
+        "late_count": F.count_if(F.col("lastsubmissiondate") > F.col("duedate")),
+        "feedback_read_count": F.count_if("feedbackisread"),
     }
-    totals = lookup_join(attempts, assignments, ASSIGNMENT).groupBy(ASSIGNMENT)
-    totals = totals.agg(*named(**counts, mean_score="avg(points)"))
+    by_assignment = lookup_join(attempts, assignments, ASSIGNMENT).groupBy(ASSIGNMENT)
+    totals = by_assignment.agg(
+        F.avg("points").alias("mean_score"), *(count.alias(name) for name, count in counts.items())
+    )
     return (
         assignments.join(totals, ASSIGNMENT, "left")
         .join(exact_medians(attempts, ASSIGNMENT, "points", "median_score"), ASSIGNMENT, "left")
@@ -74,21 +74,21 @@ def summarize_assignments(summary: DataFrame, submissions: DataFrame) -> DataFra
 
 def gradebook(submissions: DataFrame, summary: DataFrame) -> DataFrame:
     """Each learner's points per course, from the latest graded attempt at each assignment."""
-    graded = latest_attempts(submissions.where(f"{finite('score')} IS NOT NULL"))
-    totals = named(
-        graded_count="count(*)",
-        userpoints="sum(score)",
-        maxpoints="sum(worth)",
-        grade_percent="100 * sum(score) / sum(worth)",
+    graded = latest_attempts(submissions.where(finite(F.col("score")).isNotNull()))
+    scored = with_worth(graded, summary).withColumnRenamed("submitterid", "userid")
+    return scored.groupBy("orgunitid", "userid").agg(
+        F.count("*").alias("graded_count"),
+        F.sum("score").alias("userpoints"),
+        F.sum("worth").alias("maxpoints"),
+        (100 * F.sum("score") / F.sum("worth")).alias("grade_percent"),
     )
-    return with_worth(graded, summary).groupBy("orgunitid", *named(userid="submitterid")).agg(*totals)
 
 
 def missing_work(enrollments: DataFrame, summary: DataFrame, submissions: DataFrame) -> DataFrame:
     """The assignments of their courses that learners who haven't withdrawn never handed in."""
-    stayed = "bool_or(rolename = 'Learner') AND bool_or(withdrawn) IS NOT TRUE"
-    learners = enrollments.dropna(subset=["orgunitid", "userid"]).groupBy("orgunitid", "userid")
-    learners = learners.agg(*named(stayed=stayed)).where("stayed").drop("stayed")
+    stayed = F.bool_or(F.col("rolename") == "Learner") & ~is_true(F.bool_or("withdrawn"))
+    enrolled = enrollments.dropna(subset=["orgunitid", "userid"]).groupBy("orgunitid", "userid")
+    learners = enrolled.agg(stayed.alias("stayed")).where("stayed").drop("stayed")
     expected = fan_out_join(learners, due_dates(summary), ["orgunitid"])
     handed_in = submissions.selectExpr(*ASSIGNMENT, "submitterid AS userid").distinct()
     missing = expected.join(handed_in, handed_in.columns, "left_anti")
@@ -99,10 +99,10 @@ def score_quantiles(
     submissions: DataFrame, summary: DataFrame, quantiles: Mapping[str, float], accuracy: int = 2000
 ) -> DataFrame:
     """Named quantiles of each course's percentage scores, within ``1 / accuracy`` in rank."""
-    levels = ", ".join(map(str, quantiles.values()))
-    sketches = named(
-        graded_count="count(*)", found=f"approx_percentile(percent, array({levels}), {accuracy})"
-    )
     graded = with_worth(submissions, summary).where("percent IS NOT NULL")
-    columns = [f"found[{place}] AS {name}" for place, name in enumerate(quantiles)]
-    return graded.groupBy("orgunitid").agg(*sketches).selectExpr("orgunitid", "graded_count", *columns)
+    courses = graded.groupBy("orgunitid").agg(
+        F.count("*").alias("graded_count"),
+        F.approx_percentile("percent", list(quantiles.values()), accuracy).alias("found"),
+    )
+    columns = [F.col("found")[place].alias(name) for place, name in enumerate(quantiles)]
+    return courses.select("orgunitid", "graded_count", *columns)

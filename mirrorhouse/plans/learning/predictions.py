@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import finite
 from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.plans.learning.activity import LEARNER, activities
-from mirrorhouse.plans.learning.grades import ATTEMPTS, due_dates, finite, latest_attempts, with_worth
+from mirrorhouse.plans.learning.grades import ATTEMPTS, due_dates, latest_attempts, with_worth
 from mirrorhouse.workspace import checkpoint
 
 OBSERVED_DAYS = 28
@@ -36,38 +36,57 @@ def predict_scores(submissions: DataFrame, summary: DataFrame, split: date) -> P
     tables, so it grows with the data without ever being collected.
     """
     dated = latest_attempts(submissions.where("lastsubmissiondate IS NOT NULL"))
-    rows = checkpoint(
-        with_worth(dated, summary).selectExpr(
-            *ATTEMPTS, "percent AS actual_percent", f"lastsubmissiondate < '{split}' AS is_past"
-        )
-    ).selectExpr("*", f"if(is_past, {finite('actual_percent')}, NULL) AS target")
-
-    mean = rows.selectExpr(f"coalesce({finite('avg(target)')}, 0D)").first()[0]
-    rows = rows.withColumn("predicted_percent", F.lit(mean))
+    rows = with_worth(dated, summary).select(
+        *ATTEMPTS,
+        F.col("percent").alias("actual_percent"),
+        _is_before("lastsubmissiondate", split).alias("is_past"),
+    )
+    target = F.when(F.col("is_past"), finite(F.col("actual_percent")))
+    rows = checkpoint(rows).withColumn("target", target)
+
+    [mean] = rows.agg(finite(F.avg("target"))).first()
+    rows = rows.withColumn("predicted_percent", F.lit(mean or 0.0))
     for key in SCORE_EFFECTS:
         rows = checkpoint(_add_effect(rows, key))
 
     predicted = rows.where("NOT is_past").select(*ATTEMPTS, "actual_percent", "predicted_percent")
-    error = "sqrt(avg(pow(predicted_percent - actual_percent, 2)))"
-    return Prediction(predicted, predicted.agg(*named(graded_rows="count(actual_percent)", rmse=error)))
+    error = F.col("predicted_percent") - F.col("actual_percent")
+    metrics = F.count(error).alias("graded_rows"), F.sqrt(F.avg(error**2)).alias("rmse")
+    return Prediction(predicted, predicted.agg(*metrics))
+
+
+def _is_before(time: str, split: date) -> Column:
+    return F.col(time).cast("date") < F.lit(split.isoformat()).cast("date")
 
 
 def _add_effect(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add each group's mean residual, shrunk by how much of it one-way ANOVA takes for noise."""
-    residuals = rows.where("target IS NOT NULL").selectExpr(*key, "target - predicted_percent AS r")
-    groups = residuals.groupBy(*key).agg(*named(n="double(count(*))", mean="avg(r)", spread="var_pop(r)"))
-    noise = "try_divide(sum(n * spread), sum(n) - count(*))"
-    between = "sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n)"
-    signal = f"try_divide({between} - (count(*) - 1) * {noise}, sum(n) - sum(n * n) / sum(n))"
-    variances = groups.agg(*named(noise=finite(noise), signal=finite(signal))).first()
-    if variances.signal is None or variances.signal <= 0:
+    residual = F.col("target") - F.col("predicted_percent")
+    training = rows.where("target IS NOT NULL")
+    groups = training.groupBy(*key).agg(
+        F.count("*").cast("double").alias("n"),
+        F.avg(residual).alias("mean"),
+        F.var_pop(residual).alias("spread"),
+    )
+    noise, signal = _variance_components(groups)
+    if signal is None or signal <= 0:
         return rows
-    shrunk = F.col("mean") * F.col("n") / (F.col("n") + variances.noise / variances.signal)
+    shrunk = F.col("mean") * F.col("n") / (F.col("n") + noise / signal)
     joined = lookup_join(rows, groups.select(*key, shrunk.alias("effect")), key, "left")
-    improved = F.expr("predicted_percent + coalesce(effect, 0)")
+    improved = F.col("predicted_percent") + F.zeroifnull("effect")
     return joined.withColumn("predicted_percent", improved).drop("effect")
 
 
+def _variance_components(groups: DataFrame) -> tuple[float | None, float | None]:
+    """The variance within groups and that between their true means; None if it can't be told."""
+    n, mean, group_count = F.col("n"), F.col("mean"), F.count("*")
+    total = F.sum(n)
+    noise = F.try_divide(F.sum(n * F.col("spread")), total - group_count)
+    between = F.sum(n * mean**2) - F.sum(n * mean) ** 2 / total
+    signal = F.try_divide(between - (group_count - 1) * noise, total - F.sum(n**2) / total)
+    return tuple(groups.agg(finite(noise), finite(signal)).first())
+
+
 def predict_withdrawals(
     enrollments: DataFrame,
     submissions: DataFrame,
@@ -79,26 +98,30 @@ def predict_withdrawals(
 
     A logistic regression sees only what each learner did in their first ``OBSERVED_DAYS``.
     """
-    learners = checkpoint(
-        _early_activity(enrollments, submissions, posts, summary).selectExpr(
-            *LEARNER, "withdrawn", "features", f"start < '{split}' AS is_past"
-        )
-    ).withColumns({"label": F.col("withdrawn").cast("double"), "features": array_to_vector("features")})
-    labelled = learners.where("label IS NOT NULL")
-    rates = dict(labelled.groupBy("is_past").avg("label").collect())
+    learners = _early_activity(enrollments, submissions, posts, summary)
+    learners = checkpoint(learners.withColumn("is_past", _is_before("start", split))).withColumns(
+        {"label": F.col("withdrawn").cast("double"), "features": array_to_vector("features")}
+    )
+    rates = dict(learners.groupBy("is_past").avg("label").dropna().collect())
+    past_rate, current_rate = rates.get(True), rates.get(False)
 
     current = learners.where("NOT is_past")
-    if 0 < rates.get(True, 0) < 1:
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled.where("is_past"))
+    if _has_both_labels(past_rate):
+        training = learners.where("is_past AND label IS NOT NULL")
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
         scored = model.transform(current).withColumn("risk", vector_to_array("probability")[1])
     else:
-        scored = current.withColumn("risk", F.lit(rates.get(True, 0.5)))
+        scored = current.withColumn("risk", F.lit(0.5 if past_rate is None else past_rate))
 
     held_out = scored.where("label IS NOT NULL")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
-    auc = evaluator.evaluate(held_out) if 0 < rates.get(False, 0) < 1 else None
-    metrics = held_out.agg(*named(labelled_rows="count(*)"), F.lit(auc).cast("double").alias("roc_auc"))
-    return Prediction(scored.select(*LEARNER, "withdrawn", "risk"), metrics)
+    auc = evaluator.evaluate(held_out) if _has_both_labels(current_rate) else None
+    metrics = F.count("*").alias("labelled_rows"), F.lit(auc).cast("double").alias("roc_auc")
+    return Prediction(scored.select(*LEARNER, "withdrawn", "risk"), held_out.agg(*metrics))
+
+
+def _has_both_labels(rate: float | None) -> bool:
+    return rate is not None and 0 < rate < 1
 
 
 def _early_activity(
@@ -109,32 +132,31 @@ def _early_activity(
         enrollments.where("rolename = 'Learner'")
         .dropna(subset=[*LEARNER, "enrollmentdate"])
         .groupBy(LEARNER)
-        .agg(*named(start="min(enrollmentdate)", withdrawn="bool_or(withdrawn)"))
-        .selectExpr("*", f"start + INTERVAL {OBSERVED_DAYS} DAYS AS cutoff")
+        .agg(F.min("enrollmentdate").alias("start"), F.bool_or("withdrawn").alias("withdrawn"))
+        .withColumn("cutoff", F.col("start") + F.make_dt_interval(F.lit(OBSERVED_DAYS)))
     )
     early = lookup_join(activities(submissions, posts), learners, LEARNER).where("time < cutoff")
     done = early.groupBy(LEARNER).agg(
-        *named(submitted="count(DISTINCT dropboxid)", posted="count(postid)", last_day="max(day)")
+        F.count_distinct("dropboxid").alias("submitted"),
+        F.count("postid").alias("posted"),
+        F.max("day").alias("last_day"),
     )
-    # A course's calendar has one entry per day on which something is due.
-    calendars = (
-        due_dates(summary)
-        .groupBy("orgunitid", *named(day="date(duedate)"))
-        .count()
-        .groupBy("orgunitid")
-        .agg(*named(calendar="collect_list((day, count))"))
-    )
-    due = "aggregate(calendar, 0L, (total, d) -> total + if(d.day < date(cutoff), d.count, 0))"
-    idle_days = f"least(datediff(date(cutoff), last_day), {OBSERVED_DAYS})"
-    return (
-        lookup_join(learners.join(done, LEARNER, "left"), calendars, "orgunitid", "left")
-        .selectExpr("*", f"{due} AS due")
-        .fillna(0, ["submitted", "posted", "due"])
-        .selectExpr(
-            *LEARNER,
-            "start",
-            "withdrawn",
-            f"""array(log1p(submitted), log1p(greatest(due - submitted, 0)), log1p(posted),
-                {idle_days}) AS features""",
-        )
+    cutoff_day = F.col("cutoff").cast("date")
+    passed = F.filter("calendar", lambda entry: entry["day"] < cutoff_day)["count"]
+    due = F.aggregate(passed, F.lit(0).cast("bigint"), lambda total, count: total + count)
+    features = F.array(
+        F.log1p("submitted"),
+        F.log1p(F.greatest(due - F.col("submitted"), F.lit(0))),
+        F.log1p("posted"),
+        F.least(F.datediff(cutoff_day, "last_day"), F.lit(OBSERVED_DAYS)),
     )
+    observed = learners.join(done, LEARNER, "left").fillna(0, ["submitted", "posted"])
+    described = lookup_join(observed, _calendars(summary), "orgunitid", "left")
+    return described.select(*LEARNER, "start", "withdrawn", features.alias("features"))
+
+
+def _calendars(summary: DataFrame) -> DataFrame:
+    """Each course's ``calendar``: the ``count`` of assignments on each ``day`` when any is due."""
+    days = due_dates(summary).groupBy("orgunitid", F.col("duedate").cast("date").alias("day"))
+    entries = F.collect_list(F.struct("day", "count")).alias("calendar")
+    return days.count().groupBy("orgunitid").agg(entries)

@@ -15,64 +15,106 @@ _SUMMARY = "assignment_summary"
 
 
 def assignment_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per assignment: submissions, grading, mean and median score, late work and feedback read."""
+    """Per assignment: submissions, grading, mean and median score, late work and feedback read.
+
+    Assignments that nobody handed in have counts of 0. Identical rows count once, a second attempt
+    again, and only finite scores count as grades.
+    """
     return grades.summarize_assignments(*read_tables(spark, data_dir, _SUMMARY, _SUBMISSIONS))
 
 
 def course_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each learner's points per course, from the latest graded attempt at each assignment."""
+    """Each learner's points per course, from the latest graded attempt at each assignment.
+
+    Assignments that are worth no points are left out. Extra credit can take ``grade_percent`` above
+    100.
+    """
     return grades.gradebook(*read_tables(spark, data_dir, _SUBMISSIONS, _SUMMARY))
 
 
 def missing_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assignments that enrolled learners never handed in."""
+    """The assignments that enrolled learners never handed in.
+
+    One row per learner who hasn't withdrawn and assignment of their course, whether it is due yet
+    or not. An ungraded submission counts as handed in.
+    """
     return grades.missing_work(*read_tables(spark, data_dir, _ENROLLMENTS, _SUMMARY, _SUBMISSIONS))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the 10th, 50th and 90th percentile of each course's percentage scores."""
+    """Estimate the 10th, 50th and 90th percentile of each course's percentage scores.
+
+    Each estimate is a real score of the course, within 0.05% of the wanted rank.
+    """
     tables = read_tables(spark, data_dir, _SUBMISSIONS, _SUMMARY)
     return grades.score_quantiles(*tables, {"p10": 0.1, "p50": 0.5, "p90": 0.9})
 
 
 def learner_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One activity record per learner and course, inactive learners included."""
+    """One activity record per learner and course, inactive learners included.
+
+    Counts the different assignments, posts and active days, and gives the last activity and the
+    longest pause between two active days.
+    """
     return activity.engagement(*read_tables(spark, data_dir, _ENROLLMENTS, _SUBMISSIONS, _POSTS))
 
 
 def cluster_learners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group learners into four engagement segments learned from their submissions and posts."""
+    """Group learners into four engagement segments learned from their submissions and posts.
+
+    One row per learner and course, with the counts that k-means saw. Segment 0 is the least active.
+    """
     return activity.engagement_segments(learner_engagement(spark, data_dir))
 
 
 def weekly_course_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Submissions, posts and active users per course and week, with the weekly change in users."""
+    """Submissions, posts and active users per course and week, with the weekly change in users.
+
+    Weeks start on Monday. ``user_change`` compares with the calendar week before, even an idle one.
+    """
     return activity.weekly_activity(*read_tables(spark, data_dir, _SUBMISSIONS, _POSTS))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily and rolling 28-day active users over the whole institution."""
+    """Estimate daily and rolling 28-day active users over the whole institution.
+
+    One row per day with a submission or post. ``activity_count`` is exact, and the estimates have a
+    standard error below 1%.
+    """
     return activity.active_users(*read_tables(spark, data_dir, _SUBMISSIONS, _POSTS))
 
 
 def org_unit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll submissions and posts up from courses to every unit above them."""
+    """Roll submissions and posts up from courses to every unit above them.
+
+    One row per unit. A unit below it counts once, even if several paths or a loop lead there.
+    """
     tables = read_tables(spark, data_dir, "organizational_units", _SUBMISSIONS, _POSTS)
     return activity.roll_up_units(*tables)
 
 
 def topic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per discussion topic: posts, replies, authors, unanswered threads and time span."""
+    """Per discussion topic: posts, replies, authors, unanswered threads and time span.
+
+    Counts are of different ids. A thread is unanswered if no post anywhere names it as its parent.
+    """
     return discussions.summarize_topics(*read_tables(spark, data_dir, "discussion_topics", _POSTS))
 
 
 def reply_tree_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild discussion threads: each post's first post and its depth, at any depth."""
+    """Rebuild discussion threads: each post's first post and its depth, at any depth.
+
+    A post's ``status`` is 'rooted', 'orphaned' if a post above it is missing, or 'cycle' if its
+    parents loop; then it has neither root nor depth.
+    """
     return discussions.thread_roots(*read_tables(spark, data_dir, _POSTS))
 
 
 def discussion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per course, the groups of users connected by replies, and the authors nobody talks with."""
+    """Per course, the groups of users connected by replies, and the authors nobody talks with.
+
+    One row per course and author. ``group_id`` is the group's smallest user.
+    """
     return discussions.reply_groups(*read_tables(spark, data_dir, _POSTS))
 
 
@@ -81,7 +123,8 @@ def predict_submission_scores(
 ) -> DataFrame:
     """Predict the scores of newer submissions from earlier graded work.
 
-    The held-out error is exported as ``metrics``.
+    One row per learner and assignment whose latest attempt is dated on or after ``split``, graded
+    or not. The error on the graded ones is exported as ``metrics``.
     """
     tables = read_tables(spark, data_dir, _SUBMISSIONS, _SUMMARY)
     prediction = predictions.predict_scores(*tables, split)
@@ -94,7 +137,8 @@ def predict_withdrawal(
 ) -> DataFrame:
     """Score the current term's learners by their risk of withdrawing, from their first four weeks.
 
-    The held-out ROC AUC is exported as ``metrics``.
+    The model learns from those who started before ``split`` and scores the others. Its ROC AUC on
+    them is exported as ``metrics``.
     """
     tables = read_tables(spark, data_dir, _ENROLLMENTS, _SUBMISSIONS, _POSTS, _SUMMARY)
     prediction = predictions.predict_withdrawals(*tables, split)

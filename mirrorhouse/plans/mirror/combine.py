@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
-from mirrorhouse.functions.fields import pick
+from mirrorhouse.functions.columns import sum_where
+from mirrorhouse.functions.fields import lower_names, pick, place_of
 from mirrorhouse.functions.names import table_name
+from mirrorhouse.operators.inference import infer_schemas
 from mirrorhouse.operators.ordering import SortedRows
 from mirrorhouse.plans.exports.inventory import name_tables
 from mirrorhouse.plans.mirror.store import Mirror, new_location
-from mirrorhouse.operators.inference import infer_schemas
 from mirrorhouse.sinks.typed_tables import describe_columns, write_tables
-from mirrorhouse.sources.archives import ARCHIVE_KEY, DEFAULT_SITE
+from mirrorhouse.sources.archives import DEFAULT_SITE
 from mirrorhouse.sources.lines import parse_lines
-from mirrorhouse.sources.records import unpack_archives
-from mirrorhouse.workspace import checkpoint, stage
+from mirrorhouse.sources.records import READABLE, unpack_archives
+from mirrorhouse.workspace import stage
 
 ALL_SITES = "all-sites"
 SITE_COLUMN = "export_site"
@@ -27,31 +27,19 @@ def combine_sites(mirror: Mirror, archives: DataFrame, site: str = ALL_SITES) ->
     ``SITE_COLUMN`` says where each row came from. Gives one row per table and data column.
     """
     unpacked = unpack_archives(archives)
-    sources = unpacked.readable.join(name_tables(archives).where("name_ok"), ARCHIVE_KEY)
-    sources = sources.withColumn("names", F.transform("header", lambda name: F.lower(name)))
-    # The sites' texts are laid end to end, so small ones share a part and large ones fill many.
-    sources = SortedRows(sources, ["site"], ["table_name"])
+    loadable = name_tables(unpacked.files).where(F.col("name_ok") & (F.col("status") == READABLE))
+    folded = loadable.withColumn("names", lower_names(F.col("header")))
+    sources = SortedRows(folded, ["site"], ["table_name"])
     layouts = stage(_combined_layouts(sources.rows, site))
-    placed = sources.with_running_total("text_end", F.col("text_size")).join(layouts, "table_name")
-    placed = placed.selectExpr(
-        "file_id",
-        "block_count",
-        "header",
-        "site",
-        "table_name",
-        "text_end - text_size AS text_start",
-        "transform(columns.name, name -> int(array_position(names, name)) - 1) AS places",
-    )
-    records = unpacked.well_formed(stage(placed)).select(
+    records = unpacked.well_formed(stage(_place_sources(sources, layouts))).select(
         "site",
         "record_no",
         pick(F.col("fields"), F.col("places")).alias("fields"),
-        *named(file_id="table_name", text_offset="text_start + text_offset"),
+        F.col("table_name").alias("file_id"),
+        (F.col("text_start") + F.col("text_offset")).alias("text_offset"),
     )
 
-    files = layouts.selectExpr(
-        "table_name AS file_id", "location", "columns.name AS header", "total_size AS text_size"
-    )
+    files = layouts.selectExpr("*", "table_name AS file_id", "columns.name AS header")
     tables = infer_schemas(files, records).withColumns(
         {
             "header": F.array_append("header", SITE_COLUMN),
@@ -59,15 +47,14 @@ def combine_sites(mirror: Mirror, archives: DataFrame, site: str = ALL_SITES) ->
         }
     )
     records = records.withColumn("fields", F.array_append("fields", F.col("site")))
-    written = write_tables(tables, records, mirror.root, mirror.part_size)
-    written = checkpoint(written.join(layouts, "location"))
-    mirror.publish_tables(written.withColumn("site", F.lit(site)), key=["site", "table_name"])
+    written = stage(write_tables(tables, records, mirror.root, mirror.part_size))
+    mirror.publish_tables(written, key=["site", "table_name"])
 
     stored = describe_columns(written, mirror.root).join(layouts, "location")
-    return stored.where("column_no <= size(columns)").selectExpr(
+    return stored.where(F.col("column_no") <= F.size("columns")).select(
         "table_name",
         "column_name",
-        "element_at(columns, int(column_no)).site_count AS site_count",
+        F.col("columns.site_count")[F.col("column_no") - 1].alias("site_count"),
         "column_type",
         "row_count",
         "null_count",
@@ -75,15 +62,35 @@ def combine_sites(mirror: Mirror, archives: DataFrame, site: str = ALL_SITES) ->
 
 
 def _combined_layouts(sources: DataFrame, site: str) -> DataFrame:
-    """Per table: its ``columns`` in order of first appearance, ``total_size`` and ``location``."""
-    names = sources.selectExpr("*", "posexplode(array_distinct(names)) AS (place, name)")
+    """Per table: its ``columns`` in order of first appearance, ``text_size`` and ``location``."""
+    names = sources.select("*", F.posexplode(F.array_distinct("names")).alias("place", "name"))
     columns = names.groupBy("table_name", "name").agg(
-        *named(place="min(place)", site_count="count(*)", size="sum(if(place = 0, text_size, 0))")
+        F.min("place").alias("first_place"),
+        F.count("*").alias("site_count"),
+        sum_where(F.col("place") == 0, "text_size").alias("text_size"),
     )
+    column = F.struct("first_place", "name", "site_count")
     layouts = columns.groupBy("table_name").agg(
-        *named(columns="sort_array(collect_list((place, name, site_count)))", total_size="sum(size)")
+        F.sort_array(F.collect_list(column)).alias("columns"), F.sum("text_size").alias("text_size")
+    )
+    location = new_location(F.lit(site), F.col("table_name"))
+    return layouts.withColumns({"site": F.lit(site), "location": location})
+
+
+def _place_sources(sources: SortedRows, layouts: DataFrame) -> DataFrame:
+    """Per archive: its ``text_start`` in the combined table, and the ``places`` of those columns.
+
+    The sites' texts are laid end to end, so small ones share a part and large ones fill many.
+    """
+    placed = sources.with_running_total("text_end", F.col("text_size"))
+    return placed.join(layouts.select("table_name", "columns"), "table_name").select(
+        "file_id",
+        "block_count",
+        "site",
+        "table_name",
+        (F.col("text_end") - F.col("text_size")).alias("text_start"),
+        F.transform("columns.name", lambda name: place_of(name, F.col("names"))).alias("places"),
     )
-    return layouts.withColumn("location", new_location(F.lit(site), F.col("table_name")))
 
 
 def load_lines(mirror: Mirror, lines: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -92,17 +99,19 @@ def load_lines(mirror: Mirror, lines: DataFrame, site: str = DEFAULT_SITE) -> Da
     Gives one row per file and column, with figures read back from the stored table.
     """
     parsed = parse_lines(lines)
-    files = parsed.files.withColumn("location", new_location(F.lit(site), F.col("file_id")))
-    names = files.select("location", "file_id", table_name(F.col("file_id")).alias("table_name"))
-    written = mirror.store_files(files, parsed.records.where("well_formed"))
-    written = checkpoint(written.join(names, "location"))
-    mirror.publish_tables(written.withColumn("site", F.lit(site)), key=["site", "table_name"])
+    files = parsed.files.withColumns(
+        {
+            "site": F.lit(site),
+            "table_name": table_name(F.col("file_id")),
+            "location": new_location(F.lit(site), F.col("file_id")),
+        }
+    )
+    written = stage(mirror.store_files(files, parsed.records.where("well_formed")))
+    mirror.publish_tables(written, key=["site", "table_name"])
 
-    dropped = parsed.records.where("NOT well_formed").groupBy("file_id").count()
     return (
         describe_columns(written, mirror.root, distinct=True)
-        .join(names, "location")
-        .join(dropped, "file_id", "left")
+        .join(written.select("location", "file_id", "record_count"), "location")
         .selectExpr(
             "file_id AS file_name",
             "column_no",
@@ -111,6 +120,6 @@ def load_lines(mirror: Mirror, lines: DataFrame, site: str = DEFAULT_SITE) -> Da
             "row_count",
             "null_count",
             "distinct_count",
-            "coalesce(count, 0) AS dropped_records",
+            "record_count - row_count AS dropped_records",
         )
     )

@@ -22,17 +22,29 @@ def previous_mirror(spark: SparkSession, data_dir: str) -> Mirror:
 
 
 def build_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every archive of the current export as a stored, typed table."""
+    """Load every archive of the current export as a stored, typed table.
+
+    One row per archive. Its ``status`` is 'loaded', 'bad_name', 'unreadable' or 'no_csv'; a loaded
+    one has the row count, column names and types that its stored files show.
+    """
     return build(empty_mirror(spark), read_archives(spark, data_dir, CURRENT))
 
 
 def refresh_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a mirror of the previous export up to the current one, and report the row changes."""
+    """Bring a mirror of the previous export up to the current one, and report the row changes.
+
+    One row per archive of either export, with the ``action`` that the second run took (see the
+    ``refresh`` module) and its table's rows before and after.
+    """
     return refresh(previous_mirror(spark, data_dir), read_archives(spark, data_dir, CURRENT))
 
 
 def refresh_mirror_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart a refresh that wrote its tables but saved no state, and recount the final tables."""
+    """Restart a refresh that wrote its tables but saved no state, and recount the final tables.
+
+    One row per table, with the archive and MD5 whose rows it holds. The outcome is that of a run
+    that never stopped.
+    """
     current = read_archives(spark, data_dir, CURRENT)
     stopped = previous_mirror(spark, data_dir)
     draft_refresh(stopped, current)
@@ -44,7 +56,11 @@ def refresh_mirror_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the row count of every table after a refresh, one file per site."""
+    """Export the row count of every table after a refresh, one file per site.
+
+    Tables that the last run ``reloaded`` were counted as they were written; the others keep their
+    saved count.
+    """
     mirror = previous_mirror(spark, data_dir)
     refresh(mirror, read_archives(spark, data_dir, CURRENT))
     run = Run.start(spark, "row-counts")
@@ -52,10 +68,18 @@ def mirror_row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_sites_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine each data set's tables from all sites into one, although their columns differ."""
+    """Combine each data set's tables from all sites into one, although their columns differ.
+
+    One row per combined table and column: how many sites have it, the type that fits all their
+    values, and the rows and nulls that were stored.
+    """
     return combine.combine_sites(empty_mirror(spark), read_archives(spark, data_dir, CURRENT))
 
 
 def load_large_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load very large unpacked CSV files as stored, typed tables, and describe their columns."""
+    """Load very large unpacked CSV files as stored, typed tables, and describe their columns.
+
+    One row per file and column, with the stored rows, nulls and distinct typed values, and the
+    number of malformed records that the file lost.
+    """
     return combine.load_lines(empty_mirror(spark), read_table(spark, data_dir, "csv_lines"))

@@ -10,10 +10,11 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorhouse import storage
+from mirrorhouse.functions.columns import is_true
 from mirrorhouse.functions.names import subfolder
 from mirrorhouse.functions.times import run_stamp
 from mirrorhouse.plans.exports.dialects import with_dialects
@@ -21,11 +22,11 @@ from mirrorhouse.plans.exports.inventory import take_inventory
 from mirrorhouse.plans.mirror.store import Mirror, new_location, stored_entry
 from mirrorhouse.sinks.csv import write_many_csvs
 from mirrorhouse.sinks.versions import Version
-from mirrorhouse.sources.archives import ARCHIVE_KEY, DEFAULT_SITE, PAIR_KEY, list_archives
-from mirrorhouse.sources.records import READABLE, UnpackedArchives, unpack_archives
-from mirrorhouse.workspace import stage
+from mirrorhouse.sources.archives import DEFAULT_SITE, PAIR_KEY, list_archives
+from mirrorhouse.sources.records import UnpackedArchives, unpack_archives
+from mirrorhouse.workspace import scratch_space, stage
 
-IS_LOAD = "action IN ('new', 'changed', 'table_missing', 'rebuilt')"
+LOAD_ACTIONS = ("new", "changed", "table_missing", "rebuilt")
 
 
 def build_from_folder(
@@ -44,8 +45,10 @@ def refresh_from_folder(
     Sites without a folder are left as they are.
     """
     archives = list_archives(spark, folders)
+    if detect_dialect:
+        archives = with_dialects(archives)
     sites = list(folders) if isinstance(folders, Mapping) else [DEFAULT_SITE]
-    return refresh(Mirror(spark, root), with_dialects(archives) if detect_dialect else archives, sites)
+    return refresh(Mirror(spark, root), archives, sites)
 
 
 def build(mirror: Mirror, archives: DataFrame) -> DataFrame:
@@ -55,14 +58,12 @@ def build(mirror: Mirror, archives: DataFrame) -> DataFrame:
     """
     version = draft_refresh(mirror, archives, sites=[], rebuild=True)
     mirror.manifest.publish(version)
-    return _outcome(mirror, version).selectExpr(
+    loaded = F.when(_is_load(), F.col("stored"))
+    return _outcome(mirror, version).select(
         *PAIR_KEY,
         "table_name",
-        f"if({IS_LOAD}, 'loaded', action) AS status",
-        *(
-            f"if({IS_LOAD}, stored.{fact}, NULL) AS {fact}"
-            for fact in ("row_count", "column_names", "column_types")
-        ),
+        F.when(_is_load(), "loaded").otherwise(F.col("action")).alias("status"),
+        *(loaded[fact].alias(fact) for fact in ("row_count", "column_names", "column_types")),
     )
 
 
@@ -74,88 +75,88 @@ def refresh(mirror: Mirror, archives: DataFrame, sites: Collection[str] | None =
     """
     version = draft_refresh(mirror, archives, sites)
     mirror.manifest.publish(version)
-    return _outcome(mirror, version).selectExpr(
+    return _outcome(mirror, version).select(
         *PAIR_KEY,
         "table_name",
         "action",
         "old_rows",
-        "stored.row_count AS new_rows",
-        f"if({IS_LOAD}, stored.row_count - old_rows, NULL) AS row_change",
+        F.col("stored.row_count").alias("new_rows"),
+        F.when(_is_load(), F.col("stored.row_count") - F.col("old_rows")).alias("row_change"),
     )
 
 
+@scratch_space()
 def draft_refresh(
     mirror: Mirror, archives: DataFrame, sites: Collection[str] | None = None, rebuild: bool = False
 ) -> Version:
     """Write a refresh's tables and manifest. Nothing changes for readers until it is published."""
     number = mirror.manifest.next_number()
     plan = stage(_plan(mirror, archives, sites, rebuild))
-    wanted = plan.where(IS_LOAD).selectExpr(*PAIR_KEY, "table_name", "seen_md5 AS md5")
+    wanted = plan.where(_is_load()).select(*PAIR_KEY, "table_name", F.col("seen_md5").alias("md5"))
     unpacked = unpack_for_loading(archives.join(wanted, PAIR_KEY))
 
-    # A table that this run doesn't track gives way to a loaded archive with its name.
-    untouched = plan.where("action IS NULL").join(
-        unpacked.readable, ["site", "table_name"], "left_anti"
+    loaded = load_tables(mirror, unpacked)
+    outcomes = loaded.select(*PAIR_KEY, stored_entry(loaded.columns).alias("fresh")).unionByName(
+        unpacked.rejected.selectExpr(*PAIR_KEY, "status AS failure"), allowMissingColumns=True
     )
-    loads = load_tables(mirror, unpacked, unpacked.files)
-    loads = loads.select(*PAIR_KEY, "status", stored_entry(loads.columns).alias("fresh"))
     handled = (
         plan.where("action IS NOT NULL")
-        .join(loads, PAIR_KEY, "left")
-        .withColumns(
-            {
-                "stored": F.coalesce("fresh", "stored"),
-                "action": F.expr(f"if(status != '{READABLE}', status, action)"),
-            }
-        )
+        .join(outcomes, PAIR_KEY, "left")
+        .withColumn("stored", F.coalesce("fresh", "stored"))
+        .withColumn("action", F.coalesce("failure", "action"))
+    )
+    # A table that this run doesn't track gives way to a loaded archive with its name.
+    untouched = plan.where("action IS NULL").join(
+        unpacked.readable, ["site", "table_name"], "left_anti"
     )
     return mirror.manifest.draft(handled.select(plan.columns).unionByName(untouched), number)
 
 
 def unpack_for_loading(archives: DataFrame) -> UnpackedArchives:
     """Unpack archives that have a ``table_name`` and ``md5``, keeping what the manifest records."""
-    return unpack_archives(archives, keep=[*ARCHIVE_KEY, "table_name", "md5", "modified_at"])
+    return unpack_archives(archives, keep=["table_name", "md5", "modified_at"])
 
 
-def load_tables(mirror: Mirror, unpacked: UnpackedArchives, files: DataFrame) -> DataFrame:
-    """Write the readable ones of ``files``, and give all of them with their tables' facts."""
-    placed = files.withColumn("location", new_location(F.col("site"), F.col("file_name")))
-    readable = placed.where(f"status = '{READABLE}'")
-    written = mirror.store_files(readable, unpacked.well_formed(readable))
-    return placed.join(written, "location", "left").withColumn(
-        "location", F.expr("if(row_count IS NULL, NULL, location)")
+def load_tables(
+    mirror: Mirror, unpacked: UnpackedArchives, files: DataFrame | None = None
+) -> DataFrame:
+    """Write a table for each readable archive, or for these ``files``, and give its facts."""
+    placed = (unpacked.readable if files is None else files).withColumn(
+        "location", new_location(F.col("site"), F.col("file_name"))
     )
+    return mirror.store_files(placed, unpacked.well_formed(files))
 
 
 def _plan(
     mirror: Mirror, archives: DataFrame, sites: Collection[str] | None, rebuild: bool
 ) -> DataFrame:
     """The next manifest, assuming that every load succeeds. Only hashes are read, no records."""
-    found = take_inventory(archives).selectExpr(*PAIR_KEY, "(table_name, md5, name_ok) AS found")
+    facts = F.struct("table_name", "md5", "name_ok").alias("found")
+    found = take_inventory(archives).select(*PAIR_KEY, facts)
     in_scope = F.lit(True) if sites is None else F.col("site").isin(*sites)
-    action = f"""CASE
-        WHEN found IS NULL THEN if(in_scope AND file_name IS NOT NULL, 'removed', NULL)
-        WHEN NOT found.name_ok THEN 'bad_name'
-        WHEN table_name IS NULL THEN 'new'
-        WHEN found.md5 != coalesce(stored.md5, seen_md5) THEN 'changed'
-        WHEN stored IS NULL THEN 'table_missing'
-        ELSE '{"rebuilt" if rebuild else "skipped"}' END"""
-    return (
-        mirror.verified_entries()
-        .join(found, PAIR_KEY, "full")
-        .withColumn("in_scope", in_scope)
-        .withColumn("action", F.expr(action))
-        .selectExpr(
-            *PAIR_KEY,
-            "coalesce(found.table_name, table_name) AS table_name",
-            "coalesce(found.md5, seen_md5) AS seen_md5",
-            "if(action = 'removed', NULL, stored) AS stored",
-            "action",
-            "coalesce(saved_rows, 0) AS old_rows",
-        )
+    action = (
+        F.when(F.isnull("found"), F.when(in_scope & F.isnotnull("file_name"), "removed"))
+        .when(~F.col("found.name_ok"), "bad_name")
+        .when(F.isnull("table_name"), "new")
+        .when(F.col("found.md5") != F.coalesce("stored.md5", "seen_md5"), "changed")
+        .when(F.isnull("stored"), "table_missing")
+        .otherwise("rebuilt" if rebuild else "skipped")
+    )
+    entries = mirror.verified_entries().join(found, PAIR_KEY, "full")
+    return entries.withColumn("action", action).select(
+        *PAIR_KEY,
+        F.coalesce("found.table_name", "table_name").alias("table_name"),
+        F.coalesce("found.md5", "seen_md5").alias("seen_md5"),
+        F.when(~F.col("action").eqNullSafe("removed"), F.col("stored")).alias("stored"),
+        "action",
+        F.zeroifnull("saved_rows").alias("old_rows"),
     )
 
 
+def _is_load() -> Column:
+    return F.col("action").isin(*LOAD_ACTIONS)
+
+
 def _outcome(mirror: Mirror, version: Version) -> DataFrame:
     return mirror.manifest.read_versions(version).where("action IS NOT NULL")
 
@@ -168,14 +169,14 @@ def report_row_counts(mirror: Mirror, folder: str, stamp: str | None = None) ->
     counts = (
         mirror.manifest.read()
         .where("stored IS NOT NULL")
-        .selectExpr("site", "table_name", "stored.row_count", f"({IS_LOAD}) IS TRUE AS reloaded")
+        .select("site", "table_name", "stored.row_count", is_true(_is_load()).alias("reloaded"))
     )
     lines = counts.select(
         subfolder(storage.qualify(mirror.spark, folder), "site").alias("folder"),
         F.lit(f"row_counts_{stamp or run_stamp()}.csv").alias("name"),
         F.lit(["Table", "Row_Count"]).alias("header"),
-        F.col("table_name").alias("row_no"),
-        F.expr("array(table_name, string(row_count)) AS fields"),
+        F.col("table_name").alias("position"),
+        F.array("table_name", F.col("row_count").cast("string")).alias("fields"),
     )
-    write_many_csvs(lines, single_file=True)
+    write_many_csvs(lines)
     return counts

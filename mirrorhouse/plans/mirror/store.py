@@ -50,12 +50,12 @@ ENTRY_COLUMNS = ["site", "file_name", "table_name", "seen_md5", "stored"]
 
 
 def stored_entry(columns: Sequence[str]) -> Column:
-    """The manifest's ``stored`` struct from the like-named ``columns``; null without a location."""
+    """The manifest's ``stored`` struct from the like-named ``columns``; other fields are null."""
     fields = [
-        name if name in columns else f"cast(NULL AS {kind}) AS {name}"
+        F.col(name) if name in columns else F.lit(None).cast(kind).alias(name)
         for name, kind in _STORED_FIELDS.items()
     ]
-    return F.expr(f"if(location IS NULL, NULL, struct({', '.join(fields)})) AS stored")
+    return F.struct(*fields).alias("stored")
 
 
 def new_location(site: Column, name: Column) -> Column:
@@ -117,13 +117,11 @@ class Mirror:
 
         The arguments are those of ``infer_schemas``; the result is that of ``write_tables``.
         """
-        tables = infer_schemas(files.select("file_id", "location", "header", "text_size"), records)
-        return write_tables(tables, records, self.root, self.part_size)
+        return write_tables(infer_schemas(files, records), records, self.root, self.part_size)
 
     def replace_table(self, rows: DataFrame, name: str, site: str = DEFAULT_SITE) -> None:
         """Store any DataFrame as a table. Refreshes keep it unless an archive takes its name."""
-        entry = self.spark.range(1).select(F.lit(site).alias("site"), F.lit(name).alias("table_name"))
-        location = entry.select(new_location(F.col("site"), F.col("table_name"))).first()[0]
+        location = self.spark.range(1).select(new_location(F.lit(site), F.lit(name))).first()[0]
         folder = f"{self.root}/{location}"
         rows.write.parquet(folder)
         types = [kind.removesuffix("_ntz") for _, kind in rows.dtypes]

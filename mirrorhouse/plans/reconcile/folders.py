@@ -11,24 +11,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorhouse import storage
-from mirrorhouse.functions.columns import named
-from mirrorhouse.functions.markup import html_to_text, looks_like_html
+from mirrorhouse.functions.columns import is_true
+from mirrorhouse.functions.fields import lower_names
 from mirrorhouse.functions.names import stem, subfolder
-from mirrorhouse.functions.text import blank_missing, fold_text
 from mirrorhouse.functions.times import run_stamp
-from mirrorhouse.operators.diff import HTML_SAMPLE_ROWS, count_sides, is_single, side_label
+from mirrorhouse.operators.diff import count_sides, is_single, side_label
 from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.operators.ordering import SortedRows
-from mirrorhouse.plans.exports.rows import OVERLONG, count_shapes
+from mirrorhouse.plans.exports.rows import OVERLONG
 from mirrorhouse.plans.exports.unpack import extract_first_csvs
+from mirrorhouse.plans.reconcile.pairs import ArchivePairs, with_partners
 from mirrorhouse.sinks.csv import write_many_csvs
-from mirrorhouse.sources.archives import PAIR_KEY, list_archives, pair_folders
-from mirrorhouse.sources.records import READABLE, UNREADABLE, inspect_archives, unpack_archives
+from mirrorhouse.sources.archives import PAIR_KEY, list_archives
+from mirrorhouse.sources.records import UNREADABLE
 from mirrorhouse.workspace import stage
 
 # The header of each site's summary file.
 SUMMARY_HEADER = ["File", "Rows_EDW", "Rows_DHUB", "Difference", "Diff_File"]
 
+_COUNTS = ["rows_edw", "rows_dhub", "difference"]
+
 
 @dataclass(frozen=True)
 class Reconciliation:
@@ -46,77 +48,10 @@ class Reconciliation:
     def extraction_totals(self) -> DataFrame:
         """Per site: how many archives were read, and how many of their CSVs were saved."""
         if self.extracted is None:
-            counts = named(archives="count(*) + count_if(has_partner)", saved="0L")
-            return self.summary.groupBy("site").agg(*counts)
-        counts = named(archives="count(*)", saved="count_if(status = 'saved')")
-        return self.extracted.groupBy("site").agg(*counts)
-
-
-class ArchivePairs:
-    """The left archives and their partners, read and counted once."""
-
-    def __init__(self, archives: DataFrame, left: str, right: str):
-        self._unpacked = unpack_archives(with_partners(archives, left, right))
-        files = count_shapes(self._unpacked, html_places=_html_places())
-        obstacle = f"""CASE
-            WHEN left.status != '{READABLE}' THEN concat('edw_', left.status)
-            WHEN right IS NULL THEN 'dhub_absent'
-            WHEN right.status != '{READABLE}' THEN concat('dhub_', right.status)
-            WHEN size(array_except(left.header, right.header)) > 0 THEN 'dhub_lacks_columns' END"""
-        self.pairs = stage(
-            pair_folders(files, left, right, "left").selectExpr(
-                "*",
-                "left.compared_rows AS rows_edw",
-                "right.compared_rows AS rows_dhub",
-                "left.compared_rows - right.compared_rows AS difference",
-                f"{obstacle} AS obstacle",
-            )
-        )
-
-    def normalized_rows(self, wanted: str = "true") -> DataFrame:
-        """Both sides' rows as comparable ``field_values``, in the left side's column order.
-
-        Covers the pairs without an obstacle that meet the SQL condition ``wanted``.
-        """
-        # The second left column of a name is matched with the second on the right, if there is one.
-        places = """transform(left.header, (name, i) -> int(coalesce(
-            get(filter(sequence(1, size(side.header)), j -> side.header[j - 1] = name),
-                size(filter(slice(left.header, 1, i), earlier -> earlier = name))),
-            array_position(side.header, name))) - 1)"""
-        sides = (
-            self.pairs.where(f"obstacle IS NULL AND {wanted}")
-            .selectExpr("*", "stack(2, true, left, false, right) AS (is_left, side)")
-            .selectExpr("*", f"{places} AS places")
-            .selectExpr(
-                *PAIR_KEY,
-                "is_left",
-                "side.file_id",
-                "side.block_count",
-                "places",
-                "transform(places, place -> array_contains(side.html_places, place)) AS is_html",
-            )
-        )
-        aligned = F.transform("places", lambda place: blank_missing(F.get("fields", place)))
-        values = F.zip_with(
-            aligned,
-            "is_html",
-            lambda text, is_html: F.when(is_html, html_to_text(text)).otherwise(fold_text(text)),
-        )
-        records = self._unpacked.records(sides)
-        return records.select(*PAIR_KEY, "is_left", values.alias("field_values"))
-
-
-def _html_places() -> Column:
-    """An aggregate over a file's records: the columns with HTML in one of the first few."""
-    places = F.transform("fields", lambda text, place: F.when(looks_like_html(text), place))
-    sampled = F.when(F.col("record_no") <= HTML_SAMPLE_ROWS, F.array_compact(places))
-    return F.flatten(F.collect_set(sampled))
-
-
-def with_partners(archives: DataFrame, left: str, right: str) -> DataFrame:
-    """The archives that a comparison reads: the left ones and their namesakes on the right."""
-    names = archives.where(F.col("folder") == left).select(PAIR_KEY)
-    return archives.where(F.col("folder").isin(left, right)).join(names, PAIR_KEY, "left_semi")
+            rows, read, saved = self.summary, F.count("*") + F.count_if("has_partner"), F.lit(False)
+        else:
+            rows, read, saved = self.extracted, F.count("*"), F.col("status") == "saved"
+        return rows.groupBy("site").agg(read.alias("archives"), F.count_if(saved).alias("saved"))
 
 
 def reconcile_folders(
@@ -152,7 +87,7 @@ def reconcile(
     """
     output = storage.qualify(archives.sparkSession, output)
     stamp = stamp or run_stamp()
-    wanted = "difference IS NOT NULL" if always_diff else "difference != 0"
+    wanted = F.isnotnull("difference") if always_diff else F.col("difference") != 0
     paired = ArchivePairs(archives, left, right)
 
     singles = count_sides(paired.normalized_rows(wanted), [*PAIR_KEY, "field_values"])
@@ -160,94 +95,59 @@ def reconcile(
     differences = singles.numbered("diff_no").select(
         *PAIR_KEY, "diff_no", "field_values", side_label().alias("source")
     )
-    summary = _summarize(paired.pairs, singles.rows, wanted)
+    summary = stage(_summarize(paired.pairs, singles.rows, wanted))
 
-    write_many_csvs(_diff_lines(differences, paired.pairs, output, stamp), single_file)
-    write_many_csvs(_summary_lines(summary, output, stamp), single_file=True)
+    diff_lines = _diff_lines(singles, paired.pairs, output, stamp)
+    write_many_csvs(diff_lines.drop("part_no") if single_file else diff_lines)
+    write_many_csvs(_summary_lines(summary, output, stamp))
     extracted = extract_compared_csvs(archives, left, right, output) if extract else None
     return Reconciliation(summary, differences, extracted)
 
 
-def _summarize(pairs: DataFrame, singles: DataFrame, wanted: str) -> DataFrame:
-    totals = singles.groupBy(PAIR_KEY).agg(*named(edw="sum(left_count)", dhub="sum(right_count)"))
-    broken = f"('{UNREADABLE}', '{OVERLONG}')"
-    return pairs.join(totals, PAIR_KEY, "left").selectExpr(
+def _summarize(pairs: DataFrame, singles: DataFrame, wanted: Column) -> DataFrame:
+    totals = singles.groupBy(PAIR_KEY).agg(
+        F.sum("left_count").alias("only_edw"), F.sum("right_count").alias("only_dhub")
+    )
+    broken = [UNREADABLE, OVERLONG]
+    is_broken = F.col("left.status").isin(broken) | F.col("right.status").isin(broken)
+    return pairs.join(totals, PAIR_KEY, "left").select(
         *PAIR_KEY,
-        "rows_edw",
-        "rows_dhub",
-        "difference",
-        "edw IS NOT NULL AS diff_file",
-        f"""(left.status IN {broken} OR right.status IN {broken}
-            OR ({wanted} AND obstacle IS NOT NULL)) IS TRUE AS failed""",
-        "coalesce(edw, 0) AS only_edw",
-        "coalesce(dhub, 0) AS only_dhub",
-        "right IS NOT NULL AS has_partner",
+        *_COUNTS,
+        F.isnotnull("only_edw").alias("diff_file"),
+        is_true(is_broken | (wanted & F.isnotnull("obstacle"))).alias("failed"),
+        *(F.zeroifnull(name).alias(name) for name in ("only_edw", "only_dhub")),
+        F.isnotnull("right").alias("has_partner"),
         "obstacle",
     )
 
 
-def _diff_lines(differences: DataFrame, pairs: DataFrame, output: str, stamp: str) -> DataFrame:
-    label = "if(exists(left.header, name -> lower(name) = 'source'), 'diff_source', 'source')"
+def _diff_lines(singles: SortedRows, pairs: DataFrame, output: str, stamp: str) -> DataFrame:
+    is_taken = F.array_contains(lower_names(F.col("left.header")), "source")
+    label_name = F.when(is_taken, "diff_source").otherwise("source")
     files = pairs.select(
         *PAIR_KEY,
         subfolder(output, "site").alias("folder"),
         F.concat(stem(F.col("file_name")), F.lit(f"-diff{stamp}.csv")).alias("name"),
-        F.expr(f"array_append(left.header, {label}) AS header"),
-    )
-    return differences.join(files, PAIR_KEY).selectExpr(
-        "folder", "name", "header", "diff_no AS row_no", "array_append(field_values, source) AS fields"
+        F.array_append("left.header", label_name).alias("header"),
     )
+    rows = singles.positioned("part_no", "position").join(files, PAIR_KEY)
+    return rows.withColumn("fields", F.array_append("field_values", side_label()))
 
 
 def _summary_lines(summary: DataFrame, output: str, stamp: str) -> DataFrame:
-    fields = """array(file_name, string(rows_edw), string(rows_dhub), string(difference),
-        if(diff_file, 'True', 'False'))"""
+    counts = [F.col(name).cast("string") for name in _COUNTS]
+    has_diff = F.when(F.col("diff_file"), "True").otherwise("False")
     return summary.select(
         subfolder(output, "site").alias("folder"),
         F.lit(f"summary-differences-{stamp}.csv").alias("name"),
         F.lit(SUMMARY_HEADER).alias("header"),
-        *named(row_no="file_name", fields=fields),
+        F.col("file_name").alias("position"),
+        F.array("file_name", *counts, has_diff).alias("fields"),
     )
 
 
 def extract_compared_csvs(archives: DataFrame, left: str, right: str, output: str) -> DataFrame:
-    """Save the CSVs that a comparison reads, and count each site's archives in ``site_archives``."""
+    """Save the CSVs that a comparison reads; ``site_archives`` counts each site's archives."""
     saved = extract_first_csvs(with_partners(archives, left, right), f"{output}/extracted")
-    totals = saved.groupBy("site").agg(*named(site_archives="count(*)"))
+    totals = saved.groupBy("site").agg(F.count("*").alias("site_archives"))
     return lookup_join(saved, totals, "site")
-
-
-def check_pairs(archives: DataFrame, left: str, right: str) -> DataFrame:
-    """Which archives have a partner, and how the two headers differ where both are readable."""
-    headers = inspect_archives(archives).select(*PAIR_KEY, "folder", "header")
-    return pair_folders(headers, left, right, "full").selectExpr(
-        *PAIR_KEY,
-        "if(left IS NULL, 'dhub_only', if(right IS NULL, 'edw_only', 'both')) AS presence",
-        "array_except(left.header, right.header) AS missing_columns",
-        "array_except(right.header, left.header) AS extra_columns",
-        "array_intersect(left.header, right.header) != array_intersect(right.header, left.header)"
-        " AS reordered",
-    )
-
-
-def estimate_overlap(archives: DataFrame, left: str, right: str) -> DataFrame:
-    """The share of each comparable pair's distinct rows that are on both sides.
-
-    Only theta sketches are shuffled, not rows. The standard error is below 0.01.
-    """
-    paired = ArchivePairs(archives, left, right)
-    hashes = paired.normalized_rows().selectExpr(*PAIR_KEY, "is_left", "xxhash64(field_values) AS row")
-    sketches = hashes.groupBy(PAIR_KEY).agg(
-        *named(
-            edw="theta_sketch_agg(if(is_left, row, NULL))",
-            dhub="theta_sketch_agg(if(is_left, NULL, row))",
-        )
-    )
-    # Measuring the intersection on the union's own sample makes equal sets give exactly 1.
-    overlaps = sketches.selectExpr("*", "theta_union(edw, dhub) AS either").selectExpr(
-        *PAIR_KEY,
-        "theta_sketch_estimate(theta_intersection(either, theta_intersection(edw, dhub)))"
-        " / theta_sketch_estimate(either) AS overlap",
-    )
-    comparable = paired.pairs.where("obstacle IS NULL").select(PAIR_KEY)
-    return comparable.join(overlaps, PAIR_KEY, "left").fillna({"overlap": 1.0})

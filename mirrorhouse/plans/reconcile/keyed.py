@@ -3,12 +3,12 @@
 Rows without a key are set aside, and the last row of a file stands for a repeated key.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named, quoted
+from mirrorhouse.functions.columns import each_of, quoted
 from mirrorhouse.functions.text import canonical_number, is_missing
 from mirrorhouse.functions.times import parse_time
 from mirrorhouse.operators.diff import normalized, stack_sides
@@ -26,26 +26,30 @@ def has_key(key: str) -> Column:
 def match_by_key(sides: DataFrame, key: str) -> DataFrame:
     """One row per key of stacked sides, with each side's last row as ``left`` and ``right``."""
     rest = [quoted(name) for name in sides.columns if name not in (key, "row_no", "is_left")]
-    row = f"struct({', '.join(['row_no', *rest])})"
-    last_rows = named(left=f"max(if(is_left, {row}, NULL))", right=f"max(if(is_left, NULL, {row}))")
-    return sides.groupBy(quoted(key)).agg(*last_rows)
+    row = F.struct("row_no", *rest)
+    return sides.groupBy(quoted(key)).agg(
+        F.max(F.when(F.col("is_left"), row)).alias("left"),
+        F.max(F.when(~F.col("is_left"), row)).alias("right"),
+    )
 
 
 def diff_by_key(exports: TextExports, key: str) -> DataFrame:
     """The normalized keys that only one side has, and the columns that differ for the others."""
     others = [name for name in exports.columns if name != key]
-    matched = match_by_key(exports.normalized_rows().where(f"{quoted(key)} != ''"), key)
-    differs = ", ".join(f"left.{name} != right.{name}" for name in map(quoted, others))
-    flagged = F.zip_with(F.expr(f"array({differs})"), F.lit(others), lambda is_set, n: F.when(is_set, n))
+    matched = match_by_key(exports.normalized_rows().where(F.col(quoted(key)) != ""), key)
+    left, right = F.col("left"), F.col("right")
+    changed = F.array_compact(F.array(*(F.when(left[n] != right[n], n) for n in others)))
+    has_changed = F.size("changed") > 0
+    kind = F.when(left.isNull(), "dhub_only").when(right.isNull(), "edw_only").otherwise("changed")
     return (
-        matched.withColumn("changed", F.array_compact(flagged))
-        .where("left IS NULL OR right IS NULL OR size(changed) > 0")
-        .selectExpr(
+        matched.withColumn("changed", changed)
+        .where(left.isNull() | right.isNull() | has_changed)
+        .select(
             quoted(key),
-            "if(left IS NULL, 'dhub_only', if(right IS NULL, 'edw_only', 'changed')) AS change_kind",
-            "if(size(changed) > 0, changed, NULL) AS changed_columns",
-            "left.row_no AS edw_row_no",
-            "right.row_no AS dhub_row_no",
+            kind.alias("change_kind"),
+            F.when(has_changed, F.col("changed")).alias("changed_columns"),
+            left["row_no"].alias("edw_row_no"),
+            right["row_no"].alias("dhub_row_no"),
         )
     )
 
@@ -58,10 +62,9 @@ def mismatch_causes(exports: TextExports, key: str) -> DataFrame:
     """
     others = [name for name in exports.columns if name != key]
     pairs = match_by_key(exports.raw_rows().where(has_key(key)), key).dropna()
-    cells = ", ".join(f"(left.{name} AS a, right.{name} AS b)" for name in map(quoted, others))
-    cells = pairs.selectExpr(f"posexplode(array({cells})) AS (place, cell)").select(
-        F.get(F.lit(others), "place").alias("column_name"), "cell.*"
-    )
+    left, right = F.col("left"), F.col("right")
+    by_column = [{"column_name": F.lit(name), "a": left[name], "b": right[name]} for name in others]
+    cells = pairs.select(each_of(*by_column))
     a, b = F.col("a"), F.col("b")
     is_html = F.col("column_name").isin(*(exports.html_columns or ()))
     cause = (
@@ -73,7 +76,7 @@ def mismatch_causes(exports: TextExports, key: str) -> DataFrame:
         .when(parse_time(a) == parse_time(b), "time_format")
         .otherwise("different")
     )
-    return cells.groupBy("column_name", cause.alias("cause")).agg(*named(pair_count="count(*)"))
+    return cells.groupBy("column_name", cause.alias("cause")).agg(F.count("*").alias("pair_count"))
 
 
 def keyed_rows(side: DataFrame, key: str) -> DataFrame:
@@ -81,7 +84,9 @@ def keyed_rows(side: DataFrame, key: str) -> DataFrame:
     return latest_per_key(side.where(has_key(key)), [key], ["row_no"]).drop("row_no")
 
 
-def merge_export(table: KeyedTable, export: DataFrame, html_columns: Collection[str] = ()) -> DataFrame:
+def merge_export(
+    table: KeyedTable, export: DataFrame, html_columns: Collection[str] = ()
+) -> DataFrame:
     """Insert an export's new keys into a stored text table, and update rows that really differ.
 
     Only those rows are written, so a repeated merge writes none. Gives each key's ``action``:
@@ -95,7 +100,7 @@ def merge_export(table: KeyedTable, export: DataFrame, html_columns: Collection[
     def agrees(name: str) -> Column:
         left, right, html = f"left.{quoted(name)}", f"right.{quoted(name)}", name in html_columns
         if_normalized = normalized(left, html) == normalized(right, html)
-        return F.when(F.expr(f"{left} <=> {right}"), True).otherwise(if_normalized)
+        return F.when(F.equal_null(left, right), True).otherwise(if_normalized)
 
     action = (
         F.when(F.isnull("left"), "inserted")
@@ -104,8 +109,8 @@ def merge_export(table: KeyedTable, export: DataFrame, html_columns: Collection[
         .otherwise("updated")
     )
     decided = match_by_key(sides, key).withColumn("action", action)
-    incoming = "if(action IN ('inserted', 'updated'), right, NULL) AS incoming"
-    outcome = stage(decided.selectExpr(quoted(key), "action", incoming))
+    incoming = F.when(F.col("action").isin("inserted", "updated"), F.col("right"))
+    outcome = stage(decided.select(quoted(key), "action", incoming.alias("incoming")))
     changes = outcome.where("incoming IS NOT NULL").select(quoted(key), "incoming.*")
     table.apply(changes.drop("row_no"))
     return outcome.drop("incoming")

@@ -16,8 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named, quoted
-from mirrorhouse.functions.fields import pick
+from mirrorhouse.functions.columns import each_of, quoted
 from mirrorhouse.functions.text import canonical_number
 from mirrorhouse.functions.times import parse_time
 from mirrorhouse.operators.diff import LEFT_LABEL, RIGHT_LABEL, normalized
@@ -47,29 +46,29 @@ def link_keyless_rows(exports: TextExports, key: str, min_confidence: float = 0.
 
     # Laplace's rule of succession: a rule that was never put to the test gets one half.
     tested = matches.where("key IS NOT NULL AND found_key IS NOT NULL AND is_unique")
-    confidence = named(confidence="(count_if(key = found_key) + 1) / (count(*) + 2)")
-    scored = lookup_join(
-        matches.where("key IS NULL"), tested.groupBy("rule").agg(*confidence), "rule", "left"
+    success_rate = (F.count_if(F.col("key") == F.col("found_key")) + 1) / (F.count("*") + 2)
+    rates = tested.groupBy("rule").agg(success_rate.alias("confidence"))
+    keyless = lookup_join(matches.where("key IS NULL"), rates, "rule", "left")
+    status = (
+        F.when(F.isnull("rule"), "unmatched")
+        .when(~F.col("is_unique"), "ambiguous")
+        .when(F.col("confidence") < min_confidence, "uncertain")
+        .otherwise("linked")
     )
-    status = f"""CASE WHEN rule IS NULL THEN 'unmatched'
-        WHEN NOT is_unique THEN 'ambiguous'
-        WHEN coalesce(confidence, 0.5) < {min_confidence} THEN 'uncertain'
-        ELSE 'linked' END"""
-    places = ", ".join(f"array({', '.join(map(str, rule))})" for rule in rules)
-    matched_on = pick(F.lit(columns), F.expr(f"get(array({places}), rule)"))
-    return scored.withColumns({"status": F.expr(status), "matched_on": matched_on}).selectExpr(
-        f"if(is_left, '{LEFT_LABEL}', '{RIGHT_LABEL}') AS source",
+    rule_columns = F.lit([[columns[place] for place in rule] for rule in rules])
+    return keyless.fillna({"confidence": 0.5}).select(
+        F.when(F.col("is_left"), LEFT_LABEL).otherwise(RIGHT_LABEL).alias("source"),
         "row_no",
-        "status",
-        "if(status = 'linked', found_row_no, NULL) AS matched_row_no",
-        f"if(status = 'linked', found_key, NULL) AS {quoted(key)}",
-        "if(is_unique, coalesce(confidence, 0.5), NULL) AS confidence",
-        "matched_on",
+        status.alias("status"),
+        F.when(status == "linked", F.col("found_row_no")).alias("matched_row_no"),
+        F.when(status == "linked", F.col("found_key")).alias(key),
+        F.when(F.col("is_unique"), F.col("confidence")).alias("confidence"),
+        F.get(rule_columns, "rule").alias("matched_on"),
     )
 
 
 def _canonical_rows(exports: TextExports, key: str, columns: Sequence[str]) -> DataFrame:
-    """Each row's ``key`` and the ``hashes`` of its values, with the observed reformatting undone."""
+    """Each row's ``key`` and the ``hashes`` of its values, with observed reformatting undone."""
     seen = {(row.column_name, row.cause) for row in mismatch_causes(exports, key).collect()}
 
     def canonical(name: str) -> Column:
@@ -93,9 +92,10 @@ def _learn_rules(rows: DataFrame, width: int) -> list[Rule]:
     Agreement in all columns or in all but one is a rule even without an example. Agreement in no
     more than half of them never is.
     """
-    agreeing = f"filter(sequence(0, {width - 1}), i -> left.hashes[i] = right.hashes[i])"
+    left, right = F.col("left.hashes"), F.col("right.hashes")
+    agreeing = F.filter(F.lit(list(range(width))), lambda place: left[place] == right[place])
     pairs = match_by_key(rows.where("key IS NOT NULL"), "key").dropna()
-    patterns = pairs.groupBy(*named(places=agreeing)).count()
+    patterns = pairs.groupBy(agreeing.alias("places")).count()
     frequent = patterns.orderBy(F.desc("count"), "places").take(MAX_LEARNED_RULES)
     support = {tuple(i for i in range(width) if i != left_out): 0 for left_out in range(-1, width)}
     support |= {tuple(places): count for places, count in frequent}
@@ -115,22 +115,19 @@ def _match(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _look_up(rows: DataFrame, numbered_rules: Sequence[tuple[int, Rule]]) -> DataFrame:
     """The rows that some rule finds a counterpart for, each with the lowest such ``rule``."""
-    signatures = ", ".join(
-        f"{number}, xxhash64({number}, {', '.join(f'hashes[{place}]' for place in rule)})"
+    places = {place for _, rule in numbered_rules for place in rule}
+    hashes = {place: F.col("hashes")[place] for place in places}
+    signatures = [
+        {"rule": F.lit(number), "signature": F.xxhash64(F.lit(number), *map(hashes.get, rule))}
         for number, rule in numbered_rules
-    )
+    ]
     # Copies of a post are one counterpart. Without a key, equal values identify them.
-    signed = rows.selectExpr(
-        *_ROW,
-        "if(key IS NULL, xxhash64(hashes), xxhash64(key)) AS identity",
-        f"stack({len(numbered_rules)}, {signatures}) AS (rule, signature)",
-    )
-    counterparts = signed.groupBy("signature", *named(is_left="NOT is_left")).agg(
-        *named(found_row_no="max(row_no)", is_unique="min(identity) = max(identity)")
-    )
-    lowest = named(
-        rule="min(rule)",
-        found_row_no="min_by(found_row_no, rule)",
-        is_unique="min_by(is_unique, rule)",
+    identity = F.when(F.isnull("key"), F.xxhash64("hashes")).otherwise(F.xxhash64("key"))
+    signed = rows.select(*_ROW, identity.alias("identity"), each_of(*signatures))
+    counterparts = signed.groupBy("signature", (~F.col("is_left")).alias("is_left")).agg(
+        F.max("row_no").alias("found_row_no"),
+        (F.min("identity") == F.max("identity")).alias("is_unique"),
     )
-    return lookup_join(signed, counterparts, ["signature", "is_left"]).groupBy(_ROW).agg(*lowest)
+    hits = lookup_join(signed, counterparts, ["signature", "is_left"]).groupBy(_ROW)
+    of_lowest = [F.min_by(name, "rule").alias(name) for name in ("found_row_no", "is_unique")]
+    return hits.agg(F.min("rule").alias("rule"), *of_lowest)

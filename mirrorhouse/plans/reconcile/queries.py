@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorhouse.operators import diff
-from mirrorhouse.plans.reconcile import folders, keyed, linkage, tables
+from mirrorhouse.plans.reconcile import folders, keyed, linkage, pairs, tables
 from mirrorhouse.plans.runs import Run
 from mirrorhouse.sources.archives import PAIR_KEY
 from mirrorhouse.sources.tables import (
@@ -28,19 +28,31 @@ def _posts(spark: SparkSession, data_dir: str, detect_html: bool = False) -> tab
 
 
 def pair_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before a comparison: which archives have a partner, and whether their columns align."""
-    return folders.check_pairs(*_both_folders(spark, data_dir))
+    """Before a comparison: which archives have a partner, and whether their columns align.
+
+    One row per archive name in either folder. ``missing_columns`` are those that the hub lacks,
+    which block a comparison; ``extra_columns`` and another order don't.
+    """
+    return pairs.check_pairs(*_both_folders(spark, data_dir))
 
 
 def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two export folders: row counts, diff files where they differ, and a summary."""
+    """Compare the two export folders: row counts, diff files where they differ, and a summary.
+
+    One row per warehouse archive. A pair has ``failed`` if a side can't be read, or if its rows had
+    to be compared and the hub lacks a column. ``diff_file`` says whether one was written.
+    """
     output = Run.start(spark, "reconciliation").folder
     summary = folders.reconcile(*_both_folders(spark, data_dir), output).summary
     return summary.select(*PAIR_KEY, "rows_edw", "rows_dhub", "difference", "diff_file", "failed")
 
 
 def reconcile_diff_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the sorted, normalized differences of each pair whose counts differ."""
+    """Write and return the sorted, normalized differences of each pair whose counts differ.
+
+    A difference is a row that occurs exactly once in both sides together. ``diff_no`` is its place
+    in the pair's diff file and ``source`` its side.
+    """
     output = Run.start(spark, "reconciliation").folder
     return folders.reconcile(*_both_folders(spark, data_dir), output).differences
 
@@ -48,36 +60,45 @@ def reconcile_diff_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every pair's rows, to catch the edits that leave the row count as it was.
 
-    Pairs that can't be compared are exported as ``uncompared_pairs``.
+    One row per compared pair, with the rows that only each side has; ``hidden_change`` marks a
+    difference behind equal counts. The other pairs are exported as ``uncompared_pairs``.
     """
     run = Run.start(spark, "reconciliation")
     summary = folders.reconcile(
         *_both_folders(spark, data_dir), run.folder, always_diff=True, stamp=run.stamp
     ).summary
-    run.export(summary.where("obstacle IS NOT NULL").select(*PAIR_KEY, "obstacle"), "uncompared_pairs")
-    return summary.where("obstacle IS NULL").selectExpr(
-        *PAIR_KEY,
-        "rows_edw",
-        "rows_dhub",
-        "only_edw",
-        "only_dhub",
-        "difference = 0 AND diff_file AS hidden_change",
+    uncompared = summary.where("obstacle IS NOT NULL").select(*PAIR_KEY, "obstacle")
+    run.export(uncompared, "uncompared_pairs")
+    hidden_change = ((F.col("difference") == 0) & F.col("diff_file")).alias("hidden_change")
+    return summary.where("obstacle IS NULL").select(
+        *PAIR_KEY, "rows_edw", "rows_dhub", "only_edw", "only_dhub", hidden_change
     )
 
 
 def reconcile_extract_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the CSVs that a comparison reads under their inner paths, as its ``extract`` does."""
+    """Save the CSVs that a comparison reads under their inner paths, as its ``extract`` does.
+
+    One row per archive. A member whose path would leave the output folder is refused as
+    'unsafe_path'.
+    """
     output = Run.start(spark, "reconciliation").folder
     return folders.extract_compared_csvs(*_both_folders(spark, data_dir), output)
 
 
 def approx_export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much each pair's sides overlap, to decide which need a full comparison."""
-    return folders.estimate_overlap(*_both_folders(spark, data_dir))
+    """Estimate how much each pair's sides overlap, to decide which need a full comparison.
+
+    ``overlap`` is the Jaccard index of the sides' distinct normalized rows: 1 if they are the same.
+    """
+    return pairs.estimate_overlap(*_both_folders(spark, data_dir))
 
 
 def detect_html_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post columns that the first ten rows flag as HTML, and the markup this rule misses."""
+    """The post columns that the first ten rows flag as HTML, and the markup this rule misses.
+
+    One row per side and column. ``html_rows`` counts such values in the whole table, so a column
+    with many that isn't ``flagged`` will be compared with its markup.
+    """
     posts = _posts(spark, data_dir)
     left, right = (
         tables.find_html(side, POST_COLUMNS).select(F.lit(label).alias("source"), "*")
@@ -87,54 +108,91 @@ def detect_html_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's posts in comparable form: no missing tokens, markup, case or odd spacing."""
+    """The warehouse's posts in comparable form: no missing tokens, markup, case or odd spacing.
+
+    Only columns with HTML in the first ten rows lose their markup. Numbers and dates stay as they
+    are written.
+    """
     posts = read_table(spark, data_dir, "edw_posts")
     html_columns = diff.detect_html_columns(posts, POST_COLUMNS, "row_no")
     return diff.normalize_table(posts, POST_COLUMNS, html_columns)
 
 
 def diff_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find and export the posts that differ between the two exports, without any key."""
+    """Find and export the posts that differ between the two exports, without any key.
+
+    Gives the normalized rows that occur exactly once in both sides together, numbered in text
+    order. Each side's first rows decide which of its columns are HTML.
+    """
     run = Run.start(spark, "diff")
     path = f"{run.folder}/posts-diff{run.stamp}.csv"
     return tables.write_diff(_posts(spark, data_dir, detect_html=True), path)
 
 
 def diff_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the posts by how often each row occurs, exposing repeats that the diff hides."""
+    """Compare the posts by how often each row occurs, exposing repeats that the diff hides.
+
+    One row per normalized post whose number of copies differs between the sides.
+    """
     return tables.diff_counts(_posts(spark, data_dir))
 
 
 def reconcile_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the differing posts by course, so that only those courses need a new export."""
+    """Locate the differing posts by course, so that only those courses need a new export.
+
+    One row per normalized course id, with each side's rows and its share of ``diff_text_tables``.
+    """
     return tables.diff_by_group(_posts(spark, data_dir, detect_html=True), "orgunitid")
 
 
 def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each post column's distinct values on both sides, as a quick check before a diff."""
+    """Estimate each post column's distinct values on both sides, as a quick check before a diff.
+
+    Values are raw text, and missing ones don't count. The standard error is below 1%.
+    """
     return tables.estimate_distincts(_posts(spark, data_dir))
 
 
 def pair_similar_diff_rows(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Pair the two halves of edited posts in the keyless diff by the words that they share."""
+    """Pair the two halves of edited posts in the keyless diff by the words that they share.
+
+    Gives every pair of a warehouse and a hub row whose words, column by column, have a Jaccard
+    index of at least ``threshold``. None is missed.
+    """
     return tables.pair_similar_rows(_posts(spark, data_dir), threshold)
 
 
 def diff_by_post_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts that each side lacks, and the columns that changed in the others."""
+    """The posts that each side lacks, and the columns that changed in the others.
+
+    Values are compared in normalized form. Rows without an id are left out, and the last row of a
+    file stands for a repeated id.
+    """
     return keyed.diff_by_key(_posts(spark, data_dir), "postid")
 
 
 def column_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column, why the two exports of a post disagree: mere formatting, or real differences."""
+    """Per column, why the two exports of a post disagree: mere formatting, or real differences.
+
+    Posts pair up by their exact id. Each pair counts once per column, under the mildest ``cause``
+    that explains it.
+    """
     return keyed.mismatch_causes(_posts(spark, data_dir), "postid")
 
 
 def repair_warehouse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the hub's missing and changed posts into a stored copy of the warehouse's table."""
+    """Merge the hub's missing and changed posts into a stored copy of the warehouse's table.
+
+    One row per id of the merged table, with its ``action``. A post that differs only in formatting
+    keeps the warehouse's values, and rows without an id are quarantined.
+    """
     return keyed.repair(_posts(spark, data_dir), "postid", Run.start(spark, "repair").folder)
 
 
 def learn_row_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link posts that lost their id to their counterparts, by rules learned from the others."""
+    """Link posts that lost their id to their counterparts, by rules learned from the others.
+
+    One row per post without an id, on either side. If it is 'linked', it has its counterpart's row
+    and id, the columns it ``matched_on`` and that rule's measured ``confidence``.
+    """
     return linkage.link_keyless_rows(_posts(spark, data_dir), "postid")

@@ -1,12 +1,12 @@
 """Comparing two large all-text exports of one data set, without using a key."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named, quoted
+from mirrorhouse.functions.columns import is_true, quoted, sum_where
 from mirrorhouse.functions.markup import looks_like_html
 from mirrorhouse.functions.text import is_missing
 from mirrorhouse.operators import diff
@@ -71,14 +71,13 @@ def diff_counts(exports: TextExports) -> DataFrame:
 def diff_by_group(exports: TextExports, group: str) -> DataFrame:
     """Row counts and numbers of unmatched rows for each normalized value of one column."""
     counted = diff.count_sides(exports.normalized_rows(), exports.columns)
-    totals = named(
-        rows_edw="sum(left_count)",
-        rows_dhub="sum(right_count)",
-        difference="sum(left_count) - sum(right_count)",
-        only_edw="count_if(left_count = 1 AND right_count = 0)",
-        only_dhub="count_if(left_count = 0 AND right_count = 1)",
+    return counted.groupBy(quoted(group)).agg(
+        F.sum("left_count").alias("rows_edw"),
+        F.sum("right_count").alias("rows_dhub"),
+        (F.sum("left_count") - F.sum("right_count")).alias("difference"),
+        sum_where(diff.is_single(), "left_count").alias("only_edw"),
+        sum_where(diff.is_single(), "right_count").alias("only_dhub"),
     )
-    return counted.groupBy(quoted(group)).agg(*totals)
 
 
 def pair_similar_rows(exports: TextExports, threshold: float = 0.7) -> DataFrame:
@@ -86,27 +85,31 @@ def pair_similar_rows(exports: TextExports, threshold: float = 0.7) -> DataFrame
 
     Such a pair is most likely one row before and after an edit.
     """
-    counted = diff.count_sides(
-        exports.normalized_rows(), exports.columns, *named(row_no="min(row_no)")
-    )
-    values = ", ".join(map(quoted, exports.columns))
-    tokens = f"""array_distinct(flatten(transform(array({values}), (text, place) ->
-        transform(array_remove(split(text, ' '), ''), word -> concat(place, ' ', word)))))"""
+
+    def column_words(text: Column, place: Column) -> Column:
+        words = F.array_distinct(F.array_remove(F.split(text, " "), ""))
+        return F.transform(words, lambda word: F.concat_ws(" ", place, word))
+
+    row_no = F.min("row_no").alias("id")
+    counted = diff.count_sides(exports.normalized_rows(), exports.columns, row_no)
+    tokens = F.flatten(F.transform(F.array(*map(quoted, exports.columns)), column_words))
     sets = counted.where(diff.is_single()).select(
-        *named(is_left="left_count = 1", id="row_no", tokens=tokens)
+        (F.col("left_count") == 1).alias("is_left"), "id", tokens.alias("tokens")
     )
     return jaccard_join(sets, threshold).toDF("edw_row_no", "dhub_row_no", "similarity")
 
 
 def find_html(side: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: whether its first rows flag it as HTML, and how much HTML it really holds."""
+
+    def summarize(text: Column) -> Column:
+        hit = F.when(looks_like_html(text), F.col("row_no"))
+        return F.struct(F.count(hit).alias("html_rows"), F.min(hit).alias("first_html_row"))
+
     last_sampled = diff.cutoff(side, "row_no", diff.HTML_SAMPLE_ROWS)
-    marks = [F.when(looks_like_html(F.col(quoted(name))), F.col("row_no")) for name in columns]
-    marked = side.select(marks).toDF(*columns)
-    summary = "(count({0}) AS html_rows, min({0}) AS first_html_row)"
-    return _summarize_columns(marked, columns, summary).select(
+    return _summarize_columns(side, columns, summarize).select(
         "column_name",
-        (F.col("first_html_row") <= last_sampled).eqNullSafe(True).alias("flagged"),
+        is_true(F.col("first_html_row") <= last_sampled).alias("flagged"),
         "html_rows",
         "first_html_row",
     )
@@ -114,23 +117,28 @@ def find_html(side: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_distincts(exports: TextExports) -> DataFrame:
     """Per column: about how many different raw values each side has, and both together."""
+
+    def sketch_sides(value: Column) -> Column:
+        return F.struct(
+            F.hll_sketch_agg(F.when(F.col("is_left"), value), _HLL_BITS).alias("edw"),
+            F.hll_sketch_agg(F.when(~F.col("is_left"), value), _HLL_BITS).alias("dhub"),
+        )
+
     values = {name: F.col(quoted(name)) for name in exports.columns}
     present = exports.raw_rows().withColumns(
         {name: F.when(~is_missing(value), value) for name, value in values.items()}
     )
-    sketches = (
-        f"(hll_sketch_agg(if(is_left, {{0}}, NULL), {_HLL_BITS}) AS edw,"
-        f" hll_sketch_agg(if(is_left, NULL, {{0}}), {_HLL_BITS}) AS dhub)"
-    )
-    return _summarize_columns(present, exports.columns, sketches).selectExpr(
+    return _summarize_columns(present, exports.columns, sketch_sides).select(
         "column_name",
-        "hll_sketch_estimate(edw) AS edw_distinct",
-        "hll_sketch_estimate(dhub) AS dhub_distinct",
-        "hll_sketch_estimate(hll_union(edw, dhub)) AS union_distinct",
+        F.hll_sketch_estimate("edw").alias("edw_distinct"),
+        F.hll_sketch_estimate("dhub").alias("dhub_distinct"),
+        F.hll_sketch_estimate(F.hll_union("edw", "dhub")).alias("union_distinct"),
     )
 
 
-def _summarize_columns(table: DataFrame, columns: Sequence[str], template: str) -> DataFrame:
-    """One row per column from one scan. ``template`` is a struct of aggregates over ``{0}``."""
-    wide = table.agg(*named(**{name: template.format(quoted(name)) for name in columns}))
+def _summarize_columns(
+    table: DataFrame, columns: Sequence[str], summarize: Callable[[Column], Column]
+) -> DataFrame:
+    """One row per column from one scan. ``summarize`` gives a struct of a column's aggregates."""
+    wide = table.agg(*(summarize(F.col(quoted(name))).alias(name) for name in columns))
     return wide.unpivot([], None, "column_name", "summary").select("column_name", "summary.*")

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import sum_where
 from mirrorhouse.functions.markup import html_to_text
 from mirrorhouse.functions.text import is_missing
 from mirrorhouse.functions.times import parse_time, spreadsheet_time
@@ -37,7 +37,8 @@ def assignments(
         "coursename",
         "dropboxid",
         "assignname",
-        *named(userid="submitterid", userpoints="score"),
+        F.col("submitterid").alias("userid"),
+        F.col("score").alias("userpoints"),
         "maxpoints",
         "feedbackisread",
         *map(_formatted, ("feedbackreaddate", "lastsubmissiondate", "completiondate")),
@@ -95,30 +96,34 @@ def _describe(
     return facts.join(stage(objects.join(names, course)), [*course, object_id])
 
 
-def audit_joins(facts: DataFrame, objects: DataFrame, object_id: str, units: DataFrame) -> DataFrame:
+def audit_joins(
+    facts: DataFrame, objects: DataFrame, object_id: str, units: DataFrame
+) -> DataFrame:
     """Per course: the facts that a report drops or multiplies, from key counts without the join."""
+
+    def counted(table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        return table.groupBy(*key).agg(F.count("*").alias(name))
+
     key = ["orgunitid", object_id]
-    per_object = (
-        facts.groupBy(key)
-        .agg(*named(facts="count(*)"))
-        .join(objects.groupBy(key).agg(*named(objects="count(*)")), key, "left")
-    )
+    per_object = counted(facts, key, "facts").join(counted(objects, key, "objects"), key, "left")
     per_course = per_object.groupBy("orgunitid").agg(
-        *named(
-            fact_rows="sum(facts)",
-            matched="sum(if(objects >= 1, facts, 0))",
-            repeated="sum(if(objects > 1, facts, 0))",
-            matches="coalesce(sum(facts * objects), 0)",
-        )
+        F.sum("facts").alias("fact_rows"),
+        sum_where(F.col("objects") >= 1, "facts").alias("matched"),
+        sum_where(F.col("objects") > 1, "facts").alias("matched_repeatedly"),
+        F.sum(F.col("facts") * F.col("objects")).alias("matches"),
+    )
+    multiplied = (
+        F.when(F.col("units") > 1, F.col("matched"))
+        .when(F.col("units") == 1, F.col("matched_repeatedly"))
+        .otherwise(0)
     )
-    unit_counts = units.groupBy("orgunitid").agg(*named(units="count(*)"))
-    return per_course.join(unit_counts, "orgunitid", "left").selectExpr(
+    return per_course.join(counted(units, ["orgunitid"], "units"), "orgunitid", "left").select(
         "orgunitid",
         "fact_rows",
-        "fact_rows - matched AS no_object_rows",
-        "if(units IS NULL, fact_rows, 0) AS no_unit_rows",
-        "CASE WHEN units > 1 THEN matched WHEN units = 1 THEN repeated ELSE 0 END AS multiplied_rows",
-        "coalesce(matches * units, 0) AS report_rows",
+        (F.col("fact_rows") - F.col("matched")).alias("no_object_rows"),
+        F.when(F.isnull("units"), F.col("fact_rows")).otherwise(0).alias("no_unit_rows"),
+        multiplied.alias("multiplied_rows"),
+        F.zeroifnull(F.col("matches") * F.col("units")).alias("report_rows"),
     )
 
 
@@ -130,4 +135,5 @@ def check_dates(table: DataFrame, column: str, instant: str) -> DataFrame:
         .when(is_missing(F.col(column)), "missing")
         .otherwise("invalid")
     )
-    return parsed.withColumns({"status": status, "spreadsheet_time": spreadsheet_time(F.col(instant))})
+    formatted = spreadsheet_time(F.col(instant))
+    return parsed.withColumns({"status": status, "spreadsheet_time": formatted})

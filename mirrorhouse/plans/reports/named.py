@@ -67,7 +67,8 @@ WHERE orgunitid IN ({courses})
 def standard_queries(courses: Collection[int]) -> dict[str, str]:
     """The assignments and posts reports for some courses, as a query set to run or extend."""
     ids = ", ".join(str(int(course)) for course in courses) or "NULL"
-    return {"assignments": ASSIGNMENTS_SQL.format(courses=ids), "posts": POSTS_SQL.format(courses=ids)}
+    reports = {"assignments": ASSIGNMENTS_SQL, "posts": POSTS_SQL}
+    return {name: sql.format(courses=ids) for name, sql in reports.items()}
 
 
 def export_queries(

@@ -23,7 +23,11 @@ POST_TABLES = tuple(sites.POSTS_NEEDS)
 def assignments_report(
     spark: SparkSession, data_dir: str, course_ids: Collection[int] | None = DEFAULT_COURSES
 ) -> DataFrame:
-    """Export the submissions of chosen courses with course, assignment, points and dates."""
+    """Export the submissions of chosen courses with course, assignment, points and dates.
+
+    Gives the rows of ``assignments_{stamp}.csv`` as they read back. A submission without its
+    assignment or course is left out, and one whose keys repeat there appears once per match.
+    """
     report = courses.assignments(*read_tables(spark, data_dir, *ASSIGNMENT_TABLES), course_ids)
     return Run.start(spark, "reports").export(report, "assignments").read()
 
@@ -36,7 +40,11 @@ def assignments_report_all_courses(spark: SparkSession, data_dir: str) -> DataFr
 def posts_report(
     spark: SparkSession, data_dir: str, course_ids: Collection[int] | None = DEFAULT_COURSES
 ) -> DataFrame:
-    """Export the discussion posts of chosen courses with course, topic and date."""
+    """Export the discussion posts of chosen courses with course, topic and date.
+
+    Gives the rows of ``posts_{stamp}.csv`` as they read back. A post without its topic or course is
+    left out, and one whose keys repeat there appears once per match.
+    """
     report = courses.posts(*read_tables(spark, data_dir, *POST_TABLES), course_ids)
     return Run.start(spark, "reports").export(report, "posts").read()
 
@@ -50,9 +58,13 @@ def posts_report_all_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_named_queries(
     spark: SparkSession, data_dir: str, queries: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Export named SQL queries, by default the two reports, and count each export's records."""
+    """Export named SQL queries, by default the two reports, and count each export's records.
+
+    Queries run in order and share one stamp. The first that fails raises, and earlier exports stay.
+    """
     run = Run.start(spark, "queries")
-    tables = {name: read_table(spark, data_dir, name) for name in {*ASSIGNMENT_TABLES, *POST_TABLES}}
+    names = {*ASSIGNMENT_TABLES, *POST_TABLES}
+    tables = {name: read_table(spark, data_dir, name) for name in names}
     queries = queries or named.standard_queries(DEFAULT_COURSES)
     exports = named.export_queries(spark, queries, tables, run.folder, run.stamp)
     receipts = [
@@ -69,14 +81,22 @@ def run_named_queries(
 
 
 def archives_to_assignments_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mirror from zipped exports and export the assignments report of every site."""
+    """Build the mirror from zipped exports and export the assignments report of every site.
+
+    Sites whose stored tables lack a needed column or type are exported as
+    ``assignments_skipped_sites``.
+    """
     mirror = empty_mirror(spark)
     build(mirror, read_archives(spark, data_dir, CURRENT))
     return _export_site_report(spark, sites.assignments_by_site(mirror), "assignments")
 
 
 def refresh_then_posts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly routine: refresh the mirror, then export the posts report of every site."""
+    """The weekly routine: refresh the mirror, then export the posts report of every site.
+
+    The report reads what each table holds afterwards, which is last week's rows if the new archive
+    was damaged. Sites that it can't cover are exported as ``posts_skipped_sites``.
+    """
     mirror = previous_mirror(spark, data_dir)
     refresh(mirror, read_archives(spark, data_dir, CURRENT))
     return _export_site_report(spark, sites.posts_by_site(mirror), "posts")
@@ -89,7 +109,11 @@ def _export_site_report(spark: SparkSession, report: sites.SiteReport, name: str
 
 
 def report_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per course, how many rows the two reports silently drop or multiply."""
+    """Per course, how many rows the two reports silently drop or multiply.
+
+    Of a course's ``fact_rows``, it counts those without an assignment or topic, those without a
+    unit and those that appear more than once. ``report_rows`` is what the report then holds.
+    """
 
     def audit(report: str, table_names: Collection[str], object_id: str) -> DataFrame:
         facts, objects, units = read_tables(spark, data_dir, *table_names)
@@ -101,18 +125,30 @@ def report_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all of ``discussion_posts`` as CSV and return what reads back: the same rows."""
+    """Export all of ``discussion_posts`` as CSV and return what reads back: the same rows.
+
+    Null stays apart from the empty string, and line breaks, spaces and microseconds all survive.
+    """
     posts = read_table(spark, data_dir, "discussion_posts")
     return Run.start(spark, "tables").export(posts, "discussion_posts").read()
 
 
 def spreadsheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's post dates in spreadsheet format, exposing those that would fail a report."""
-    checked = courses.check_dates(read_table(spark, data_dir, "edw_posts"), "dateposted", "posted_at")
+    """The warehouse's post dates in spreadsheet format, exposing those that would fail a report.
+
+    One row per post, with the ``status`` 'ok', 'missing' or 'invalid'. Offsets are applied to give
+    UTC, and fractions of a second are cut.
+    """
+    posts = read_table(spark, data_dir, "edw_posts")
+    checked = courses.check_dates(posts, "dateposted", "posted_at")
     return checked.select("row_no", "status", "posted_at", "spreadsheet_time")
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post's rich text body as normalized plain text."""
+    """Every post's rich text body as normalized plain text.
+
+    Markup goes without leaving a space, entities are decoded once, and case and white space are
+    folded. A null body gives the empty string.
+    """
     posts = read_table(spark, data_dir, "discussion_posts")
     return posts.select("postid", markup.html_to_text(F.col("body")).alias("body_text"))

@@ -9,10 +9,11 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import each_of
+from mirrorhouse.functions.fields import lower_names, place_of
 from mirrorhouse.functions.names import from_folder_name
 from mirrorhouse.functions.types import spark_type
 from mirrorhouse.plans.mirror.store import Mirror
@@ -96,30 +97,33 @@ def read_across_sites(mirror: Mirror, needs: Needs) -> tuple[list[DataFrame], Da
 
 def check_tables(mirror: Mirror, needs: Needs) -> DataFrame:
     """Per site and needed table: its ``location``, the stored ``types`` and any ``problem``."""
-    wanted = ", ".join(
-        f"('{table}' AS table_name, {order} AS position, '{column}' AS name, '{kind}' AS wanted)"
+    needed_columns = [
+        {"table_name": F.lit(table), "no": F.lit(number), "name": F.lit(name), "kind": F.lit(kind)}
         for table, columns in needs.items()
-        for order, (column, kind) in enumerate(columns.items())
-    )
-    problem = """CASE
-        WHEN location IS NULL THEN 'no such table'
-        WHEN place < 0 THEN concat('no column ', name)
-        WHEN wanted IN ('string', found) OR get(value_counts, place) = 0
-            OR (found, wanted) IN (('bigint', 'double'), ('date', 'timestamp')) THEN NULL
-        ELSE concat(name, ' is ', found, ', not ', wanted) END"""
+        for number, (name, kind) in enumerate(columns.items())
+    ]
+    types = F.sort_array(F.collect_list(F.struct("no", "found")))["found"]
+    problems = F.array_join(F.sort_array(F.collect_set(_column_problem())), "; ")
     sites = mirror.manifest.read().select("site").distinct()
     return (
-        sites.selectExpr("site", f"inline(array({wanted}))")
+        sites.select("site", each_of(*needed_columns))
         .join(mirror.tables(), ["site", "table_name"], "left")
-        .selectExpr("*", "int(array_position(transform(column_names, c -> lower(c)), name)) - 1 AS place")
-        .selectExpr("*", "get(column_types, place) AS found")
+        .withColumn("place", place_of(F.col("name"), lower_names(F.col("column_names"))))
+        .withColumn("found", F.get("column_types", "place"))
         .groupBy("site", "table_name", "location")
-        .agg(
-            *named(
-                types="sort_array(collect_list((position, found))).found",
-                problem=f"nullif(array_join(sort_array(collect_set({problem})), '; '), '')",
-            )
-        )
+        .agg(types.alias("types"), F.nullif(problems, F.lit("")).alias("problem"))
+    )
+
+
+def _column_problem() -> Column:
+    """Why a column that was ``found`` in one type can't be read as ``kind``; null if it can."""
+    found, kind = F.col("found"), F.col("kind")
+    wider = F.when(found == "bigint", "double").when(found == "date", "timestamp").otherwise(found)
+    fits = kind.isin(found, wider, "string") | (F.get("value_counts", "place") == 0)
+    return (
+        F.when(F.isnull("location"), "no such table")
+        .when(F.col("place") < 0, F.format_string("no column %s", "name"))
+        .when(~fits, F.format_string("%s is %s, not %s", "name", found, kind))
     )
 
 
@@ -132,6 +136,6 @@ def _scan(
         reader = mirror.spark.read.schema(", ".join([*stored, "site string"]))
         if paths:
             reader = reader.option("basePath", f"{mirror.root}/tables")
-        wanted = [f"cast({name} AS {spark_type(kind)}) AS {name}" for name, kind in columns.items()]
-        scans.append(reader.parquet(*paths).selectExpr("site", *wanted))
+        wanted = [F.col(name).cast(spark_type(kind)) for name, kind in columns.items()]
+        scans.append(reader.parquet(*paths).select("site", *wanted))
     return reduce(DataFrame.union, scans).withColumn("site", from_folder_name(F.col("site")))

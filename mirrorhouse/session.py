@@ -5,6 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# For sessions that this package starts; no result depends on them.
+OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# For every session in which a job runs.
 RUNTIME_SETTINGS = {
     # Split a hot join key over many tasks even if a later step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,11 +30,11 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
     builder = SparkSession.builder.appName("mirrorhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**defaults, **RUNTIME_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**OWN_SESSION_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}
+    return builder.config(map=chosen).getOrCreate()
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -5,6 +5,7 @@ An export is a folder of part files in order, each with the header, so that all
 """
 
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +21,8 @@ from pyspark.sql.types import StructType
 from mirrorhouse import storage
 from mirrorhouse.functions.fields import join_fields
 from mirrorhouse.functions.times import run_stamp
-from mirrorhouse.workspace import new_folder, ship_package
+from mirrorhouse.tasks import expand_rows
+from mirrorhouse.workspace import scratch_folder, scratch_space, ship_package
 
 ROWS_PER_PART = 500_000
 
@@ -65,17 +67,32 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> CsvExpo
     """Write ``frame`` in its current order to ``path``, which must not exist yet."""
     spark = frame.sparkSession
     path = storage.qualify(spark, path)
-    if not single_file:
+    if single_file:
+        _write_one_file(frame, path)
+    else:
         frame.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_PART).csv(path)
-        return CsvExport(spark, path, frame.schema)
+    return CsvExport(spark, path, frame.schema)
+
+
+def _write_one_file(frame: DataFrame, path: str) -> None:
+    """All executors compute and format the rows; one task then joins the parts' bytes."""
     if storage.exists(path):
         raise FileExistsError(path)
-    parts = new_folder(spark, "export")
-    frame.coalesce(1).write.options(**_FORMAT).csv(parts)
-    [part] = storage.list_parts(parts)
-    with storage.open_file(part) as source, storage.write_file(path) as target:
-        target.upload(source)
-    return CsvExport(spark, path, frame.schema)
+    spark = frame.sparkSession
+
+    def join_parts(folders: dict) -> list[dict]:
+        with storage.write_file(path) as target:
+            for part in chain.from_iterable(map(storage.list_parts, folders.values())):
+                with storage.open_file(part) as source:
+                    shutil.copyfileobj(source, target)
+        return [{"path": path}]
+
+    with scratch_space():
+        header, body = scratch_folder(spark), scratch_folder(spark)
+        frame.limit(0).write.options(**_FORMAT).csv(header)
+        frame.write.options(**_FORMAT).csv(body, header=False)
+        job = spark.range(1).select(F.lit(header).alias("header"), F.lit(body).alias("body"))
+        expand_rows(job, join_parts, keep=[], schema="path string").count()
 
 
 def export_csv(
@@ -85,23 +102,22 @@ def export_csv(
     return write_csv(frame, f"{folder}/{name}_{stamp or run_stamp()}.csv", single_file)
 
 
-def write_many_csvs(
-    rows: DataFrame, single_file: bool = False, rows_per_part: int = ROWS_PER_PART
-) -> int:
+def write_many_csvs(rows: DataFrame) -> int:
     """Write any number of exports with different headers in one job; gives the number of files.
 
-    ``rows`` has the export's ``folder``, ``name`` and ``header``, and each row's ``row_no``
-    (from 1) and ``fields``. The header and the fields are arrays of strings.
+    ``rows`` has the export's ``folder``, ``name`` and ``header``, and each row's ``position`` (any
+    value that sorts) and ``fields``. The header and the fields are arrays of strings. With a
+    ``part_no`` column each export is a folder of such parts, and without it one plain file.
     """
     ship_package(rows.sparkSession)
-    part_no = "-1" if single_file else f"(row_no - 1) div {rows_per_part}"
+    part_no = F.col("part_no") if "part_no" in rows.columns else F.lit("")
     lines = rows.select(
-        F.expr(f"concat_ws('/', folder, name, {part_no})").alias("part"),
-        "row_no",
+        F.concat_ws("/", "folder", "name", part_no).alias("part"),
+        "position",
         join_fields(F.col("header")).alias("header"),
         F.concat(join_fields(F.col("fields")), F.lit("\n")).alias("line"),
     )
-    ordered = lines.repartition("part").sortWithinPartitions("part", "row_no")
+    ordered = lines.repartition("part").sortWithinPartitions("part", "position")
     return ordered.mapInArrow(_write_parts, "path string").count()
 
 
@@ -110,7 +126,7 @@ def _write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, runs in groupby(_runs(batches), key=lambda run: run["part"][0].as_py()):
         folder, name, part_no = part.rsplit("/", 2)
         path = f"{folder}/{storage.storable_name(name)}"
-        paths.append(path if part_no == "-1" else f"{path}/part-{int(part_no):07d}.csv")
+        paths.append(f"{path}/part-{int(part_no):07d}.csv" if part_no else path)
         first = next(runs)
         with storage.write_file(paths[-1]) as target:
             target.write(f"{first['header'][0]}\n".encode())

@@ -12,9 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from mirrorhouse import storage
-from mirrorhouse.functions.columns import named
+from mirrorhouse.functions.columns import each_below
 from mirrorhouse.session import task_count
 from mirrorhouse.tasks import expand_rows
 from mirrorhouse.workspace import ship_package
@@ -31,30 +33,29 @@ _ARROW_TYPES = {
 }
 _TYPE_NAMES = {arrow_type: name for name, arrow_type in _ARROW_TYPES.items()}
 
-_CARRIED = ["location", "part_count", "value_counts"]
-_WRITTEN_SCHEMA = (
-    "location string, part_count bigint, value_counts array<bigint>, row_count bigint,"
-    " column_names array<string>, column_types array<string>"
-)
-
 
 def write_tables(
     tables: DataFrame, records: DataFrame, root: str, part_size: int = PART_TEXT_SIZE
 ) -> DataFrame:
     """Write each table to ``{root}/{location}`` when the result is computed.
 
-    ``tables`` has ``file_id``, a new ``location``, ``text_size``, ``header``, ``column_types`` and
-    ``value_counts``. ``records`` has ``file_id``, ``text_offset``, ``record_no`` and ``fields``.
-    The result has ``location``, ``part_count`` and ``value_counts``, and the ``row_count``,
-    ``column_names`` and ``column_types`` read back from the files.
+    ``tables`` has ``file_id``, a new ``location``, ``text_size``, ``header`` and ``column_types``.
+    ``records`` has ``file_id``, ``text_offset``, ``record_no`` and ``fields``. The result is
+    ``tables`` with a ``part_count``, and with the ``row_count``, ``column_names`` and
+    ``column_types`` that were read back from the files.
     """
     ship_package(tables.sparkSession)
-    parts = tables.selectExpr("*", f"text_size div {part_size} + 1 AS part_count").selectExpr(
-        "file_id AS table_id",
-        "explode(sequence(0, part_count - 1)) AS part_no",
-        "header",
-        "column_types",
-        *_CARRIED,
+    parts = tables.withColumns(
+        {
+            "part_count": F.expr(f"text_size div {part_size} + 1"),
+            "row_count": F.lit(None).cast("bigint"),
+            "column_names": F.lit(None).cast("array<string>"),
+        }
+    )
+    specs = parts.select(
+        F.struct(*parts.columns).alias("table"),
+        F.col("file_id").alias("table_id"),
+        each_below(F.col("part_count")).alias("part_no"),
     )
     rows = records.selectExpr(
         "file_id AS target_id",
@@ -63,13 +64,17 @@ def write_tables(
         "record_no",
         "fields",
     )
-    written = (
-        parts.groupBy("table_id", "part_no")
-        .cogroup(rows.groupBy("target_id", "target_part"))
-        .applyInArrow(lambda part, content: _write_part(root, part, content), _WRITTEN_SCHEMA)
-    )
-    described = written.groupBy(*_CARRIED, "column_names", "column_types")
-    return described.agg(*named(row_count="sum(row_count)"))
+    result = parts.schema.toNullable()
+    arrow_result = to_arrow_schema(result)
+
+    def write(spec: pa.Table, content: pa.Table) -> pa.Table:
+        [part] = spec.to_pylist()
+        found = _write_part(root, part["table"], part["part_no"], content)
+        return pa.Table.from_pylist([part["table"] | found], arrow_result)
+
+    groups = specs.groupBy("table_id", "part_no").cogroup(rows.groupBy("target_id", "target_part"))
+    written = groups.applyInArrow(write, result).groupBy(parts.drop("row_count").columns)
+    return written.agg(F.sum("row_count").alias("row_count"))
 
 
 def distinct_names(header: Sequence[str]) -> list[str]:
@@ -92,30 +97,30 @@ def part_path(root: str, location: str, part_no: int) -> str:
     return f"{root}/{location}/part-{part_no:07d}.parquet"
 
 
-def _write_part(root: str, part: pa.Table, content: pa.Table) -> pa.Table:
-    [spec] = part.to_pylist()
+def _write_part(root: str, table: dict, part_no: int, content: pa.Table) -> dict:
     order = [("text_offset", "ascending"), ("record_no", "ascending")]
     fields = content.sort_by(order)["fields"]
+    header = table["header"]
     columns = [
         _convert(pc.list_element(fields, place), type_name)
-        for place, type_name in enumerate(spec["column_types"])
+        for place, type_name in enumerate(table["column_types"])
     ]
     schema = pa.schema(
         pa.field(name, column.type, metadata={"header": spelled})
-        for name, spelled, column in zip(distinct_names(spec["header"]), spec["header"], columns)
+        for name, spelled, column in zip(distinct_names(header), header, columns)
     )
-    path = part_path(root, spec["location"], spec["part_no"])
+    path = part_path(root, table["location"], part_no)
     with storage.write_file(path) as target:
         pq.write_table(pa.table(columns, schema=schema), target)
 
     with storage.open_file(path) as source:
         stored = pq.ParquetFile(source)
-        found = {
-            "row_count": [stored.metadata.num_rows],
-            "column_names": [[_header_name(field) for field in stored.schema_arrow]],
-            "column_types": [[_TYPE_NAMES[field.type] for field in stored.schema_arrow]],
-        }
-    return pa.table({name: [spec[name]] for name in _CARRIED} | found)
+        row_count, fields = stored.metadata.num_rows, stored.schema_arrow
+    return {
+        "row_count": row_count,
+        "column_names": [_header_name(field) for field in fields],
+        "column_types": [_TYPE_NAMES[field.type] for field in fields],
+    }
 
 
 def _header_name(field: pa.Field) -> str:
@@ -161,7 +166,7 @@ def describe_columns(tables: DataFrame, root: str, distinct: bool = False) -> Da
     Gives ``column_no``, ``column_name``, ``column_type``, ``row_count``, ``null_count`` and, on
     request, the exact ``distinct_count`` of the typed values.
     """
-    parts = tables.selectExpr("location", "explode(sequence(0, part_count - 1)) AS part_no")
+    parts = tables.select("location", each_below(F.col("part_count")).alias("part_no"))
     found = expand_rows(
         parts.repartition(task_count(tables.sparkSession)),
         partial(_read_columns, root=root, distinct=distinct),
@@ -170,12 +175,12 @@ def describe_columns(tables: DataFrame, root: str, distinct: bool = False) -> Da
         " null_count bigint, distinct_values array<string>",
     )
     column = ["location", "column_no", "column_name", "column_type"]
-    totals = named(row_count="sum(row_count)", null_count="sum(null_count)")
+    totals = [F.sum(name).alias(name) for name in ("row_count", "null_count")]
     if not distinct:
         return found.groupBy(column).agg(*totals)
-    by_value = found.selectExpr("*", "explode_outer(distinct_values) AS value")
+    by_value = found.withColumn("value", F.explode_outer("distinct_values"))
     by_value = by_value.groupBy(*column, "value").agg(*totals)
-    return by_value.groupBy(column).agg(*totals, *named(distinct_count="count(value)"))
+    return by_value.groupBy(column).agg(*totals, F.count("value").alias("distinct_count"))
 
 
 def _read_columns(part: dict, root: str, distinct: bool) -> Iterator[dict]:

@@ -102,7 +102,7 @@ class KeyedTable:
             rows = self._log.read_versions(*live)
         else:
             numbered = [
-                self._log.read_versions(version).selectExpr("*", f"{place} AS version")
+                self._log.read_versions(version).withColumn("version", F.lit(place))
                 for place, version in enumerate(live)
             ]
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("version"))

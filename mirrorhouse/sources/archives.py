@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorhouse import storage
+from mirrorhouse.functions.columns import each_of
 from mirrorhouse.functions.names import is_archive
 from mirrorhouse.session import prepare, task_count
 from mirrorhouse.sources import zipped
@@ -75,6 +76,12 @@ def pair_folders(files: DataFrame, left: str, right: str, how: str = "inner") ->
     return pairs.dropna(subset=required)
 
 
+def unpair(pairs: DataFrame) -> DataFrame:
+    """Each row of ``pair_folders`` twice: with ``is_left`` and with that ``side``'s struct."""
+    sides = [{"is_left": F.lit(name == "left"), "side": F.col(name)} for name in ("left", "right")]
+    return pairs.select("*", each_of(*sides))
+
+
 def visit_files(
     files: DataFrame, visit: Visitor, schema: str, keep: Sequence[str] = ARCHIVE_KEY
 ) -> DataFrame:
@@ -98,9 +105,8 @@ def visit_files(
 def fingerprint_files(files: DataFrame, keep: Sequence[str] = ARCHIVE_KEY) -> DataFrame:
     """The ``size_bytes`` and ``md5`` of every file."""
     if "content" in files.columns:
-        return files.selectExpr(
-            *keep, "bigint(octet_length(content)) AS size_bytes", "md5(content) AS md5"
-        )
+        size = F.octet_length("content").cast("bigint")
+        return files.select(*keep, size.alias("size_bytes"), F.md5("content").alias("md5"))
     return visit_files(files, _fingerprint, "size_bytes bigint, md5 string", keep)
 
 

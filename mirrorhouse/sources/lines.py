@@ -11,52 +11,61 @@ handed back down: a parallel prefix scan in which no window holds more than one
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named
 from mirrorhouse.functions.fields import count_of, is_strictly_quoted, split_fields
 from mirrorhouse.operators.joins import lookup_join
+from mirrorhouse.session import prepare
 from mirrorhouse.sources.zipped import MAX_RECORD_CHARS
-from mirrorhouse.workspace import checkpoint, stage
+from mirrorhouse.workspace import stage
 
-# Bits of the line number that each level of spans absorbs; the last level takes the other 23.
-SPAN_BITS = (18, 23)
+# Bits of the line number that each level of spans absorbs; the last level takes all the rest.
+SPAN_BITS = (14, 22)
 
 _BOM = "\ufeff"
 _RECORD = ["file_name", "record_no"]
-_SUMMARY = ["file_name", "unit", "flips", "starts_outside", "starts_inside", "extent"]
-_EARLIER = (
-    "OVER (PARTITION BY file_name, span ORDER BY unit"
-    " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-)
 
 
 @dataclass(frozen=True)
 class ParsedLines:
     """CSV files put together from their lines; a file's ``file_id`` is its name.
 
-    ``files`` has ``file_id``, ``header`` and ``text_size``. ``records`` has ``file_id``,
-    ``record_no``, ``first_line_no``, ``text_offset``, ``well_formed`` and ``fields``.
+    ``files`` has ``file_id``, ``header``, ``text_size`` and ``record_count``. ``records`` has
+    ``file_id``, ``record_no``, ``first_line_no``, ``text_offset``, ``well_formed`` and ``fields``.
     """
 
     files: DataFrame
     records: DataFrame
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a CSV file, or of the ``.csv`` files in a folder, each read by many tasks."""
+    text = prepare(spark).read.text(path, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]")
+    # A task reads hardly more lines than a split has bytes, so these numbers rise through a file.
+    place_in_task = F.monotonically_increasing_id() % (1 << 33)
+    lines = text.select(
+        (2 * F.col("_metadata.file_block_start") + place_in_task).alias("line_no"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.make_valid_utf8("value").alias("line_text"),
+    )
+    # Splits depend on the cluster's size at the time, so the numbers are stable only once stored.
+    return stage(lines)
+
+
 def count_line_records(lines: DataFrame, span_bits: Sequence[int] = SPAN_BITS) -> DataFrame:
     """Per file: ``line_count``, ``record_count`` and whether it ``ends_in_quote``.
 
     Every line outside quotes but the header counts as a record, even a blank or malformed one.
     """
-    units = _line_units(lines, starts="1", extent="1").select(_SUMMARY)
+    units = _line_units(lines, starts=F.lit(1), extent=F.lit(1))
     for bits in (*span_bits, None):
         units = _summarize(_scan_spans(units, bits))
-    return units.selectExpr(
+    return units.select(
         "file_name",
-        "extent AS line_count",
-        "starts_outside - 1 AS record_count",
-        "flips = 1 AS ends_in_quote",
+        F.col("extent").alias("line_count"),
+        (F.col("starts_outside") - 1).alias("record_count"),
+        (F.col("flips") == 1).alias("ends_in_quote"),
     )
 
 
@@ -67,115 +76,134 @@ def parse_lines(lines: DataFrame, span_bits: Sequence[int] = SPAN_BITS) -> Parse
     """
     placed = stage(_place_lines(lines, span_bits))
     single = placed.where("fields IS NOT NULL").drop("piece", "left_open")
-    records = single.unionByName(checkpoint(_join_pieces(placed.where("piece IS NOT NULL"))))
-
-    # The header is the second record if the first line holds nothing but a byte order mark.
-    headers = records.where("record_no <= 2").groupBy("file_name")
-    headers = headers.agg(*named(header_no="min(record_no)", header="min_by(fields, record_no)"))
-    sizes = placed.groupBy("file_name").agg(*named(text_size="max(text_offset)"))
-    files = stage(headers.join(sizes, "file_name"))
+    records = single.unionByName(stage(_join_pieces(placed.where("piece IS NOT NULL"))))
+    files = stage(_describe_files(records))
+
+    record_no = F.col("record_no") - F.col("header_no")
+    record_count = F.col("last_no") - F.col("header_no")
+    fits_header = F.array_size("fields").eqNullSafe(F.array_size("header"))
+    file_id = F.col("file_name").alias("file_id")
+    after_header = records.join(files, "file_name").where(record_no > 0)
     return ParsedLines(
-        files.selectExpr("file_name AS file_id", "header", "text_size"),
-        records.join(files, "file_name")
-        .where("record_no > header_no")
-        .selectExpr(
-            "file_name AS file_id",
-            "record_no - header_no AS record_no",
-            "line_no AS first_line_no",
+        files.select(file_id, "header", "text_size", record_count.alias("record_count")),
+        after_header.select(
+            file_id,
+            record_no.alias("record_no"),
+            F.col("line_no").alias("first_line_no"),
             "text_offset",
-            "strict AND size(fields) <=> size(header) AS well_formed",
+            (F.col("strict") & fits_header).alias("well_formed"),
             "fields",
         ),
     )
 
 
-def _line_units(lines: DataFrame, starts: str, extent: str) -> DataFrame:
-    """Each line as its own summary. Entered inside quotes, it starts no record."""
+def _describe_files(records: DataFrame) -> DataFrame:
+    # The header is the second record if the first line holds nothing but a byte order mark.
+    leading = records.where("record_no <= 2").groupBy("file_name")
+    headers = leading.agg(
+        F.min("record_no").alias("header_no"), F.min_by("fields", "record_no").alias("header")
+    )
+    ends = records.groupBy("file_name").agg(
+        F.max("record_no").alias("last_no"), F.max("text_offset").alias("text_size")
+    )
+    return headers.join(ends, "file_name")
+
+
+def _line_units(lines: DataFrame, starts: Column, extent: Column) -> DataFrame:
+    """Each line as a unit: a run of lines, of which the scan needs to know four numbers.
+
+    They are whether its quotes ``flips`` the state, how many records it starts if it is entered
+    outside quotes or inside, and its ``extent``.
+    """
     return lines.select(
         "file_name",
         "line_text",
+        F.col("line_no").alias("unit"),
         (count_of(F.col("line_text"), '"') % 2).alias("flips"),
-        *named(unit="line_no", starts_outside=starts, starts_inside="0", extent=extent),
+        starts.alias("starts_outside"),
+        F.lit(0).alias("starts_inside"),
+        extent.alias("extent"),
     )
 
 
+def _earlier_in_span(value: Column) -> Column:
+    """The sum of ``value`` over the units before this one in its span."""
+    span = Window.partitionBy("file_name", "span").orderBy("unit")
+    return F.zeroifnull(F.sum(value).over(span.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _either(flag: str, if_set: str, if_clear: str) -> Column:
+    return F.when(F.col(flag), F.col(if_set)).otherwise(F.col(if_clear))
+
+
 def _scan_spans(units: DataFrame, bits: int | None) -> DataFrame:
-    """Group units into spans, and restate their starts by how the span is entered."""
-    span = "sign(length(file_name))" if bits is None else f"shiftright(unit, {bits})"
+    """Group units into spans, or one per file, and restate their starts by how it is entered."""
     return (
-        units.selectExpr("*", f"{span} AS span")
-        .selectExpr("*", f"coalesce(sum(flips) {_EARLIER}, 0) % 2 = 1 AS flipped")
-        .selectExpr(
-            "*",
-            "if(flipped, starts_inside, starts_outside) AS if_outside",
-            "if(flipped, starts_outside, starts_inside) AS if_inside",
-        )
+        units.withColumn("span", F.lit(0) if bits is None else F.shiftright("unit", bits))
+        .withColumn("flipped", _earlier_in_span(F.col("flips")) % 2 == 1)
+        .withColumn("if_outside", _either("flipped", "starts_inside", "starts_outside"))
+        .withColumn("if_inside", _either("flipped", "starts_outside", "starts_inside"))
     )
 
 
 def _summarize(scanned: DataFrame) -> DataFrame:
-    totals = named(
-        flips="sum(flips) % 2",
-        starts_outside="sum(if_outside)",
-        starts_inside="sum(if_inside)",
-        extent="sum(extent)",
+    """Each span as a unit of the next level."""
+    totals = scanned.groupBy("file_name", "span").agg(
+        (F.sum("flips") % 2).alias("flips"),
+        F.sum("if_outside").alias("starts_outside"),
+        F.sum("if_inside").alias("starts_inside"),
+        F.sum("extent").alias("extent"),
     )
-    return scanned.groupBy("file_name", "span").agg(*totals).withColumnRenamed("span", "unit")
+    return totals.withColumnRenamed("span", "unit")
 
 
 def _entry_states(units: DataFrame, span_bits: Sequence[int]) -> DataFrame:
     """Add ``inside``, ``starts_before`` and ``extent_before``: a file's state at each unit."""
+    at_file_start = {"inside": F.lit(False), "starts_before": F.lit(0), "extent_before": F.lit(0)}
     scanned = _scan_spans(units, span_bits[0] if span_bits else None)
     if span_bits:
-        spans = _entry_states(_summarize(scanned), span_bits[1:]).selectExpr(
-            "file_name", "unit AS span", "inside", "starts_before", "extent_before"
-        )
-        entered = scanned.join(spans, ["file_name", "span"])
+        spans = _entry_states(stage(_summarize(scanned)), span_bits[1:])
+        at_span_start = spans.select("file_name", F.col("unit").alias("span"), *at_file_start)
+        entered = scanned.join(at_span_start, ["file_name", "span"])
     else:
-        entered = scanned.select("*", *named(inside="false", starts_before="0", extent_before="0"))
-    return entered.selectExpr(
+        entered = scanned.withColumns(at_file_start)
+    starts = _either("inside", "if_inside", "if_outside")
+    return entered.select(
         *units.columns,
-        "inside != flipped AS inside",
-        f"starts_before + coalesce(sum(if(inside, if_inside, if_outside)) {_EARLIER}, 0)"
-        " AS starts_before",
-        f"extent_before + coalesce(sum(extent) {_EARLIER}, 0) AS extent_before",
+        (F.col("inside") != F.col("flipped")).alias("inside"),
+        (F.col("starts_before") + _earlier_in_span(starts)).alias("starts_before"),
+        (F.col("extent_before") + _earlier_in_span(F.col("extent"))).alias("extent_before"),
     )
 
 
+def _is_blank(text: str) -> Column:
+    return F.col(text).isin("", "\r")
+
+
 def _place_lines(lines: DataFrame, span_bits: Sequence[int]) -> DataFrame:
     """Give each line its ``record_no``, and ``fields`` if it is whole or else its ``piece``."""
-    units = _line_units(
-        lines, starts=r"if(line_text IN ('', '\r'), 0, 1)", extent="octet_length(line_text) + 1"
-    )
+    raw, text, inside, left_open = map(F.col, ("line_text", "text", "inside", "left_open"))
+    units = _line_units(lines, (~_is_blank("line_text")).cast("int"), F.octet_length(raw) + 1)
+    has_mark = (F.col("extent_before") == 0) & raw.startswith(_BOM)
+    ends_in_cr = ~left_open & text.endswith("\r")
     trimmed = (
         _entry_states(units, span_bits)
-        .selectExpr(
-            "file_name",
-            "unit AS line_no",
-            "starts_before + if(inside, 0, starts_outside) AS record_no",
-            "extent_before AS text_offset",
-            "inside",
-            "inside != (flips = 1) AS left_open",
-            f"if(extent_before = 0 AND startswith(line_text, '{_BOM}'),"
-            " substr(line_text, 2), line_text) AS text",
-        )
-        .where(r"inside OR text NOT IN ('', '\r')")
-        .withColumn(
-            "text",
-            F.expr(r"if(NOT left_open AND endswith(text, '\r'), left(text, length(text) - 1), text)"),
-        )
+        .withColumn("left_open", inside != (F.col("flips") == 1))
+        .withColumn("text", F.when(has_mark, F.substr(raw, F.lit(2))).otherwise(raw))
+        .where(inside | ~_is_blank("text"))
+        .withColumn("text", F.when(ends_in_cr, F.left(text, F.length(text) - 1)).otherwise(text))
     )
     # With the quotes that it lacks at either end, a piece can be checked like a whole record.
-    closed = F.expr("""concat(if(inside, '"', ''), text, if(left_open, '"', ''))""")
-    is_piece = F.expr("inside OR left_open")
+    closed = F.concat_ws("", F.when(inside, '"'), text, F.when(left_open, '"'))
     return trimmed.select(
-        *_RECORD,
-        "line_no",
-        "text_offset",
+        "file_name",
+        (F.col("starts_before") + (~inside).cast("int")).alias("record_no"),
+        F.col("unit").alias("line_no"),
+        F.col("extent_before").alias("text_offset"),
         "left_open",
         is_strictly_quoted(closed).alias("strict"),
-        F.when(~is_piece, split_fields(F.col("text"))).alias("fields"),
-        F.when(is_piece, F.col("text")).alias("piece"),
+        F.when(~inside & ~left_open, split_fields(text)).alias("fields"),
+        F.when(inside | left_open, text).alias("piece"),
     )
 
 
@@ -185,18 +213,14 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     They are judged before they are gathered, because one stray quote can turn the rest of a file
     into a single record.
     """
+    fits_in_a_value = F.max("text_offset") - F.min("text_offset") <= MAX_RECORD_CHARS
     verdicts = pieces.groupBy(_RECORD).agg(
-        *named(
-            line_no="min(line_no)",
-            text_offset="min(text_offset)",
-            strict="bool_and(strict) AND NOT bool_and(left_open)"
-            f" AND max(text_offset) - min(text_offset) <= {MAX_RECORD_CHARS}",
-        )
-    )
-    texts = (
-        lookup_join(pieces, verdicts.where("strict"), _RECORD, "left_semi")
-        .groupBy(_RECORD)
-        .agg(*named(text=r"array_join(sort_array(collect_list((line_no, piece))).piece, '\n')"))
+        F.min("line_no").alias("line_no"),
+        F.min("text_offset").alias("text_offset"),
+        (F.bool_and("strict") & ~F.bool_and("left_open") & fits_in_a_value).alias("strict"),
     )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "piece")))["piece"]
+    strict_pieces = lookup_join(pieces, verdicts.where("strict"), _RECORD, "left_semi")
+    texts = strict_pieces.groupBy(_RECORD).agg(F.array_join(in_order, "\n").alias("text"))
     joined = verdicts.join(texts, _RECORD, "left")
     return joined.withColumn("fields", split_fields(F.col("text"))).drop("text")

@@ -13,6 +13,7 @@ from zipfile import ZipFile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirrorhouse.functions.columns import each_below
 from mirrorhouse.functions.fields import split_fields
 from mirrorhouse.sources import zipped
 from mirrorhouse.sources.archives import ARCHIVE_KEY, visit_files
@@ -38,7 +39,9 @@ class UnpackedArchives:
     """The first CSVs of a set of archives.
 
     ``files`` has one row per archive: its key, a ``file_id``, its ``status`` and, if that is
-    readable, the ``header`` and the ``text_size`` of the records in characters.
+    readable, the ``header``, the ``text_size`` of the records in characters and the
+    ``block_count``. ``blocks`` holds the records of the readable ones. Each block repeats its
+    file's key and ``width``, so reading records takes no join.
     """
 
     files: DataFrame
@@ -47,60 +50,66 @@ class UnpackedArchives:
     @property
     def readable(self) -> DataFrame:
         """The rows of ``files`` that have a header."""
-        return self.files.where(f"status = '{READABLE}'")
+        return self.files.where(F.col("status") == READABLE)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The rows of ``files`` that are unreadable or have no CSV."""
+        return self.files.where(F.col("status") != READABLE)
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
-        """Each file's columns with ``record_no``, ``text_offset`` and ``fields`` of its records.
+        """Every record's ``record_no``, ``text_offset`` and ``fields``, and the header's ``width``.
 
-        ``files`` defaults to ``readable``. It may be any selection of those rows, with further
-        columns, that keeps ``file_id`` and ``block_count``.
+        They follow the archive's key and ``file_id``. Given ``files``, a selection of ``readable``
+        that keeps ``file_id`` and ``block_count``, they follow its columns instead.
         """
-        files = self.readable if files is None else files
-        # Joining block by block keeps a large file from becoming a hot key.
-        wanted = files.withColumn("block_no", F.expr("explode(sequence(0, block_count - 1))"))
+        blocks, columns = self.blocks, [*ARCHIVE_KEY, "file_id"]
+        if files is not None:
+            # Joining block by block keeps a large file from becoming a hot key.
+            wanted = files.withColumn("block_no", each_below(F.col("block_count")))
+            blocks = blocks.drop(*ARCHIVE_KEY).join(wanted, ["file_id", "block_no"])
+            columns = files.columns
         fields = F.transform("records", partial(_split, self.blocks))
-        return (
-            self.blocks.join(wanted, ["file_id", "block_no"])
-            .select("*", F.posexplode(fields).alias("place", "fields"))
-            .selectExpr(
-                *files.columns, "first_record_no + place AS record_no", "text_offset", "fields"
-            )
-        )
+        records = blocks.select("*", F.posexplode(fields).alias("place", "fields"))
+        record_no = (F.col("first_record_no") + F.col("place")).alias("record_no")
+        return records.select(*columns, record_no, "text_offset", "fields", "width")
 
     def well_formed(self, files: DataFrame | None = None) -> DataFrame:
-        """The ``records`` that have as many fields as their file's ``header``."""
-        return self.records(files).where("size(fields) = size(header)")
+        """The ``records`` that have as many fields as their file's header."""
+        return self.records(files).where(F.size("fields") == F.col("width"))
 
 
 def unpack_archives(
-    archives: DataFrame, keep: Sequence[str] = ARCHIVE_KEY, block_bytes: int = zipped.CHUNK_BYTES
+    archives: DataFrame, keep: Sequence[str] = (), block_bytes: int = zipped.CHUNK_BYTES
 ) -> UnpackedArchives:
     """Unpack the first CSV of every archive. Damage shows as a ``status`` and stops nothing.
 
     Files are comma-separated with double quotes and a header, unless ``archives`` has the
     ``DIALECT_COLUMNS``. Columns of a file without a header are named ``column0``, ``column1``...
+    The columns ``keep`` of ``archives`` pass on to the result's ``files``.
     """
     dialect = DIALECT_COLUMNS if "delimiter" in archives.columns else []
-    numbered = archives.withColumn("file_id", F.monotonically_increasing_id())
+    shared = [*ARCHIVE_KEY, "file_id", *dialect]
     rows = visit_files(
-        numbered,
+        archives.withColumn("file_id", F.monotonically_increasing_id()),
         partial(_unpack, block_bytes=block_bytes),
         f"{_FILE_SCHEMA}, {_BLOCK_SCHEMA}",
-        [*keep, "file_id", *dialect],
+        [*shared, *keep],
     )
-    staged = stage(rows, _BLOCK_TABLE_OPTIONS)
+    rows = rows.withColumn("header", _column_names(rows)).drop("header_text")
+    staged = stage(rows.withColumn("width", F.array_size("header")), _BLOCK_TABLE_OPTIONS)
 
-    header = _split(staged, F.col("header_text"))
-    if dialect:
-        generated = F.transform(header, lambda _, place: F.format_string("column%d", place))
-        header = F.when(F.col("has_header"), header).otherwise(generated)
     files = staged.where("status IS NOT NULL").select(
-        *keep, "file_id", "status", header.alias("header"), "text_size", "block_count"
+        *ARCHIVE_KEY, "file_id", *keep, "status", "header", "text_size", "block_count"
     )
     blocks = staged.where("block_no IS NOT NULL").select(
-        "file_id", "block_no", "text_offset", "first_record_no", "records", *dialect
+        *shared, "width", "block_no", "text_offset", "first_record_no", "records"
     )
-    return UnpackedArchives(stage(files), blocks)
+    # Only an archive of several blocks can turn out damaged after some of them were written.
+    voided = files.where((F.col("status") == UNREADABLE) & (F.col("block_count") > 0))
+    if not voided.isEmpty():
+        blocks = blocks.join(stage(voided.select("file_id")), "file_id", "left_anti")
+    return UnpackedArchives(files, blocks)
 
 
 def _split(source: DataFrame, record: Column) -> Column:
@@ -109,8 +118,18 @@ def _split(source: DataFrame, record: Column) -> Column:
     return split_fields(record)
 
 
+def _column_names(source: DataFrame) -> Column:
+    names = _split(source, F.col("header_text"))
+    if "has_header" not in source.columns:
+        return names
+    generated = F.transform(names, lambda _, place: F.format_string("column%d", place))
+    return F.when(F.col("has_header"), names).otherwise(generated)
+
+
 def _unpack(stream: BinaryIO, row: dict, block_bytes: int) -> Iterator[dict]:
     """Yield an archive's blocks and, last, its status, which only the final byte settles."""
+    delimiter, quote = row.get("delimiter", ","), row.get("quote", '"')
+    header, block_count, record_count, size = None, 0, 0, 0
     try:
         archive = ZipFile(stream)
         member = zipped.first_csv(archive)
@@ -118,11 +137,11 @@ def _unpack(stream: BinaryIO, row: dict, block_bytes: int) -> Iterator[dict]:
             yield {"status": NO_CSV}
             return
         texts = zipped.decode(zipped.member_chunks(archive, member, block_bytes))
-        header, block_count, record_count, size = None, 0, 0, 0
-        for records in zipped.record_blocks(texts, row.get("delimiter", ","), row.get("quote", '"')):
+        for records in zipped.record_blocks(texts, delimiter, quote):
             if header is None:
                 header = records.pop(0) if row.get("has_header", True) else records[0]
             yield {
+                "header_text": header,
                 "block_no": block_count,
                 "text_offset": size,
                 "first_record_no": record_count + 1,
@@ -131,15 +150,10 @@ def _unpack(stream: BinaryIO, row: dict, block_bytes: int) -> Iterator[dict]:
             block_count += 1
             record_count += len(records)
             size += sum(map(len, records))
-        status = UNREADABLE if header is None else READABLE
-        yield {
-            "status": status,
-            "header_text": header,
-            "text_size": size,
-            "block_count": block_count,
-        }
     except zipped.DAMAGE:
-        yield {"status": UNREADABLE}
+        header = None
+    status = UNREADABLE if header is None else READABLE
+    yield {"status": status, "header_text": header, "text_size": size, "block_count": block_count}
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:

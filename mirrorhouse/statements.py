@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that states what a query returns, kept beside its code as documentation and test.
+"""DuckDB SQL that states what a query returns, kept beside its code as documentation and test.
 
 No job runs these statements. ``${name}`` in one stands for the statement of that name.
 """

@@ -10,11 +10,12 @@ from mirrorhouse.plans.mirror.refresh import load_tables, unpack_for_loading
 from mirrorhouse.plans.mirror.store import Mirror
 from mirrorhouse.sinks.versions import KeyedTable
 from mirrorhouse.sources.archives import ARCHIVE_KEY, PAIR_KEY
-from mirrorhouse.sources.records import READABLE
 from mirrorhouse.streaming.job import StreamingJob
-from mirrorhouse.workspace import checkpoint, stage
+from mirrorhouse.workspace import scratch_space, stage
 
-_OFFER_SCHEMA = "extracts_link string, status string, created_at timestamp_ntz, download_link string"
+_OFFER_SCHEMA = (
+    "extracts_link string, status string, created_at timestamp_ntz, download_link string"
+)
 _DATASET_COLUMNS = [*listings.SELECTION_KEY, "dataset_name", "extracts_link"]
 _SELECTION_SCHEMA = f"listing_link string, item_no bigint, dataset_name string, {_OFFER_SCHEMA}"
 _REJECTED_SCHEMA = "site string, folder string, file_name string, md5 string, status string"
@@ -43,30 +44,34 @@ def latest_full_extracts(responses: DataFrame, folder: str) -> StreamingJob:
     def result() -> DataFrame:
         return selection.read().select(listings.SELECTION_COLUMNS)
 
-    return StreamingJob(spark, folder, {"table": responses.writeStream.foreachBatch(update)}, result)
+    writer = responses.writeStream.foreachBatch(update)
+    return StreamingJob(spark, folder, {"table": writer}, result)
 
 
-def archive_loads(files: DataFrame, mirror: Mirror, folders: list[str], folder: str) -> StreamingJob:
+def archive_loads(
+    files: DataFrame, mirror: Mirror, folders: list[str], folder: str
+) -> StreamingJob:
     """Load arriving archives of the export ``folders`` into ``mirror``, newest version winning.
 
     ``files`` has the archives' ``content``. A table is replaced only by a readable version with a
     later ``modified_at``, or an equal one from a later entry of ``folders``. That also makes a
     repeated batch harmless. Versions that can't be loaded are recorded in ``{folder}/rejected``.
     """
-    rejected = KeyedTable(mirror.spark, f"{folder}/rejected", _REJECTED_SCHEMA, [*ARCHIVE_KEY, "md5"])
+    spark = mirror.spark
+    rejected = KeyedTable(spark, f"{folder}/rejected", _REJECTED_SCHEMA, [*ARCHIVE_KEY, "md5"])
     age = F.struct("modified_at", F.array_position(F.lit(folders), F.col("folder")), "md5")
 
+    @scratch_space()
     def load(batch: DataFrame, batch_id: int) -> None:
         facts = {"md5": F.md5("content"), "table_name": table_name(F.col("file_name"))}
         unpacked = unpack_for_loading(batch.withColumns(facts))
-        broken = unpacked.files.where(f"status != '{READABLE}'")
-        rejected.apply(broken.select(*rejected.key, "status").distinct(), batch_id)
+        rejected.apply(unpacked.rejected.select(*rejected.key, "status").distinct(), batch_id)
 
-        arrived = latest_per_key(unpacked.readable.withColumn("version", age), PAIR_KEY, ["version"])
+        arrived = latest_per_key(unpacked.readable.withColumn("age", age), PAIR_KEY, ["age"])
         held = mirror.tables().select(*PAIR_KEY, age.alias("held"))
-        newer = stage(arrived.join(held, PAIR_KEY, "left").where("held IS NULL OR version > held"))
+        newer = stage(arrived.join(held, PAIR_KEY, "left").where("held IS NULL OR age > held"))
         if not newer.isEmpty():
-            loaded = checkpoint(load_tables(mirror, unpacked, newer))
+            loaded = stage(load_tables(mirror, unpacked, newer.drop("age", "held")))
             mirror.publish_tables(loaded.withColumn("seen_md5", F.col("md5")), key=PAIR_KEY)
 
     def result() -> DataFrame:
@@ -74,4 +79,4 @@ def archive_loads(files: DataFrame, mirror: Mirror, folders: list[str], folder:
         return tables.select(*PAIR_KEY, "stored.folder", "stored.md5", "stored.row_count")
 
     versions = files.where(is_archive(F.col("file_name")) & F.col("folder").isin(folders))
-    return StreamingJob(mirror.spark, folder, {"mirror": versions.writeStream.foreachBatch(load)}, result)
+    return StreamingJob(spark, folder, {"mirror": versions.writeStream.foreachBatch(load)}, result)

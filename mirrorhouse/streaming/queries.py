@@ -34,7 +34,8 @@ def _backfill(
     inboxes = {name: Inbox(spark, f"{folder}/inbox/{name}", SCHEMAS[name]) for name in names}
     job = make_job(*(inbox.stream() for inbox in inboxes.values()), folder=folder)
     replays = [
-        inbox.replay(read_table(spark, data_dir, name), DELIVERIES) for name, inbox in inboxes.items()
+        inbox.replay(read_table(spark, data_dir, name), DELIVERIES)
+        for name, inbox in inboxes.items()
     ]
     for _ in zip(*replays):
         job.catch_up()
@@ -42,12 +43,19 @@ def _backfill(
 
 
 def stream_latest_full_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest full extract of every data set current while listings arrive."""
+    """Keep the newest full extract of every data set current while listings arrive.
+
+    In any order of arrival, it ends with the rows of ``select_latest_full_extracts``.
+    """
     return _backfill(spark, data_dir, ["api_responses"], downloads.latest_full_extracts)
 
 
 def stream_archive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load archives as they arrive, never letting an older or broken one replace a good table."""
+    """Load archives as they arrive, never letting an older or broken one replace a good table.
+
+    One row per table, with the folder and MD5 of the version that it holds and a recount of its
+    rows.
+    """
 
     def make_job(files: DataFrame, folder: str) -> StreamingJob:
         mirror = Mirror(spark, f"{folder}/mirror")
@@ -57,23 +65,37 @@ def stream_archive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_assignments_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append arriving submissions to the all-course assignments report exactly once."""
+    """Append arriving submissions to the all-course assignments report exactly once.
+
+    It ends with the rows of ``assignments_report_all_courses``; a restart adds no copies.
+    """
     summary, units = read_tables(spark, data_dir, "assignment_summary", "organizational_units")
     make_job = partial(tables.assignments_report, summary=summary, units=units)
     return _backfill(spark, data_dir, ["assignment_submissions"], make_job)
 
 
 def stream_latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each learner's latest submission per assignment as rows arrive late or again."""
+    """Keep each learner's latest submission per assignment as rows arrive late or again.
+
+    One row per course, assignment and learner. Rows that lack one of these ids are quarantined.
+    """
     return _backfill(spark, data_dir, ["assignment_submissions"], tables.latest_submissions)
 
 
 def stream_daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count posts and authors per course and day from a stream with late and repeated rows."""
+    """Count posts and authors per course and day from a stream with late and repeated rows.
+
+    Counts are exact and of different ids. A post counts for its own day, however late it comes.
+    """
     return _backfill(spark, data_dir, ["discussion_posts"], tables.daily_posts)
 
 
 def stream_diff_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the open differences between two exports current while rows arrive from both."""
-    make_job = partial(tables.open_differences, columns=POST_COLUMNS, html_columns=POST_HTML_COLUMNS)
+    """Keep the open differences between two exports current while rows arrive from both.
+
+    A normalized row is open while it has arrived exactly once. Any second copy closes it for good.
+    """
+    make_job = partial(
+        tables.open_differences, columns=POST_COLUMNS, html_columns=POST_HTML_COLUMNS
+    )
     return _backfill(spark, data_dir, ["edw_posts", "dhub_posts"], make_job)

@@ -1,11 +1,12 @@
 """Streams of table rows: submissions, posts and the two text exports."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import named, quoted
+from mirrorhouse.functions.columns import each_of, quoted
 from mirrorhouse.operators import diff
 from mirrorhouse.operators.ordering import latest_per_key
 from mirrorhouse.plans.learning.grades import ATTEMPTS
@@ -19,8 +20,8 @@ def assignments_report(
     """Append arriving submissions to the assignments report in ``{folder}/table``."""
     spark, path = submissions.sparkSession, f"{folder}/table"
     report = courses.assignments(submissions, summary, units)
-    writers = {"table": append_writer(report, path)}
-    return StreamingJob(spark, folder, writers, lambda: spark.read.schema(report.schema).parquet(path))
+    result = partial(spark.read.schema(report.schema).parquet, path)
+    return StreamingJob(spark, folder, {"table": append_writer(report, path)}, result)
 
 
 def latest_submissions(submissions: DataFrame, folder: str) -> StreamingJob:
@@ -30,8 +31,9 @@ def latest_submissions(submissions: DataFrame, folder: str) -> StreamingJob:
     ``{folder}/quarantine``.
     """
     ranking = ["lastsubmissiondate", "score", "feedbackisread"]
-    lacks_id = F.expr(" OR ".join(f"{name} IS NULL" for name in ATTEMPTS))
-    winners = latest_per_key(submissions.where(~lacks_id).select(*ATTEMPTS, *ranking), ATTEMPTS, ranking)
+    identified = submissions.dropna(subset=ATTEMPTS).select(*ATTEMPTS, *ranking)
+    winners = latest_per_key(identified, ATTEMPTS, ranking)
+    lacks_id = F.greatest(*map(F.isnull, ATTEMPTS))
     quarantine = append_writer(submissions.where(lacks_id), f"{folder}/quarantine")
     return upsert_job(winners, ATTEMPTS, folder, quarantine=quarantine)
 
@@ -42,14 +44,19 @@ def daily_posts(posts: DataFrame, folder: str) -> StreamingJob:
     State has a row per id instead of a set per day, so a busy course spreads over all partitions.
     """
     day = ["orgunitid", "post_date"]
-    ids = posts.dropna(subset=["postid", "orgunitid", "dateposted"]).selectExpr(
+    counted_ids = {
+        "post_count": F.col("postid"),
+        "reply_count": F.when(F.col("isreply"), F.col("postid")),
+        "author_count": F.col("userid"),
+    }
+    sightings = posts.dropna(subset=["postid", "orgunitid", "dateposted"]).select(
         "orgunitid",
-        "date(dateposted) AS post_date",
-        "stack(3, 'post', postid, 'reply', if(isreply, postid, NULL), 'author', userid) AS (kind, id)",
+        F.col("dateposted").cast("date").alias("post_date"),
+        each_of(*({"count": F.lit(name), "id": value} for name, value in counted_ids.items())),
     )
-    counts = {f"{kind}_count": f"count_if(kind = '{kind}')" for kind in ("post", "reply", "author")}
-    first_sightings = ids.where("id IS NOT NULL").dropDuplicates()
-    return upsert_job(first_sightings.groupBy(day).agg(*named(**counts)), day, folder)
+    first_sightings = sightings.where("id IS NOT NULL").dropDuplicates()
+    counts = [F.count_if(F.col("count") == name).alias(name) for name in counted_ids]
+    return upsert_job(first_sightings.groupBy(day).agg(*counts), day, folder)
 
 
 def open_differences(
@@ -62,6 +69,8 @@ def open_differences(
     """Keep the rows that have arrived exactly once; any second copy withdraws a row for good."""
     rows = diff.normalize_table(diff.stack_sides(left, right, columns), columns, html_columns)
     changes = diff.count_sides(rows, columns).select(
-        *map(quoted, columns), diff.side_label().alias("source"), (~diff.is_single()).alias("deleted")
+        *map(quoted, columns),
+        diff.side_label().alias("source"),
+        (~diff.is_single()).alias("deleted"),
     )
     return upsert_job(changes, columns, folder)

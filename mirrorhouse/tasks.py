@@ -1,4 +1,4 @@
-"""Running file work on executors, one input row (a file or a folder) at a time."""
+"""Running Python on executors: file work one row at a time, array work in bounded chunks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -41,3 +41,24 @@ def expand_rows(
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return frame.mapInArrow(run, result)
+
+
+def map_chunks(
+    frame: DataFrame, convert: Callable[[pa.Table], pa.RecordBatch], schema: str, chunk_rows: int
+) -> DataFrame:
+    """``convert`` each partition in runs of about ``chunk_rows`` rows, which bounds the memory."""
+    ship_package(frame.sparkSession)
+    return frame.mapInArrow(lambda batches: map(convert, _chunks(batches, chunk_rows)), schema)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    pending, size = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            pending.append(batch.slice(start, rows))
+            size += len(pending[-1])
+            if size >= rows:
+                yield pa.Table.from_batches(pending)
+                pending, size = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)

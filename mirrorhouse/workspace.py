@@ -7,6 +7,9 @@ import tempfile
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -18,6 +21,7 @@ from mirrorhouse import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _shipped: "weakref.WeakSet[SparkContext]" = weakref.WeakSet()
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,6 +56,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder that lasts until the current ``scratch_space`` ends."""
+    folder = new_folder(spark, "stage")
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep its partitions, as they are, in the shared folder."""
     shared_root(frame.sparkSession)
@@ -65,11 +76,28 @@ def stage(frame: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     small, and later reads prune columns and split large files.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = scratch_folder(spark)
     frame.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """At the end of a block or decorated function, remove the tables that ``stage`` made in it.
+
+    Use it around a job that stores its own results; DataFrames staged inside can't be read later.
+    """
+    made_here: list[str] = []
+    outer = _scratch_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in filter(storage.exists, made_here):
+            system, inner = storage.resolve(folder)
+            system.delete_dir(inner)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, whether or not executors have it installed."""
     context = spark.sparkContext

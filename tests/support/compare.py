@@ -41,7 +41,8 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     extra, missing = sorted(found - wanted, key=repr), sorted(wanted - found, key=repr)
     if extra or missing:
         raise AssertionError(
-            f"{len(extra)} unexpected: {extra[:3]!r:.900}\n{len(missing)} missing: {missing[:3]!r:.900}"
+            f"{len(extra)} unexpected: {extra[:3]!r:.900}\n"
+            f"{len(missing)} missing: {missing[:3]!r:.900}"
         )
 
 

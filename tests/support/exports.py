@@ -94,7 +94,8 @@ def archives(data_dir: str, folder: str | None = None) -> list[Archive]:
     found = [
         Archive(row)
         for row in table_rows(data_dir, "export_files")
-        if row.file_name.endswith(".zip") and "/" not in row.file_name and folder in (None, row.folder)
+        if row.file_name.endswith(".zip") and "/" not in row.file_name
+        if folder in (None, row.folder)
     ]
     names = Counter((a.site, a.folder, a.table_name) for a in found)
     for a in found:

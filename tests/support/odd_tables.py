@@ -68,7 +68,13 @@ TIMES = [
     "2024-02-29",
     "1500-03-01 00:00:00",
 ]
-BAD_TIMES = ["2024-02-30", "2023-02-29 00:00:00", " 2024-01-01", "2024-01-01T24:00:00", "2024-01-01\n"]
+BAD_TIMES = [
+    "2024-02-30",
+    "2023-02-29 00:00:00",
+    " 2024-01-01",
+    "2024-01-01T24:00:00",
+    "2024-01-01\n",
+]
 NUMBERS = ["1", "1.0", "01.00", "-0", "0.0", "9.50", "9.5", "1e1", "10"]
 
 
@@ -131,10 +137,11 @@ def _text_posts(random: Random) -> dict[str, list[tuple]]:
         for row in random.sample(hub, 150)
     ]
     warehouse += [(None,) * 9, *[warehouse[0]] * 60]
-    return {
-        name: [(row_no, *row) for row_no, row in zip(random.sample(range(-99, 9999), len(rows)), rows)]
-        for name, rows in (("edw_posts", warehouse), ("dhub_posts", hub))
-    }
+
+    def numbered(rows: list[tuple]) -> list[tuple]:
+        return [(n, *row) for n, row in zip(random.sample(range(-99, 9999), len(rows)), rows)]
+
+    return {"edw_posts": numbered(warehouse), "dhub_posts": numbered(hub)}
 
 
 def _data_sets(random: Random) -> dict[str, tuple[list[str], list[list]]]:
@@ -184,6 +191,7 @@ def _data_set_text(random: Random, header: list[str], rows: list[tuple], pools:
 
 def _broken_files(random: Random) -> dict[str, bytes]:
     good = "a,b\n1,x\n2,y"
+    namesakes = [("a/x.csv", "h\n1\n"), ("a/x.csv", "h\n")]
     contents = [
         b"",
         b"<html>sign in</html>",
@@ -198,14 +206,14 @@ def _broken_files(random: Random) -> dict[str, bytes]:
         zip_of(),
         zip_of(("notes.txt", "none")),
         zip_of(("data.csv", good), method=zipfile.ZIP_STORED),
-        zip_of(("d/", ""), ("d/Z.CSV", good), ("a/x.csv", "h\n1\n"), ("a/x.csv", "h\n"), ("e.csv", "")),
+        zip_of(("d/", ""), ("d/Z.CSV", good), *namesakes, ("e.csv", "")),
         zip_of(("../up.csv", good)),
         zip_of(("/top.csv", good)),
         zip_of((f"./a//{'n' * 300}.csv", good)),
         *[csv_zip(good)] * 5,
     ]
-    names = ["A B.zip", "a-b.zip", "成績.zip", ".zip", "...zip", "old/x.zip", "x.ZIP", "x.zip.part"]
-    names += [f"Set {n}.zip" for n in range(8)]
+    names = ["A B.zip", "a-b.zip", "成績.zip", ".zip", "...zip"]
+    names += ["old/x.zip", "x.ZIP", "x.zip.part", *(f"Set {n}.zip" for n in range(8))]
     return {name: random.choice(contents) for name in names if random.random() < 0.7}
 
 
@@ -229,9 +237,10 @@ def _export_files(random: Random) -> list[tuple]:
 
 def _csv_lines(random: Random) -> list[tuple]:
     typed = _draw(random, 40, ["1", "1.0", "0", "-0.0", ""], ["True", "true"], TIMES, TEXTS)
+    header = ["n", "flag", "at", "two\nlines"]
     noise = "".join(random.choices(['"', '""', ",", ",", "\n", "\n", "\r\n", "x", "é"], k=600))
     files = {
-        "typed.csv": "\ufeff" + csv_text([["n", "flag", "at", "two\nlines"], *typed, ["short"], []]),
+        "typed.csv": "\ufeff" + csv_text([header, *typed, ["short"], []]),
         "noise.csv": f"a,b\n{noise}\n",
         "header only.csv": "a,b\n",
         "header-only.csv": "\ufeff\r\n\nx,x\n\ufeff\n1,2\n",
@@ -276,7 +285,10 @@ def _api_responses(random: Random) -> list[tuple]:
         for _ in range(5)
     ]
     fetched = datetime(2024, 3, 10, 3, 30, 5, 899999)
-    bodies = {"extracts": [*unusable, repeated_key, *extracts], "list": [*map(body, wrapped), *unusable]}
+    bodies = {
+        "extracts": [*unusable, repeated_key, *extracts],
+        "list": [*map(body, wrapped), *unusable],
+    }
     return [
         (f"{prefix}/{n}", random.choice(SITES), prefix.replace("list", "datasets"), fetched, text)
         for prefix, texts in bodies.items()

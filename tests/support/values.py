@@ -56,7 +56,8 @@ def normalize(text: str | None, html: bool = False) -> str:
 
 def normalize_rows(rows: list[list], html_places: set[int] | None = None) -> list[tuple]:
     if html_places is None:
-        html_places = {i for row in rows[:10] for i, text in enumerate(row) if looks_like_html(text)}
+        sample = [cell for row in rows[:10] for cell in enumerate(row)]
+        html_places = {place for place, text in sample if looks_like_html(text)}
     return [tuple(normalize(text, i in html_places) for i, text in enumerate(row)) for row in rows]
 
 

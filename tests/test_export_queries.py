@@ -6,6 +6,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+
 from mirrorhouse.plans.exports import queries
 from mirrorhouse.plans.mirror.queries import load_large_csv
 from tests.support import values
@@ -65,10 +67,10 @@ def test_read_archive_rows(spark, data_dir):
 
 def test_quarantine_malformed_records(spark, data_dir):
     expected = [
-        (*a.key, number, "short" if len(record) < len(a.header) else "overlong", len(a.header), record)
+        (*a.key, number, "short" if len(record) < width else "overlong", width, record)
         for a in readable(data_dir)
         for number, record in enumerate(a.records, start=1)
-        if len(record) != len(a.header)
+        if len(record) != (width := len(a.header))
     ]
     assert_rows(queries.quarantine_malformed_records(spark, data_dir), expected)
 
@@ -119,6 +121,50 @@ def test_discover_table_keys(spark, data_dir):
     assert_rows(queries.discover_table_keys(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("min_share", [0.3, 0.9])
+def test_find_type_outliers(spark, data_dir, min_share):
+    expected = []
+    for a in readable(data_dir, "dhub_current"):
+        whole = [(n, r) for n, r in enumerate(a.records, start=1) if len(r) == len(a.header)]
+        for place, name in enumerate(a.header):
+            cells = [(number, record[place]) for number, record in whole if record[place]]
+            misfits = {
+                kind: [cell for cell in cells if not values.fits(cell[1], kind)]
+                for kind in ("boolean", "bigint", "double", "date", "timestamp")
+            }
+            kind = min(misfits, key=lambda kind: len(misfits[kind]))
+            if cells and (len(cells) - len(misfits[kind])) / len(cells) >= min_share:
+                expected += [(*a.pair, place + 1, name, kind, *cell) for cell in misfits[kind]]
+    assert_rows(queries.find_type_outliers(spark, data_dir, min_share), expected)
+
+
+def test_find_repeated_records(spark, data_dir):
+    places = defaultdict(list)
+    for a in readable(data_dir):
+        for number, record in enumerate(a.records, start=1):
+            if len(record) == len(a.header):
+                places[*a.key, tuple(record)].append(number)
+    expected = [(*key, len(at), at[0], at[-1]) for key, at in places.items() if len(at) > 1]
+    assert_rows(queries.find_repeated_records(spark, data_dir), expected)
+
+
+def test_check_table_references(spark, data_dir):
+    columns = defaultdict(dict)
+    for a in readable(data_dir, "dhub_current"):
+        for name in {spelled.lower() for spelled in a.header}:
+            if name.endswith("id") and (ids := Counter(filter(None, a.column_named(name)))):
+                columns[a.site, name][a.file_name] = ids
+    expected = []
+    for (site, name), tables in columns.items():
+        *_, parent = min((ids.total() / len(ids), -len(ids), file) for file, ids in tables.items())
+        known = tables.pop(parent)
+        for file_name, ids in tables.items():
+            orphans = [copies for value, copies in ids.items() if value not in known]
+            figures = ids.total(), len(ids), sum(orphans), len(orphans)
+            expected.append((site, file_name, name, parent, *figures))
+    assert_rows(queries.check_table_references(spark, data_dir), expected)
+
+
 def test_detect_csv_dialect_finds_the_standard_dialect(spark, data_dir):
     result = queries.detect_csv_dialect(spark, data_dir)
     expected = [(*a.key, ",", '"', True, len(a.header)) for a in readable(data_dir)]
@@ -136,7 +182,8 @@ def test_plan_refresh(spark, data_dir):
             expected.append((*pair, None, new.md5, "added", min(names, default=None)))
             continue
         kind = "repacked" if old.header and new.header and old.data == new.data else "changed"
-        expected.append((*pair, old.md5, new.md5, "unchanged" if old.md5 == new.md5 else kind, None))
+        kind = "unchanged" if old.md5 == new.md5 else kind
+        expected.append((*pair, old.md5, new.md5, kind, None))
     assert_rows(queries.plan_refresh(spark, data_dir), expected)
 
 
@@ -159,7 +206,8 @@ def test_snapshot_row_changes(spark, data_dir):
         was, now = (
             Counter(zip(*(a.column(a.header.index(name)) for name in shared))) for a in (old, new)
         )
-        expected += [(*new.pair, row, was[row], now[row]) for row in was | now if was[row] != now[row]]
+        changed = [row for row in was | now if was[row] != now[row]]
+        expected += [(*new.pair, row, was[row], now[row]) for row in changed]
     assert_rows(queries.snapshot_row_changes(spark, data_dir), expected)
 
 

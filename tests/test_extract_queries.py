@@ -31,8 +31,8 @@ def datasets(data_dir):
         for number, item in enumerate(items or [], start=1):
             from_full = field(item, "Full", dict) is not None
             source = item["Full"] if from_full else item
-            name, link = field(source, "Name"), field(source, "ExtractsLink")
-            yield response.link, number, response.site, from_full, name or "Unnamed Dataset", link or None
+            name, link = field(source, "Name") or "Unnamed Dataset", field(source, "ExtractsLink")
+            yield response.link, number, response.site, from_full, name, link or None
 
 
 def extracts_of(response):
@@ -92,7 +92,8 @@ def test_select_latest_full_extracts(spark, data_dir):
 
 
 def test_select_listed_full_extracts(spark, data_dir):
-    expected = [chosen.row for chosen in selection(data_dir) if chosen.name in queries.CORE_DATASETS]
+    wanted = queries.CORE_DATASETS
+    expected = [chosen.row for chosen in selection(data_dir) if chosen.name in wanted]
     assert_rows(queries.select_listed_full_extracts(spark, data_dir), expected)
 
 

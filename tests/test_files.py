@@ -10,6 +10,7 @@ from mirrorhouse.cli import main
 from mirrorhouse.plans.exports.unpack import unpack_flat
 from mirrorhouse.plans.extracts.landing import Landing
 from mirrorhouse.plans.extracts.listings import select_extracts, unusable_listings
+from mirrorhouse.plans.mirror.store import Mirror
 from mirrorhouse.plans.reconcile.folders import reconcile_folders
 from mirrorhouse.sources.tables import SCHEMAS
 from tests.support.builders import archives_of, csv_zip, folder_of, read_export, zip_of
@@ -62,7 +63,13 @@ def test_reconciling_two_folders(spark, tmp_path):
     assert {name: [" ".join(row) for row in rows] for name, rows in written.items()} == {
         "basic-diffS.csv": ["v source", "b from_EDW"],
         "blank-diffS.csv": ["v source", " from_EDW"],
-        "ordered-diffS.csv": ["v source", "1 from_EDW", "1.0 from_DHUB", "10 from_EDW", "2 from_EDW"],
+        "ordered-diffS.csv": [
+            "v source",
+            "1 from_EDW",
+            "1.0 from_DHUB",
+            "10 from_EDW",
+            "2 from_EDW",
+        ],
         "source-diffS.csv": ["source x x diff_source", "app 1 2 from_EDW"],
     }
     failed = result.summary.where("failed").select("file_name", "obstacle")
@@ -73,7 +80,8 @@ def test_reconciling_two_folders(spark, tmp_path):
 
 def test_extraction_keeps_inner_paths_and_stays_inside_its_folder(spark, tmp_path):
     escape = zip_of(("../" * 5 + "escaped.csv", "v\n"))
-    left = folder_of(tmp_path / "l", {"a.zip": zip_of(("in/ner.CSV", "\ufeffv\r\n")), "b.zip": escape})
+    nested = zip_of(("in/ner.CSV", "\ufeffv\r\n"))
+    left = folder_of(tmp_path / "l", {"a.zip": nested, "b.zip": escape})
     right = folder_of(tmp_path / "r", {"a.zip": column("1"), "c.zip": column()})
     result = reconcile_folders(spark, left, right, str(tmp_path / "out"), extract=True)
     assert files_below(tmp_path / "out" / "extracted" / "default") == {
@@ -92,15 +100,19 @@ def test_unpacking_flattens_and_overwrites(spark, tmp_path):
     folder_of(tmp_path / "s" / "export", {"x.csv": b"older", "mine.txt": b"kept"})
     for _ in range(2):
         unpack_flat(archives_of(spark, archives), str(tmp_path))
-        expected = {"x.csv": b"third", "up.csv": b"up", "mine.txt": b"kept"}
-        assert files_below(tmp_path) == {f"s/export/{name}": data for name, data in expected.items()}
+        assert files_below(tmp_path) == {
+            "s/export/x.csv": b"third",
+            "s/export/up.csv": b"up",
+            "s/export/mine.txt": b"kept",
+        }
 
 
 def responses_of(spark, names: list[str]):
     bodies = {"list": [{"Name": name, "ExtractsLink": str(n)} for n, name in enumerate(names)]}
     bodies |= {str(n): [{"BdsType": "Full", "DownloadLink": f"{n}.zip"}] for n in range(len(names))}
+    fetched_at = datetime(2025, 1, 1)
     rows = [
-        (link, "s", "datasets" if link == "list" else "extracts", datetime(2025, 1, 1), json.dumps(body))
+        (link, "s", "datasets" if link == "list" else "extracts", fetched_at, json.dumps(body))
         for link, body in bodies.items()
     ]
     return spark.createDataFrame(rows, SCHEMAS["api_responses"])
@@ -165,3 +177,16 @@ def test_the_command_line_from_listing_to_folder(spark, tmp_path):
     assert main(["select", responses], spark) == 0
     assert main(["land", responses, files, str(tmp_path / "out"), "--dataset", "Users"], spark) == 0
     assert files_below(tmp_path / "out" / "s") == {"Users.zip": b"0"}
+
+
+def test_the_command_line_loads_an_unpacked_file(spark, tmp_path):
+    folder = folder_of(tmp_path / "in", {"Access Log.csv": b'n,note\r\n1,"two\r\nlines"\r\n2\r\n'})
+    assert main(["load-csv", folder, str(tmp_path / "mirror")], spark) == 1
+    assert_rows(Mirror(spark, str(tmp_path / "mirror")).table("access_log"), [(1, "two\r\nlines")])
+
+
+def test_the_command_line_runs_a_ready_made_query(spark, tmp_path):
+    responses_of(spark, ["Users", "Other"]).write.parquet(str(tmp_path / "api_responses.parquet"))
+    saved = str(tmp_path / "saved")
+    assert main(["run", "select_listed_full_extracts", str(tmp_path), "--save", saved], spark) == 0
+    assert_rows(spark.read.parquet(saved).select("dataset_name", "status"), [("Users", "selected")])

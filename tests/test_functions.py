@@ -28,21 +28,25 @@ def apply(spark):
 
 def test_white_space_is_exactly_what_unicode_calls_so(apply):
     inputs = [f"a{chr(code)}{chr(code)}b" for code in [*range(0x3100), 0xFEFF]]
-    collapsed = {value for value, folded in apply(text.fold_text, inputs).items() if folded == "a b"}
+    folded = apply(text.fold_text, inputs)
+    collapsed = {value for value in inputs if folded[value] == "a b"}
     assert collapsed == {value for value in inputs if value[1].isspace()}
 
 
 def test_missing_tokens_are_exact_and_untrimmed(apply):
-    expected = {"NULL": "", "Null": "null", " NA": "na", "n/a": "", None: "", "Two   Words": "two words"}
+    expected = {"NULL": "", "Null": "null", " NA": "na", "n/a": "", None: ""}
+    expected["Two   Words"] = "two words"
     assert apply(text.normalize_text, expected) == expected
 
 
 def test_canonical_numbers_are_equal_exactly_when_their_values_are(apply):
-    parts = product(["", "-"], ["0", "00", "1", "010", "10", "9" * 50], ["", ".0", ".10", ".01", ".100"])
+    wholes = ["0", "00", "1", "010", "10", "9" * 50]
+    parts = product(["", "-"], wholes, ["", ".0", ".10", ".01", ".100"])
     found = apply(text.canonical_number, ["".join(number) for number in parts])
     assert all(Decimal(value) == Decimal(short) for value, short in found.items())
     assert len(set(found.values())) == len(set(map(Decimal, found)))
-    assert set(apply(text.canonical_number, ["1e1", " 1", "1.", ".5", "+1", "1\n"]).values()) == {None}
+    others = ["1e1", " 1", "1.", ".5", "+1", "1\n"]
+    assert set(apply(text.canonical_number, others).values()) == {None}
 
 
 def test_html_to_text(apply):
@@ -68,24 +72,28 @@ def test_every_named_and_many_numeric_entities(apply):
     codes = [*range(32, 127), *range(128, 300), 0x2019, 0xFEFF, 0x1F600]
     inputs = [f"x&{name} y" for name in html5]
     inputs += [f"&#{code};&#x{code:X};&#X00{code:x} z" for code in codes]
-    assert apply(markup.decode_entities, inputs) == {value: html.unescape(value) for value in inputs}
+    assert apply(markup.decode_entities, inputs) == dict(zip(inputs, map(html.unescape, inputs)))
 
 
 def test_long_hostile_markup_needs_neither_stack_nor_quadratic_time(apply):
-    inputs = ["<a " + 'x="y" ' * 200_000 + ">z", "<a " * 300_000, "<!--" * 300_000, "<script>" * 99_999]
+    inputs = ["<a " + 'x="y" ' * 200_000 + ">z", "<a " * 300_000]
+    inputs += ["<!--" * 300_000, "<script>" * 99_999]
     lengths = apply(lambda value: F.length(markup.html_to_text(value)), inputs)
     assert [lengths[value] for value in inputs] == [1, 899_999, 1_200_000, 0]
 
 
 def test_looks_like_html(apply):
-    expected = {"<P>": True, "x < a y": True, "<\xa0div ": True, "<br/>": False, "<b>": False, None: None}
+    expected = {"<P>": True, "x < a y": True, "<\xa0div ": True}
+    expected |= {"<br/>": False, "<b>": False, None: None}
     assert apply(markup.looks_like_html, expected) == expected
 
 
 def test_time_text_follows_the_calendar(apply):
     years = ["0000", "0004", "1900", "2000", "2023", "2024", "2100"]
-    inputs = [f"{y}-{m:02d}-{d:02d}" for y in years for m in range(14) for d in (0, 1, *range(28, 33))]
-    clocks = ["T02:30:05", " 23:59:59.99999999", "T24:00:00", "T01:60:00", "T01:02:60", "T01:02", ""]
+    days = [0, 1, *range(28, 33)]
+    inputs = [f"{y}-{m:02d}-{d:02d}" for y in years for m in range(14) for d in days]
+    clocks = ["T02:30:05", " 23:59:59.99999999", ""]
+    clocks += ["T24:00:00", "T01:60:00", "T01:02:60", "T01:02"]
     zones = ["", "Z", "z", "+05:30", "-00:30", "+23:59", "+24:00", "+0530", " ", "\n"]
     inputs += [f"2024-03-10{clock}{zone}" for clock in clocks for zone in zones]
     assert apply(times.parse_time, inputs) == {value: values.instant(value) for value in inputs}
@@ -93,11 +101,14 @@ def test_time_text_follows_the_calendar(apply):
 
 def test_spreadsheet_time_cuts_fractions_and_ignores_daylight_saving(apply):
     expected = {"2024-03-10 02:30:05.9": "03/10/2024 02:30:05", "0033-01-02": "01/02/0033 00:00:00"}
-    assert apply(lambda value: times.spreadsheet_time(times.parse_time(value)), expected) == expected
+    expected["9999-12-31T23:00:00-02:00"] = "01/01/+10000 01:00:00"
+    found = apply(lambda value: times.spreadsheet_time(times.parse_time(value)), expected)
+    assert found == expected
 
 
 def test_the_type_of_a_value(apply):
-    inputs = ["tRuE", "0", "-0", "007", "1.5", "00.5", "1e5", "1E+5", "1.", "+1", " 1", "1\n", "１", "-"]
+    inputs = ["tRuE", "0", "-0", "007", "1.5", "00.5", "1e5", "1E+5"]
+    inputs += ["1.", "+1", " 1", "1\n", "１", "-"]
     inputs += [str(sign * 2**63 + step) for sign in (1, -1) for step in (-1, 0)] + ["9" * 40 + ".5"]
     inputs += ["2024-02-29", "2024-02-30", "2024-02-29T01:02:03Z", "03:04:05", "NaN", "N/A", "yes"]
     found = apply(lambda value: types.type_name(types.fitting_types(value)), inputs)
@@ -108,10 +119,11 @@ def test_the_type_of_a_value(apply):
 def test_split_fields_undoes_csv_writing(apply, delimiter, quote):
     random = Random(1)
     letters = ["a", " ", "\\", "\n", "\r", "$1", "é", delimiter, quote]
-    rows = [
-        ["".join(random.choices(letters, k=random.randrange(4))) for _ in range(random.randint(1, 4))]
-        for _ in range(2000)
-    ]
+
+    def field() -> str:
+        return "".join(random.choices(letters, k=random.randrange(4)))
+
+    rows = [[field() for _ in range(random.randint(1, 4))] for _ in range(2000)]
     expected = {csv_text([row], delimiter=delimiter, quotechar=quote)[:-2]: row for row in rows}
     assert apply(lambda record: fields.split_fields(record, delimiter, quote), expected) == expected
 
@@ -137,5 +149,6 @@ def test_folder_names_are_harmless_and_reversible(apply):
     inputs = ["site1", "", ".", "..", "a/b", "~", "%2F", "a b+c", "*[x]{y}?", "é成", "k=v:1"]
     encoded = apply(names.to_folder_name, inputs)
     assert encoded["site1"] == "site1"
-    assert all(name and name[0] != "." and not {*name} & {*"/%*[]{}?=:"} for name in encoded.values())
+    for name in encoded.values():
+        assert name and name[0] != "." and not {*name} & {*"/%*[]{}?=:"}
     assert apply(names.from_folder_name, encoded.values()) == {v: k for k, v in encoded.items()}

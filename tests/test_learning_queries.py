@@ -21,7 +21,8 @@ def test_approx_active_users(spark, data_dir):
     sql = """
         WITH activity AS (
             SELECT * FROM (
-                SELECT submitterid AS userid, lastsubmissiondate::DATE AS d FROM assignment_submissions
+                SELECT submitterid AS userid, lastsubmissiondate::DATE AS d
+                FROM assignment_submissions
                 UNION ALL SELECT userid, dateposted::DATE FROM discussion_posts)
             WHERE userid IS NOT NULL AND d IS NOT NULL)
         SELECT d, count(*), count(DISTINCT userid),
@@ -41,7 +42,8 @@ def test_approx_score_quantiles(spark, data_dir):
     assert_rows([row[:2] for row in rows], [(c, len(found)) for c, found in scores.items()])
     for course, count, *estimates in rows:
         for level, estimate in zip((0.1, 0.5, 0.9), estimates):
-            first, last = bisect_left(scores[course], estimate), bisect_right(scores[course], estimate)
+            first = bisect_left(scores[course], estimate)
+            last = bisect_right(scores[course], estimate)
             miss = min(abs(rank - level * count) for rank in range(first + 1, last + 1))
             assert miss <= 0.01 * count + 1
 

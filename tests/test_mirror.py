@@ -24,7 +24,8 @@ from tests.support.odd_tables import TEXTS, TIMES
 
 
 def numbers(count: int, header: str = "n") -> bytes:
-    return csv_zip(header + "\n" + "".join(f"{n}{',x' * header.count(',')}\n" for n in range(count)))
+    padding = ",x" * header.count(",")
+    return csv_zip(header + "\n" + "".join(f"{n}{padding}\n" for n in range(count)))
 
 
 @pytest.fixture
@@ -78,7 +79,8 @@ def test_a_change_hidden_by_a_name_clash_is_loaded_once_the_clash_ends(spark, mi
 def test_a_stopped_refresh_leaves_every_table_wholly_old(spark, mirror):
     refresh(mirror, archives_of(spark, {"A.zip": numbers(1), "B.zip": numbers(1)}))
     draft_refresh(mirror, archives_of(spark, {"A.zip": numbers(4), "C.zip": numbers(4)}))
-    assert {name: mirror.table(name, "s").count() for name in mirror.table_names("s")} == {"a": 1, "b": 1}
+    counts = {name: mirror.table(name, "s").count() for name in mirror.table_names("s")}
+    assert counts == {"a": 1, "b": 1}
 
 
 def test_other_tables_and_sites_are_left_alone(spark, mirror, tmp_path):

@@ -107,7 +107,8 @@ def test_archives_to_assignments_report(spark, data_dir):
     summary = site_rows(tables, "assignment_summary", **key, name="string", possiblescore="double")
     assignments, units = index(summary, 3), units_of(tables)
     facts = {"submitterid": "bigint", "score": "double", "feedbackisread": "boolean"}
-    facts |= dict.fromkeys(["feedbackreaddate", "lastsubmissiondate", "completiondate"], "timestamp")
+    date_columns = ["feedbackreaddate", "lastsubmissiondate", "completiondate"]
+    facts |= dict.fromkeys(date_columns, "timestamp")
     submissions = site_rows(tables, "assignment_submissions", **key, **facts)
     expected = [
         (site, course, *unit, box, name, user, score, worth, read, *map(values.spreadsheet, dates))

@@ -23,7 +23,8 @@ def last_column_by_key(frame) -> dict:
 
 def test_score_predictions_ignore_the_scores_being_predicted(read):
     submissions, summary = read("assignment_submissions", "assignment_summary")
-    altered = submissions.withColumn("score", F.expr("if(lastsubmissiondate < '2025-03-01', score, 0)"))
+    only_past = F.expr("if(lastsubmissiondate < '2025-03-01', score, 0)")
+    altered = submissions.withColumn("score", only_past)
     first, second = (predict_scores(s, summary, date(2025, 3, 1)) for s in (submissions, altered))
     assert last_column_by_key(second.rows) == pytest.approx(last_column_by_key(first.rows))
     assert first.metrics.first().rmse < second.metrics.first().rmse
@@ -38,7 +39,8 @@ def test_risks_ignore_current_labels_and_later_activity(read):
     flipped = enrollments.join(starts, ["orgunitid", "userid"]).withColumn(
         "withdrawn", F.expr(f"withdrawn = (start < '{split}')")
     )
-    early = submissions.join(starts.toDF("orgunitid", "submitterid", "start"), ["orgunitid", "submitterid"])
+    learner = ["orgunitid", "submitterid"]
+    early = submissions.join(starts.toDF(*learner, "start"), learner)
     early = early.where("lastsubmissiondate < start + INTERVAL 28 DAYS")
 
     first = predict_withdrawals(enrollments, submissions, posts, summary, split)
@@ -64,7 +66,8 @@ def test_hidden_post_ids_are_recovered(read):
     masked = warehouse.withColumn("postid", F.when(~is_hidden, F.col("postid")))
 
     links = link_keyless_rows(TextExports(masked, hub, POST_COLUMNS, POST_HTML_COLUMNS), "postid")
-    linked = dict(links.where("source = 'from_EDW' AND status = 'linked'").select("row_no", "postid").collect())
+    links = links.where("source = 'from_EDW' AND status = 'linked'")
+    linked = dict(links.select("row_no", "postid").collect())
     verdicts = [linked[row_no] == postid for row_no, postid in truth.items() if row_no in linked]
     assert sum(verdicts) >= 0.99 * len(verdicts)
     assert sum(verdicts) >= 0.97 * sum(postid in findable for postid in truth.values())

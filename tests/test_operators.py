@@ -41,15 +41,17 @@ def test_a_hot_group_is_numbered_across_tasks(spark):
 
 def test_exact_medians(spark):
     random = Random(1)
-    groups = {n: [float(random.randrange(size)) for _ in range(size)] for n, size in enumerate(range(1, 12))}
+    groups = {size: [float(random.randrange(size)) for _ in range(size)] for size in range(1, 12)}
     groups[99] = [random.random() for _ in range(3000)]
-    rows = [(key, value) for key, found in groups.items() for value in [*found, None]] + [(100, None)]
+    rows = [(key, value) for key, found in groups.items() for value in [*found, None]]
+    rows.append((100, None))
     medians = exact_medians(spark.createDataFrame(rows, "g long, v double"), ["g"], "v", "median")
     assert_rows(medians, [(key, statistics.median(found)) for key, found in groups.items()])
 
 
 def test_fan_out_join_spreads_one_key(spark):
-    left = spark.createDataFrame([(min(n, 3) or None, n % 190) for n in range(200)], "k long, a long")
+    with_repeats = [(min(n, 3) or None, n % 190) for n in range(200)]
+    left = spark.createDataFrame(with_repeats, "k long, a long")
     right = spark.createDataFrame([(min(n, 3) or None, n) for n in range(60)], "k long, b long")
     joined = fan_out_join(left, right, ["k"], tile_rows=10)
     assert_rows(joined, left.join(right, "k").collect())
@@ -59,7 +61,9 @@ def test_fan_out_join_spreads_one_key(spark):
 @pytest.mark.parametrize("chunk_rows", [1, 40, 10_000])
 def test_find_roots(spark, chunk_rows):
     random = Random(chunk_rows)
-    parents = {n: random.choice([None, 7, *random.sample(range(-160, 160), 9)]) for n in range(-150, 150)}
+    parents = {
+        n: random.choice([None, 7, *random.sample(range(-160, 160), 9)]) for n in range(-150, 150)
+    }
     chain = random.sample(range(1000, 1400), 400)
     loop = random.sample(range(2000, 2050), 50)
     parents |= dict(zip(chain, [None, *chain])) | dict(zip(loop, [loop[-1], *loop])) | {5: 5}
@@ -80,12 +84,14 @@ def test_connected_components(spark, chunk_rows):
     random = Random(chunk_rows)
     path = random.sample(range(-100, 100), 200)
     edges = [(1, a, b) for a, b in zip(path, path[1:])] + [(2, 2**62, n) for n in range(200)]
-    edges += [(random.randrange(3, 9), random.randrange(60), random.randrange(60)) for _ in range(200)]
+    for _ in range(200):
+        edges.append((random.randrange(3, 9), random.randrange(60), random.randrange(60)))
     members = {}
     for key, a, b in edges:
         merged = members.get((key, a), {a}) | members.get((key, b), {b})
         members |= {(key, node): merged for node in merged}
-    expected = [(key, node, min(found)) for (key, node), found in members.items() if node != min(found)]
+    labelled = [(key, node, min(found)) for (key, node), found in members.items()]
+    expected = [(key, node, lowest) for key, node, lowest in labelled if node != lowest]
     frame = spark.createDataFrame(edges, "graph long, a long, b long")
     assert_rows(graph.connected_components(frame, chunk_rows), expected)
 

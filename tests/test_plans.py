@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorhouse import workspace
+from mirrorhouse import storage, workspace
 from mirrorhouse.operators.joins import lookup_join
+from mirrorhouse.plans.exports.queries import read_archive_rows
 from mirrorhouse.plans.learning import grades
 from mirrorhouse.plans.reconcile.queries import diff_with_repeats
 from mirrorhouse.plans.reports import courses
@@ -38,7 +39,11 @@ def as_if_large(spark):
         yield
 
 
-def test_a_report_pushes_its_courses_into_every_scan_and_skips_bodies(spark, tables, capsys):
+def test_a_report_pushes_its_courses_into_every_scan_and_skips_bodies(
+    spark, tables, capsys, monkeypatch
+):
+    # Without staging, the scans of the two small tables show in the same plan.
+    monkeypatch.setattr(courses, "stage", lambda frame: frame)
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         report = courses.posts(*read_tables(spark, tables, *POST_TABLES), courses=[1234567, 6])
         plan = executed_plan(report, capsys)
@@ -52,6 +57,11 @@ def test_a_diff_with_html_is_one_shuffle_and_no_python(spark, tables, capsys):
     assert "Python" not in plan and "InArrow" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_reading_records_needs_no_shuffle_or_broadcast(spark, tables, capsys):
+    assert "Exchange" not in executed_plan(read_archive_rows(spark, tables), capsys)
+
+
 def hot_course(spark):
     """A third of the submissions go to one assignment."""
     key = "if(id % 3 = 0, 0, id % 1000)"
@@ -89,6 +99,16 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_scratch_space_removes_only_what_was_staged_inside_it(spark):
+    earlier = workspace.stage(spark.range(3))
+    with pytest.raises(KeyError), workspace.scratch_space():
+        [inside] = workspace.stage(spark.range(0, 1, 1, 1)).inputFiles()
+        assert storage.exists(inside)
+        raise KeyError
+    assert not storage.exists(inside)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -32,7 +32,8 @@ def archive_pairs(data_dir):
         right, aligned = partners.get(left.pair), None
         if right and None not in (left.padded, right.padded) and {*left.header} <= {*right.header}:
             places = [right.header.index(name) for name in left.header]
-            reordered = [tuple(row[p] for p in places) for row in values.normalize_rows(right.padded)]
+            normalized = values.normalize_rows(right.padded)
+            reordered = [tuple(row[p] for p in places) for row in normalized]
             aligned = values.normalize_rows(left.padded), reordered
         yield left, right, aligned
 
@@ -180,7 +181,8 @@ def test_reconcile_by_course(spark, data_dir):
 
 
 def test_approx_column_distincts(spark, data_dir):
-    estimates = {row[0]: row[1:] for row in queries.approx_column_distincts(spark, data_dir).collect()}
+    rows = queries.approx_column_distincts(spark, data_dir).collect()
+    estimates = {row[0]: row[1:] for row in rows}
     assert set(estimates) == set(POST_COLUMNS)
     for place, name in enumerate(POST_COLUMNS):
         left, right = (
@@ -233,7 +235,8 @@ def mismatch_cause(name, a, b):
         return "case_or_space"
     if name == "body" and values.normalize(a, html=True) == values.normalize(b, html=True):
         return "markup"
-    if all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", x or "") for x in (a, b)) and Decimal(a) == Decimal(b):
+    are_numbers = all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", x or "") for x in (a, b))
+    if are_numbers and Decimal(a) == Decimal(b):
         return "number_format"
     if values.instant(a) and values.instant(a) == values.instant(b):
         return "time_format"
@@ -264,7 +267,12 @@ def test_repair_warehouse_posts(spark, data_dir):
 def test_learn_row_matching_judges_every_row_without_an_id(spark, data_dir):
     sides = dict(zip(SIDES, raw_posts(data_dir)))
     links = queries.learn_row_matching(spark, data_dir).collect()
-    keyless = [(s, n) for s, side in sides.items() for n, row in side.items() if values.is_missing(row[0])]
+    keyless = [
+        (label, row_no)
+        for label, side in sides.items()
+        for row_no, row in side.items()
+        if values.is_missing(row[0])
+    ]
     assert_rows([(link.source, link.row_no) for link in links], keyless)
     for link in (link for link in links if link.status == "linked"):
         [other] = [side for label, side in sides.items() if label != link.source]

@@ -36,14 +36,17 @@ def test_an_empty_export_has_a_header_and_is_never_overwritten(spark, tmp_path):
 
 
 def test_many_exports_are_written_in_ordered_parts(spark, tmp_path):
-    tables = {"a.csv": [["n"], *([str(n)] for n in range(25))], "b.csv": [["x", "y,z"], ['"', "\n"]]}
+    tables = {
+        "a.csv": [["n"], *([str(n)] for n in range(25))],
+        "b.csv": [["x", "y,z"], ['"', "\n"]],
+    }
     rows = [
-        (str(tmp_path), name, header, number, record)
+        (str(tmp_path), name, header, number // 2, number, record)
         for name, (header, *records) in tables.items()
-        for number, record in enumerate(records, start=1)
+        for number, record in enumerate(records)
     ]
-    schema = "folder string, name string, header array<string>, row_no long, fields array<string>"
-    assert write_many_csvs(spark.createDataFrame(rows[::-1], schema), rows_per_part=2) == 14
+    columns = ["folder", "name", "header", "part_no", "position", "fields"]
+    assert write_many_csvs(spark.createDataFrame(rows[::-1], columns)) == 14
     assert {name: read_export(tmp_path / name) for name in tables} == tables
 
 

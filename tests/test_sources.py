@@ -17,9 +17,10 @@ from mirrorhouse.operators.inference import infer_types
 from mirrorhouse.plans.exports.dialects import detect_dialects, with_dialects
 from mirrorhouse.plans.exports.inventory import take_inventory
 from mirrorhouse.plans.exports.rows import archive_table
+from mirrorhouse.session import temporary_settings
 from mirrorhouse.sources import zipped
 from mirrorhouse.sources.archives import list_archives
-from mirrorhouse.sources.lines import count_line_records, parse_lines
+from mirrorhouse.sources.lines import count_line_records, parse_lines, read_lines
 from mirrorhouse.sources.records import unpack_archives
 from mirrorhouse.sources.tables import SCHEMAS
 from tests.support.builders import archives_of, csv_text, csv_zip, folder_of, with_bad_checksum
@@ -84,7 +85,8 @@ def test_a_folder_lists_empty_and_underscored_archives(spark, tmp_path):
         [("_a b%20.zip", "readable"), ("empty.zip", "unreadable"), ("short.zip", "unreadable")],
     )
     in_memory = archives_of(spark, files).where("file_name != 'no.ZIP'")
-    assert_rows(take_inventory(archives).drop("site"), take_inventory(in_memory).drop("site").collect())
+    expected = take_inventory(in_memory).drop("site").collect()
+    assert_rows(take_inventory(archives).drop("site"), expected)
 
 
 def test_a_missing_folder_is_an_error_and_not_an_empty_export(spark, tmp_path):
@@ -97,7 +99,8 @@ def test_an_archive_as_a_typed_table(spark):
     table = archive_table(unpack_archives(archives_of(spark, {"t.zip": csv_zip(text)})), "t.zip")
     typed = infer_types(table)
     assert typed.columns == ["Id", "a.b", "At", "Code", "Late"]
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "boolean", "timestamp_ntz", "string", "string"]
+    kinds = [kind for _, kind in typed.dtypes]
+    assert kinds == ["bigint", "boolean", "timestamp_ntz", "string", "string"]
     assert typed.count() == 501
     assert str(typed.first().At) == "2024-01-02 02:04:05"
 
@@ -115,10 +118,20 @@ def test_foreign_dialects_are_detected_and_load(spark):
                 records += [(name, columns, row) for row in rows]
     archives = archives_of(spark, files)
     assert_rows(detect_dialects(archives).drop("site", "folder", "consistency"), dialects)
-    loaded = unpack_archives(with_dialects(archives)).records()
+    unpacked = unpack_archives(with_dialects(archives))
+    loaded = unpacked.records(unpacked.readable)
     assert_rows(loaded.select("file_name", "header", "fields"), records)
 
 
+def test_a_single_column_of_prose_is_not_split_at_its_commas(spark):
+    files = {
+        "prose.zip": csv_zip("note\n" + "yes, really\nno\n" * 5),
+        "stray.zip": csv_zip("note\n" + "no\n" * 20 + "yes,overlong\n"),
+    }
+    found = detect_dialects(archives_of(spark, files)).select("file_name", "delimiter")
+    assert_rows(found, [("prose.zip", ";"), ("stray.zip", ",")])
+
+
 @pytest.mark.parametrize("span_bits", [(), (1, 1, 1), (3, 2)])
 def test_lines_parse_alike_for_any_span_size(spark, span_bits):
     random = Random(4)
@@ -129,3 +142,17 @@ def test_lines_parse_alike_for_any_span_size(spark, span_bits):
     records = parse_lines(lines, span_bits).records.where("well_formed")
     assert_rows(records.select("record_no", "fields"), enumerate(rows, start=1))
     assert_rows(count_line_records(lines, span_bits), [("f.csv", len(texts), 200, False)])
+
+
+def test_real_files_are_read_in_many_splits_and_keep_their_order(spark, tmp_path):
+    random = Random(5)
+    rows = [[str(n), random.choice([*TEXTS, "\n" * 700])] for n in range(300)]
+    large = "\ufeff" + csv_text([["n", "text"], *rows])
+    files = {"a b+%41.csv": large, "B.CSV": "x\n1", "notes.txt": "x\n2"}
+    folder = folder_of(tmp_path / "in", {name: text.encode() for name, text in files.items()})
+    splits = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}
+    with temporary_settings(spark, splits):
+        lines = read_lines(spark, folder)
+    expected = [("a b+%41.csv", number, row) for number, row in enumerate(rows, start=1)]
+    records = parse_lines(lines).records.select("file_id", "record_no", "fields")
+    assert_rows(records, [*expected, ("B.CSV", 1, ["1"])])

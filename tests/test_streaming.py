@@ -24,7 +24,9 @@ def post(postid: int, day: int):
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_crash_in_a_batch_neither_loses_nor_repeats_it(spark, tmp_path, monkeypatch, after_publishing):
+def test_a_crash_in_a_batch_neither_loses_nor_repeats_it(
+    spark, tmp_path, monkeypatch, after_publishing
+):
     inbox = Inbox(spark, str(tmp_path / "in"), SCHEMAS["discussion_posts"])
     publish = VersionedTable.publish
 
@@ -41,13 +43,15 @@ def test_a_crash_in_a_batch_neither_loses_nor_repeats_it(spark, tmp_path, monkey
     deliver(inbox, post(2, 20), post(3, 20), post(4, 1))
     restarted = tables.daily_posts(inbox.stream(), str(tmp_path))
     restarted.catch_up()
-    assert_rows(restarted.result(), [(1, date(2024, 1, 20), 3, 0, 1), (1, date(2024, 1, 1), 1, 0, 1)])
+    expected = [(1, date(2024, 1, 20), 3, 0, 1), (1, date(2024, 1, 1), 1, 0, 1)]
+    assert_rows(restarted.result(), expected)
 
 
 def test_a_second_copy_withdraws_a_difference_for_good(spark, tmp_path):
     left, right = (Inbox(spark, str(tmp_path / side), "v string") for side in ("left", "right"))
     job = tables.open_differences(left.stream(), right.stream(), ["v"], ["v"], str(tmp_path))
-    for inbox, text, expected in [(left, "<p>A</p>", [("a", "from_EDW")]), (right, "a", []), (left, "a", [])]:
+    arrivals = [(left, "<p>A</p>", [("a", "from_EDW")]), (right, "a", []), (left, "a", [])]
+    for inbox, text, expected in arrivals:
         deliver(inbox, (text,))
         job.catch_up()
         assert_rows(job.result(), expected)
