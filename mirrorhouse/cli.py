@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _show(result: DataFrame, arguments: Arguments, trouble: str = "false") -> int:
     result = stage(result)
-    result.show(arguments.show, truncate=False)
+    result.orderBy(result.columns).show(arguments.show, truncate=False)
     return 0 if result.where(trouble).isEmpty() else 1
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 _QUOTED_BODY = r"[^%2$s]*+(?:%2$s%2$s[^%2$s]*+)*+"
 _DELIMITED_FIELD = rf"\%1$s((?:%2$s{_QUOTED_BODY}%2$s?)?+[^\%1$s]*+)"
 _OUTER_QUOTES = rf"^%2$s({_QUOTED_BODY})%2$s?"
+_QUOTED_FIELD = rf"%2$s(?<![^\%1$s]%2$s){_QUOTED_BODY}%2$s?"
 
 _STRICT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -33,6 +34,16 @@ def split_fields(
     )
 
 
+def count_fields(
+    record: Column, delimiter: Column | str = ",", quote: Column | str = '"'
+) -> Column:
+    """How many fields ``split_fields`` would give, at a fraction of its cost."""
+    delimiter, quote = F.lit(delimiter), F.lit(quote)
+    unquoted = F.regexp_replace(record, F.format_string(_QUOTED_FIELD, delimiter, quote), "")
+    bare = F.when(record.contains(quote), unquoted).otherwise(record)
+    return count_of(bare, delimiter) + 1
+
+
 def is_strictly_quoted(record: Column) -> Column:
     """Whether every comma-separated field is free of quotes or wholly quoted."""
     return ~record.contains('"') | record.rlike(rf"^{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")

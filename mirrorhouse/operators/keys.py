@@ -76,7 +76,9 @@ def _judge(rows: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """
     open_sets = candidates.where("largest_group = 1").select(_SET)
     dealt = rows.repartition(task_count(rows.sparkSession), *_SHARD)
-    in_shards = dealt.join(open_sets.withColumn("shard", each_below(F.col("shards"))), _SHARD)
+    per_shard = open_sets.withColumn("shard", each_below(F.col("shards")))
+    # The join multiplies rows, so they must stay spread even when few enough to broadcast.
+    in_shards = dealt.hint("merge").join(per_shard, _SHARD)
     ruled_out = candidates.where("largest_group > 1")
     measured = _measure_groups(in_shards, width, "shard")
     judged = checkpoint(measured.unionByName(ruled_out, allowMissingColumns=True))

@@ -3,7 +3,9 @@
 Tokens are ordered from rare to common. Two similar sets must share at least ``k + 1`` tokens near
 the front of both (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). With tokens
 hashed into ``k`` classes, two of these fall into one class. So only sets that share such a pair of
-rare tokens are compared, and text that many rows have in common brings none of them together.
+rare tokens meet, and text that many rows have in common doesn't bring them together unless it is
+most of what they hold. A 64-bit summary of each set then rules out most dissimilar pairs before
+their tokens are fetched (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,32 +17,46 @@ from mirrorhouse.operators.joins import fan_out_join, lookup_join
 from mirrorhouse.session import task_count
 from mirrorhouse.workspace import checkpoint
 
+# What travels with each signature: enough to bound a pair's similarity without its tokens.
+_SET_FACTS = ["id", "size", "shareable", "parity"]
+
 
 def jaccard_join(sets: DataFrame, threshold: float) -> DataFrame:
     """All pairs of a left and a right set whose Jaccard similarity is at least ``threshold``.
 
     ``sets`` has ``is_left``, an ``id`` that is unique on its side, and distinct ``tokens``. Gives
-    ``left_id``, ``right_id`` and ``similarity``.
+    ``left_id``, ``right_id`` and ``similarity``. Tokens are told apart by a 64-bit hash.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    sets = checkpoint(sets)
+    hashes = F.transform("tokens", lambda token: F.xxhash64(token))
+    sets = checkpoint(sets.withColumn("tokens", hashes))
     signatures = checkpoint(_signatures(_rarest_first(sets), threshold))
-    matches = fan_out_join(*_split_sides(signatures, "id", "size"), ["signature"])
-    size_ratio = F.least("left_size", "right_size") / F.greatest("left_size", "right_size")
-    candidates = matches.where(size_ratio >= threshold).select("left_id", "right_id").distinct()
+    matches = fan_out_join(*_split_sides(signatures, *_SET_FACTS), ["signature"])
+    plausible = matches.where(_similarity(_most_shared()) >= threshold)
+    candidates = plausible.select("left_id", "right_id").distinct()
 
-    lefts, rights = _split_sides(sets, "id", "tokens")
-    either = F.size("left_tokens") + F.size("right_tokens") - F.col("shared")
+    lefts, rights = _split_sides(sets.withColumn("size", F.size("tokens")), "id", "size", "tokens")
     return (
         candidates.join(lefts, "left_id")
         .join(rights, "right_id")
         .withColumn("shared", once(F.size(F.array_intersect("left_tokens", "right_tokens"))))
-        .select("left_id", "right_id", (F.col("shared") / either).alias("similarity"))
+        .select("left_id", "right_id", _similarity(F.col("shared")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("left_size") + F.col("right_size") - shared)
+
+
+def _most_shared() -> Column:
+    """An upper bound of a pair's overlap: each differing bit needs a token that one set lacks."""
+    unshared = F.bit_count(F.col("left_parity").bitwiseXOR(F.col("right_parity")))
+    left, right = F.col("left_shareable"), F.col("right_shareable")
+    return F.least(left, right, (left + right - unshared) / 2)
+
+
 def _split_sides(frame: DataFrame, *columns: str) -> list[DataFrame]:
     """The left and the right rows, each with its side's name before those of ``columns``."""
     return [
@@ -54,19 +70,21 @@ def _split_sides(frame: DataFrame, *columns: str) -> list[DataFrame]:
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """Each set's ``size``, and as ``ranked`` the hashes of its tokens that both sides have.
 
-    Tokens of one side only count as the rarest. They can't be shared, so they aren't listed.
+    Tokens of one side only count as the rarest. They can't be shared, so they aren't listed. Each
+    listed token flips one bit of the set's ``parity``.
     """
     tokens = sets.select(
         "is_left", "id", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
-    ).withColumn("token", F.xxhash64("token"))
+    )
     pairings = F.col("left_count").cast("double") * F.col("right_count")
     frequencies = count_sides(tokens, ["token"]).select("token", pairings.alias("pairings"))
     ranked = F.sort_array(F.collect_list(F.struct("pairings", "token")))["token"]
+    parity = F.bit_xor(F.expr("shiftleft(1L, int(token & 63))"))
     return (
         lookup_join(tokens, frequencies.where("pairings > 0"), "token")
         .repartition(task_count(sets.sparkSession), "is_left", "id")
         .groupBy("is_left", "id", "size")
-        .agg(ranked.alias("ranked"))
+        .agg(ranked.alias("ranked"), F.count("*").alias("shareable"), parity.alias("parity"))
     )
 
 
@@ -93,7 +111,7 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
         .withColumn("front", once(in_class))
         .select("*", F.posexplode("front").alias("place", "first"))
         .withColumn("second", F.explode(seconds))
-        .select("is_left", "id", "size", F.xxhash64("level", "first", "second").alias("signature"))
+        .select("is_left", *_SET_FACTS, F.xxhash64("level", "first", "second").alias("signature"))
     )
 
 

@@ -4,7 +4,7 @@ The loader drops every record whose width isn't the header's. The comparison pad
 and rejects a file with an overlong one because its columns can't be trusted.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.columns import is_true
@@ -26,8 +26,8 @@ def loaded_rows(unpacked: UnpackedArchives) -> DataFrame:
 
 def malformed_records(unpacked: UnpackedArchives) -> DataFrame:
     """The records that a load drops, with the ``reason``: 'short' or 'overlong'."""
-    excess = F.size("fields") - F.col("width")
-    malformed = unpacked.records().where(excess != 0)
+    excess = F.col("field_count") - F.col("width")
+    malformed = unpacked.shapes().where(excess != 0)
     return malformed.select(
         *ARCHIVE_KEY,
         "record_no",
@@ -37,18 +37,17 @@ def malformed_records(unpacked: UnpackedArchives) -> DataFrame:
     )
 
 
-def count_shapes(unpacked: UnpackedArchives, **extra: Column) -> DataFrame:
-    """All ``files`` with ``loaded_rows``, ``compared_rows`` and any ``extra`` record aggregates.
+def count_shapes(unpacked: UnpackedArchives) -> DataFrame:
+    """All ``files`` with their numbers of ``loaded_rows`` and ``compared_rows``.
 
     The ``status`` of a readable file with an overlong record becomes 'overlong'. A count is null
     where its reader takes nothing from the file.
     """
-    by_file = unpacked.records().groupBy("file_id")
-    shapes = by_file.agg(
+    records = unpacked.shapes().withColumn("excess", F.col("field_count") - F.col("width"))
+    shapes = records.groupBy("file_id").agg(
         F.count("*").alias("records"),
-        F.count_if(F.size("fields") == F.col("width")).alias("well_formed"),
-        F.bool_or(F.size("fields") > F.col("width")).alias("has_overlong"),
-        *(column.alias(name) for name, column in extra.items()),
+        F.count_if(F.col("excess") == 0).alias("well_formed"),
+        F.bool_or(F.col("excess") > 0).alias("has_overlong"),
     )
     is_readable, has_overlong = F.col("status") == READABLE, is_true(F.col("has_overlong"))
     return unpacked.files.join(shapes, "file_id", "left").select(
@@ -56,7 +55,6 @@ def count_shapes(unpacked: UnpackedArchives, **extra: Column) -> DataFrame:
         F.when(has_overlong, OVERLONG).otherwise(F.col("status")).alias("status"),
         F.when(is_readable, F.zeroifnull("well_formed")).alias("loaded_rows"),
         F.when(is_readable & ~has_overlong, F.zeroifnull("records")).alias("compared_rows"),
-        *extra,
     )
 
 

@@ -14,7 +14,7 @@ from mirrorhouse.functions.columns import finite
 from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.plans.learning.activity import LEARNER, activities
 from mirrorhouse.plans.learning.grades import ATTEMPTS, due_dates, latest_attempts, with_worth
-from mirrorhouse.workspace import checkpoint
+from mirrorhouse.workspace import stage
 
 OBSERVED_DAYS = 28
 
@@ -42,12 +42,12 @@ def predict_scores(submissions: DataFrame, summary: DataFrame, split: date) -> P
         _is_before("lastsubmissiondate", split).alias("is_past"),
     )
     target = F.when(F.col("is_past"), finite(F.col("actual_percent")))
-    rows = checkpoint(rows).withColumn("target", target)
+    rows = stage(rows).withColumn("target", target)
 
     [mean] = rows.agg(finite(F.avg("target"))).first()
     rows = rows.withColumn("predicted_percent", F.lit(mean or 0.0))
     for key in SCORE_EFFECTS:
-        rows = checkpoint(_add_effect(rows, key))
+        rows = _add_effect(rows, key)
 
     predicted = rows.where("NOT is_past").select(*ATTEMPTS, "actual_percent", "predicted_percent")
     error = F.col("predicted_percent") - F.col("actual_percent")
@@ -63,16 +63,17 @@ def _add_effect(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add each group's mean residual, shrunk by how much of it one-way ANOVA takes for noise."""
     residual = F.col("target") - F.col("predicted_percent")
     training = rows.where("target IS NOT NULL")
-    groups = training.groupBy(*key).agg(
+    moments = training.groupBy(*key).agg(
         F.count("*").cast("double").alias("n"),
         F.avg(residual).alias("mean"),
         F.var_pop(residual).alias("spread"),
     )
+    groups = stage(moments)
     noise, signal = _variance_components(groups)
     if signal is None or signal <= 0:
         return rows
     shrunk = F.col("mean") * F.col("n") / (F.col("n") + noise / signal)
-    joined = lookup_join(rows, groups.select(*key, shrunk.alias("effect")), key, "left")
+    joined = rows.join(groups.select(*key, shrunk.alias("effect")), list(key), "left")
     improved = F.col("predicted_percent") + F.zeroifnull("effect")
     return joined.withColumn("predicted_percent", improved).drop("effect")
 
@@ -99,7 +100,7 @@ def predict_withdrawals(
     A logistic regression sees only what each learner did in their first ``OBSERVED_DAYS``.
     """
     learners = _early_activity(enrollments, submissions, posts, summary)
-    learners = checkpoint(learners.withColumn("is_past", _is_before("start", split))).withColumns(
+    learners = stage(learners.withColumn("is_past", _is_before("start", split))).withColumns(
         {"label": F.col("withdrawn").cast("double"), "features": array_to_vector("features")}
     )
     rates = dict(learners.groupBy("is_past").avg("label").dropna().collect())

@@ -112,6 +112,11 @@ class Mirror:
         names = self.tables().where(F.col("site") == site).select("table_name")
         return sorted(row.table_name for row in names.collect())
 
+    def create_views(self, site: str = DEFAULT_SITE) -> None:
+        """Let ``spark.sql`` read one site's tables by name, as they are now."""
+        for name in filter(None, self.table_names(site)):
+            self.table(name, site).createOrReplaceTempView(quoted(name))
+
     def store_files(self, files: DataFrame, records: DataFrame) -> DataFrame:
         """Infer the types of CSV ``files`` and write each to its ``location``, as yet unpublished.
 

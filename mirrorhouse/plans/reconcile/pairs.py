@@ -13,7 +13,12 @@ from mirrorhouse.functions.text import fold_text, is_missing
 from mirrorhouse.operators.diff import HTML_SAMPLE_ROWS
 from mirrorhouse.plans.exports.rows import count_shapes
 from mirrorhouse.sources.archives import PAIR_KEY, pair_folders, unpair
-from mirrorhouse.sources.records import READABLE, inspect_archives, unpack_archives
+from mirrorhouse.sources.records import (
+    READABLE,
+    UnpackedArchives,
+    inspect_archives,
+    unpack_archives,
+)
 from mirrorhouse.workspace import stage
 
 
@@ -26,7 +31,7 @@ class ArchivePairs:
 
     def __init__(self, archives: DataFrame, left: str, right: str):
         self._unpacked = unpack_archives(with_partners(archives, left, right))
-        files = count_shapes(self._unpacked, html_places=_html_places())
+        files = count_shapes(self._unpacked).join(_html_places(self._unpacked), "file_id", "left")
         rows_edw, rows_dhub = F.col("left.compared_rows"), F.col("right.compared_rows")
         counts = {"rows_edw": rows_edw, "rows_dhub": rows_dhub, "difference": rows_edw - rows_dhub}
         pairs = pair_folders(files, left, right, "left")
@@ -100,11 +105,12 @@ def _obstacle() -> Column:
     )
 
 
-def _html_places() -> Column:
-    """An aggregate over a file's records: the columns with HTML in one of the first few."""
-    places = F.transform("fields", lambda text, place: F.when(looks_like_html(text), place))
-    sampled = F.when(F.col("record_no") <= HTML_SAMPLE_ROWS, F.array_compact(places))
-    return F.flatten(F.collect_set(sampled))
+def _html_places(unpacked: UnpackedArchives) -> DataFrame:
+    """The files that have HTML in their first records, with the ``html_places`` of its columns."""
+    sample = unpacked.head(HTML_SAMPLE_ROWS).records()
+    cells = sample.select("file_id", F.posexplode("fields").alias("place", "text"))
+    flagged = cells.where(looks_like_html(F.col("text"))).groupBy("file_id")
+    return flagged.agg(F.collect_set("place").alias("html_places"))
 
 
 def _place_on_side(name: Column, left_place: Column) -> Column:

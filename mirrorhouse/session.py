@@ -39,12 +39,16 @@ def create_session(
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Add ``RUNTIME_SETTINGS`` to a session made elsewhere, keeping what its owner has set."""
-    for name, value in RUNTIME_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in not_yet_set(spark, RUNTIME_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark can't tell from the size of its rows."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)

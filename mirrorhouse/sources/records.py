@@ -5,7 +5,7 @@ table by size, so however large one archive is, its records are parsed by many t
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import BinaryIO
 from zipfile import ZipFile
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.columns import each_below
-from mirrorhouse.functions.fields import split_fields
+from mirrorhouse.functions.fields import count_fields, split_fields
 from mirrorhouse.sources import zipped
 from mirrorhouse.sources.archives import ARCHIVE_KEY, visit_files
 from mirrorhouse.workspace import stage
@@ -69,7 +69,7 @@ class UnpackedArchives:
             wanted = files.withColumn("block_no", each_below(F.col("block_count")))
             blocks = blocks.drop(*ARCHIVE_KEY).join(wanted, ["file_id", "block_no"])
             columns = files.columns
-        fields = F.transform("records", partial(_split, self.blocks))
+        fields = F.transform("records", lambda record: split_fields(record, *_dialect(blocks)))
         records = blocks.select("*", F.posexplode(fields).alias("place", "fields"))
         record_no = (F.col("first_record_no") + F.col("place")).alias("record_no")
         return records.select(*columns, record_no, "text_offset", "fields", "width")
@@ -78,6 +78,24 @@ class UnpackedArchives:
         """The ``records`` that have as many fields as their file's header."""
         return self.records(files).where(F.size("fields") == F.col("width"))
 
+    def shapes(self) -> DataFrame:
+        """``records`` with their ``field_count``, for jobs that need few ``fields`` or none."""
+        record = F.col("record"), *_dialect(self.blocks)
+        return self.blocks.select("*", F.posexplode("records").alias("place", "record")).select(
+            *ARCHIVE_KEY,
+            "file_id",
+            (F.col("first_record_no") + F.col("place")).alias("record_no"),
+            count_fields(*record).alias("field_count"),
+            split_fields(*record).alias("fields"),
+            "width",
+        )
+
+    def head(self, count: int) -> "UnpackedArchives":
+        """The same archives with only the first ``count`` records of each."""
+        wanted = (count + 1 - F.col("first_record_no")).cast("int")
+        blocks = self.blocks.where(F.col("first_record_no") <= count)
+        return replace(self, blocks=blocks.withColumn("records", F.slice("records", 1, wanted)))
+
 
 def unpack_archives(
     archives: DataFrame, keep: Sequence[str] = (), block_bytes: int = zipped.CHUNK_BYTES
@@ -112,14 +130,13 @@ def unpack_archives(
     return UnpackedArchives(files, blocks)
 
 
-def _split(source: DataFrame, record: Column) -> Column:
-    if "delimiter" in source.columns:
-        return split_fields(record, F.col("delimiter"), F.col("quote"))
-    return split_fields(record)
+def _dialect(source: DataFrame) -> list[Column]:
+    """The delimiter and the quote, if ``source`` has its own."""
+    return [F.col(name) for name in ("delimiter", "quote") if name in source.columns]
 
 
 def _column_names(source: DataFrame) -> Column:
-    names = _split(source, F.col("header_text"))
+    names = split_fields(F.col("header_text"), *_dialect(source))
     if "has_header" not in source.columns:
         return names
     generated = F.transform(names, lambda _, place: F.format_string("column%d", place))

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a checkpoint, a stored result and exactly-once writes.
 
 No job sets a watermark. Exports arrive weeks late and every row must count, so state is kept for
-good; on a cluster, choose the RocksDB state store to hold it off the heap.
+good, off the heap in RocksDB unless the session chooses another state store.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,9 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mirrorhouse.session import task_count, temporary_settings
+from mirrorhouse.session import not_yet_set, task_count, temporary_settings
 from mirrorhouse.sinks.versions import KeyedTable
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -30,7 +38,7 @@ class StreamingJob:
         """Start the job with the arguments of ``DataStreamWriter.trigger``."""
         # Streams don't coalesce shuffles, so an unset partition count follows the cluster's size.
         partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with temporary_settings(self.spark, partitions):
+        with temporary_settings(self.spark, partitions | not_yet_set(self.spark, STATE_SETTINGS)):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in self.writers.items()

@@ -128,6 +128,12 @@ def test_split_fields_undoes_csv_writing(apply, delimiter, quote):
     assert apply(lambda record: fields.split_fields(record, delimiter, quote), expected) == expected
 
 
+def test_fields_are_counted_as_they_are_split_even_with_stray_quotes(apply):
+    records = ["".join(letters) for letters in product('",a\n', repeat=6)]
+    expected = apply(lambda record: F.size(fields.split_fields(record)), records)
+    assert apply(fields.count_fields, records) == expected
+
+
 def test_join_fields_reads_back(apply):
     inputs = ['a,"b,c","d""e"', '"x\r\ny", z ,', '"cr\r",\\']
     found = apply(lambda record: fields.join_fields(fields.split_fields(record)), inputs)

@@ -133,6 +133,13 @@ def test_sites_that_a_report_cannot_use_are_named(spark, mirror):
     assert_rows(problems, [("z", "t", "a is string, not double; no column b")])
 
 
+def test_a_later_session_reads_the_tables_as_views(spark, mirror):
+    build(mirror, archives_of(spark, {"Order.zip": numbers(2), "2024 Grades.zip": numbers(3)}))
+    later = spark.newSession()
+    Mirror(later, mirror.root).create_views("s")
+    assert later.sql("SELECT * FROM `order` JOIN `2024_grades` USING (N)").count() == 2
+
+
 def test_named_queries_stop_at_the_first_failure_and_keep_earlier_exports(spark, mirror, tmp_path):
     build(mirror, archives_of(spark, {"2024 Log.zip": csv_zip("At\n2024-03-10T02:30:05Z\n")}))
     queries = {
