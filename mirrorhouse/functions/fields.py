@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Templates for format_string: %1$s is the delimiter and %2$s the quote.
-_QUOTED_BODY = r"[^%2$s]*+(?:%2$s%2$s[^%2$s]*+)*+"
-_DELIMITED_FIELD = rf"\%1$s((?:%2$s{_QUOTED_BODY}%2$s?)?+[^\%1$s]*+)"
+_QUOTED_BODY = r"[^%2$s]*(?:%2$s%2$s[^%2$s]*)*+"
+_DELIMITED_FIELD = rf"\%1$s((?:%2$s{_QUOTED_BODY}%2$s?)?+[^\%1$s]*)"
 _OUTER_QUOTES = rf"^%2$s({_QUOTED_BODY})%2$s?"
 _QUOTED_FIELD = rf"%2$s(?<![^\%1$s]%2$s){_QUOTED_BODY}%2$s?"
 
-_STRICT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_STRICT_FIELD = r'(?:"(?>[^"]*)(?:""[^"]*)*+"|(?>[^",]*))'
 
 
 def split_fields(

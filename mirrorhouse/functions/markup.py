@@ -21,7 +21,8 @@ _CODE = rf"(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*
 _TAG = rf"/?[a-z]{_ATTRIBUTES}>"
 _DECLARATION = r"(?!!--)[/!?][^>]*+>"
 # Markup that never closes is captured and put back: no text is lost and none is scanned twice.
-_CUT_OFF = r"(?<=(<))([a-z/!?].*+)"
+# The look-ahead comes first because Java keeps a look-behind's capture even if the match fails.
+_CUT_OFF = r"(?=[a-z/!?])(?<=(<))(.*+)"
 _MARKUP = f"(?is)<(?:{_COMMENT}|{_CODE}|{_TAG}|{_DECLARATION}|{_CUT_OFF})"
 
 _LEADING_ENTITY = r"^(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+);?"

@@ -49,7 +49,7 @@ def blank_missing(text: Column) -> Column:
 def fold_text(text: Column) -> Column:
     """Collapse each run of white space to one space, trim the ends and lower the case."""
     # Most values are printable ASCII, and seeing that costs far less than a replacement.
-    is_tidy = text.rlike(r"^[ -~]*+\z") & ~text.contains("  ")
+    is_tidy = text.rlike(r"^(?>[ -~]*)\z") & ~text.contains("  ")
     collapsed = F.when(is_tidy, text).otherwise(F.regexp_replace(text, _IRREGULAR_SPACE, " "))
     return F.lower(F.trim(collapsed))
 

@@ -1,6 +1,6 @@
 """Reading exported time text and writing spreadsheet dates.
 
-Timestamps are zone-less and mean UTC. Nothing here passes through the session's time zone, whose
+Timestamps are zone-less and mean UTC. No result depends on the session's time zone, whose
 daylight saving would move some clock times by an hour.
 """
 
@@ -16,6 +16,7 @@ _LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26]
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _DATE = rf"(?!0000)(?:\d{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
 _TIME = rf"{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_AND_MINUTE})?"
+_ISO_PARTS = r"^(.\d++)-(\d\d)-(\d\d)( .{8}).*+"
 
 
 def is_time_text(text: Column) -> Column:
@@ -36,12 +37,11 @@ def parse_time(text: Column) -> Column:
 
 def spreadsheet_time(timestamp: Column) -> Column:
     """A timestamp or date as ``MM/dd/yyyy HH:mm:ss``, which spreadsheets read as a date."""
-    iso = timestamp.cast("timestamp_ntz").cast("string")
-    year, month, day = (F.substring(iso, start, size) for start, size in ((1, 4), (6, 2), (9, 2)))
-    usual = F.concat(month, F.lit("/"), day, F.lit("/"), year, F.substring(iso, 11, 9))
-    # A year before 0 or after 9999 starts with a sign and may be longer.
-    signed = F.regexp_replace(iso, r"^(.\d++)-(\d\d)-(\d\d)( .{8}).*+", "$2/$3/$1$4")
-    return F.when(iso >= "0", usual).otherwise(signed)
+    moment = timestamp.cast("timestamp_ntz")
+    # date_format is much the faster, but goes through the session's zone. Spark keeps one branch.
+    formatted = F.date_format(moment, "MM/dd/yyyy HH:mm:ss")
+    rearranged = F.regexp_replace(moment.cast("string"), _ISO_PARTS, "$2/$3/$1$4")
+    return F.when(F.current_timezone().isin("UTC", "Etc/UTC"), formatted).otherwise(rearranged)
 
 
 def run_stamp() -> str:

@@ -28,9 +28,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # Tests plan many small queries, which the JVM's quick compiler alone serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any step that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

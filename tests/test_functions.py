@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions import fields, markup, names, text, times, types
+from mirrorhouse.session import temporary_settings
 from tests.support import values
 from tests.support.builders import csv_text
+from tests.support.odd_tables import BODIES, TEXTS
 
 
 @pytest.fixture
@@ -54,6 +56,7 @@ def test_html_to_text(apply):
         "<P>A</P><p>b</p>": "ab",
         "<p>A&nbsp;&amp; B</p>": "a & b",
         "x < a y": "x < a y",
+        "<p>1 < 3</p>": "1 < 3",
         '<a title="1>0">X</a>': "x",
         "<p don't>it's</p>": "it's",
         "&amp;lt; &lt;b&gt;": "&lt; <b>",
@@ -68,6 +71,12 @@ def test_html_to_text(apply):
     assert apply(markup.html_to_text, expected) == expected
 
 
+def test_any_mix_of_markup_reads_as_in_the_standard_parser(apply):
+    random = Random(1)
+    inputs = [" ".join(random.choices(BODIES + TEXTS, k=4)) for _ in range(3000)]
+    assert apply(markup.html_to_text, inputs) == dict(zip(inputs, map(values.html_text, inputs)))
+
+
 def test_every_named_and_many_numeric_entities(apply):
     codes = [*range(32, 127), *range(128, 300), 0x2019, 0xFEFF, 0x1F600]
     inputs = [f"x&{name} y" for name in html5]
@@ -99,10 +108,12 @@ def test_time_text_follows_the_calendar(apply):
     assert apply(times.parse_time, inputs) == {value: values.instant(value) for value in inputs}
 
 
-def test_spreadsheet_time_cuts_fractions_and_ignores_daylight_saving(apply):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_spreadsheet_time_cuts_fractions_and_ignores_daylight_saving(spark, apply, zone):
     expected = {"2024-03-10 02:30:05.9": "03/10/2024 02:30:05", "0033-01-02": "01/02/0033 00:00:00"}
     expected["9999-12-31T23:00:00-02:00"] = "01/01/+10000 01:00:00"
-    found = apply(lambda value: times.spreadsheet_time(times.parse_time(value)), expected)
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
+        found = apply(lambda value: times.spreadsheet_time(times.parse_time(value)), expected)
     assert found == expected
 
 
@@ -134,6 +145,14 @@ def test_fields_are_counted_as_they_are_split_even_with_stray_quotes(apply):
     assert apply(fields.count_fields, records) == expected
 
 
+def test_long_records_need_neither_stack_nor_quadratic_time(apply):
+    inputs = ['"' + 'a""' * 300_000 + '",b', '"x",' * 200_000 + '"open', "y" * 900_000 + '"']
+    widths = apply(lambda record: F.size(fields.split_fields(record)), inputs)
+    verdicts = apply(fields.is_strictly_quoted, inputs)
+    assert [widths[value] for value in inputs] == [2, 200_001, 1]
+    assert [verdicts[value] for value in inputs] == [True, False, False]
+
+
 def test_join_fields_reads_back(apply):
     inputs = ['a,"b,c","d""e"', '"x\r\ny", z ,', '"cr\r",\\']
     found = apply(lambda record: fields.join_fields(fields.split_fields(record)), inputs)
