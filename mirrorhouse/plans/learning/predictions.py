@@ -18,8 +18,9 @@ from mirrorhouse.workspace import stage
 
 OBSERVED_DAYS = 28
 
-# What explains a score beyond the overall mean, in the order of fitting.
-SCORE_EFFECTS = (("submitterid",), ("orgunitid",), ("orgunitid", "dropboxid"))
+# What explains a score beyond the overall mean, in the order of fitting. Assignments come first,
+# so that a learner isn't marked down for having had hard ones.
+SCORE_EFFECTS = (("orgunitid", "dropboxid"), ("submitterid",))
 
 
 class Prediction(NamedTuple):
@@ -32,7 +33,7 @@ class Prediction(NamedTuple):
 def predict_scores(submissions: DataFrame, summary: DataFrame, split: date) -> Prediction:
     """Predict the percentage score of every latest attempt made on or after ``split``.
 
-    The model adds an effect per learner, course and assignment to the overall mean. Effects are
+    The model adds an effect per assignment and one per learner to the overall mean. Effects are
     tables, so it grows with the data without ever being collected.
     """
     dated = latest_attempts(submissions.where("lastsubmissiondate IS NOT NULL"))
