@@ -79,6 +79,12 @@ def create_folder(path: str) -> None:
     system.create_dir(inner)
 
 
+def remove_folder(path: str) -> None:
+    """Remove a folder that this run has made, with all that it holds."""
+    system, inner = resolve(path)
+    system.delete_dir(inner)
+
+
 def move(source: str, target: str) -> None:
     """Rename a file within one file system."""
     system, inner = resolve(target)

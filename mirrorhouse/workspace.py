@@ -7,9 +7,10 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -17,11 +18,16 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorhouse import storage
+from mirrorhouse.session import temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is written, nothing reads the shuffle files behind it again.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _shipped: "weakref.WeakSet[SparkContext]" = weakref.WeakSet()
-_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+_kept_until_exit: list[str] = []
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders", default=_kept_until_exit)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,9 +63,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder that lasts until the current ``scratch_space`` ends."""
+    """An unused shared path that lasts until the current ``scratch_space`` or the program ends."""
     folder = new_folder(spark, "stage")
-    _scratch_folders.get([]).append(folder)
+    _scratch_folders.get().append(folder)
     return folder
 
 
@@ -77,7 +83,8 @@ def stage(frame: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.options(**(options or {})).parquet(folder)
+    with temporary_settings(spark, FREE_SHUFFLE_FILES):
+        frame.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -93,9 +100,29 @@ def scratch_space() -> Iterator[None]:
         yield
     finally:
         _scratch_folders.reset(outer)
-        for folder in filter(storage.exists, made_here):
-            system, inner = storage.resolve(folder)
-            system.delete_dir(inner)
+        _remove(made_here)
+
+
+def staged_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function stage the DataFrame it returns, and remove what it staged on the way."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        outer = _scratch_folders.get()
+        with scratch_space():
+            result = stage(job(*args, **kwargs))
+            outer.append(_scratch_folders.get().pop())
+        return result
+
+    return run
+
+
+def _remove(scratch_folders: list[str]) -> None:
+    for folder in filter(storage.exists, scratch_folders):
+        storage.remove_folder(folder)
+
+
+atexit.register(_remove, _kept_until_exit)
 
 
 def ship_package(spark: SparkSession) -> None:
