@@ -45,11 +45,11 @@ def map_blocks(
 def text_blocks(batches: Batches, block_bytes: int) -> Batches:
     """Cut batches into blocks whose ``text`` exceeds ``block_bytes`` by less than one value."""
     for batch in batches:
-        yield from _cut(batch, np.arange(len(batch)), block_bytes)
+        yield from _cut(batch, "text", np.arange(len(batch)), block_bytes)
 
 
-def _cut(batch: pa.RecordBatch, allowed: np.ndarray, block_bytes: int) -> Batches:
-    before = offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+def _cut(batch: pa.RecordBatch, payload: str, allowed: np.ndarray, block_bytes: int) -> Batches:
+    before = offsets_of(pc.binary_length(batch[payload]).to_numpy() + _ROW_BYTES)
     starts = allowed[changes(before[allowed] // block_bytes)]
     for start, end in pairwise([*starts, len(batch)]):
         yield batch.slice(start, end - start)
@@ -61,10 +61,12 @@ def map_groups(
     convert: Convert,
     schema: str,
     order: Sequence[str | Column] = (),
+    payload: str = "text",
 ) -> DataFrame:
     """Like ``map_blocks``, with each block made of whole groups of ``keys``, sorted by ``order``.
 
-    Unlike ``applyInArrow``, one call serves many small groups. The caller bounds their size.
+    Unlike ``applyInArrow``, one call serves many small groups. The caller bounds their size. Blocks
+    are measured by the column ``payload``.
     """
 
     def blocks(batches: Batches) -> Batches:
@@ -72,7 +74,7 @@ def map_groups(
         for batch in filter(len, batches):
             rows = pa.concat_batches([*unfinished, batch])
             starts = group_bounds(rows, keys)[:-1]
-            yield from _cut(rows.slice(0, starts[-1]), starts[:-1], BLOCK_BYTES)
+            yield from _cut(rows.slice(0, starts[-1]), payload, starts[:-1], BLOCK_BYTES)
             unfinished = [rows.slice(starts[-1])]
         yield from unfinished
 

@@ -83,12 +83,6 @@ def unwrap(wrapped: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     return wrapped.select(*(F.col("row").getField(name).alias(name) for name in names), *added)
 
 
-def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with the columns of ``results``, which has at most one row per key."""
-    added = [name for name in results.columns if name not in KEY]
-    return unwrap(wrap(docs).join(results, KEY, "left"), added)
-
-
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One unchanged row of ``docs`` for every ``KEY`` in ``chosen``."""
     return unwrap(wrap(docs).dropDuplicates(KEY).join(chosen.select(KEY), KEY, "left_semi"))

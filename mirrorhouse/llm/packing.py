@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirrorhouse.llm.arrays import list_array, offsets_of
 from mirrorhouse.llm.blocks import Batches, map_partitions, text_blocks
@@ -137,6 +138,16 @@ def pack_documents(
     return map_partitions(texts, pack, SEQUENCE_SCHEMA)
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with the ``ids`` at its offset and their checksum."""
+    ids = F.col("ids").substr(F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", ids)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def _sequence_rows(
     sequences: list[list[Piece]], numbers: Iterator[int], capacity: int, padding: bytes
 ) -> pa.RecordBatch:

@@ -11,8 +11,11 @@ from mirrorhouse.llm.chunk_table import encode_documents
 from mirrorhouse.llm.corpus import read_documents, single_spaced, text_or_empty
 from mirrorhouse.llm.digest_index import find_copies
 from mirrorhouse.llm.encoders import BytePairEncoder, PieceEncoder
-from mirrorhouse.llm.packing import ID_BYTES, pack_documents
+from mirrorhouse.llm.jaccard import similar_documents
+from mirrorhouse.llm.language import identify_languages, train_language_model
+from mirrorhouse.llm.packing import list_pieces, pack_documents
 from mirrorhouse.llm.quality import judge_documents
+from mirrorhouse.llm.suffix_arrays import remove_repeated_bytes
 from mirrorhouse.llm.suffix_trees import remove_repeated_passages
 
 
@@ -43,15 +46,35 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return list_pieces(pack_documents(read_documents(spark, data_dir), BytePairEncoder.load()))
+    sequences = pack_documents(read_documents(spark, data_dir), BytePairEncoder.load())
+    return list_pieces(sequences).drop("ids")
 
 
-def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum of the ids stored at its offset."""
-    ids = F.col("ids").substr(F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
-    checksum = F.crc32(ids).alias("ids_crc32")
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of near copies and its number of links.
+
+    Documents are linked if their five-word shingles have a Jaccard similarity of 0.8 or more.
+    """
+    found = similar_documents(read_documents(spark, data_dir))
+    return found.select("doc_id", "class_id", "n_links", "kept")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its likely language, by a model that never saw the ``held_out`` third."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many bytes lie in 200-byte strings that occur twice, and what is left."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
 
 

@@ -4,7 +4,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from mirrorhouse.llm.arrays import changes, list_array, mix
 from mirrorhouse.llm.blocks import deliver, parcels
@@ -60,6 +61,11 @@ def _merge_windows(votes: np.ndarray, width: int) -> pa.RecordBatch:
     )
 
 
+def span_total(spans: Column) -> Column:
+    """How many words or bytes an array of spans covers."""
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, s: total + s.end - s.start)
+
+
 def without_spans(text: bytes, starts: list[int], ends: list[int]) -> bytes:
     """The bytes of ``text`` outside the ordered spans."""
     return b"".join(text[begin:stop] for begin, stop in zip([0, *ends], [*starts, len(text)]))

@@ -35,7 +35,14 @@ from mirrorhouse.llm.blocks import (
     text_blocks,
 )
 from mirrorhouse.llm.corpus import KEY, keyed_texts, unwrap, wrap
-from mirrorhouse.llm.spans import SPANS_TYPE, VOTE, covered_spans, send_votes, without_spans
+from mirrorhouse.llm.spans import (
+    SPANS_TYPE,
+    VOTE,
+    covered_spans,
+    send_votes,
+    span_total,
+    without_spans,
+)
 from mirrorhouse.llm.words import Words
 from mirrorhouse.session import task_count
 from mirrorhouse.workspace import stage, staged_result
@@ -80,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, **options) -> Da
     results = {
         "text": F.coalesce(F.col("cut.text").cast("string"), text),
         "n_words": F.col("cut.n_words"),
-        "n_removed": F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start),
+        "n_removed": span_total(spans),
         "spans": spans,
     }
     done = filled.withColumn("cut", cut(text.cast("binary"), spans)).withColumns(results)
