@@ -1,12 +1,10 @@
 """One Spark session for all tests, and the data folders that whole queries are checked on."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from mirrorhouse.session import create_session
 from tests.support import odd_tables
+from tests.support.folders import sample_folder
 
 
 def pytest_addoption(parser):
@@ -27,6 +25,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any step that depends on the session's zone.
@@ -42,7 +41,7 @@ def spark(tmp_path_factory):
 def data_dir(request, tmp_path_factory) -> str:
     name = request.param
     if not name.startswith(("made-up", "empty")):
-        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+        return sample_folder(name)
     folder = tmp_path_factory.mktemp(name)
     seed = int(name.removeprefix("made-up-")) if name.startswith("made-up-") else 0
     odd_tables.write_tables(folder, {} if name == "empty" else odd_tables.make_tables(seed))
