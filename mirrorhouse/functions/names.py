@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mirrorhouse.storage import MAX_NAME_BYTES
+
 
 def is_archive(file_name: Column) -> Column:
     """Whether a file is a ``.zip`` (exact case) directly inside its export folder."""
@@ -19,6 +21,13 @@ def table_name(file_name: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(stem(file_name)), "[^a-z0-9]+", "_"), F.lit("_"))
 
 
+def storable(file_name: Column) -> Column:
+    """``storage.storable_name`` as an expression: only a name that is too long changes."""
+    ends = F.substring(file_name, 1, 24), F.substring(file_name, -28, 28)
+    shortened = F.concat_ws("-", ends[0], F.md5(file_name), ends[1])
+    return F.when(F.octet_length(file_name) > MAX_NAME_BYTES, shortened).otherwise(file_name)
+
+
 def to_folder_name(text: Column) -> Column:
     """Any text as one harmless path segment; ordinary names stay as they are.
 

@@ -2,7 +2,7 @@
 
 An *archives* DataFrame has one row per ZIP file, identified by ``site``, ``folder`` and
 ``file_name``, with ``modified_at`` and either the bytes in ``content`` or a ``path`` in shared
-storage. Files given by path are streamed and may be of any size.
+storage and its ``file_size``. Files given by path are streamed and may be of any size.
 """
 
 import io
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mirrorhouse import storage
 from mirrorhouse.functions.columns import each_of
-from mirrorhouse.functions.names import is_archive
+from mirrorhouse.functions.names import from_folder_name, is_archive
 from mirrorhouse.session import prepare, task_count
 from mirrorhouse.sources import zipped
 from mirrorhouse.tasks import expand_rows
@@ -42,11 +42,33 @@ def list_archives(
         [(site, folder, storage.qualify(spark, path)) for site, path in by_site.items()],
         "site string, folder string, folder_path string",
     )
+    return _list_folders(folders)
+
+
+def list_site_archives(spark: SparkSession, root: str, folder: str = "export") -> DataFrame:
+    """The archives in ``{root}/{site}`` of every site, as landing leaves them."""
+    sites = subfolders(prepare(spark), root).where("name NOT LIKE '.%'")
+    columns = from_folder_name(F.col("name")), F.lit(folder), "path"
+    return _list_folders(sites.select(*columns).toDF("site", "folder", "folder_path"))
+
+
+def subfolders(spark: SparkSession, root: str) -> DataFrame:
+    """The ``name`` and ``path`` of each folder directly inside ``root``, spread over the cluster."""
+    root = storage.qualify(spark, root)
+
+    def inside(_: dict) -> list[dict]:
+        return [{"name": name, "path": f"{root}/{name}"} for name in storage.list_folders(root)]
+
+    found = expand_rows(spark.range(0, 1, 1, 1), inside, [], "name string, path string", 1024)
+    return found.repartition(task_count(spark))
+
+
+def _list_folders(folders: DataFrame) -> DataFrame:
     files = expand_rows(
         folders,
         _list_folder,
         keep=["site", "folder"],
-        schema="file_name string, modified_at timestamp_ntz, path string",
+        schema="file_name string, modified_at timestamp_ntz, path string, file_size bigint",
     )
     return checkpoint(files.where(is_archive(F.col("file_name"))))
 
@@ -57,6 +79,7 @@ def _list_folder(row: dict) -> Iterator[dict]:
             "file_name": entry.base_name,
             "modified_at": entry.mtime.astimezone(UTC).replace(tzinfo=None),
             "path": f"{row['folder_path']}/{entry.base_name}",
+            "file_size": entry.size,
         }
 
 
@@ -87,19 +110,31 @@ def visit_files(
 ) -> DataFrame:
     """Open every file on an executor and gather the rows that ``visit(stream, row)`` yields.
 
-    ``row`` holds the file's ``keep`` columns, which also lead each result row.
+    ``row`` holds the file's ``keep`` columns, which also lead each result row. They may include
+    ``file_id``, a number that is given to each file here.
     """
-    if "content" in files.columns:
-        sources = files.select(*keep, "content")
-    else:
-        sources = files.select(*keep, "path").repartition(task_count(files.sparkSession))
+    source = "content" if "content" in files.columns else "path"
+    numbered = _deal_by_size(files).withColumn("file_id", F.monotonically_increasing_id())
 
     def open_and_visit(row: dict) -> Iterator[dict]:
         stream = io.BytesIO(row["content"]) if "content" in row else zipped.StoredFile(row["path"])
-        with stream:
-            yield from visit(stream, row)
-
-    return expand_rows(sources, open_and_visit, keep, schema)
+        try:
+            with stream:
+                yield from visit(stream, row)
+        except zipped.RecordTooLong as error:
+            name = "/".join(row[part] for part in ARCHIVE_KEY)
+            raise zipped.RecordTooLong(f"{name}: {error}") from None
+
+    return expand_rows(numbered.select(*keep, source), open_and_visit, keep, schema)
+
+
+def _deal_by_size(files: DataFrame) -> DataFrame:
+    """Deal the files of each partition out in turn, largest first, so large ones get a task each."""
+    size = F.octet_length("content") if "content" in files.columns else F.col("file_size")
+    tasks = task_count(files.sparkSession)
+    turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
+    ordered = files.sortWithinPartitions(size.desc(), *ARCHIVE_KEY)
+    return ordered.withColumn("task", (turn % tasks).cast("int")).repartitionById(tasks, "task")
 
 
 def fingerprint_files(files: DataFrame, keep: Sequence[str] = ARCHIVE_KEY) -> DataFrame:

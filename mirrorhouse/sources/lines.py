@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mirrorhouse.functions.fields import count_of, is_strictly_quoted, split_fields
 from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.session import prepare
-from mirrorhouse.sources.zipped import MAX_RECORD_CHARS
+from mirrorhouse.sources.zipped import MAX_VALUE_BYTES
 from mirrorhouse.workspace import stage
 
 # Bits of the line number that each level of spans absorbs; the last level takes all the rest.
@@ -211,13 +211,19 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     """The records that span lines.
 
     They are judged before they are gathered, because one stray quote can turn the rest of a file
-    into a single record.
+    into a single record. A properly quoted record that no Spark value can hold is an error.
     """
-    fits_in_a_value = F.max("text_offset") - F.min("text_offset") <= MAX_RECORD_CHARS
+    is_strict = F.bool_and("strict") & ~F.bool_and("left_open")
+    too_long = F.sum(F.octet_length("piece") + 1) > MAX_VALUE_BYTES
+    complaint = F.format_string(
+        "%s: the record at line %d is longer than a Spark value can be",
+        "file_name",
+        F.min("line_no"),
+    )
     verdicts = pieces.groupBy(_RECORD).agg(
         F.min("line_no").alias("line_no"),
         F.min("text_offset").alias("text_offset"),
-        (F.bool_and("strict") & ~F.bool_and("left_open") & fits_in_a_value).alias("strict"),
+        F.when(is_strict & too_long, F.raise_error(complaint)).otherwise(is_strict).alias("strict"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "piece")))["piece"]
     strict_pieces = lookup_join(pieces, verdicts.where("strict"), _RECORD, "left_semi")

@@ -78,6 +78,11 @@ class UnpackedArchives:
         """The ``records`` that have as many fields as their file's header."""
         return self.records(files).where(F.size("fields") == F.col("width"))
 
+    def well_formed_fields(self) -> Column:
+        """For a row of ``blocks``: the fields of each of its well-formed records."""
+        fields = F.transform("records", lambda record: split_fields(record, *_dialect(self.blocks)))
+        return F.filter(fields, lambda record: F.size(record) == F.col("width"))
+
     def shapes(self) -> DataFrame:
         """``records`` with their ``field_count``, for jobs that need few ``fields`` or none."""
         record = F.col("record"), *_dialect(self.blocks)
@@ -109,7 +114,7 @@ def unpack_archives(
     dialect = DIALECT_COLUMNS if "delimiter" in archives.columns else []
     shared = [*ARCHIVE_KEY, "file_id", *dialect]
     rows = visit_files(
-        archives.withColumn("file_id", F.monotonically_increasing_id()),
+        archives,
         partial(_unpack, block_bytes=block_bytes),
         f"{_FILE_SCHEMA}, {_BLOCK_SCHEMA}",
         [*shared, *keep],

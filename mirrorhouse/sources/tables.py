@@ -22,12 +22,14 @@ POST_COLUMNS = (
 POST_HTML_COLUMNS = ("body",)
 
 _TEXT_POSTS = "row_no bigint, " + ", ".join(f"{name} string" for name in POST_COLUMNS)
+_FILES = (
+    "site string, folder string, file_name string, modified_at timestamp_ntz,"
+    " download_link string, content binary"
+)
 
 SCHEMAS = {
-    "export_files": (
-        "site string, folder string, file_name string, modified_at timestamp_ntz,"
-        " download_link string, content binary"
-    ),
+    "export_files": _FILES,
+    "foreign_files": _FILES,
     "csv_lines": "line_no bigint, file_name string, line_text string",
     "api_responses": "link string, site string, kind string, fetched_at timestamp_ntz, body string",
     "dhub_posts": _TEXT_POSTS,
@@ -67,7 +69,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_archives(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
-    """The archives among ``export_files``, of the given export folders or of all."""
-    archives = read_table(spark, data_dir, "export_files").where(is_archive(F.col("file_name")))
+def read_archives(
+    spark: SparkSession, data_dir: str, *folders: str, table: str = "export_files"
+) -> DataFrame:
+    """The archives in a table of files, of the given export folders or of all."""
+    archives = read_table(spark, data_dir, table).where(is_archive(F.col("file_name")))
     return archives.where(F.col("folder").isin(*folders)) if folders else archives

@@ -20,8 +20,8 @@ import numpy as np
 from mirrorhouse import storage
 
 CHUNK_BYTES = 1 << 20
-# A Spark value holds 2 GiB at most. Only a quote that never closes makes a record this long.
-MAX_RECORD_CHARS = 1 << 29
+# The most that a Spark or Arrow value can hold.
+MAX_VALUE_BYTES = 2**31 - 1
 
 # What zipfile, its decompressors and the UTF-8 decoder raise for damaged or encrypted data.
 DAMAGE = (
@@ -41,6 +41,10 @@ class StorageFailure(Exception):
     """Storage didn't answer. Unlike ``DAMAGE``, this fails the task so that Spark retries it."""
 
 
+class RecordTooLong(Exception):
+    """A record fits no Spark value. Its file may be valid, so this stops the job instead."""
+
+
 class StoredFile(io.RawIOBase):
     """A file in shared storage whose read errors can't be mistaken for a damaged archive."""
 
@@ -139,14 +143,15 @@ def record_blocks(
     def trimmed(records: list[str]) -> list[str]:
         return [text.removesuffix("\n").removesuffix("\r") for text in records]
 
-    unfinished, fresh, fresh_size = "", [], 0
+    unfinished, fresh, fresh_size, finished = "", [], 0, 0
     for text in texts:
         # Waiting until the text has doubled keeps the scan linear when one record is very long.
         if fresh_size > len(unfinished):
             records = record.findall("".join([unfinished, *fresh]))
             unfinished, fresh, fresh_size = records.pop() if records else "", [], 0
-            if len(unfinished) > MAX_RECORD_CHARS:
-                raise ValueError("a quoted value never ends")
+            finished += len(records)
+            if len(unfinished) > MAX_VALUE_BYTES:
+                raise RecordTooLong(f"record {finished} is longer than a Spark value can be")
             if records:
                 yield trimmed(records)
         fresh.append(text)

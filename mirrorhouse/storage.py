@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_MAX_NAME_BYTES = 255
+MAX_NAME_BYTES = 255
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
@@ -55,6 +55,13 @@ def list_files(folder: str, missing_ok: bool = True) -> list[fs.FileInfo]:
     return sorted((entry for entry in entries if entry.is_file), key=lambda entry: entry.base_name)
 
 
+def list_folders(folder: str) -> list[str]:
+    """The names of the folders directly inside ``folder``, if that exists."""
+    system, inner = resolve(folder)
+    entries = system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
+
+
 def list_parts(folder: str) -> list[str]:
     """The paths of the data files of a table or export folder, in order."""
     names = (entry.base_name for entry in list_files(folder))
@@ -111,6 +118,6 @@ def write_file(path: str) -> Iterator[pa.NativeFile]:
 def storable_name(name: str) -> str:
     """``name``, with its middle replaced by a hash if it is too long for a file system."""
     encoded = name.encode()
-    if len(encoded) <= _MAX_NAME_BYTES:
+    if len(encoded) <= MAX_NAME_BYTES:
         return name
     return f"{name[:24]}-{hashlib.md5(encoded).hexdigest()}-{name[-28:]}"
