@@ -1,44 +1,34 @@
-"""K-means for tables in which many rows share a point.
-
-Lloyd's passes run in Spark over the distinct points, weighted by their rows. They start from the
-best of several solutions for a bounded summary of the points, so few passes are needed.
-"""
+"""K-means for tables in which many rows share a point: each distinct point counts by its rows."""
 
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.workspace import checkpoint
 
-MAX_SUMMARY_CELLS = 20_000
-SUMMARY_ATTEMPTS = 16
-SUMMARY_PASSES = 200
+# Lloyd's passes end when no center moves any more, never because of their number.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def fit_centers(
-    points: DataFrame,
-    axes: Sequence[str],
-    k: int,
-    seed: int = 0,
-    max_passes: int = 30,
-    max_cells: int = MAX_SUMMARY_CELLS,
+    points: DataFrame, axes: Sequence[str], k: int, seed: int = 0, attempts: int = 3
 ) -> np.ndarray:
-    """Up to ``k`` cluster centers, one per row, from the nearest to the origin to the farthest."""
-    weighted = checkpoint(points.groupBy(*axes).agg(F.count("*").alias("weight")))
-    cells = _summary(weighted, axes, max_cells)
-    if not len(cells):
+    """Up to ``k`` cluster centers, one per row, from the nearest to the origin to the farthest.
+
+    Of several ``attempts``, the one that uses the most centers and then costs least is taken.
+    """
+    distinct = points.groupBy(*axes).agg(F.count("*").alias("weight"))
+    weighted = checkpoint(distinct.withColumn("features", array_to_vector(F.array(*axes))))
+    if weighted.isEmpty():
         return np.zeros((1, len(axes)))
-    random = np.random.default_rng(seed)
-    means, weights = cells[:, :-1], cells[:, -1]
-    attempts = [_fit_summary(means, weights, k, random) for _ in range(SUMMARY_ATTEMPTS)]
-    centers, _ = min(attempts, key=lambda attempt: attempt[1])
-    for _ in range(max_passes):
-        moved = _means(weighted, axes, [nearest_center(axes, centers)], k)[:, :-1]
-        if len(moved) < len(centers) or np.allclose(moved, np.unique(centers, axis=0), atol=1e-9):
-            break
-        centers = moved
+    kmeans = KMeans(k=k, weightCol="weight", initSteps=5, maxIter=_UNTIL_CONVERGED, tol=1e-9)
+    models = [kmeans.setSeed(seed + attempt).fit(weighted) for attempt in range(attempts)]
+    best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
+    centers = np.array(best.clusterCenters())
     return centers[np.argsort(np.linalg.norm(centers, axis=1), kind="stable")]
 
 
@@ -53,46 +43,3 @@ def nearest_center(axes: Sequence[str], centers: np.ndarray) -> Column:
         for index, center in enumerate(centers)
     ]
     return F.array_min(F.array(*choices))["index"]
-
-
-def _means(weighted: DataFrame, axes: Sequence[str], keys: list[Column], limit: int) -> np.ndarray:
-    """The mean point and the weight of at most ``limit`` groups, sorted."""
-    means = [F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in axes]
-    groups = weighted.groupBy(keys).agg(*means, F.sum("weight")).limit(limit).collect()
-    return np.array(sorted(group[len(keys) :] for group in groups), dtype=float)
-
-
-def _summary(weighted: DataFrame, axes: Sequence[str], max_cells: int) -> np.ndarray:
-    """The points themselves if they are few, else their means on the finest grid that fits."""
-    cells = _means(weighted, axes, [F.col(axis) for axis in axes], max_cells + 1)
-    width = None
-    while len(cells) > max_cells:
-        width = 2 * width if width else float(np.ptp(cells[:, :-1], axis=0).max()) / 64
-        grid = [F.floor(F.col(axis) / width) for axis in axes]
-        cells = _means(weighted, axes, grid, max_cells + 1)
-    return cells
-
-
-def _fit_summary(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """Weighted k-means++ on the summary: the centers and their cost."""
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None] - centers[None]).sum(axis=2)
-
-    def draw(odds: np.ndarray) -> np.ndarray:
-        return points[[random.choice(len(points), p=odds / odds.sum())]]
-
-    centers = draw(weights)
-    for _ in range(SUMMARY_PASSES):
-        # This seeds the centers, and later replaces any that lost all its points.
-        while len(centers) < min(k, len(points)):
-            centers = np.vstack([centers, draw(weights * distances(centers).min(axis=1))])
-        nearest = distances(centers).argmin(axis=1)
-        members = [nearest == center for center in np.unique(nearest)]
-        moved = np.array([np.average(points[own], 0, weights[own]) for own in members])
-        if np.array_equal(moved, centers):
-            break
-        centers = moved
-    return centers, float(weights @ distances(centers).min(axis=1))

@@ -25,9 +25,6 @@ from mirrorhouse.plans.reconcile.keyed import has_key, match_by_key, mismatch_ca
 from mirrorhouse.plans.reconcile.tables import TextExports
 from mirrorhouse.workspace import checkpoint
 
-# The size of the model: it keeps this many of the most frequent agreement patterns as rules.
-MAX_LEARNED_RULES = 256
-
 Rule = tuple[int, ...]
 _ROW = ["is_left", "row_no"]
 
@@ -90,15 +87,15 @@ def _learn_rules(rows: DataFrame, width: int) -> list[Rule]:
     """The sets of columns in which known pairs agree, strictest first.
 
     Agreement in all columns or in all but one is a rule even without an example. Agreement in no
-    more than half of them never is.
+    more than half of them never is. The number of rules thus depends on the columns, not the rows.
     """
     left, right = F.col("left.hashes"), F.col("right.hashes")
     agreeing = F.filter(F.lit(list(range(width))), lambda place: left[place] == right[place])
     pairs = match_by_key(rows.where("key IS NOT NULL"), "key").dropna()
     patterns = pairs.groupBy(agreeing.alias("places")).count()
-    frequent = patterns.orderBy(F.desc("count"), "places").take(MAX_LEARNED_RULES)
+    observed = patterns.where(2 * F.size("places") > width).collect()
     support = {tuple(i for i in range(width) if i != left_out): 0 for left_out in range(-1, width)}
-    support |= {tuple(places): count for places, count in frequent}
+    support |= {tuple(places): count for places, count in observed}
     rules = [rule for rule in support if 2 * len(rule) > width]
     return sorted(rules, key=lambda rule: (-len(rule), -support[rule], rule))
 

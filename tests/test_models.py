@@ -1,20 +1,21 @@
 """Models see nothing that they shouldn't, and find what was hidden from them."""
 
-import os
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from mirrorhouse.plans.learning.predictions import predict_scores, predict_withdrawals
-from mirrorhouse.plans.reconcile.linkage import link_keyless_rows
+from mirrorhouse.plans.reconcile.linkage import _learn_rules, link_keyless_rows
 from mirrorhouse.plans.reconcile.tables import TextExports
 from mirrorhouse.sources.tables import POST_COLUMNS, POST_HTML_COLUMNS, read_tables
+from tests.support.folders import sample_folder
 
 
 @pytest.fixture
 def read(spark):
-    return lambda *names: read_tables(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01", *names)
+    return lambda *names: read_tables(spark, sample_folder("sf0.01"), *names)
 
 
 def last_column_by_key(frame) -> dict:
@@ -71,3 +72,14 @@ def test_hidden_post_ids_are_recovered(read):
     verdicts = [linked[row_no] == postid for row_no, postid in truth.items() if row_no in linked]
     assert sum(verdicts) >= 0.99 * len(verdicts)
     assert sum(verdicts) >= 0.97 * sum(postid in findable for postid in truth.values())
+
+
+def test_every_observed_agreement_of_a_wide_table_becomes_a_rule(spark):
+    patterns = [*combinations(range(12), 8), *combinations(range(12), 2), *combinations(range(12), 2)]
+    rows = [
+        (is_left, key, str(key), [int(is_left or place in agreeing) for place in range(12)])
+        for key, agreeing in enumerate(patterns)
+        for is_left in (True, False)
+    ]
+    frame = spark.createDataFrame(rows, ["is_left", "row_no", "key", "hashes"])
+    assert _learn_rules(frame, 12)[13:] == list(combinations(range(12), 8))
