@@ -21,17 +21,23 @@ _SQL_SETTINGS = {
 }
 
 # The C time codes that ``strftime(format, time)`` accepts in queries, as Spark patterns.
+# ``%%`` is a percent sign, and any other code is an error.
 STRFTIME_CODES = {
     "%Y": "yyyy",
     "%y": "yy",
     "%m": "MM",
+    "%-m": "M",
     "%B": "MMMM",
     "%b": "MMM",
     "%d": "dd",
+    "%-d": "d",
+    "%j": "DDD",
     "%A": "EEEE",
     "%a": "EEE",
     "%H": "HH",
+    "%-H": "H",
     "%I": "hh",
+    "%-I": "h",
     "%p": "a",
     "%M": "mm",
     "%S": "ss",
@@ -113,11 +119,14 @@ def export_mirror_queries(
 
 def _define_strftime(spark: SparkSession) -> None:
     """Spark inlines the function and, for a literal format, keeps only the codes that it uses."""
-    body = "layout"
+    # Until the codes are filled in, a noncharacter stands for each literal percent sign.
+    body = r"replace(layout, '%%', '\uFFFF')"
     for code, pattern in STRFTIME_CODES.items():
         value = f"if(contains(layout, '{code}'), date_format(moment, '{pattern}'), '')"
         body = f"replace({body}, '{code}', {value})"
+    is_known = f"layout RLIKE '^(?:[^%]|%%|{'|'.join(STRFTIME_CODES)})*+$'"
+    refusal = "raise_error('strftime does not support a code in ' || layout)"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION strftime(layout STRING, moment TIMESTAMP_NTZ)"
-        f" RETURNS STRING RETURN {body}"
+        rf" RETURNS STRING RETURN if(NOT {is_known}, {refusal}, replace({body}, '\uFFFF', '%'))"
     )

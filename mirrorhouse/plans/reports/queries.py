@@ -19,6 +19,10 @@ DEFAULT_COURSES = (1234567, 1234568, 1234569)
 ASSIGNMENT_TABLES = tuple(sites.ASSIGNMENTS_NEEDS)
 POST_TABLES = tuple(sites.POSTS_NEEDS)
 
+_RECEIPT_SCHEMA = (
+    "query_name string, query_no bigint, export_name string, header string, row_count bigint"
+)
+
 
 def assignments_report(
     spark: SparkSession, data_dir: str, course_ids: Collection[int] | None = DEFAULT_COURSES
@@ -65,19 +69,16 @@ def run_named_queries(
     run = Run.start(spark, "queries")
     names = {*ASSIGNMENT_TABLES, *POST_TABLES}
     tables = {name: read_table(spark, data_dir, name) for name in names}
-    queries = queries or named.standard_queries(DEFAULT_COURSES)
+    if queries is None:
+        queries = named.standard_queries(DEFAULT_COURSES)
     exports = named.export_queries(spark, queries, tables, run.folder, run.stamp)
     receipts = [
         export.read().agg(
-            F.lit(name).alias("query_name"),
-            F.lit(number).cast("bigint").alias("query_no"),
-            F.lit(export.name).alias("export_name"),
-            F.lit(",".join(export.schema.names)).alias("header"),
-            F.count("*").alias("row_count"),
+            *map(F.lit, (name, number, export.name, ",".join(export.schema.names))), F.count("*")
         )
         for number, (name, export) in enumerate(exports.items(), start=1)
     ]
-    return reduce(DataFrame.union, receipts)
+    return reduce(DataFrame.union, receipts, spark.createDataFrame([], _RECEIPT_SCHEMA).limit(0))
 
 
 def archives_to_assignments_report(spark: SparkSession, data_dir: str) -> DataFrame:

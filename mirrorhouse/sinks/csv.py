@@ -2,6 +2,10 @@
 
 An export is a folder of part files in order, each with the header, so that all executors write.
 ``single_file=True`` gives one plain file instead, for results that fit in a spreadsheet.
+
+Null is an empty field. If that is a record's only field, the line would be blank and readers would
+skip it, so there it is ``""``. In a lone text column that spelling is taken by the empty string, so
+null is ``\\N``, and a value that looks like this gets one more backslash.
 """
 
 import posixpath
@@ -14,9 +18,9 @@ from itertools import chain, groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mirrorhouse import storage
 from mirrorhouse.functions.fields import join_fields
@@ -26,6 +30,7 @@ from mirrorhouse.workspace import scratch_folder, scratch_space, ship_package
 
 ROWS_PER_PART = 500_000
 
+_LONE_NULL = r"\N"
 _FORMAT = {
     "header": "true",
     "lineSep": "\n",
@@ -56,11 +61,18 @@ class CsvExport:
         return read_csv(self.spark, self.path, self.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export: an empty field is null, a quoted empty field is ``''``."""
-    # Spark turns values equal to nullValue into nulls, so it must be text that no value equals.
-    reader = spark.read.options(**_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.option("mode", "FAILFAST").csv(path, schema)
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an export by position, so that names may repeat; a quoted empty field is ``''``."""
+    types = [field.dataType for field in schema]
+    numbered = StructType([StructField(f"_{place}", kind) for place, kind in enumerate(types)])
+    # Spark turns values equal to nullValue into nulls, so for text it must be what no value equals.
+    null_value = uuid.uuid4().hex if StringType() in types else ""
+    reader = spark.read.options(**_FORMAT, multiLine=True, nullValue=null_value, mode="FAILFAST")
+    rows = reader.csv(path, numbered)
+    if types == [StringType()]:
+        unmarked = F.regexp_replace(rows[0], r"^\\(\\+N)\z", "$1")
+        rows = rows.select(F.when(rows[0] != _LONE_NULL, unmarked))
+    return rows.toDF(*schema.names)
 
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> CsvExport:
@@ -70,10 +82,19 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> CsvExpo
     if single_file:
         _write_one_file(frame, path)
     else:
-        frame.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_PART).csv(path)
+        _writer(frame).option("maxRecordsPerFile", ROWS_PER_PART).csv(path)
     return CsvExport(spark, path, frame.schema)
 
 
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    if len(frame.columns) > 1:
+        return frame.write.options(**_FORMAT)
+    if frame.schema[0].dataType == StringType():
+        marked = F.coalesce(F.regexp_replace("value", r"^\\+N\z", r"\\$0"), F.lit(_LONE_NULL))
+        frame = frame.toDF("value").select(marked).toDF(*frame.columns)
+    return frame.write.options(**_FORMAT, nullValue='""')
+
+
 def _write_one_file(frame: DataFrame, path: str) -> None:
     """All executors compute and format the rows; one task then joins the parts' bytes."""
     if storage.exists(path):
@@ -90,7 +111,7 @@ def _write_one_file(frame: DataFrame, path: str) -> None:
     with scratch_space():
         header, body = scratch_folder(spark), scratch_folder(spark)
         frame.limit(0).write.options(**_FORMAT).csv(header)
-        frame.write.options(**_FORMAT).csv(body, header=False)
+        _writer(frame).csv(body, header=False)
         job = spark.range(1).select(F.lit(header).alias("header"), F.lit(body).alias("body"))
         expand_rows(job, join_parts, keep=[], schema="path string").count()
 
@@ -106,19 +127,19 @@ def write_many_csvs(rows: DataFrame) -> int:
     """Write any number of exports with different headers in one job; gives the number of files.
 
     ``rows`` has the export's ``folder``, ``name`` and ``header``, and each row's ``position`` (any
-    value that sorts) and ``fields``. The header and the fields are arrays of strings. With a
-    ``part_no`` column each export is a folder of such parts, and without it one plain file.
+    value that sorts) and ``fields``. The header and the fields are arrays of strings; a row without
+    fields only makes sure that its file exists. With a ``part_no`` column each export is a folder
+    of such parts, and without it one plain file. Without ``position``, each file's rows must lie
+    together and in order in one partition, and are written from there.
     """
     ship_package(rows.sparkSession)
     part_no = F.col("part_no") if "part_no" in rows.columns else F.lit("")
-    lines = rows.select(
-        F.concat_ws("/", "folder", "name", part_no).alias("part"),
-        "position",
-        join_fields(F.col("header")).alias("header"),
-        F.concat(join_fields(F.col("fields")), F.lit("\n")).alias("line"),
-    )
-    ordered = lines.repartition("part").sortWithinPartitions("part", "position")
-    return ordered.mapInArrow(_write_parts, "path string").count()
+    placed = rows.withColumn("part", F.concat_ws("/", "folder", "name", part_no))
+    if "position" in rows.columns:
+        placed = placed.repartition("part").sortWithinPartitions("part", "position")
+    line = F.coalesce(F.concat(join_fields(F.col("fields")), F.lit("\n")), F.lit(""))
+    lines = placed.select("part", join_fields(F.col("header")).alias("header"), line.alias("line"))
+    return lines.mapInArrow(_write_parts, "path string").count()
 
 
 def _write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,11 @@
 
 import re
 
+import pytest
+from pyspark.errors import PySparkException
+
 from mirrorhouse.plans.reports import queries
+from mirrorhouse.plans.reports.named import export_queries
 from mirrorhouse.statements import statement
 from tests.support import values
 from tests.support.compare import assert_rows, run_sql, table_rows
@@ -43,3 +47,24 @@ def test_run_named_queries(spark, data_dir):
         header = ",".join(column[0] for column in report.description)
         expected.append((name, number, f"{name}_{stamp}.csv", header, len(report.fetchall())))
     assert_rows(receipts, expected)
+
+
+def test_named_queries_with_awkward_results(spark, data_dir):
+    named = {
+        "lone": "SELECT score FROM discussion_posts",
+        "namesakes": "SELECT postid AS id, userid AS id, topicid AS ID FROM discussion_posts",
+    }
+    [[posts]] = run_sql(data_dir, "SELECT count(*) FROM discussion_posts").fetchall()
+    receipts = queries.run_named_queries(spark, data_dir, named).select("header", "row_count")
+    assert_rows(receipts, [("score", posts), ("id,id,ID", posts)])
+    assert queries.run_named_queries(spark, data_dir, {}).collect() == []
+
+
+def test_strftime_fills_in_every_code_or_refuses(spark, tmp_path):
+    def formatted(name: str, layout: str) -> str:
+        sql = f"SELECT strftime('{layout}', TIMESTAMP '2024-02-03 04:05:06') AS t"
+        return export_queries(spark, {name: sql}, {}, str(tmp_path))[name].read().first().t
+
+    assert formatted("known", "%j|%-d|%%Y|%%%Y") == "034|3|%Y|%2024"
+    with pytest.raises(PySparkException, match="does not support"):
+        formatted("unknown", "%Y %U")
