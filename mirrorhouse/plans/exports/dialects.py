@@ -5,10 +5,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.columns import let, sum_where
-from mirrorhouse.functions.fields import count_of, split_fields
-from mirrorhouse.functions.types import TYPE_BITS, fitting_types
-from mirrorhouse.operators.inference import infer_columns
+from mirrorhouse.functions.columns import is_true, sum_where
+from mirrorhouse.functions.fields import count_of
+from mirrorhouse.functions.text import is_missing
+from mirrorhouse.functions.types import fitting_types
 from mirrorhouse.operators.ordering import latest_per_key
 from mirrorhouse.sources.archives import ARCHIVE_KEY
 from mirrorhouse.sources.records import DIALECT_COLUMNS, unpack_archives
@@ -26,6 +26,7 @@ STRAY_LINE_SHARE = 0.1
 # No line holds a line end or this noncharacter, so every physical line becomes one field.
 _LINE_BY_LINE = {"delimiter": "\n", "quote": "\uffff", "has_header": True}
 
+_YEAR = r"^(?:19|20)\d\d\z"
 _CANDIDATE = [*ARCHIVE_KEY, "preference", "delimiter", "quote"]
 
 
@@ -39,17 +40,10 @@ def detect_dialects(archives: DataFrame) -> DataFrame:
     unpacked = unpack_archives(archives.withColumns(settings))
     firsts = unpacked.readable.selectExpr(*ARCHIVE_KEY, "header[0] AS line", "true AS is_first")
     lines = firsts.union(unpacked.records().selectExpr(*ARCHIVE_KEY, "fields[0]", "false"))
-    separators = _choose_separators(_score_candidates(lines)).join(firsts, ARCHIVE_KEY)
-
-    first_fields = split_fields(F.col("line"), F.col("delimiter"), F.col("quote"))
-    is_clear = F.col("column_count").isNotNull() & let(first_fields, _are_names)
-    found = stage(separators.withColumn("has_header", is_clear).drop("line", "is_first"))
-    doubtful = found.where("NOT has_header").drop("has_header", "column_count")
-    if not doubtful.isEmpty():
-        judged = doubtful.join(_judge_headers(archives.join(doubtful, ARCHIVE_KEY)), ARCHIVE_KEY)
-        found = found.where("has_header").unionByName(judged)
+    separators = stage(_choose_separators(_score_candidates(lines)))
+    headers = _judge_headers(archives.join(separators, ARCHIVE_KEY))
     evidence = ["column_count", "uses_quotes", "consistency"]
-    return found.select(*ARCHIVE_KEY, *DIALECT_COLUMNS, *evidence)
+    return separators.join(headers, ARCHIVE_KEY).select(*ARCHIVE_KEY, *DIALECT_COLUMNS, *evidence)
 
 
 def with_dialects(archives: DataFrame) -> DataFrame:
@@ -74,13 +68,11 @@ def _score_candidates(lines: DataFrame) -> DataFrame:
         .agg(
             F.sum("copies").alias("lines"),
             sum_where(bare != F.col("line"), "copies").alias("quoted"),
-            F.bool_or("is_first").alias("has_first"),
             F.bool_or(F.col("is_first") & bare.contains(delimiter)).alias("splits_first"),
         )
     )
     candidates = by_width.repartition(*ARCHIVE_KEY).groupBy(_CANDIDATE)
     return candidates.agg(
-        F.max(F.when(F.col("has_first"), width)).cast("bigint").alias("column_count"),
         F.bool_or("splits_first").alias("splits_first"),
         (_most_lines(width.isNotNull()) / F.sum("lines")).alias("consistency"),
         _most_lines(width > 1).alias("split_lines"),
@@ -109,7 +101,7 @@ def _choose_separators(scores: DataFrame) -> DataFrame:
     merit = F.max(F.struct("splits_first", score, "preference")).over(with_any_quote)
     ranked = scores.withColumn("merit", merit)
     return latest_per_key(ranked, ARCHIVE_KEY, ["merit", "quoted_lines", "preference"]).selectExpr(
-        *_CANDIDATE, "column_count", "quoted_lines > 0 AS uses_quotes", "consistency"
+        *_CANDIDATE, "quoted_lines > 0 AS uses_quotes", "consistency"
     )
 
 
@@ -127,20 +119,37 @@ def _reading(preference: int, delimiter: str, quote: str) -> Column:
     )
 
 
-def _are_names(fields: Column) -> Column:
-    """Whether a first record is clearly a header: distinct, non-empty fields of plain text."""
-    is_text = F.forall(fields, lambda field: (field != "") & (fitting_types(field) == 0))
-    return is_text & (F.array_distinct(fields) == fields)
-
-
 def _judge_headers(archives: DataFrame) -> DataFrame:
-    """Any other first record is a header only if it doesn't fit the types of those below it."""
+    """A first record is the header unless a column shows it to be data, and none shows otherwise.
+
+    A field looks like data if it occurs again in its column, or is a number, flag or time like the
+    values below it. A year above other numbers doesn't, as in ``Course,2023,2024``. A field looks
+    like a name if it is the only plain text in its column. Blank and repeated names say nothing.
+    """
     unpacked = unpack_archives(archives.withColumn("has_header", F.lit(True)))
-    columns = infer_columns(unpacked.readable, unpacked.well_formed())
-    bit_of_type = F.create_map(*(F.lit(part) for entry in TYPE_BITS.items() for part in entry))
-    name = F.col("column_name")
-    misfits = fitting_types(name).bitwiseAND(F.try_element_at(bit_of_type, "column_type")) == 0
-    return columns.groupBy(ARCHIVE_KEY).agg(
-        (F.count_if((name != "") & misfits) > 0).alias("has_header"),
-        F.count("*").alias("column_count"),
+    files = unpacked.readable.select(*ARCHIVE_KEY, "file_id", "block_count", "header")
+    first, value, first_types = F.col("first"), F.col("value"), fitting_types(F.col("first"))
+    columns = (
+        unpacked.well_formed(files.drop(*ARCHIVE_KEY))
+        .where("fields != header")
+        .select("file_id", "header", F.posexplode("fields").alias("place", "value"))
+        .where(value != "")
+        .groupBy("file_id", "place", F.get("header", "place").alias("first"))
+        .agg(
+            F.bool_or(value == F.get("header", "place")).alias("recurs"),
+            F.bit_or(fitting_types(value)).alias("some_types"),
+            F.bool_and(fitting_types(value) != 0).alias("all_typed"),
+            F.bool_and(value.rlike(_YEAR)).alias("all_years"),
+        )
+        .where(~is_missing(first))
+    )
+    is_label = first.rlike(_YEAR) & ~F.col("all_years")
+    like_data = (F.col("recurs") | (first_types.bitwiseAND(F.col("some_types")) != 0)) & ~is_label
+    like_name = F.col("all_typed") & (first_types == 0) & first.rlike(r"\p{L}")
+    is_data = F.bool_or(like_data) & ~F.bool_or(like_name)
+    verdicts = columns.groupBy("file_id").agg(is_data.alias("is_data"))
+    return files.join(verdicts, "file_id", "left").select(
+        *ARCHIVE_KEY,
+        (~is_true(F.col("is_data"))).alias("has_header"),
+        F.size("header").cast("bigint").alias("column_count"),
     )

@@ -65,12 +65,15 @@ def repeated_records(unpacked: UnpackedArchives) -> DataFrame:
     return counted.where("copies > 1")
 
 
-def id_references(unpacked: UnpackedArchives, suffix: str = "id") -> DataFrame:
+def id_references(
+    unpacked: UnpackedArchives, suffix: str = "id", min_unique: float = 0.9
+) -> DataFrame:
     """How the tables of each export folder refer to each other, and how many references dangle.
 
-    Columns whose names end in ``suffix`` and are equal in any case hold the same ids. Their parent
-    is the table that repeats them least; of equals, the one with the most ids, then the first by
-    name. Every other table with such values gets a row that counts those the parent lacks.
+    Columns whose names end in ``suffix`` and are equal in any case hold the same ids. A table can be
+    their parent if at least ``min_unique`` of its values are distinct, and the one with the most ids
+    is. Every other table with such values gets a row that counts those the parent lacks. Where
+    tables share a column that is a key in none of them, parent and counts are null.
     """
     ids = stage(_id_counts(unpacked, suffix))
     table_column = [*_ID_COLUMN, "file_name"]
@@ -78,17 +81,23 @@ def id_references(unpacked: UnpackedArchives, suffix: str = "id") -> DataFrame:
         F.sum("copies").alias("value_count"), F.count("*").alias("id_count")
     )
     # A window holds one row for each table of one folder that has the column.
-    most_like_a_key = Window.partitionBy(_ID_COLUMN).orderBy(
-        F.col("value_count") / F.col("id_count"), F.desc("id_count"), "file_name"
-    )
-    columns = stage(columns.withColumn("parent_file", F.first("file_name").over(most_like_a_key)))
+    tables = Window.partitionBy(_ID_COLUMN)
+    is_key = F.col("id_count") >= min_unique * F.col("value_count")
+    parent = F.min(F.when(is_key, F.struct(-F.col("id_count"), "value_count", "file_name")))
+    found = {"parent_file": parent.over(tables)["file_name"], "tables": F.count("*").over(tables)}
+    columns = stage(columns.withColumns(found).where("tables > 1"))
 
     known = ids.join(columns.where("file_name = parent_file"), table_column, "left_semi")
     dangling = ids.join(known, [*_ID_COLUMN, "id"], "left_anti").groupBy(table_column)
     orphans = dangling.agg(F.sum("copies").alias("orphan_values"), F.count("*").alias("orphan_ids"))
-    children = columns.where("file_name != parent_file").join(orphans, table_column, "left")
-    figures = ["value_count", "id_count", "orphan_values", "orphan_ids"]
-    return children.fillna(0).select(*ARCHIVE_KEY, "column_name", "parent_file", *figures)
+    children = columns.where("file_name IS DISTINCT FROM parent_file")
+    missing = [
+        F.when(F.isnotnull("parent_file"), F.zeroifnull(name)).alias(name)
+        for name in ("orphan_values", "orphan_ids")
+    ]
+    return children.join(orphans, table_column, "left").select(
+        *ARCHIVE_KEY, "column_name", "parent_file", "value_count", "id_count", *missing
+    )
 
 
 def _id_counts(unpacked: UnpackedArchives, suffix: str) -> DataFrame:

@@ -54,9 +54,14 @@ def unpack_all_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every CSV into one flat folder per site and export, and list the files left there.
 
     Where names collide, the archive that sorts last wins. Each row names the member behind a file
-    and gives the size and MD5 of what was written. A damaged archive writes nothing.
+    and gives the size and MD5 of what was written. A damaged archive writes nothing. Names that are
+    too long for a file system are shortened, and exported as ``shortened_names``.
     """
-    return unpack.unpack_flat(read_archives(spark, data_dir), Run.start(spark, "unpacked").folder)
+    run = Run.start(spark, "unpacked")
+    written = unpack.unpack_flat(read_archives(spark, data_dir), run.folder)
+    if not (shortened := written.where("saved_as != csv_name")).isEmpty():
+        run.export(shortened, "shortened_names")
+    return written.drop("saved_as")
 
 
 def read_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +154,9 @@ def find_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_table_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which id columns link a site's current tables, and how many rows a join on them drops.
 
-    One row per table and id column whose values another table, the ``parent_file``, lists.
-    ``orphan_values`` and ``orphan_ids`` count the values and distinct ids that the parent lacks.
+    One row per table and id column that another table has too. The ``parent_file`` is the table in
+    which that column is a key, and null if there is none. ``orphan_values`` and ``orphan_ids`` count
+    the values and distinct ids that the parent lacks.
     """
     unpacked = unpack_archives(read_archives(spark, data_dir, CURRENT))
     return quality.id_references(unpacked).drop("folder")
@@ -165,6 +171,14 @@ def detect_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialects.detect_dialects(read_archives(spark, data_dir))
 
 
+def detect_foreign_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dialect of each CSV that other systems of a site export, some without a header.
+
+    One row per readable archive of ``foreign_files``, with the columns of ``detect_csv_dialect``.
+    """
+    return dialects.detect_dialects(read_archives(spark, data_dir, table="foreign_files"))
+
+
 def plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a refresh: the archives added, removed, renamed, zipped again or really changed.
 

@@ -20,7 +20,8 @@ def unpack_flat(archives: DataFrame, root: str) -> DataFrame:
     """Write every ``.csv`` member to ``{root}/{site}/{folder}``, without its inner folders.
 
     Of equal names, the last member of the last archive wins. Winners are settled before anything
-    is written, so tasks never race for a file. Gives one row per written file.
+    is written, so tasks never race for a file. Gives one row per written file. Its name is
+    ``saved_as``, which differs from ``csv_name`` only if that is too long for a file system.
     """
     members = visit_files(archives, _intact_csv_members, "csv_name string, member_no int")
     winners = latest_per_key(members, ["site", "folder", "csv_name"], ["file_name", "member_no"])
@@ -28,23 +29,23 @@ def unpack_flat(archives: DataFrame, root: str) -> DataFrame:
     written = visit_files(
         _with_target(archives.join(wanted, ARCHIVE_KEY), root),
         _save_members,
-        "csv_name string, member_name string, size_bytes bigint, md5 string",
+        "csv_name string, member_name string, size_bytes bigint, md5 string, saved_as string",
         [*ARCHIVE_KEY, "target", "members"],
     )
     columns = ["site", "folder", "csv_name", "file_name", "member_name", "size_bytes", "md5"]
-    return checkpoint(written.select(columns))
+    return checkpoint(written.select(*columns, "saved_as"))
 
 
 def extract_first_csvs(archives: DataFrame, root: str) -> DataFrame:
     """Write each first CSV under its inner path in ``{root}/{site}/{folder}/{file_name}``.
 
     Gives one row per archive. Its ``status`` is 'saved', 'unreadable', 'no_csv', or 'unsafe_path'
-    for a member whose name would lead out of that folder.
+    for a member whose name would lead out of that folder. ``saved_as`` is the path written.
     """
     saved = visit_files(
         _with_target(archives, root),
         _save_first_csv,
-        "status string, member_name string, size_bytes bigint, md5 string",
+        "status string, member_name string, size_bytes bigint, md5 string, saved_as string",
         [*ARCHIVE_KEY, "target"],
     )
     return checkpoint(saved.drop("target"))
@@ -77,9 +78,9 @@ def _save_members(stream: BinaryIO, row: dict) -> Iterator[dict]:
     for number in row["members"]:
         member = archive.infolist()[number]
         name = _flat_name(member.filename)
-        path = f"{row['target']}/{storage.storable_name(name)}"
-        saved = zipped.save(zipped.member_chunks(archive, member), path)
-        yield saved | {"csv_name": name, "member_name": member.filename}
+        saved_as = storage.storable_name(name)
+        saved = zipped.save(zipped.member_chunks(archive, member), f"{row['target']}/{saved_as}")
+        yield saved | {"csv_name": name, "member_name": member.filename, "saved_as": saved_as}
 
 
 def _save_first_csv(stream: BinaryIO, row: dict) -> list[dict]:
@@ -93,4 +94,4 @@ def _save_first_csv(stream: BinaryIO, row: dict) -> list[dict]:
     path = "/".join([row["target"], *map(storage.storable_name, inner)])
     archive = ZipFile(stream)
     saved = zipped.save(zipped.member_chunks(archive, zipped.first_csv(archive)), path)
-    return [found | saved | {"status": "saved"}]
+    return [found | saved | {"status": "saved", "saved_as": path}]

@@ -3,12 +3,11 @@
 from collections.abc import Iterator
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorhouse import storage
-from mirrorhouse.functions.names import subfolder
-from mirrorhouse.operators.joins import lookup_join
+from mirrorhouse.functions.names import storable, subfolder
 from mirrorhouse.sinks.versions import KeyedTable
 from mirrorhouse.sources import zipped
 from mirrorhouse.sources.archives import ARCHIVE_KEY, visit_files
@@ -18,9 +17,6 @@ _LINK = ["site", "download_link"]
 _LANDED = [*_LINK, "saved_as"]
 _LEDGER_SCHEMA = "site string, download_link string, saved_as string, size_bytes bigint, md5 string"
 
-# Even at four bytes a character, a stem and a hash fit in a file name.
-_MAX_STEM_CHARS = 54
-
 
 class Landing:
     """The job of copying each selected extract to ``{root}/{site}/{data set}.zip``.
@@ -76,24 +72,38 @@ class Landing:
 
 
 def _plan_downloads(selection: DataFrame, remote: DataFrame) -> DataFrame:
-    """Each selected link with its file name, and the remote file that serves it, if any."""
-    readable_name = F.regexp_replace("dataset_name", r"^\.|[^\p{L}\p{N} _().-]", "_")
+    """Each selected link with its file name, and the remote file that serves it, if any.
+
+    The name depends only on the listed data sets, so next week's extract lands over this one.
+    """
+    stem = F.regexp_replace("dataset_name", r"^\.|[^\p{L}\p{N} _().-]", "_")
+    listed = selection.withColumns({"stem": stem, "folded": F.lower(stem)})
+    # A window holds the data sets of one site whose names a file system may take for equal.
+    namesakes = Window.partitionBy("site", "folded")
+
+    def where_they_differ(column: str) -> Column:
+        differ = F.min(column).over(namesakes) != F.max(column).over(namesakes)
+        return F.when(differ, F.col(column))
+
+    identity = F.concat_ws("\n", *map(where_they_differ, ("dataset_name", "extracts_link")))
+    suffix = F.md5(F.nullif(identity, F.lit("")))
+    saved_as = storable(F.concat(F.concat_ws("~", "stem", suffix), F.lit(".zip")))
     links = (
-        selection.where("status = 'selected'")
+        listed.withColumn("saved_as", saved_as)
+        .where("status = 'selected'")
         .groupBy(_LINK)
-        .agg(F.min("dataset_name").alias("dataset_name"))
-        .withColumn("stem", F.substring(readable_name, 1, _MAX_STEM_CHARS))
-        .withColumn("folded", F.lower("stem"))
+        .agg(F.min(F.struct("dataset_name", "saved_as")).alias("named"))
     )
-    namesakes = links.groupBy("site", "folded").count()
-    suffix = F.when(F.col("count") > 1, F.md5("download_link"))
-    saved_as = F.concat(F.concat_ws("~", "stem", suffix), F.lit(".zip"))
     sources = remote.groupBy(_LINK).agg(F.min(F.struct("folder", "file_name")).alias("source"))
-    return (
-        lookup_join(links, namesakes, ["site", "folded"])
-        .join(sources, _LINK, "left")
-        .select(*_LINK, "dataset_name", saved_as.alias("saved_as"), "source.*")
-    )
+    return links.join(sources, _LINK, "left").select(*_LINK, "named.*", "source.*")
+
+
+def copy_archives(archives: DataFrame, root: str) -> DataFrame:
+    """Copy each archive to ``{root}/{site}/{file_name}``, unless that file already has its bytes."""
+    folder = subfolder(storage.qualify(archives.sparkSession, root), "site")
+    files = archives.withColumn("target", F.concat_ws("/", folder, storable(F.col("file_name"))))
+    copied = visit_files(files, _land, "size_bytes bigint, md5 string", [*ARCHIVE_KEY, "target"])
+    return stage(copied)
 
 
 def _land(stream: BinaryIO, row: dict) -> list[dict]:

@@ -10,7 +10,10 @@ import pytest
 
 from mirrorhouse.plans.exports import queries
 from mirrorhouse.plans.mirror.queries import load_large_csv
+from mirrorhouse.plans.exports.quality import id_references
+from mirrorhouse.sources.records import unpack_archives
 from tests.support import values
+from tests.support.builders import archives_of, csv_zip
 from tests.support.compare import assert_rows, table_rows
 from tests.support.exports import archives, by_pair, readable
 
@@ -156,15 +159,33 @@ def test_check_table_references(spark, data_dir):
                 columns[a.site, name][a.file_name] = ids
     expected = []
     for (site, name), tables in columns.items():
-        *_, parent = min((ids.total() / len(ids), -len(ids), file) for file, ids in tables.items())
-        known = tables.pop(parent)
+        keys = [(-len(i), i.total(), file) for file, i in tables.items() if len(i) >= 0.9 * i.total()]
+        parent = min(keys)[-1] if keys else None
         for file_name, ids in tables.items():
-            orphans = [copies for value, copies in ids.items() if value not in known]
-            figures = ids.total(), len(ids), sum(orphans), len(orphans)
-            expected.append((site, file_name, name, parent, *figures))
+            orphans = [copies for value, copies in ids.items() if value not in tables.get(parent, ())]
+            missing = (sum(orphans), len(orphans)) if parent else (None, None)
+            if file_name != parent and len(tables) > 1:
+                expected.append((site, file_name, name, parent, ids.total(), len(ids), *missing))
     assert_rows(queries.check_table_references(spark, data_dir), expected)
 
 
+def test_no_parent_is_invented_for_ids_that_no_table_lists(spark):
+    # A made-up site without a table of users.
+    files = {
+        "Quizzes.zip": csv_zip("QuizId\n1\n2"),
+        "Attempts.zip": csv_zip("QuizId,UserId\n1,7\n3,7\n3,8"),
+        "Posts.zip": csv_zip("PostId,UserId\n1,9\n2,9\n3,9"),
+    }
+    assert_rows(
+        id_references(unpack_archives(archives_of(spark, files))).drop("site", "folder"),
+        [
+            ("Attempts.zip", "quizid", "Quizzes.zip", 3, 2, 2, 1),
+            ("Attempts.zip", "userid", None, 3, 2, None, None),
+            ("Posts.zip", "userid", None, 3, 1, None, None),
+        ],
+    )
+
+
 def test_detect_csv_dialect_finds_the_standard_dialect(spark, data_dir):
     result = queries.detect_csv_dialect(spark, data_dir)
     expected = [(*a.key, ",", '"', True, len(a.header)) for a in readable(data_dir)]

@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from mirrorhouse.operators.inference import infer_types
@@ -19,7 +19,7 @@ from mirrorhouse.plans.exports.inventory import take_inventory
 from mirrorhouse.plans.exports.rows import archive_table
 from mirrorhouse.session import temporary_settings
 from mirrorhouse.sources import zipped
-from mirrorhouse.sources.archives import list_archives
+from mirrorhouse.sources.archives import list_archives, visit_files
 from mirrorhouse.sources.lines import count_line_records, parse_lines, read_lines
 from mirrorhouse.sources.records import unpack_archives
 from mirrorhouse.sources.tables import SCHEMAS
@@ -123,6 +123,43 @@ def test_foreign_dialects_are_detected_and_load(spark):
     assert_rows(loaded.select("file_name", "header", "fields"), records)
 
 
+def test_a_header_is_assumed_unless_the_first_record_looks_like_data(spark):
+    with_header = [
+        "Name,Role,\nAnn,Tutor,\nBo,Marker,",
+        ",Name,Role\n0,Ann,Tutor\n1,Bo,Marker",
+        "Name,Role,Name\nAnn,Tutor,A\nBo,Marker,B",
+        "Course,2023,2024\nArt,1500,2024\nDance,2600,17",
+        "Id,1,2\n7,1,0\n8,2,2",
+        "Name,Role\nAnn,Tutor\nName,Role",
+        "Name,Role",
+    ]
+    without = ["Ann,Tutor\nBo,Marker\nCy,Tutor", "7,NULL,x\n8,1.5,y", "2023,a\n2024,b"]
+    files = {f"{n}.zip": csv_zip(text) for n, text in enumerate(with_header + without)}
+    found = detect_dialects(archives_of(spark, files)).select("file_name", "has_header")
+    assert_rows(found, [(name, n < len(with_header)) for n, name in enumerate(files)])
+
+
+def test_a_record_that_fits_no_value_is_an_error_and_not_a_status(spark, monkeypatch):
+    monkeypatch.setattr(zipped, "MAX_VALUE_BYTES", 50)
+    monkeypatch.setattr("mirrorhouse.sources.lines.MAX_VALUE_BYTES", 50)
+    text = 'v\n1\n"' + "long\n" * 99 + '"'
+    with pytest.raises(zipped.RecordTooLong, match="record 2 ") as raised:
+        list(zipped.record_blocks(pieces(text, 9)))
+    assert not isinstance(raised.value, zipped.DAMAGE)
+    lines = [(n, "f.csv", line) for n, line in enumerate(text.split("\n"), start=1)]
+    with pytest.raises(PySparkException, match="f.csv: the record at line 3 "):
+        parse_lines(spark.createDataFrame(lines, SCHEMAS["csv_lines"]))
+
+
+def test_large_archives_get_a_task_each(spark):
+    files = {f"{n}.zip": bytes(1000 if n % 8 == 0 else 1) for n in range(40)}
+    sizes = visit_files(
+        archives_of(spark, files).coalesce(1), lambda stream, _: [{"n": len(stream.read())}], "n int"
+    )
+    tasks = sizes.where("n > 1").select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) == 5
+
+
 def test_a_single_column_of_prose_is_not_split_at_its_commas(spark):
     files = {
         "prose.zip": csv_zip("note\n" + "yes, really\nno\n" * 5),
