@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from mirrorhouse.functions.columns import sum_where
 from mirrorhouse.functions.fields import lower_names, pick, place_of
-from mirrorhouse.functions.names import table_name
 from mirrorhouse.operators.inference import infer_schemas
 from mirrorhouse.operators.ordering import SortedRows
 from mirrorhouse.plans.exports.inventory import name_tables
@@ -102,18 +101,20 @@ def load_lines(mirror: Mirror, lines: DataFrame, site: str = DEFAULT_SITE) -> Da
     files = parsed.files.withColumns(
         {
             "site": F.lit(site),
-            "table_name": table_name(F.col("file_id")),
+            "file_name": F.col("file_id"),
             "location": new_location(F.lit(site), F.col("file_id")),
         }
     )
-    written = stage(mirror.store_files(files, parsed.records.where("well_formed")))
-    mirror.publish_tables(written, key=["site", "table_name"])
+    records = parsed.records.where("well_formed")
+    tables = infer_schemas(files, records)
+    written = stage(write_tables(tables, records, mirror.root, mirror.part_size))
+    mirror.publish_files(written)
 
     return (
         describe_columns(written, mirror.root, distinct=True)
-        .join(written.select("location", "file_id", "record_count"), "location")
+        .join(written.select("location", "file_name", "record_count"), "location")
         .selectExpr(
-            "file_id AS file_name",
+            "file_name",
             "column_no",
             "column_name",
             "column_type",

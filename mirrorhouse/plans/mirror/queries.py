@@ -1,16 +1,21 @@
 """Queries that load ``export_files`` or ``csv_lines`` into a new mirror."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorhouse.plans.mirror import combine
+from mirrorhouse.plans.extracts.landing import copy_archives
+from mirrorhouse.plans.mirror import cleanup, combine
 from mirrorhouse.plans.mirror.refresh import build, draft_refresh, refresh, report_row_counts
 from mirrorhouse.plans.mirror.store import Mirror
 from mirrorhouse.plans.runs import Run
+from mirrorhouse.sources.archives import list_site_archives
 from mirrorhouse.sources.tables import CURRENT, PREVIOUS, read_archives, read_table
+from mirrorhouse.workspace import stage
 
 
 def empty_mirror(spark: SparkSession) -> Mirror:
-    """A new mirror in the cluster's shared folder."""
+    """A new mirror in a run's folder."""
     return Mirror(spark, Run.start(spark, "mirror").folder)
 
 
@@ -64,7 +69,41 @@ def mirror_row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror = previous_mirror(spark, data_dir)
     refresh(mirror, read_archives(spark, data_dir, CURRENT))
     run = Run.start(spark, "row-counts")
-    return report_row_counts(mirror, run.folder, run.stamp)
+    sites = read_table(spark, data_dir, "export_files")
+    return report_row_counts(mirror, run.folder, run.stamp, sites)
+
+
+def download_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From listings to a current mirror: land new extracts over last week's files and refresh.
+
+    The export folders and the mirror start with the previous export, and the current one serves the
+    download links. One row per archive in the folders afterwards, with whether it was ``downloaded``,
+    its ``record_count`` and what the refresh did.
+    """
+    mirror, run = empty_mirror(spark), Run.start(spark, "weekly")
+    exports = f"{run.folder}/exports"
+    copy_archives(read_archives(spark, data_dir, PREVIOUS), exports)
+    refresh(mirror, list_site_archives(spark, exports))
+    responses = read_table(spark, data_dir, "api_responses")
+    remote = read_archives(spark, data_dir, CURRENT)
+    return download_and_refresh(responses, remote, exports, mirror, f"{run.folder}/reports")
+
+
+def clean_up_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reclaim the storage of a mirror that was refreshed twice, with a stopped run in between.
+
+    One row per load of the two whole refreshes. Its ``state`` is 'current', 'replaced' or 'dropped'.
+    ``rows_retained`` counts its rows in storage after a clean-up with a week's retention, and
+    ``rows_left`` after one with none, which leaves only the current loads.
+    """
+    mirror, current = previous_mirror(spark, data_dir), read_archives(spark, data_dir, CURRENT)
+    draft_refresh(mirror, current)
+    refresh(mirror, current)
+    loads = cleanup.load_history(mirror).drop("unused_since")
+    for name, retention in {"rows_retained": timedelta(days=7), "rows_left": timedelta()}.items():
+        cleanup.clean_up(mirror, retention)
+        loads = stage(cleanup.with_stored_rows(mirror, loads, name))
+    return loads.drop("location")
 
 
 def union_sites_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from mirrorhouse import storage
 from mirrorhouse.functions.columns import is_true
-from mirrorhouse.functions.names import subfolder
+from mirrorhouse.functions.names import is_archive, subfolder
 from mirrorhouse.functions.times import run_stamp
+from mirrorhouse.operators.inference import infer_schemas
 from mirrorhouse.plans.exports.dialects import with_dialects
 from mirrorhouse.plans.exports.inventory import take_inventory
 from mirrorhouse.plans.mirror.store import Mirror, new_location, stored_entry
 from mirrorhouse.sinks.csv import write_many_csvs
+from mirrorhouse.sinks.typed_tables import write_blocks
 from mirrorhouse.sinks.versions import Version
 from mirrorhouse.sources.archives import DEFAULT_SITE, PAIR_KEY, list_archives
 from mirrorhouse.sources.records import UnpackedArchives, unpack_archives
@@ -33,8 +35,7 @@ def build_from_folder(
     spark: SparkSession, folders: str | Mapping[str, str], root: str, detect_dialect: bool = False
 ) -> DataFrame:
     """``build`` the mirror at ``root`` from a folder of ZIP files, or from one folder per site."""
-    archives = list_archives(spark, folders)
-    return build(Mirror(spark, root), with_dialects(archives) if detect_dialect else archives)
+    return build(Mirror(spark, root), list_archives(spark, folders), detect_dialect)
 
 
 def refresh_from_folder(
@@ -44,19 +45,16 @@ def refresh_from_folder(
 
     Sites without a folder are left as they are.
     """
-    archives = list_archives(spark, folders)
-    if detect_dialect:
-        archives = with_dialects(archives)
     sites = list(folders) if isinstance(folders, Mapping) else [DEFAULT_SITE]
-    return refresh(Mirror(spark, root), archives, sites)
+    return refresh(Mirror(spark, root), list_archives(spark, folders), sites, detect_dialect)
 
 
-def build(mirror: Mirror, archives: DataFrame) -> DataFrame:
+def build(mirror: Mirror, archives: DataFrame, detect_dialect: bool = False) -> DataFrame:
     """Load every archive, changed or not, and leave all other tables alone.
 
     Gives each archive's ``status`` and, if that is 'loaded', its table's size and columns.
     """
-    version = draft_refresh(mirror, archives, sites=[], rebuild=True)
+    version = draft_refresh(mirror, archives, sites=[], rebuild=True, detect_dialect=detect_dialect)
     mirror.manifest.publish(version)
     loaded = F.when(_is_load(), F.col("stored"))
     return _outcome(mirror, version).select(
@@ -67,13 +65,19 @@ def build(mirror: Mirror, archives: DataFrame) -> DataFrame:
     )
 
 
-def refresh(mirror: Mirror, archives: DataFrame, sites: Collection[str] | None = None) -> DataFrame:
+def refresh(
+    mirror: Mirror,
+    archives: DataFrame,
+    sites: Collection[str] | None = None,
+    detect_dialect: bool = False,
+) -> DataFrame:
     """Load new and changed archives, reload lost tables, and drop the tables of removed archives.
 
     Archives count as removed only in ``sites``, by default in all. Gives each archive's
-    ``action`` with ``old_rows``, ``new_rows`` and, for a load, the ``row_change``.
+    ``action`` with ``old_rows``, ``new_rows`` and, for a load, the ``row_change``. With
+    ``detect_dialect``, the archives that are loaded may have any delimiter, quote or no header.
     """
-    version = draft_refresh(mirror, archives, sites)
+    version = draft_refresh(mirror, archives, sites, detect_dialect=detect_dialect)
     mirror.manifest.publish(version)
     return _outcome(mirror, version).select(
         *PAIR_KEY,
@@ -87,13 +91,20 @@ def refresh(mirror: Mirror, archives: DataFrame, sites: Collection[str] | None =
 
 @scratch_space()
 def draft_refresh(
-    mirror: Mirror, archives: DataFrame, sites: Collection[str] | None = None, rebuild: bool = False
+    mirror: Mirror,
+    archives: DataFrame,
+    sites: Collection[str] | None = None,
+    rebuild: bool = False,
+    detect_dialect: bool = False,
 ) -> Version:
     """Write a refresh's tables and manifest. Nothing changes for readers until it is published."""
     number = mirror.manifest.next_number()
     plan = stage(_plan(mirror, archives, sites, rebuild))
     wanted = plan.where(_is_load()).select(*PAIR_KEY, "table_name", F.col("seen_md5").alias("md5"))
-    unpacked = unpack_for_loading(archives.join(wanted, PAIR_KEY))
+    if number > 0 and wanted.isEmpty():
+        return mirror.manifest.draft(plan, number)
+    chosen = archives.join(wanted, PAIR_KEY)
+    unpacked = unpack_for_loading(with_dialects(chosen) if detect_dialect else chosen)
 
     loaded = load_tables(mirror, unpacked)
     outcomes = loaded.select(*PAIR_KEY, stored_entry(loaded.columns).alias("fresh")).unionByName(
@@ -124,7 +135,9 @@ def load_tables(
     placed = (unpacked.readable if files is None else files).withColumn(
         "location", new_location(F.col("site"), F.col("file_name"))
     )
-    return mirror.store_files(placed, unpacked.well_formed(files))
+    tables = infer_schemas(placed, unpacked.well_formed(files))
+    fields = unpacked.well_formed_fields()
+    return write_blocks(tables, unpacked.blocks, fields, mirror.root, mirror.part_size)
 
 
 def _plan(
@@ -135,7 +148,7 @@ def _plan(
     found = take_inventory(archives).select(*PAIR_KEY, facts)
     in_scope = F.lit(True) if sites is None else F.col("site").isin(*sites)
     action = (
-        F.when(F.isnull("found"), F.when(in_scope & F.isnotnull("file_name"), "removed"))
+        F.when(F.isnull("found"), F.when(in_scope & is_archive(F.col("file_name")), "removed"))
         .when(~F.col("found.name_ok"), "bad_name")
         .when(F.isnull("table_name"), "new")
         .when(F.col("found.md5") != F.coalesce("stored.md5", "seen_md5"), "changed")
@@ -161,22 +174,27 @@ def _outcome(mirror: Mirror, version: Version) -> DataFrame:
     return mirror.manifest.read_versions(version).where("action IS NOT NULL")
 
 
-def report_row_counts(mirror: Mirror, folder: str, stamp: str | None = None) -> DataFrame:
+def report_row_counts(
+    mirror: Mirror, folder: str, stamp: str | None = None, sites: DataFrame | None = None
+) -> DataFrame:
     """Write ``{folder}/{site}/row_counts_{stamp}.csv`` from the saved counts, scanning no table.
 
-    Gives each table's ``row_count`` and whether the last run ``reloaded`` it.
+    Every site of the mirror and of ``sites`` gets a file, if only with the header. Gives each table's
+    ``row_count`` and whether the last run ``reloaded`` it.
     """
-    counts = (
-        mirror.manifest.read()
-        .where("stored IS NOT NULL")
-        .select("site", "table_name", "stored.row_count", is_true(_is_load()).alias("reloaded"))
+    entries = mirror.manifest.read()
+    counts = entries.where("stored IS NOT NULL").select(
+        "site", "table_name", "stored.row_count", is_true(_is_load()).alias("reloaded")
     )
-    lines = counts.select(
+    if sites is not None:
+        entries = entries.unionByName(sites.select("site").distinct(), allowMissingColumns=True)
+    fields = F.array("table_name", F.col("stored.row_count").cast("string"))
+    lines = entries.select(
         subfolder(storage.qualify(mirror.spark, folder), "site").alias("folder"),
         F.lit(f"row_counts_{stamp or run_stamp()}.csv").alias("name"),
         F.lit(["Table", "Row_Count"]).alias("header"),
         F.col("table_name").alias("position"),
-        F.array("table_name", F.col("row_count").cast("string")).alias("fields"),
+        F.when(F.isnotnull("stored"), fields).alias("fields"),
     )
     write_many_csvs(lines)
     return counts

@@ -6,31 +6,34 @@
     {root}/manifest/
 
 Every load writes a new folder, and publishing a manifest switches all tables at once. Readers
-therefore see each table wholly old or wholly new. Dropping a table takes it off the manifest; no
-folder is ever deleted, and ``Mirror.superseded`` lists those that are no longer needed.
+therefore see each table wholly old or wholly new. Dropping a table takes it off the manifest. Its
+folder stays for readers that still use it, until ``cleanup`` finds that it has expired.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirrorhouse import storage
 from mirrorhouse.functions.columns import quoted
 from mirrorhouse.functions.names import table_name, to_folder_name
-from mirrorhouse.operators.inference import infer_schemas
 from mirrorhouse.session import prepare
-from mirrorhouse.sinks.typed_tables import PART_TEXT_SIZE, count_stored_rows, write_tables
+from mirrorhouse.sinks.typed_tables import PART_TEXT_SIZE, count_stored_rows, measure_folder
 from mirrorhouse.sinks.versions import VersionedTable
 from mirrorhouse.sources.archives import DEFAULT_SITE
 from mirrorhouse.tasks import expand_rows
 
+# Starts the name of every table folder that this run of the program writes.
+RUN_ID = uuid.uuid4().hex[:16]
+
 # A stored table, and the archive whose rows it holds.
 _STORED_FIELDS = {
     "location": "string",
     "part_count": "bigint",
+    "byte_count": "bigint",
     "row_count": "bigint",
     "column_names": "array<string>",
     "column_types": "array<string>",
@@ -61,7 +64,7 @@ def stored_entry(columns: Sequence[str]) -> Column:
 def new_location(site: Column, name: Column) -> Column:
     """An unused folder, relative to the mirror, for the table of a file or table ``name``."""
     readable = F.substring(table_name(name), 1, 100)
-    template = f"tables/site=%s/%s/{uuid.uuid4().hex[:12]}-%s"
+    template = f"tables/site=%s/%s/{RUN_ID}{uuid.uuid4().hex[:12]}-%s"
     return F.format_string(template, to_folder_name(site), to_folder_name(readable), F.md5(name))
 
 
@@ -86,8 +89,9 @@ class Mirror:
     def verified_entries(self, recount: bool = False) -> DataFrame:
         """``entries`` checked against storage, on executors.
 
-        ``stored`` becomes null if a table lost any part, and ``saved_rows`` keeps its last count.
-        Rows are counted from the files where no count was saved, or everywhere with ``recount``.
+        ``stored`` becomes null if a table's files are no longer as many and as large as written,
+        and ``saved_rows`` keeps its last count. Rows are counted from the files where no count was
+        saved, or everywhere with ``recount``.
         """
         entries = self.entries()
         if not self.manifest.versions():
@@ -97,6 +101,7 @@ class Mirror:
             partial(_verify, root=self.root, recount=recount),
             keep=ENTRY_COLUMNS[:-1],
             schema=f"stored {_STORED_TYPE}, saved_rows bigint",
+            batch_rows=1024,
         )
 
     def table(self, name: str, site: str = DEFAULT_SITE) -> DataFrame:
@@ -117,13 +122,6 @@ class Mirror:
         for name in filter(None, self.table_names(site)):
             self.table(name, site).createOrReplaceTempView(quoted(name))
 
-    def store_files(self, files: DataFrame, records: DataFrame) -> DataFrame:
-        """Infer the types of CSV ``files`` and write each to its ``location``, as yet unpublished.
-
-        The arguments are those of ``infer_schemas``; the result is that of ``write_tables``.
-        """
-        return write_tables(infer_schemas(files, records), records, self.root, self.part_size)
-
     def replace_table(self, rows: DataFrame, name: str, site: str = DEFAULT_SITE) -> None:
         """Store any DataFrame as a table. Refreshes keep it unless an archive takes its name."""
         location = self.spark.range(1).select(new_location(F.lit(site), F.lit(name))).first()[0]
@@ -134,7 +132,7 @@ class Mirror:
             F.lit(site).alias("site"),
             F.lit(name).alias("table_name"),
             F.lit(location).alias("location"),
-            F.lit(len(storage.list_parts(folder))).cast("bigint").alias("part_count"),
+            *(F.lit(n).cast("bigint").alias(fact) for fact, n in measure_folder(folder).items()),
             F.count("*").alias("row_count"),
             F.lit(rows.columns).alias("column_names"),
             F.lit(types).alias("column_types"),
@@ -149,12 +147,20 @@ class Mirror:
         kept = self.entries().join(added, list(key), "left_anti")
         self.manifest.replace(kept.unionByName(added, allowMissingColumns=True))
 
-    def superseded(self) -> DataFrame:
-        """The ``path`` of each table folder that was current once and can now be cleaned up."""
-        history = self.manifest.read_versions(*self.manifest.versions())
-        former = history.where("stored IS NOT NULL").select("stored.location")
-        unused = former.subtract(self.tables().select("location"))
-        return unused.select(F.concat_ws("/", F.lit(self.root), "location").alias("path"))
+    def publish_files(self, tables: DataFrame) -> None:
+        """Make written ``tables`` current, each in place of the table of its ``file_name``.
+
+        A file keeps the table name that it has. A new file whose name would be empty, or be taken
+        by another table too, gets a hash of the file name appended.
+        """
+        key = ["site", "file_name"]
+        held = self.entries().selectExpr(*key, "table_name AS held_name")
+        wanted = F.coalesce("held_name", table_name(F.col("file_name")))
+        is_free = (F.count("*").over(Window.partitionBy("site", wanted)) == 1) & (wanted != "")
+        distinct = F.format_string("%s_%.8s", wanted, F.md5("file_name"))
+        name = F.coalesce("held_name", F.when(is_free, wanted), distinct).alias("table_name")
+        names = held.join(tables.select(key), key, "full").select(*key, name)
+        self.publish_tables(tables.drop("table_name").join(names, key), key)
 
 
 def _verify(entry: dict, root: str, recount: bool) -> Iterator[dict]:
@@ -162,10 +168,10 @@ def _verify(entry: dict, root: str, recount: bool) -> Iterator[dict]:
     if stored is None:
         yield {}
         return
-    parts = storage.list_parts(f"{root}/{stored['location']}")
-    if len(parts) != stored["part_count"]:
+    folder = f"{root}/{stored['location']}"
+    if any(stored[fact] not in (found, None) for fact, found in measure_folder(folder).items()):
         yield {"saved_rows": stored["row_count"]}
         return
     if recount or stored["row_count"] is None:
-        stored["row_count"] = count_stored_rows(parts)
+        stored["row_count"] = count_stored_rows(storage.list_parts(folder))
     yield {"stored": stored, "saved_rows": stored["row_count"]}

@@ -4,21 +4,18 @@ Each site's tables were typed from its own export, so they may lack a column or
 type. Such sites are named and left out; they don't stop the rest.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.columns import each_of
 from mirrorhouse.functions.fields import lower_names, place_of
-from mirrorhouse.functions.names import from_folder_name
-from mirrorhouse.functions.types import spark_type
 from mirrorhouse.plans.mirror.store import Mirror
 from mirrorhouse.plans.reports import courses
-from mirrorhouse.workspace import checkpoint
+from mirrorhouse.sinks.typed_tables import read_tables
+from mirrorhouse.workspace import stage
 
 Needs = Mapping[str, Mapping[str, str]]
 
@@ -82,27 +79,27 @@ def posts_by_site(mirror: Mirror) -> SiteReport:
 def read_across_sites(mirror: Mirror, needs: Needs) -> tuple[list[DataFrame], DataFrame]:
     """The needed tables, with a ``site`` column, of the sites that have all of them in order.
 
-    Also gives the problems of the other sites.
+    Also gives the problems of the other sites. The manifest stays a DataFrame throughout: executors
+    list and read the tables' parts, so the number of sites is not limited by one machine.
     """
-    checked = checkpoint(check_tables(mirror, needs))
-    problems = checked.where("problem IS NOT NULL").select("site", "table_name", "problem")
-
-    # A scan is planned from its list of folders. Tables with equal stored types share one scan.
-    folders = defaultdict(lambda: defaultdict(list))
-    usable = checked.join(problems, "site", "left_anti")
-    for name, types, location in usable.select("table_name", "types", "location").collect():
-        folders[name][tuple(types)].append(f"{mirror.root}/{location}")
-    return [_scan(mirror, columns, folders[name]) for name, columns in needs.items()], problems
+    in_order = F.count("problem").over(Window.partitionBy("site")) == 0
+    checked = stage(check_tables(mirror, needs).withColumn("usable", in_order))
+    usable = checked.where("usable").select("site", "table_name", "location", "places")
+    tables = [
+        read_tables(usable.where(F.col("table_name") == name), mirror.root, columns)
+        for name, columns in needs.items()
+    ]
+    return tables, checked.where("problem IS NOT NULL").select("site", "table_name", "problem")
 
 
 def check_tables(mirror: Mirror, needs: Needs) -> DataFrame:
-    """Per site and needed table: its ``location``, the stored ``types`` and any ``problem``."""
+    """Per site and needed table: its ``location``, the columns' ``places`` and any ``problem``."""
     needed_columns = [
         {"table_name": F.lit(table), "no": F.lit(number), "name": F.lit(name), "kind": F.lit(kind)}
         for table, columns in needs.items()
         for number, (name, kind) in enumerate(columns.items())
     ]
-    types = F.sort_array(F.collect_list(F.struct("no", "found")))["found"]
+    places = F.sort_array(F.collect_list(F.struct("no", "place")))["place"]
     problems = F.array_join(F.sort_array(F.collect_set(_column_problem())), "; ")
     sites = mirror.manifest.read().select("site").distinct()
     return (
@@ -111,7 +108,7 @@ def check_tables(mirror: Mirror, needs: Needs) -> DataFrame:
         .withColumn("place", place_of(F.col("name"), lower_names(F.col("column_names"))))
         .withColumn("found", F.get("column_types", "place"))
         .groupBy("site", "table_name", "location")
-        .agg(types.alias("types"), F.nullif(problems, F.lit("")).alias("problem"))
+        .agg(places.alias("places"), F.nullif(problems, F.lit("")).alias("problem"))
     )
 
 
@@ -125,17 +122,3 @@ def _column_problem() -> Column:
         .when(F.col("place") < 0, F.format_string("no column %s", "name"))
         .when(~fits, F.format_string("%s is %s, not %s", "name", found, kind))
     )
-
-
-def _scan(
-    mirror: Mirror, columns: Mapping[str, str], folders: Mapping[tuple[str, ...], list[str]]
-) -> DataFrame:
-    scans = []
-    for types, paths in (folders or {tuple(columns.values()): []}).items():
-        stored = [f"{name} {spark_type(kind)}" for name, kind in zip(columns, types)]
-        reader = mirror.spark.read.schema(", ".join([*stored, "site string"]))
-        if paths:
-            reader = reader.option("basePath", f"{mirror.root}/tables")
-        wanted = [F.col(name).cast(spark_type(kind)) for name, kind in columns.items()]
-        scans.append(reader.parquet(*paths).select("site", *wanted))
-    return reduce(DataFrame.union, scans).withColumn("site", from_folder_name(F.col("site")))

@@ -1,25 +1,30 @@
 """Storing many typed Parquet tables, each with its own schema, in one Spark job.
 
 Spark's writer takes one schema per job, which would mean a job for every table of every site.
-Here Spark groups the records into parts of bounded size, and Arrow writes each part. A part's name
-and rows depend only on the input, so a retried task writes the same file again.
+Here Spark cuts the records into parts of bounded size, and Arrow writes each part. A part's name
+and rows depend only on its task's input, so a retried task writes the same file again.
+
+A type can lose how a value was written: ``101.10`` is stored as 101.1. Beside each part, a file that
+Spark's reader skips keeps the spelling of such values, for readers that want a column as text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mirrorhouse import storage
 from mirrorhouse.functions.columns import each_below
+from mirrorhouse.functions.types import spark_type
 from mirrorhouse.session import task_count
 from mirrorhouse.tasks import expand_rows
-from mirrorhouse.workspace import ship_package
+from mirrorhouse.workspace import ship_package, stage
 
 PART_TEXT_SIZE = 64 << 20
 
@@ -32,31 +37,47 @@ _ARROW_TYPES = {
     "string": pa.string(),
 }
 _TYPE_NAMES = {arrow_type: name for name, arrow_type in _ARROW_TYPES.items()}
+_PART_TOTALS = ("part_count", "byte_count", "row_count")
+_PART, _SPELLINGS = "part-", "_spellings-"
+
+
+def write_blocks(
+    tables: DataFrame, blocks: DataFrame, fields: Column, root: str, part_size: int = PART_TEXT_SIZE
+) -> DataFrame:
+    """Write each table to ``{root}/{location}`` from blocks of records, when the result is computed.
+
+    ``tables`` has ``file_id``, a new ``location``, ``text_size``, ``header`` and ``column_types``.
+    ``blocks`` has ``file_id``, ``block_no`` and ``text_offset``, and ``fields`` gives the fields of a
+    block's records. Blocks are written by the task that reads them; they move, whole, only if the
+    tables' schemas are too many to broadcast. The result is ``tables`` with the ``part_count``,
+    ``byte_count``, ``row_count``, ``column_names`` and ``column_types`` read back from the files.
+    """
+    specs = stage(_part_specs(tables, part_size))
+    placed = blocks.withColumn("part_no", F.expr(f"text_offset div {part_size}"))
+    ordered = placed.join(specs, ["file_id", "part_no"]).sortWithinPartitions("file_id", "block_no")
+    result = specs.schema["table"].dataType
+    arrow_result = to_arrow_schema(result)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, run in groupby(rows, key=lambda row: (row["file_id"], row["part_no"])):
+            first, *_ = run = list(run)
+            table, records = first["table"].as_py(), [row["records"].values for row in run]
+            found = _write_part(root, table, first["block_no"].as_py(), pa.chunked_array(records))
+            yield pa.RecordBatch.from_pylist([table | found], arrow_result)
+
+    content = ordered.select("file_id", "part_no", "block_no", "table", fields.alias("records"))
+    return _total_parts(content.mapInArrow(write, result))
 
 
 def write_tables(
     tables: DataFrame, records: DataFrame, root: str, part_size: int = PART_TEXT_SIZE
 ) -> DataFrame:
-    """Write each table to ``{root}/{location}`` when the result is computed.
+    """Like ``write_blocks``, for scattered records that first have to be gathered into parts.
 
-    ``tables`` has ``file_id``, a new ``location``, ``text_size``, ``header`` and ``column_types``.
-    ``records`` has ``file_id``, ``text_offset``, ``record_no`` and ``fields``. The result is
-    ``tables`` with a ``part_count``, and with the ``row_count``, ``column_names`` and
-    ``column_types`` that were read back from the files.
+    ``records`` has ``file_id``, ``text_offset``, ``record_no`` and ``fields``.
     """
-    ship_package(tables.sparkSession)
-    parts = tables.withColumns(
-        {
-            "part_count": F.expr(f"text_size div {part_size} + 1"),
-            "row_count": F.lit(None).cast("bigint"),
-            "column_names": F.lit(None).cast("array<string>"),
-        }
-    )
-    specs = parts.select(
-        F.struct(*parts.columns).alias("table"),
-        F.col("file_id").alias("table_id"),
-        each_below(F.col("part_count")).alias("part_no"),
-    )
+    specs = _part_specs(tables, part_size).withColumnRenamed("file_id", "table_id")
     rows = records.selectExpr(
         "file_id AS target_id",
         f"text_offset div {part_size} AS target_part",
@@ -64,17 +85,31 @@ def write_tables(
         "record_no",
         "fields",
     )
-    result = parts.schema.toNullable()
+    result = specs.schema["table"].dataType.toNullable()
     arrow_result = to_arrow_schema(result)
 
     def write(spec: pa.Table, content: pa.Table) -> pa.Table:
         [part] = spec.to_pylist()
-        found = _write_part(root, part["table"], part["part_no"], content)
+        ordered = content.sort_by([("text_offset", "ascending"), ("record_no", "ascending")])
+        found = _write_part(root, part["table"], part["part_no"], ordered["fields"])
         return pa.Table.from_pylist([part["table"] | found], arrow_result)
 
     groups = specs.groupBy("table_id", "part_no").cogroup(rows.groupBy("target_id", "target_part"))
-    written = groups.applyInArrow(write, result).groupBy(parts.drop("row_count").columns)
-    return written.agg(F.sum("row_count").alias("row_count"))
+    return _total_parts(groups.applyInArrow(write, result))
+
+
+def _part_specs(tables: DataFrame, part_size: int) -> DataFrame:
+    """Per ``file_id`` and ``part_no``: the ``table``, with room for what writing it will show."""
+    ship_package(tables.sparkSession)
+    unknown = {name: F.lit(None).cast("bigint") for name in _PART_TOTALS}
+    parts = tables.withColumns(unknown | {"column_names": F.lit(None).cast("array<string>")})
+    part_no = each_below(F.expr(f"text_size div {part_size} + 1")).alias("part_no")
+    return parts.select("file_id", part_no, F.struct(*parts.columns).alias("table"))
+
+
+def _total_parts(parts: DataFrame) -> DataFrame:
+    tables = parts.groupBy(parts.drop(*_PART_TOTALS).columns)
+    return tables.agg(*(F.sum(name).alias(name) for name in _PART_TOTALS))
 
 
 def distinct_names(header: Sequence[str]) -> list[str]:
@@ -92,44 +127,56 @@ def distinct_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def part_path(root: str, location: str, part_no: int) -> str:
-    """Where one part of a table is stored."""
-    return f"{root}/{location}/part-{part_no:07d}.parquet"
-
-
-def _write_part(root: str, table: dict, part_no: int, content: pa.Table) -> dict:
-    order = [("text_offset", "ascending"), ("record_no", "ascending")]
-    fields = content.sort_by(order)["fields"]
+def _write_part(root: str, table: dict, number: int, fields: pa.ChunkedArray) -> dict:
     header = table["header"]
-    columns = [
-        _convert(pc.list_element(fields, place), type_name)
-        for place, type_name in enumerate(table["column_types"])
-    ]
+    texts = [_empty_as_null(pc.list_element(fields, place)) for place in range(len(header))]
+    columns = list(map(_convert, texts, table["column_types"]))
     schema = pa.schema(
         pa.field(name, column.type, metadata={"header": spelled})
         for name, spelled, column in zip(distinct_names(header), header, columns)
     )
-    path = part_path(root, table["location"], part_no)
-    with storage.write_file(path) as target:
-        pq.write_table(pa.table(columns, schema=schema), target)
+    files = {_PART: pa.table(columns, schema=schema)}
+    spellings = {
+        name: lost
+        for name, text, column in zip(schema.names, texts, columns)
+        if column.type != pa.string() and (lost := _lost_spellings(text, column)).null_count < len(lost)
+    }
+    if spellings:
+        files[_SPELLINGS] = pa.table(spellings)
 
-    with storage.open_file(path) as source:
+    paths = {kind: f"{root}/{table['location']}/{kind}{number:07d}.parquet" for kind in files}
+    byte_count = 0
+    for kind, content in files.items():
+        with storage.write_file(paths[kind]) as target:
+            pq.write_table(content, target)
+            byte_count += target.tell()
+
+    with storage.open_file(paths[_PART]) as source:
         stored = pq.ParquetFile(source)
-        row_count, fields = stored.metadata.num_rows, stored.schema_arrow
+        row_count, stored_fields = stored.metadata.num_rows, stored.schema_arrow
     return {
+        "part_count": 1,
+        "byte_count": byte_count,
         "row_count": row_count,
-        "column_names": [_header_name(field) for field in fields],
-        "column_types": [_TYPE_NAMES[field.type] for field in fields],
+        "column_names": [_header_name(field) for field in stored_fields],
+        "column_types": [_TYPE_NAMES[field.type] for field in stored_fields],
     }
 
 
+def _empty_as_null(texts: pa.ChunkedArray) -> pa.ChunkedArray:
+    return pc.if_else(pc.equal(texts, ""), None, texts)
+
+
+def _lost_spellings(texts: pa.ChunkedArray, typed: pa.ChunkedArray) -> pa.ChunkedArray:
+    return pc.if_else(pc.equal(typed.cast(pa.string()), texts), None, texts)
+
+
 def _header_name(field: pa.Field) -> str:
     return field.metadata[b"header"].decode()
 
 
-def _convert(texts: pa.ChunkedArray, type_name: str) -> pa.ChunkedArray:
-    """Text that is known to fit a type, as that type; empty fields become null."""
-    values = pc.if_else(pc.equal(texts, ""), None, texts)
+def _convert(values: pa.ChunkedArray, type_name: str) -> pa.ChunkedArray:
+    """Text that is known to fit a type, as that type."""
     if type_name == "timestamp":
         values = _zoned_microseconds(values).cast(pa.timestamp("us", "UTC"))
     return values.cast(_ARROW_TYPES[type_name])
@@ -151,6 +198,15 @@ def _zoned_microseconds(times: pa.ChunkedArray) -> pa.ChunkedArray:
     )
 
 
+def measure_folder(folder: str) -> dict[str, int]:
+    """The ``part_count`` and ``byte_count`` of a table as it is in storage now, from one listing."""
+    sizes = {entry.base_name: entry.size for entry in storage.list_files(folder)}
+    return {
+        "part_count": sum(name.startswith(_PART) for name in sizes),
+        "byte_count": sum(n for name, n in sizes.items() if name.startswith((_PART, _SPELLINGS))),
+    }
+
+
 def count_stored_rows(paths: Sequence[str]) -> int:
     """The rows in some Parquet files, from their footers."""
     total = 0
@@ -160,16 +216,64 @@ def count_stored_rows(paths: Sequence[str]) -> int:
     return total
 
 
+def _stored_parts(tables: DataFrame, root: str) -> DataFrame:
+    """Each row of ``tables`` with the ``path`` of each part, listed and spread by executors."""
+
+    def parts(table: dict) -> list[dict]:
+        return [{"path": path} for path in storage.list_parts(f"{root}/{table['location']}")]
+
+    listed = expand_rows(tables, parts, tables.columns, "path string", batch_rows=1024)
+    return listed.repartition(task_count(tables.sparkSession))
+
+
+def read_tables(tables: DataFrame, root: str, columns: Mapping[str, str]) -> DataFrame:
+    """The rows of any number of stored tables: their ``site``, and ``columns`` of the given types.
+
+    ``tables`` has a ``site``, a ``location`` and the ``places`` of those columns there. Tables may
+    differ in their other columns and stored types. A column read as text has its source's spelling.
+    """
+    fields = (f"{name} {spark_type(kind)}" for name, kind in columns.items())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            rows = _read_part(part["path"], part["places"], columns)
+            yield from rows.add_column(0, "site", pa.repeat(part["site"], len(rows))).to_batches()
+
+    return _stored_parts(tables, root).mapInArrow(read, ", ".join(["site string", *fields]))
+
+
+def _read_part(path: str, places: Sequence[int], columns: Mapping[str, str]) -> pa.Table:
+    with storage.open_file(path) as source:
+        part = pq.ParquetFile(source)
+        names = [part.schema_arrow.names[place] for place in places]
+        stored = part.read(names, use_threads=False)
+    spellings = pa.table({})
+    respelled = [
+        name
+        for name, kind in zip(names, columns.values())
+        if kind == "string" and stored[name].type != pa.string()
+    ]
+    beside = f"/{_SPELLINGS}".join(path.rsplit(f"/{_PART}", 1))
+    if respelled and storage.exists(beside):
+        with storage.open_file(beside) as source:
+            spellings = pq.ParquetFile(source).read(respelled, use_threads=False)
+
+    def as_type(name: str, kind: str) -> pa.ChunkedArray:
+        values = stored[name].cast(_ARROW_TYPES[kind], safe=False)
+        return pc.coalesce(spellings[name], values) if name in spellings.column_names else values
+
+    return pa.table(list(map(as_type, names, columns.values())), list(columns))
+
+
 def describe_columns(tables: DataFrame, root: str, distinct: bool = False) -> DataFrame:
     """Read back the tables that ``write_tables`` described, one row per ``location`` and column.
 
     Gives ``column_no``, ``column_name``, ``column_type``, ``row_count``, ``null_count`` and, on
     request, the exact ``distinct_count`` of the typed values.
     """
-    parts = tables.select("location", each_below(F.col("part_count")).alias("part_no"))
     found = expand_rows(
-        parts.repartition(task_count(tables.sparkSession)),
-        partial(_read_columns, root=root, distinct=distinct),
+        _stored_parts(tables.select("location"), root),
+        partial(_read_columns, distinct=distinct),
         keep=["location"],
         schema="column_no bigint, column_name string, column_type string, row_count bigint,"
         " null_count bigint, distinct_values array<string>",
@@ -183,8 +287,8 @@ def describe_columns(tables: DataFrame, root: str, distinct: bool = False) -> Da
     return by_value.groupBy(column).agg(*totals, F.count("value").alias("distinct_count"))
 
 
-def _read_columns(part: dict, root: str, distinct: bool) -> Iterator[dict]:
-    with storage.open_file(part_path(root, part["location"], part["part_no"])) as source:
+def _read_columns(part: dict, distinct: bool) -> Iterator[dict]:
+    with storage.open_file(part["path"]) as source:
         stored = pq.ParquetFile(source).read(use_threads=False)
     for column_no, (field, values) in enumerate(zip(stored.schema, stored.columns), start=1):
         column = {

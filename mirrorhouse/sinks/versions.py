@@ -6,17 +6,21 @@ has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirrorhouse import storage
+from mirrorhouse.functions.columns import quoted
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
+KEY_BUCKETS = 4096
+
 
 @dataclass(frozen=True, order=True)
 class Version:
@@ -41,9 +45,16 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        names = [entry.base_name for entry in storage.list_files(f"{self.root}/published")]
-        parts = [name.split("-") for name in names if name[0].isdigit()]
-        return sorted(Version(int(number), kind, attempt) for number, kind, attempt in parts)
+        return sorted(self.published_at())
+
+    def published_at(self) -> dict[Version, datetime]:
+        """When each version came into force."""
+        found = {}
+        for marker in storage.list_files(f"{self.root}/published"):
+            if marker.base_name[0].isdigit():
+                number, kind, attempt = marker.base_name.split("-")
+                found[Version(int(number), kind, attempt)] = marker.mtime
+        return found
 
     def next_number(self) -> int:
         """The number of the next version; the first is 0."""
@@ -81,13 +92,14 @@ class KeyedTable:
     """A table of upserts and deletes by key, whose cost follows the change and not the table.
 
     Reads merge the changes since the last snapshot. Every ``max_changes`` writes, the merged rows
-    become a new snapshot.
+    become a new snapshot. Files are sorted by a bucket of the first key column, so a ``lookup`` of
+    few keys skips most of their pages.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, schema: str, key: Sequence[str], max_changes: int = 16
     ):
-        self._log = VersionedTable(spark, root, f"{schema}, deleted boolean")
+        self._log = VersionedTable(spark, root, f"{schema}, deleted boolean, key_bucket int")
         self.key = list(key)
         self.max_changes = max_changes
 
@@ -97,20 +109,33 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
+        return self._merge(lambda rows: rows)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match ``keys``, which has the first key column or more of them.
+
+        Rows are narrowed before their versions are merged. If ``keys`` is staged and small, Spark
+        broadcasts it, and only the matching rows are shuffled.
+        """
+        buckets = [str(bucket) for [bucket] in keys.select(self._bucket()).distinct().collect()]
+        in_buckets = f"key_bucket IN ({', '.join(buckets) or 'NULL'}) OR key_bucket IS NULL"
+        return self._merge(lambda rows: rows.where(in_buckets).join(keys, keys.columns, "left_semi"))
+
+    def _merge(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         live = self._live_versions()
         if len(live) <= 1:
-            rows = self._log.read_versions(*live)
+            rows = narrow(self._log.read_versions(*live))
         else:
             numbered = [
                 self._log.read_versions(version).withColumn("version", F.lit(place))
                 for place, version in enumerate(live)
             ]
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("version"))
-            ranked = reduce(DataFrame.union, numbered).withColumn(
+            ranked = narrow(reduce(DataFrame.union, numbered)).withColumn(
                 "version", F.row_number().over(newest_first)
             )
             rows = ranked.where("version = 1").drop("version")
-        return rows.where("deleted IS NOT TRUE").drop("deleted")
+        return rows.where("deleted IS NOT TRUE").drop("deleted", "key_bucket")
 
     def apply(self, changes: DataFrame, number: int | None = None) -> bool:
         """Upsert ``changes``, one row per key; rows with a true ``deleted`` column delete theirs.
@@ -122,11 +147,18 @@ class KeyedTable:
         number = expected if number is None else number
         if number < expected:
             return False
-        self._log.publish(self._log.draft(changes, number, CHANGES))
+        self._write(changes, number, CHANGES)
         if len(self._live_versions()) > self.max_changes:
-            self._log.publish(self._log.draft(self.read(), number, SNAPSHOT))
+            self._write(self.read(), number, SNAPSHOT)
         return True
 
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        bucketed = rows.withColumn("key_bucket", self._bucket()).sortWithinPartitions("key_bucket")
+        self._log.publish(self._log.draft(bucketed, number, kind))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(quoted(self.key[0])).cast("string")), F.lit(KEY_BUCKETS))
+
     def _live_versions(self) -> list[Version]:
         versions = self._log.versions()
         snapshots = [place for place, version in enumerate(versions) if version.kind == SNAPSHOT]

@@ -17,6 +17,7 @@ _OFFER_SCHEMA = (
     "extracts_link string, status string, created_at timestamp_ntz, download_link string"
 )
 _DATASET_COLUMNS = [*listings.SELECTION_KEY, "dataset_name", "extracts_link"]
+_POINTER_SCHEMA = "extracts_link string, listing_link string, item_no bigint"
 _SELECTION_SCHEMA = f"listing_link string, item_no bigint, dataset_name string, {_OFFER_SCHEMA}"
 _REJECTED_SCHEMA = "site string, folder string, file_name string, md5 string, status string"
 
@@ -25,21 +26,27 @@ def latest_full_extracts(responses: DataFrame, folder: str) -> StreamingJob:
     """Keep every data set's newest full extract in ``{folder}/table`` while responses arrive.
 
     A listing and the extracts that it points to may arrive in either order, any time apart, so
-    what each response offers is stored as well. A batch rewrites only the data sets it affects.
+    what each response offers is stored as well, and which data sets point to it. A batch looks up
+    and rewrites only the data sets that it affects.
     """
-    spark = responses.sparkSession
+    spark, key = responses.sparkSession, listings.SELECTION_KEY
     offers = KeyedTable(spark, f"{folder}/offers", _OFFER_SCHEMA, ["extracts_link"])
-    selection = KeyedTable(spark, f"{folder}/table", _SELECTION_SCHEMA, listings.SELECTION_KEY)
+    pointers = KeyedTable(spark, f"{folder}/pointers", _POINTER_SCHEMA, ["extracts_link", *key])
+    selection = KeyedTable(spark, f"{folder}/table", _SELECTION_SCHEMA, key)
 
+    @scratch_space()
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = listings.newest_full_extracts(batch).drop("fetched_at", "newer_extracts")
         offers.apply(arrived, batch_id)
-        links = batch.selectExpr("link AS extracts_link")
-        answered = selection.read().join(links, "extracts_link", "left_semi")
-        not_relisted = answered.join(links.toDF("listing_link"), "listing_link", "left_anti")
-        listed = listings.flatten_datasets(batch)
-        affected = listed.select(_DATASET_COLUMNS).union(not_relisted.select(_DATASET_COLUMNS))
-        selection.apply(listings.attach_extracts(affected, offers.read()), batch_id)
+        listed = listings.flatten_datasets(batch).select(_DATASET_COLUMNS)
+        pointers.apply(listed.select(pointers.key).dropna(), batch_id)
+
+        links = stage(batch.selectExpr("link AS extracts_link"))
+        waiting = pointers.lookup(links).join(links.toDF("listing_link"), "listing_link", "left_anti")
+        answered = selection.lookup(stage(waiting.select(key))).select(_DATASET_COLUMNS)
+        affected = stage(listed.union(answered))
+        offered = offers.lookup(affected.select("extracts_link"))
+        selection.apply(listings.attach_extracts(affected, offered), batch_id)
 
     def result() -> DataFrame:
         return selection.read().select(listings.SELECTION_COLUMNS)
@@ -72,7 +79,7 @@ def archive_loads(
         newer = stage(arrived.join(held, PAIR_KEY, "left").where("held IS NULL OR age > held"))
         if not newer.isEmpty():
             loaded = stage(load_tables(mirror, unpacked, newer.drop("age", "held")))
-            mirror.publish_tables(loaded.withColumn("seen_md5", F.col("md5")), key=PAIR_KEY)
+            mirror.publish_files(loaded.withColumn("seen_md5", F.col("md5")))
 
     def result() -> DataFrame:
         tables = mirror.verified_entries(recount=True).where("stored IS NOT NULL")

@@ -1,12 +1,17 @@
 """A mirror over several runs, from real folders. All archives are made up for the tests."""
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from mirrorhouse.plans.mirror.combine import ALL_SITES, combine_sites
+from mirrorhouse.plans.mirror import refresh as refresh_module
+from mirrorhouse.plans.mirror import store
+from mirrorhouse.plans.mirror.cleanup import clean_up, expired_folders
+from mirrorhouse.plans.mirror.combine import ALL_SITES, combine_sites, load_lines
 from mirrorhouse.plans.mirror.refresh import (
     build,
     draft_refresh,
@@ -16,7 +21,8 @@ from mirrorhouse.plans.mirror.refresh import (
 )
 from mirrorhouse.plans.mirror.store import Mirror
 from mirrorhouse.plans.reports.named import export_mirror_queries
-from mirrorhouse.plans.reports.sites import read_across_sites
+from mirrorhouse.plans.reports.sites import assignments_by_site, posts_by_site, read_across_sites
+from mirrorhouse.sources.tables import SCHEMAS
 from tests.support import values
 from tests.support.builders import archives_of, csv_text, csv_zip, folder_of, read_export, zip_of
 from tests.support.compare import assert_rows
@@ -34,7 +40,7 @@ def mirror(spark, tmp_path) -> Mirror:
 
 
 def table_files(mirror: Mirror) -> set[Path]:
-    return set(Path(mirror.root, "tables").rglob("*.parquet"))
+    return set(Path(mirror.root, "tables").rglob("part-*.parquet"))
 
 
 def test_a_mirror_follows_its_folder(spark, mirror, tmp_path):
@@ -61,7 +67,8 @@ def test_a_mirror_follows_its_folder(spark, mirror, tmp_path):
     run(("a", "no_csv", 5, None), ("b", "removed", None, None))
     run(("a", "no_csv", 5, None))
     assert mirror.table_names() == ["a"]
-    assert mirror.superseded().count() == 3
+    states = expired_folders(mirror, timedelta()).select("state")
+    assert_rows(states, [("replaced",), ("replaced",), ("dropped",)])
 
     report_row_counts(mirror, str(tmp_path / "counts"), "20250101_000000")
     report = tmp_path / "counts" / "default" / "row_counts_20250101_000000.csv"
@@ -152,3 +159,98 @@ def test_named_queries_stop_at_the_first_failure_and_keep_earlier_exports(spark,
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["first_1.csv"]
     assert read_export(tmp_path / "out" / "first_1.csv") == [["t"], ["03/10/2024 at 02:30"]]
     assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
+def test_a_truncated_part_is_loaded_again(spark, mirror):
+    archives = archives_of(spark, {"A.zip": numbers(3)})
+    refresh(mirror, archives)
+    table_files(mirror).pop().write_bytes(b"")
+    assert_rows(refresh(mirror, archives).select("action", "new_rows"), [("table_missing", 3)])
+
+
+def test_a_site_without_tables_gets_a_row_count_file(spark, mirror, tmp_path):
+    refresh(mirror, archives_of(spark, {"A.zip": b"cut"}))
+    other = spark.sql("SELECT 'bare' AS site")
+    assert report_row_counts(mirror, str(tmp_path / "out"), "1", other).isEmpty()
+    written = {path.parent.name: path.read_text() for path in tmp_path.glob("out/*/*")}
+    assert written == dict.fromkeys(["s", "bare"], "Table,Row_Count\n")
+
+
+def test_csv_files_with_clashing_names_stay_readable(spark, mirror):
+    def load(*names):
+        lines = [(2 * n + k, name, text) for n, name in enumerate(names) for k, text in enumerate(["v", name])]
+        load_lines(mirror, spark.createDataFrame(lines, SCHEMAS["csv_lines"]), "s")
+
+    load("A B.csv", "a-b.csv", "é.csv", "c.csv")
+    names = mirror.table_names("s")
+    load("a-b.csv")
+    refresh(mirror, archives_of(spark, {}))
+    assert mirror.table_names("s") == names and len(set(names)) == 4 and "c" in names
+    mirror.create_views("s")
+    assert {spark.table(name).first().v for name in names} == {"A B.csv", "a-b.csv", "é.csv", "c.csv"}
+
+
+def test_dialects_are_detected_only_for_what_a_refresh_loads(spark, mirror, monkeypatch):
+    examined = []
+
+    def note(archives):
+        examined.append([row.file_name for row in archives.collect()])
+        return archives
+
+    refresh(mirror, archives_of(spark, {"A.zip": numbers(1)}))
+    monkeypatch.setattr(refresh_module, "with_dialects", note)
+    for _ in range(2):
+        archives = archives_of(spark, {"A.zip": numbers(1), "B.zip": numbers(1)})
+        refresh(mirror, archives, detect_dialect=True)
+    assert examined == [["B.zip"]]
+
+
+def test_reports_over_hundreds_of_sites_keep_spellings_and_collect_nothing(spark, mirror, monkeypatch):
+    texts = {
+        "Organizational Units": "OrgUnitId,Code,Name\n1,101.10,TRUE\n2,20240101,\n3,12E3,false",
+        "Assignment Summary": "OrgUnitId,DropboxId,Name,PossibleScore\n1,1,2,5\n2,1,2.5,5\n3,1,-0,5",
+        "Assignment Submissions": (
+            "OrgUnitId,DropboxId,SubmitterId,Score,FeedbackIsRead,FeedbackReadDate,"
+            "LastSubmissionDate,CompletionDate\n1,1,7,1,,,2024-01-02,\n2,1,7,1,,,,\n3,1,7,1,,,,"
+        ),
+        "Discussion Topics": "OrgUnitId,TopicId,Name\n3,1,2024-01-02T03:04:05+01:00",
+        "Discussion Posts": "OrgUnitId,TopicId,PostId,UserId,Thread,DatePosted,IsReply,Score\n3,1,1,7,1.0,,,",
+    }
+    archives = archives_of(spark, {f"{name}.zip": csv_zip(text) for name, text in texts.items()})
+    sites = [str(number) for number in range(200)]
+    build(mirror, archives.withColumn("site", F.explode(F.lit(sites))))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(archives), "collect", None)
+        assignments, posts = assignments_by_site(mirror).rows, posts_by_site(mirror).rows
+
+    spelled = [("101.10", "TRUE", "2"), ("20240101", None, "2.5"), ("12E3", "false", "-0")]
+    assert_rows(
+        assignments.select("site", "coursecode", "coursename", "assignname"),
+        [(site, *names) for site in sites for names in spelled],
+    )
+    assert_rows(
+        posts.select("site", "coursecode", "topicname", "thread"),
+        [(site, "12E3", "2024-01-02T03:04:05+01:00", "1.0") for site in sites],
+    )
+
+
+def test_a_clean_up_deletes_only_expired_folders_of_this_run(spark, mirror, monkeypatch):
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(store, "RUN_ID", "0" * 16)
+        refresh(mirror, archives_of(spark, {"A.zip": numbers(1)}))
+    refresh(mirror, archives_of(spark, {"A.zip": numbers(2), "B.zip": numbers(2)}))
+    current = archives_of(spark, {"A.zip": numbers(3)})
+    draft_refresh(mirror, current)
+    refresh(mirror, current)
+    mirror.replace_table(spark.range(0, 4, 1, 1), "notes", "s")
+    foreign = Path(folder_of(Path(mirror.root, "tables/site=s/a/mine"), {"notes.txt": b""}))
+
+    assert clean_up(mirror, timedelta(hours=1)).isEmpty() and len(table_files(mirror)) == 6
+    assert_rows(
+        clean_up(mirror, timedelta()).select("state", "deleted"),
+        [("replaced", False), ("replaced", True), ("dropped", True), ("abandoned", True)],
+    )
+    assert clean_up(mirror, timedelta()).where("deleted").isEmpty()
+    assert len(table_files(mirror)) == 3 and foreign.exists()
+    assert [mirror.table(name, "s").count() for name in ("a", "notes")] == [3, 4]
+    assert_rows(refresh(mirror, current).select("action"), [("skipped",)])

@@ -1,6 +1,6 @@
 """The queries that load a mirror and report from it, against in-memory versions."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from mirrorhouse.plans.mirror import queries
 from mirrorhouse.plans.reports import queries as reports
@@ -8,6 +8,7 @@ from mirrorhouse.streaming.queries import stream_archive_loads
 from tests.support import values
 from tests.support.compare import assert_rows
 from tests.support.exports import archives, by_pair, loaded, readable, refreshed
+from tests.test_extract_queries import selection
 
 
 def test_build_mirror(spark, data_dir):
@@ -57,6 +58,40 @@ def test_mirror_row_count_report(spark, data_dir):
     assert_rows(queries.mirror_row_count_report(spark, data_dir), expected)
 
 
+def test_clean_up_mirror(spark, data_dir):
+    now, expected = by_pair(data_dir, "dhub_current"), []
+    reloaded = {row[:2] for row in second_refresh(data_dir) if row[-1] is not None}
+    for a in [*loaded(data_dir, "dhub_previous").values(), *map(now.get, reloaded)]:
+        is_replaced = a.folder == "dhub_previous" and a.pair in reloaded
+        state = "replaced" if is_replaced else "current" if a.pair in now else "dropped"
+        rows = len(a.well_formed)
+        expected.append((*a.key, a.table_name, state, rows, rows * (state == "current")))
+    assert_rows(queries.clean_up_mirror(spark, data_dir), expected)
+
+
+def test_download_then_refresh(spark, data_dir):
+    current = sorted(archives(data_dir, "dhub_current"), key=lambda a: a.file_name)
+    served = {(a.site, a.download_link): a for a in current if a.download_link}
+    links = {(chosen.site, chosen.link) for chosen in selection(data_dir)}
+    landed = {a.pair: a for link, a in served.items() if link in links}
+    before, first = by_pair(data_dir, "dhub_previous"), loaded(data_dir, "dhub_previous")
+    names, expected = Counter((a.site, a.table_name) for a in (before | landed).values()), []
+    for pair, a in (before | landed).items():
+        checks = {
+            "bad_name": not a.table_name or names[a.site, a.table_name] > 1,
+            a.status: a.status != "readable",
+            "new": pair not in before,
+            "changed": pair in before and before[pair].md5 != a.md5,
+            "table_missing": pair not in first,
+        }
+        action = next((action for action, applies in checks.items() if applies), "skipped")
+        old = len(first[pair].well_formed) if pair in first else None
+        new = len(a.well_formed) if action in ("new", "changed", "table_missing") else old
+        facts = pair in landed, a.counted_records, a.table_name
+        expected.append((*pair, *facts, action, old or 0, new))
+    assert_rows(queries.download_then_refresh(spark, data_dir), expected)
+
+
 def test_union_sites_by_name(spark, data_dir):
     tables = defaultdict(list)
     for archive in loaded(data_dir, "dhub_current").values():

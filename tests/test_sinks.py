@@ -10,7 +10,7 @@ from mirrorhouse.sinks.csv import export_csv, write_many_csvs
 from mirrorhouse.sinks.typed_tables import distinct_names
 from mirrorhouse.sinks.versions import KeyedTable, VersionedTable
 from tests.support.builders import read_export
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, executed_plan
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -28,6 +28,18 @@ def test_any_value_survives_an_export(spark, tmp_path, single_file):
     assert_rows(export.read(), rows)
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+@pytest.mark.parametrize(
+    "kind, values",
+    [("double", [None, 1.5, None, None]), ("string", [None, "", " ", "\n", r"\N", r"\\N", '""', None])],
+)
+def test_a_lone_column_keeps_its_null_rows(spark, tmp_path, single_file, kind, values):
+    rows = [(value,) for value in values]
+    export = export_csv(spark.createDataFrame(rows, f"v {kind}"), str(tmp_path), "t", "1", single_file)
+    assert [len(record) for record in read_export(export.path)] == [1] * (len(rows) + 1)
+    assert_rows(export.read(), rows)
+
+
 def test_an_empty_export_has_a_header_and_is_never_overwritten(spark, tmp_path):
     empty = spark.range(5).where("id < 0")
     assert read_export(export_csv(empty, str(tmp_path), "t", "1").path) == [["id"]]
@@ -83,3 +95,13 @@ def test_a_keyed_table_follows_its_changes_through_snapshots(spark, tmp_path):
         assert not table.apply(frame.selectExpr("k", "-v AS v"), number)
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         assert_rows(table.read(), [entry for entry in expected.items() if entry[1] is not None])
+
+
+def test_a_lookup_narrows_a_keyed_table_before_any_shuffle(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "k long, v long", ["k"])
+    table.apply(spark.range(50_000).selectExpr("id AS k", "0L AS v"))
+    table.apply(spark.range(9).selectExpr("id AS k", "1L AS v", "id = 8 AS deleted"))
+    found = table.lookup(spark.range(7, 10).toDF("k"))
+    assert_rows(found, [(7, 1), (9, 0)])
+    below_the_join = executed_plan(found, capsys).partition("BroadcastHashJoin")[2]
+    assert "key_bucket" in below_the_join and "Exchange hashpartitioning" not in below_the_join
