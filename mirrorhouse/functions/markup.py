@@ -1,5 +1,6 @@
 """Recognizing HTML and reducing it to plain text, without leaving the JVM."""
 
+from collections import defaultdict
 from functools import cache
 from html.entities import html5, name2codepoint
 
@@ -56,7 +57,7 @@ def decode_entities(text: Column) -> Column:
 def _decode_after_ampersand(piece: Column) -> Column:
     def decode(entity: Column) -> Column:
         character = F.when(entity.startswith("#"), let(_code_point(entity), _character)).when(
-            entity != "", F.try_element_at(_named_entities(), entity)
+            entity != "", F.try_element_at(_named_entities()[F.substring(entity, 1, 1)], entity)
         )
         rest = F.substr(piece, F.length(entity) + 1)
         return F.coalesce(F.concat(character, rest), F.concat(F.lit("&"), piece))
@@ -66,12 +67,14 @@ def _decode_after_ampersand(piece: Column) -> Column:
 
 @cache
 def _named_entities() -> Column:
-    """The HTML5 entity table as a map. Spark searches maps in order, so usual names lead."""
-    names = sorted(
-        html5, key=lambda name: (name not in _FREQUENT_ENTITIES, name[:-1] not in name2codepoint)
-    )
-    entries = "\x1e".join(f"{name}\x1f{html5[name]}" for name in names)
-    return F.str_to_map(F.lit(entries), F.lit("\x1e"), F.lit("\x1f"))
+    """The HTML5 entities, in one map per initial. Spark searches maps in order: usual names lead."""
+    entries = defaultdict(list)
+    for name in sorted(html5, key=lambda n: (n not in _FREQUENT_ENTITIES, n[:-1] not in name2codepoint)):
+        entries[name[0]].append(f"{name}\x1f{html5[name]}")
+    separators, by_initial = (F.lit("\x1e"), F.lit("\x1f")), []
+    for initial, own in entries.items():
+        by_initial += [F.lit(initial), F.str_to_map(F.lit("\x1e".join(own)), *separators)]
+    return F.create_map(*by_initial)
 
 
 def _code_point(entity: Column) -> Column:

@@ -1,6 +1,6 @@
 """Normalizing text so that two exports of one value compare equal."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,10 +35,11 @@ WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _IRREGULAR_SPACE = f"{WHITE_SPACE}(?:{WHITE_SPACE}++|(?<! ))"
 
 
-def is_missing(text: Column) -> Column:
-    """Whether ``text`` is null or exactly one of ``MISSING_TOKENS``."""
-    tokens = F.expr("array({})".format(", ".join(f"'{token}'" for token in MISSING_TOKENS)))
-    return text.isNull() | F.array_contains(tokens, text)
+def is_missing(text: Column, tokens: Collection[str] = MISSING_TOKENS) -> Column:
+    """Whether ``text`` is null or exactly one of ``tokens``."""
+    # One parsed expression is much quicker to build than a literal for each token.
+    literals = ", ".join(f"string(x'{token.encode().hex()}')" for token in tokens)
+    return text.isNull() | F.array_contains(F.expr(f"array({literals})::array<string>"), text)
 
 
 def blank_missing(text: Column) -> Column:

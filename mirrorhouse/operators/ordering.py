@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.columns import quoted
-from mirrorhouse.workspace import checkpoint
+from mirrorhouse.workspace import checkpoint, stage
 
 
 class SortedRows:
@@ -20,6 +20,7 @@ class SortedRows:
         self._columns = [quoted(name) for name in frame.columns]
         self._order = [quoted(name) for name in order_by]
         self._group = list(group_by) or ["_whole"]
+        self._in_slice = [*self._group, "_slice"]
         ordered = frame.orderBy(*group_by, *self._order)
         # Range bounds come from a sample, so slices are stable only once they are stored.
         marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
@@ -30,31 +31,37 @@ class SortedRows:
         """The rows, in order from the first partition to the last."""
         return self._sliced.select(self._columns)
 
-    def positioned(self, slice_no: str, position: str) -> DataFrame:
-        """Add each row's slice, and a number that rises with the order but has gaps; no shuffle."""
-        marks = F.col("_slice").alias(slice_no), F.col("_position").alias(position)
-        return self._sliced.select(*self._columns, *marks)
+    def with_slice(self, name: str) -> DataFrame:
+        """Add the number of each row's slice. Slices rise with the order; nothing is shuffled."""
+        return self._sliced.select(*self._columns, F.col("_slice").alias(name))
 
     def with_running_total(self, name: str, weight: Column, total: str | None = None) -> DataFrame:
         """Add the sum of ``weight`` through each row, and on request its group's ``total``."""
-        in_slice = [*self._group, "_slice"]
-        slices = self._sliced.groupBy(in_slice).agg(F.sum(weight).alias("_sum"))
-        group = Window.partitionBy(self._group)
-        offsets = slices.select(
-            *in_slice,
-            (F.sum("_sum").over(group.orderBy("_slice")) - F.col("_sum")).alias("_before"),
-            F.sum("_sum").over(group).alias("_total"),
-        )
-        so_far = Window.partitionBy(in_slice).orderBy(self._order)
+        so_far = Window.partitionBy(self._in_slice).orderBy(self._order)
         running = F.sum(weight).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
         totals = [F.col("_total").alias(total)] if total else []
-        return self._sliced.join(offsets, in_slice).select(
+        return self._sliced.join(self._offsets(weight), self._in_slice).select(
             *self._columns, (F.col("_before") + running).alias(name), *totals
         )
 
     def numbered(self, name: str) -> DataFrame:
-        """Add each row's place in its group, from 1."""
-        return self.with_running_total(name, F.lit(1))
+        """Add each row's place in its group, from 1: its position in its slice plus an offset."""
+        # Staging measures the offsets. Unless the groups are very many, the rows stay where they are.
+        placed = self._sliced.join(stage(self._offsets(F.lit(1))), self._in_slice)
+        place = F.col("_before") + F.col("_position") - F.col("_first") + 1
+        return placed.select(*self._columns, place.alias(name))
+
+    def _offsets(self, weight: Column) -> DataFrame:
+        slices = self._sliced.groupBy(self._in_slice).agg(
+            F.sum(weight).alias("_sum"), F.min("_position").alias("_first")
+        )
+        group = Window.partitionBy(self._group)
+        return slices.select(
+            *self._in_slice,
+            "_first",
+            (F.sum("_sum").over(group.orderBy("_slice")) - F.col("_sum")).alias("_before"),
+            F.sum("_sum").over(group).alias("_total"),
+        )
 
 
 def exact_medians(frame: DataFrame, group_by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@
 pair up by site and exact file name, and those only on the right are ignored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +14,14 @@ from mirrorhouse import storage
 from mirrorhouse.functions.columns import is_true
 from mirrorhouse.functions.fields import lower_names
 from mirrorhouse.functions.names import stem, subfolder
+from mirrorhouse.functions.text import MISSING_TOKENS
 from mirrorhouse.functions.times import run_stamp
-from mirrorhouse.operators.diff import count_sides, is_single, side_label
+from mirrorhouse.operators.diff import HTML_SAMPLE_ROWS, count_sides, is_single, side_label
 from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.operators.ordering import SortedRows
 from mirrorhouse.plans.exports.rows import OVERLONG
 from mirrorhouse.plans.exports.unpack import extract_first_csvs
-from mirrorhouse.plans.reconcile.pairs import ArchivePairs, with_partners
+from mirrorhouse.plans.reconcile.pairs import ArchivePairs, ValueRules, with_partners
 from mirrorhouse.sinks.csv import write_many_csvs
 from mirrorhouse.sources.archives import PAIR_KEY, list_archives
 from mirrorhouse.sources.records import UNREADABLE
@@ -37,14 +38,19 @@ class Reconciliation:
     """What ``reconcile`` found; its files are already written.
 
     ``summary`` has one row per left archive. Its ``obstacle`` says why a pair's rows can't be
-    compared, and is null if they can. ``differences`` holds the rows of all diff files.
-    ``extracted`` lists the saved CSVs if extraction was asked for.
+    compared, and is null if they can. ``html_edw`` and ``html_dhub`` name the columns that lose their
+    markup on each side. ``extracted`` lists the saved CSVs if extraction was asked for.
     """
 
     summary: DataFrame
-    differences: DataFrame
+    singles: SortedRows
     extracted: DataFrame | None
 
+    def differences(self) -> DataFrame:
+        """The rows of all diff files, with their ``diff_no`` there."""
+        numbered = self.singles.numbered("diff_no")
+        return numbered.select(*PAIR_KEY, "diff_no", "field_values", side_label().alias("source"))
+
     def extraction_totals(self) -> DataFrame:
         """Per site: how many archives were read, and how many of their CSVs were saved."""
         if self.extracted is None:
@@ -77,31 +83,36 @@ def reconcile(
     extract: bool = False,
     single_file: bool = False,
     stamp: str | None = None,
+    missing_tokens: Collection[str] = MISSING_TOKENS,
+    html_sample_rows: int | None = HTML_SAMPLE_ROWS,
+    html_columns: Collection[str] = (),
 ) -> Reconciliation:
     """Count each pair's rows, and write diffs and a summary to ``{output}/{site}``.
 
     Rows are compared only where the counts differ, unless ``always_diff`` is set. A diff holds the
     normalized rows that occur once in both sides together, sorted; an empty one gets no file.
     ``extract`` also saves the CSVs under ``{output}/extracted``. A pair that can't be read or
-    aligned is marked ``failed`` and doesn't stop the others.
+    aligned is marked ``failed`` and doesn't stop the others. See ``ValueRules`` for the last three
+    options.
     """
     output = storage.qualify(archives.sparkSession, output)
     stamp = stamp or run_stamp()
     wanted = F.isnotnull("difference") if always_diff else F.col("difference") != 0
-    paired = ArchivePairs(archives, left, right)
+    rules = ValueRules(missing_tokens, html_sample_rows, html_columns)
+    paired = ArchivePairs(archives, left, right, rules)
 
-    singles = count_sides(paired.normalized_rows(wanted), [*PAIR_KEY, "field_values"])
-    singles = SortedRows(singles.where(is_single()), ["field_values"], PAIR_KEY)
-    differences = singles.numbered("diff_no").select(
-        *PAIR_KEY, "diff_no", "field_values", side_label().alias("source")
-    )
+    counted = count_sides(paired.normalized_rows(wanted), [*PAIR_KEY, "field_values"])
+    # Rows take their header into the sort, so that each slice can be written where it lies.
+    headed = counted.where(is_single()).join(paired.pairs.select(*PAIR_KEY, "left.header"), PAIR_KEY)
+    singles = SortedRows(headed, ["field_values"], PAIR_KEY)
     summary = stage(_summarize(paired.pairs, singles.rows, wanted))
 
-    diff_lines = _diff_lines(singles, paired.pairs, output, stamp)
-    write_many_csvs(diff_lines.drop("part_no") if single_file else diff_lines)
+    lines = _diff_lines(singles.with_slice("part_no"), output, stamp)
+    whole_files = lines.drop("part_no").withColumn("position", F.col("field_values"))
+    write_many_csvs(whole_files if single_file else lines)
     write_many_csvs(_summary_lines(summary, output, stamp))
     extracted = extract_compared_csvs(archives, left, right, output) if extract else None
-    return Reconciliation(summary, differences, extracted)
+    return Reconciliation(summary, singles, extracted)
 
 
 def _summarize(pairs: DataFrame, singles: DataFrame, wanted: Column) -> DataFrame:
@@ -118,20 +129,26 @@ def _summarize(pairs: DataFrame, singles: DataFrame, wanted: Column) -> DataFram
         *(F.zeroifnull(name).alias(name) for name in ("only_edw", "only_dhub")),
         F.isnotnull("right").alias("has_partner"),
         "obstacle",
+        _html_names("left").alias("html_edw"),
+        _html_names("right").alias("html_dhub"),
     )
 
 
-def _diff_lines(singles: SortedRows, pairs: DataFrame, output: str, stamp: str) -> DataFrame:
-    is_taken = F.array_contains(lower_names(F.col("left.header")), "source")
+def _html_names(side: str) -> Column:
+    return F.filter("left.header", lambda _, place: F.get(f"{side}.is_html", place))
+
+
+def _diff_lines(singles: DataFrame, output: str, stamp: str) -> DataFrame:
+    is_taken = F.array_contains(lower_names(F.col("header")), "source")
     label_name = F.when(is_taken, "diff_source").otherwise("source")
-    files = pairs.select(
-        *PAIR_KEY,
-        subfolder(output, "site").alias("folder"),
-        F.concat(stem(F.col("file_name")), F.lit(f"-diff{stamp}.csv")).alias("name"),
-        F.array_append("left.header", label_name).alias("header"),
+    return singles.withColumns(
+        {
+            "folder": subfolder(output, "site"),
+            "name": F.concat(stem(F.col("file_name")), F.lit(f"-diff{stamp}.csv")),
+            "header": F.array_append("header", label_name),
+            "fields": F.array_append("field_values", side_label()),
+        }
     )
-    rows = singles.positioned("part_no", "position").join(files, PAIR_KEY)
-    return rows.withColumn("fields", F.array_append("field_values", side_label()))
 
 
 def _summary_lines(summary: DataFrame, output: str, stamp: str) -> DataFrame:

@@ -4,12 +4,16 @@
 pair up by site and exact file name.
 """
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirrorhouse.functions.columns import is_true
 from mirrorhouse.functions.fields import pick, place_of
 from mirrorhouse.functions.markup import html_to_text, looks_like_html
-from mirrorhouse.functions.text import fold_text, is_missing
+from mirrorhouse.functions.text import MISSING_TOKENS, fold_text, is_missing
 from mirrorhouse.operators.diff import HTML_SAMPLE_ROWS
 from mirrorhouse.plans.exports.rows import count_shapes
 from mirrorhouse.sources.archives import PAIR_KEY, pair_folders, unpair
@@ -22,35 +26,52 @@ from mirrorhouse.sources.records import (
 from mirrorhouse.workspace import stage
 
 
+@dataclass(frozen=True)
+class ValueRules:
+    """Which values count as missing, and which columns lose their markup.
+
+    ``html_columns`` are HTML on both sides, by their exact name. Any other column is on a side where
+    one of the first ``html_sample_rows`` records looks like it; None searches all records.
+    """
+
+    missing_tokens: Collection[str] = MISSING_TOKENS
+    html_sample_rows: int | None = HTML_SAMPLE_ROWS
+    html_columns: Collection[str] = ()
+
+    def normalize(self, text: Column, is_html: Column) -> Column:
+        """The comparable form of one value."""
+        blanked = F.when(is_missing(text, self.missing_tokens), "")
+        return blanked.when(is_html, html_to_text(text)).otherwise(fold_text(text))
+
+
 class ArchivePairs:
     """The left archives and their partners, read and counted once.
 
     ``pairs`` has one row per left archive: both sides' facts as ``left`` and ``right``, their
     record counts and the ``difference``, and the ``obstacle``, if any, to comparing their rows.
+    For each left column, a side has its own place of it in ``places``, and a flag in ``is_html``.
     """
 
-    def __init__(self, archives: DataFrame, left: str, right: str):
+    def __init__(self, archives: DataFrame, left: str, right: str, rules: ValueRules = ValueRules()):
+        self._rules = rules
         self._unpacked = unpack_archives(with_partners(archives, left, right))
-        files = count_shapes(self._unpacked).join(_html_places(self._unpacked), "file_id", "left")
+        html = _html_places(self._unpacked, rules.html_sample_rows)
+        files = count_shapes(self._unpacked).join(html, "file_id", "left")
         rows_edw, rows_dhub = F.col("left.compared_rows"), F.col("right.compared_rows")
         counts = {"rows_edw": rows_edw, "rows_dhub": rows_dhub, "difference": rows_edw - rows_dhub}
         pairs = pair_folders(files, left, right, "left")
-        self.pairs = stage(pairs.withColumns({**counts, "obstacle": _obstacle()}))
+        sides = {side: _aligned(side, rules.html_columns) for side in ("left", "right")}
+        self.pairs = stage(pairs.withColumns({**counts, "obstacle": _obstacle(), **sides}))
 
     def normalized_rows(self, wanted: Column | bool = True) -> DataFrame:
         """Both sides' rows as comparable ``field_values``, in the left side's column order.
 
         Covers the ``wanted`` pairs that have no obstacle.
         """
-        is_html = F.transform("places", lambda place: F.array_contains("side.html_places", place))
-        sides = (
-            unpair(self.pairs.where(F.isnull("obstacle") & wanted))
-            .withColumn("places", F.transform("left.header", _place_on_side))
-            .withColumn("is_html", is_html)
-            .select(*PAIR_KEY, "is_left", "side.file_id", "side.block_count", "places", "is_html")
-        )
-        values = F.zip_with(pick(F.col("fields"), F.col("places")), "is_html", _normalize)
-        records = self._unpacked.records(sides)
+        facts = [f"side.{name}" for name in ("file_id", "block_count", "places", "is_html")]
+        comparable = unpair(self.pairs.where(F.isnull("obstacle") & wanted))
+        records = self._unpacked.records(comparable.select(*PAIR_KEY, "is_left", *facts))
+        values = F.zip_with(pick(F.col("fields"), F.col("places")), "is_html", self._rules.normalize)
         return records.select(*PAIR_KEY, "is_left", values.alias("field_values"))
 
 
@@ -105,21 +126,27 @@ def _obstacle() -> Column:
     )
 
 
-def _html_places(unpacked: UnpackedArchives) -> DataFrame:
+def _html_places(unpacked: UnpackedArchives, sample_rows: int | None) -> DataFrame:
     """The files that have HTML in their first records, with the ``html_places`` of its columns."""
-    sample = unpacked.head(HTML_SAMPLE_ROWS).records()
+    sample = (unpacked if sample_rows is None else unpacked.head(sample_rows)).records()
     cells = sample.select("file_id", F.posexplode("fields").alias("place", "text"))
     flagged = cells.where(looks_like_html(F.col("text"))).groupBy("file_id")
     return flagged.agg(F.collect_set("place").alias("html_places"))
 
 
-def _place_on_side(name: Column, left_place: Column) -> Column:
-    """Where a side has a left column. The second of a name goes to its second, if it has one."""
-    header = F.col("side.header")
-    repeat = F.size(F.filter(F.slice("left.header", 1, left_place), lambda other: other == name))
-    namesakes = F.transform(header, lambda other, place: F.when(other == name, place))
-    return F.coalesce(F.get(F.array_compact(namesakes), repeat), place_of(name, header))
+def _aligned(side: str, html_columns: Collection[str]) -> Column:
+    """A side's struct with ``places`` and ``is_html`` added."""
+    header = F.col(f"{side}.header")
+
+    def place_on_side(name: Column, left_place: Column) -> Column:
+        """The second column of a name goes to the side's second, if it has one."""
+        earlier = F.filter(F.slice("left.header", 1, left_place), lambda other: other == name)
+        namesakes = F.transform(header, lambda other, place: F.when(other == name, place))
+        return F.coalesce(F.get(F.array_compact(namesakes), F.size(earlier)), place_of(name, header))
 
+    def is_html(name: Column, place: Column) -> Column:
+        return name.isin(*html_columns) | is_true(F.array_contains(f"{side}.html_places", place))
 
-def _normalize(text: Column, is_html: Column) -> Column:
-    return F.when(is_missing(text), "").when(is_html, html_to_text(text)).otherwise(fold_text(text))
+    places = F.transform("left.header", place_on_side if side == "right" else lambda _, at: at)
+    flags = F.zip_with("left.header", places, is_html)
+    return F.col(side).withField("places", places).withField("is_html", flags)

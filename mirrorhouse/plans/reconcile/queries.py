@@ -1,5 +1,7 @@
 """Queries that compare the warehouse's export with the hub's: whole folders, or the posts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from mirrorhouse.sources.tables import (
     read_tables,
 )
 
+_PAIR_COUNTS = ["rows_edw", "rows_dhub", "only_edw", "only_dhub"]
+
 
 def _both_folders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:
     return read_archives(spark, data_dir, WAREHOUSE, CURRENT), WAREHOUSE, CURRENT
@@ -54,7 +58,7 @@ def reconcile_diff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     in the pair's diff file and ``source`` its side.
     """
     output = Run.start(spark, "reconciliation").folder
-    return folders.reconcile(*_both_folders(spark, data_dir), output).differences
+    return folders.reconcile(*_both_folders(spark, data_dir), output).differences()
 
 
 def reconcile_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +67,41 @@ def reconcile_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per compared pair, with the rows that only each side has; ``hidden_change`` marks a
     difference behind equal counts. The other pairs are exported as ``uncompared_pairs``.
     """
+    hidden_change = ((F.col("difference") == 0) & F.col("diff_file")).alias("hidden_change")
+    return _compare_all_pairs(spark, data_dir).select(*PAIR_KEY, *_PAIR_COUNTS, hidden_change)
+
+
+def reconcile_with_options(
+    spark: SparkSession,
+    data_dir: str,
+    missing_tokens: Collection[str] = ("", "NULL", "N/A"),
+    html_sample_rows: int | None = None,
+    html_columns: Collection[str] = ("Body", "Thread"),
+) -> DataFrame:
+    """Compare every pair's rows under your own rules for missing values and HTML.
+
+    By default few tokens mean missing, so that a surname 'None' stays, and all records are searched
+    for HTML. One row per compared pair, with the columns that lost their markup on each side and the
+    rows that only each side has. The other pairs are exported as ``uncompared_pairs``.
+    """
+    compared = _compare_all_pairs(
+        spark,
+        data_dir,
+        missing_tokens=missing_tokens,
+        html_sample_rows=html_sample_rows,
+        html_columns=html_columns,
+    )
+    return compared.select(*PAIR_KEY, "html_edw", "html_dhub", *_PAIR_COUNTS)
+
+
+def _compare_all_pairs(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
     run = Run.start(spark, "reconciliation")
     summary = folders.reconcile(
-        *_both_folders(spark, data_dir), run.folder, always_diff=True, stamp=run.stamp
+        *_both_folders(spark, data_dir), run.folder, always_diff=True, stamp=run.stamp, **rules
     ).summary
     uncompared = summary.where("obstacle IS NOT NULL").select(*PAIR_KEY, "obstacle")
     run.export(uncompared, "uncompared_pairs")
-    hidden_change = ((F.col("difference") == 0) & F.col("diff_file")).alias("hidden_change")
-    return summary.where("obstacle IS NULL").select(
-        *PAIR_KEY, "rows_edw", "rows_dhub", "only_edw", "only_dhub", hidden_change
-    )
+    return summary.where("obstacle IS NULL")
 
 
 def reconcile_extract_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +111,7 @@ def reconcile_extract_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     'unsafe_path'.
     """
     output = Run.start(spark, "reconciliation").folder
-    return folders.extract_compared_csvs(*_both_folders(spark, data_dir), output)
+    return folders.extract_compared_csvs(*_both_folders(spark, data_dir), output).drop("saved_as")
 
 
 def approx_export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

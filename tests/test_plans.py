@@ -7,14 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirrorhouse import storage, workspace
+from mirrorhouse.operators import ordering
 from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.plans.exports.queries import read_archive_rows
 from mirrorhouse.plans.learning import grades
+from mirrorhouse.plans.mirror.refresh import load_tables
+from mirrorhouse.plans.mirror.store import Mirror
+from mirrorhouse.plans.reconcile.folders import reconcile
 from mirrorhouse.plans.reconcile.queries import diff_with_repeats
 from mirrorhouse.plans.reports import courses
 from mirrorhouse.plans.reports.queries import POST_TABLES
 from mirrorhouse.session import temporary_settings
-from mirrorhouse.sources.tables import read_tables
+from mirrorhouse.sources.records import unpack_archives
+from mirrorhouse.sources.tables import read_archives, read_tables
 from tests.support import odd_tables
 from tests.support.compare import executed_plan
 
@@ -62,6 +67,25 @@ def test_reading_records_needs_no_shuffle_or_broadcast(spark, tables, capsys):
     assert "Exchange" not in executed_plan(read_archive_rows(spark, tables), capsys)
 
 
+def test_a_load_writes_its_blocks_without_shuffling_them(spark, tables, tmp_path, capsys):
+    unpacked = unpack_archives(read_archives(spark, tables, "edw"))
+    plan = executed_plan(load_tables(Mirror(spark, str(tmp_path)), unpacked), capsys)
+    assert "Exchange hashpartitioning" not in plan.partition("MapInArrow")[2]
+
+
+def test_diff_rows_pass_one_hash_and_one_range_exchange(spark, tables, tmp_path, capsys, monkeypatch):
+    plans, checkpoint = [], ordering.checkpoint
+
+    def observed(frame):
+        plans.append(executed_plan(frame, capsys))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(ordering, "checkpoint", observed)
+    result = reconcile(read_archives(spark, tables), "edw", "dhub_current", str(tmp_path))
+    assert re.findall(r"Exchange (\w+)partitioning", *plans) == ["range", "hash"]
+    assert "Exchange hash" not in executed_plan(result.differences(), capsys)
+
+
 def hot_course(spark):
     """A third of the submissions go to one assignment."""
     key = "if(id % 3 = 0, 0, id % 1000)"

@@ -70,6 +70,26 @@ def test_reconcile_all_rows(spark, data_dir):
     assert_rows(queries.reconcile_all_rows(spark, data_dir), expected)
 
 
+def test_reconcile_with_options(spark, data_dir):
+    def side(archive, names) -> tuple[list[str], list[tuple]]:
+        html, columns = [], []
+        for name in names:
+            texts = [row[archive.header.index(name)] for row in archive.padded]
+            is_html = name in ("Body", "Thread") or any(map(values.looks_like_html, texts))
+            clean = values.html_text if is_html else values.fold
+            columns.append(["" if text in ("NULL", "N/A") else clean(text) for text in texts])
+            html += [name] * is_html
+        return html, list(zip(*columns))
+
+    expected = []
+    for left, right, aligned in archive_pairs(data_dir):
+        if aligned:
+            html, rows = zip(side(left, left.header), side(right, left.header))
+            only = Counter(label for _, label in singles(*rows))
+            expected.append((*left.pair, *html, *map(len, rows), *(only[s] for s in SIDES)))
+    assert_rows(queries.reconcile_with_options(spark, data_dir), expected)
+
+
 def test_approx_export_overlap(spark, data_dir):
     rows = queries.approx_export_overlap(spark, data_dir).collect()
     estimates = {(row.site, row.file_name): row.overlap for row in rows}
