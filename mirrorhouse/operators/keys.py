@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mirrorhouse.functions.columns import each_below
 from mirrorhouse.session import task_count
-from mirrorhouse.workspace import checkpoint, stage
+from mirrorhouse.workspace import checkpoint
 
 _FILE = ["file_id", "shards"]
 _SET = [*_FILE, "places"]
@@ -74,11 +74,7 @@ def _judge(rows: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
 
     ``groups`` is an upper bound of its distinct values, and exact for a key.
     """
-    open_sets = candidates.where("largest_group = 1").select(_SET)
-    dealt = rows.repartition(task_count(rows.sparkSession), *_SHARD)
-    per_shard = open_sets.withColumn("shard", each_below(F.col("shards")))
-    # The join multiplies rows, so they must stay spread even when few enough to broadcast.
-    in_shards = dealt.hint("merge").join(per_shard, _SHARD)
+    in_shards = _rows_by_set(rows, candidates.where("largest_group = 1"))
     ruled_out = candidates.where("largest_group > 1")
     measured = _measure_groups(in_shards, width, "shard")
     judged = checkpoint(measured.unionByName(ruled_out, allowMissingColumns=True))
@@ -86,10 +82,18 @@ def _judge(rows: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     is_unproven = (F.col("largest_group") == 1) & (F.col("shards") > 1)
     if judged.where(is_unproven).isEmpty():
         return judged
-    across = rows.join(stage(judged.where(is_unproven).select(_SET)), _FILE)
+    across = _rows_by_set(rows, judged.where(is_unproven))
     return judged.where(~is_unproven).unionByName(checkpoint(_measure_groups(across, width)))
 
 
+def _rows_by_set(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every row once for each set of its file, joined shard by shard."""
+    dealt = rows.repartition(task_count(rows.sparkSession), *_SHARD)
+    per_shard = sets.select(*_SET, each_below(F.col("shards")).alias("shard"))
+    # The join multiplies rows, so they must stay spread even when few enough to broadcast.
+    return dealt.hint("merge").join(per_shard, _SHARD)
+
+
 def _measure_groups(rows_by_set: DataFrame, width: int, *within: str) -> DataFrame:
     """Per set: the number of ``groups`` of rows that agree in it, and the ``largest_group``."""
     values = [F.col("fields")[F.col("places")[i]].alias(f"value_{i}") for i in range(width)]

@@ -3,9 +3,13 @@
 Tokens are ordered from rare to common. Two similar sets must share at least ``k + 1`` tokens near
 the front of both (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). With tokens
 hashed into ``k`` classes, two of these fall into one class. So only sets that share such a pair of
-rare tokens meet, and text that many rows have in common doesn't bring them together unless it is
-most of what they hold. A 64-bit summary of each set then rules out most dissimilar pairs before
-their tokens are fetched (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
+rare tokens meet. A 64-bit summary of each set then rules out most dissimilar pairs before their
+tokens are fetched (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
+
+Rows that are mostly one shared text have that text in their fronts, and would all meet. Sets with
+such a *crowded* signature are subdivided by how many tokens follow each one in their front, which
+bounds the overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+The bound is applied to whole subgroups, so rows that share too little besides the text never meet.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,25 +19,25 @@ from mirrorhouse.functions.columns import each_below, once
 from mirrorhouse.operators.diff import count_sides
 from mirrorhouse.operators.joins import fan_out_join, lookup_join
 from mirrorhouse.session import task_count
-from mirrorhouse.workspace import checkpoint
+from mirrorhouse.workspace import checkpoint, stage
 
 # What travels with each signature: enough to bound a pair's similarity without its tokens.
 _SET_FACTS = ["id", "size", "shareable", "parity"]
+_PAIR_FACTS = [f"{side}_{fact}" for side in ("left", "right") for fact in _SET_FACTS]
 
 
-def jaccard_join(sets: DataFrame, threshold: float) -> DataFrame:
+def jaccard_join(sets: DataFrame, threshold: float, crowd: int = 1000) -> DataFrame:
     """All pairs of a left and a right set whose Jaccard similarity is at least ``threshold``.
 
     ``sets`` has ``is_left``, an ``id`` that is unique on its side, and distinct ``tokens``. Gives
-    ``left_id``, ``right_id`` and ``similarity``. Tokens are told apart by a 64-bit hash.
+    ``left_id``, ``right_id`` and ``similarity``. Tokens are told apart by a 64-bit hash. A
+    signature that would bring more than ``crowd`` pairs together is subdivided.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     hashes = F.transform("tokens", lambda token: F.xxhash64(token))
     sets = checkpoint(sets.withColumn("tokens", hashes))
-    signatures = checkpoint(_signatures(_rarest_first(sets), threshold))
-    matches = fan_out_join(*_split_sides(signatures, *_SET_FACTS), ["signature"])
-    plausible = matches.where(_similarity(_most_shared()) >= threshold)
+    plausible = meetings(sets, threshold, crowd).where(_similarity(_most_shared()) >= threshold)
     candidates = plausible.select("left_id", "right_id").distinct()
 
     lefts, rights = _split_sides(sets.withColumn("size", F.size("tokens")), "id", "size", "tokens")
@@ -46,6 +50,38 @@ def jaccard_join(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def meetings(sets: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The pairs that are looked at, some several times, for sets of hashed ``tokens``."""
+    ranked = checkpoint(_rarest_first(sets))
+    signatures = checkpoint(_signatures(ranked, threshold))
+    counted = count_sides(signatures, ["signature"]).select("signature", _pairings())
+    shared = signatures.join(stage(counted.where("pairings > 0")), "signature")
+    lefts, rights = _split_sides(shared.where(F.col("pairings") <= crowd), *_SET_FACTS)
+    sparse = lefts.join(rights, "signature").select(_PAIR_FACTS)
+
+    in_crowds = shared.where(F.col("pairings") > crowd).select("is_left", "id").distinct()
+    crowded = stage(ranked.join(in_crowds, ["is_left", "id"]))
+    return sparse if crowded.isEmpty() else sparse.union(_subdivide(crowded, threshold))
+
+
+def _subdivide(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that could be similar if a token of their fronts were the first that they share."""
+    front = F.slice("ranked", 1, F.size("ranked") - _least_overlap(F.col("size"), threshold) + 1)
+    tokens = sets.select("is_left", *_SET_FACTS, F.posexplode(front).alias("place", "token"))
+    members = tokens.withColumn("rest", F.col("shareable") - F.col("place")).drop("place")
+    subgroups = stage(members.select("is_left", "token", "size", "rest").distinct())
+    feasible = fan_out_join(*_split_sides(subgroups, "size", "rest"), ["token"]).where(
+        _similarity(F.least("left_rest", "right_rest")) >= threshold
+    )
+    lefts, rights = _split_sides(members, *_SET_FACTS, "rest")
+    invited = stage(lefts.join(feasible, ["token", "left_size", "left_rest"]))
+    return fan_out_join(invited, rights, ["token", "right_size", "right_rest"]).select(_PAIR_FACTS)
+
+
+def _pairings() -> Column:
+    return (F.col("left_count").cast("double") * F.col("right_count")).alias("pairings")
+
+
 def _similarity(shared: Column) -> Column:
     return shared / (F.col("left_size") + F.col("right_size") - shared)
 
@@ -76,8 +112,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     tokens = sets.select(
         "is_left", "id", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
     )
-    pairings = F.col("left_count").cast("double") * F.col("right_count")
-    frequencies = count_sides(tokens, ["token"]).select("token", pairings.alias("pairings"))
+    frequencies = count_sides(tokens, ["token"]).select("token", _pairings())
     ranked = F.sort_array(F.collect_list(F.struct("pairings", "token")))["token"]
     parity = F.bit_xor(F.expr("shiftleft(1L, int(token & 63))"))
     return (

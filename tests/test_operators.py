@@ -13,7 +13,7 @@ from mirrorhouse.operators.clustering import fit_centers
 from mirrorhouse.operators.joins import fan_out_join
 from mirrorhouse.operators.keys import minimal_keys
 from mirrorhouse.operators.ordering import SortedRows, exact_medians
-from mirrorhouse.operators.similarity import jaccard_join
+from mirrorhouse.operators.similarity import jaccard_join, meetings
 from mirrorhouse.session import temporary_settings
 from tests.support.compare import assert_rows
 
@@ -96,8 +96,8 @@ def test_connected_components(spark, chunk_rows):
     assert_rows(graph.connected_components(frame, chunk_rows), expected)
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
-def test_jaccard_join_misses_no_pair(spark, threshold):
+@pytest.mark.parametrize("threshold, crowd", [(0.3, 1000), (0.7, 1000), (1.0, 1000), (0.7, 0), (0.3, 1)])
+def test_jaccard_join_misses_no_pair(spark, threshold, crowd):
     random = Random(5)
     sets = [set(), set()]
     for size in [1, 1, 2, 3, 7, 10, 10, 21, 22, 23, 24, 30, 60, 88, 92, 95, 130, 370] * 3:
@@ -113,7 +113,20 @@ def test_jaccard_join_misses_no_pair(spark, threshold):
     ]
     rows = [(n % 2 == 0, n // 2, list(map(str, tokens))) for n, tokens in enumerate(sets)]
     frame = spark.createDataFrame(rows, "is_left boolean, id long, tokens array<string>")
-    assert_rows(jaccard_join(frame, threshold), expected)
+    assert_rows(jaccard_join(frame, threshold, crowd), expected)
+
+
+def test_dissimilar_rows_with_one_body_meet_about_linearly_often(spark):
+    def met(count: int) -> int:
+        # 45 shared tokens and 10 own ones give 0.69; each row has one true partner.
+        own = "sequence(100 + id div 2 * 10, 109 + id div 2 * 10)"
+        tokens = f"transform(concat(sequence(1L, 45L), {own}), token -> xxhash64(token))"
+        sets = spark.range(2 * count).selectExpr("id % 2 = 0", "id div 2", tokens)
+        pairs = meetings(sets.toDF("is_left", "id", "tokens"), 0.7, crowd=1000).collect()
+        assert {(row.left_id, row.right_id) for row in pairs} == {(n, n) for n in range(count)}
+        return len(pairs)
+
+    assert met(800) < 5 * met(200)
 
 
 @pytest.mark.parametrize("shards", [1, 40])
@@ -127,11 +140,11 @@ def test_minimal_keys_see_repeats_that_no_single_shard_holds(spark, shards):
     assert_rows(minimal_keys(records), [(1, places, 900) for places in expected])
 
 
-def test_centers_are_found_from_a_coarse_summary(spark):
+def test_centers_are_the_means_of_separate_blobs(spark):
     random = np.random.default_rng(0)
     blobs = [random.normal(center, 0.3, (400, 2)) for center in ([0, 0], [0, 4], [6, 6])]
     points = spark.createDataFrame(np.vstack(blobs).tolist(), "x double, y double")
-    centers = fit_centers(points, ["x", "y"], k=3, max_cells=30)
+    centers = fit_centers(points, ["x", "y"], k=3)
     assert centers == pytest.approx(np.array([blob.mean(axis=0) for blob in blobs]))
 
 
