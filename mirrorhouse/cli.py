@@ -3,21 +3,30 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from itertools import chain, islice
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mirrorhouse.catalog import describe, ready_made_queries
+from mirrorhouse.functions.text import MISSING_TOKENS
+from mirrorhouse.operators.diff import HTML_SAMPLE_ROWS
 from mirrorhouse.plans.exports.inventory import count_records
 from mirrorhouse.plans.exports.unpack import unpack_flat
 from mirrorhouse.plans.extracts import listings
 from mirrorhouse.plans.extracts.landing import Landing
 from mirrorhouse.plans.mirror import refresh
+from mirrorhouse.plans.mirror.cleanup import expired_folders
 from mirrorhouse.plans.mirror.combine import load_lines
 from mirrorhouse.plans.mirror.store import Mirror
+from mirrorhouse.plans.mirror.weekly import download_and_refresh
 from mirrorhouse.plans.reconcile.folders import reconcile_folders
 from mirrorhouse.plans.reports.named import export_mirror_queries, standard_queries
-from mirrorhouse.session import create_session
+from mirrorhouse.plans.runs import OUTPUT_SETTING, Run
+from mirrorhouse.session import create_session, temporary_settings
+from mirrorhouse.sinks.csv import export_csv
 from mirrorhouse.sources.archives import DEFAULT_SITE, list_archives
 from mirrorhouse.sources.lines import read_lines
 from mirrorhouse.workspace import scratch_space, stage
@@ -25,6 +34,8 @@ from mirrorhouse.workspace import scratch_space, stage
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int]
 
+_NOT_LOADED = "action IN ('bad_name', 'unreadable', 'no_csv')"
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if it finished but had to leave some input out."""
@@ -36,8 +47,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _show(result: DataFrame, arguments: Arguments, trouble: str = "false") -> int:
+    """Print all rows in order, one partition at a time, unless ``--show`` asks for fewer."""
+    result = stage(result)
+    rows = islice(result.orderBy(result.columns).toLocalIterator(), arguments.show)
+    for row in chain([result.columns], rows):
+        print(*("" if value is None else value for value in row), sep="\t")
+    return 0 if result.where(trouble).isEmpty() else 1
+
+
+def _save(result: DataFrame, name: str, arguments: Arguments, trouble: str = "false") -> int:
+    """Export all rows, in order, as stamped CSV in the output folder, and print its path."""
     result = stage(result)
-    result.orderBy(result.columns).show(arguments.show, truncate=False)
+    ordered = result.orderBy(result.columns)
+    print(export_csv(ordered, arguments.output, name, single_file=arguments.single_file).path)
     return 0 if result.where(trouble).isEmpty() else 1
 
 
@@ -45,8 +67,8 @@ def _select(spark: SparkSession, arguments: Arguments) -> int:
     """Pick each data set's newest full extract from a Parquet table of fetched listings."""
     responses = spark.read.parquet(arguments.responses)
     selection = listings.select_extracts(responses, arguments.dataset)
-    _show(selection.select(listings.SELECTION_COLUMNS), arguments)
-    return _show(listings.unusable_listings(responses), arguments, trouble="true")
+    _save(selection.select(listings.SELECTION_COLUMNS), "selection", arguments)
+    return _save(listings.unusable_listings(responses), "unusable_listings", arguments, "true")
 
 
 def _land(spark: SparkSession, arguments: Arguments) -> int:
@@ -70,8 +92,23 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> int:
         spark, folders, arguments.mirror, arguments.detect_dialect
     )
     if arguments.row_counts:
-        refresh.report_row_counts(Mirror(spark, arguments.mirror), arguments.row_counts)
-    return _show(changes, arguments, trouble="action IN ('bad_name', 'unreadable', 'no_csv')")
+        site = spark.range(1).select(F.lit(arguments.site).alias("site"))
+        refresh.report_row_counts(Mirror(spark, arguments.mirror), arguments.row_counts, sites=site)
+    return _show(changes, arguments, trouble=_NOT_LOADED)
+
+
+def _weekly(spark: SparkSession, arguments: Arguments) -> int:
+    """Land the newest full extracts over last week's files, count them and refresh the mirror."""
+    responses, files = spark.read.parquet(arguments.responses), spark.read.parquet(arguments.files)
+    mirror = Mirror(spark, arguments.mirror)
+    outcome = download_and_refresh(responses, files, arguments.folder, mirror, arguments.output)
+    return _show(outcome, arguments, trouble=_NOT_LOADED)
+
+
+def _expired(spark: SparkSession, arguments: Arguments) -> int:
+    """List the mirror's table folders that nothing has used for some days and that can go."""
+    expired = expired_folders(Mirror(spark, arguments.mirror), timedelta(days=arguments.days))
+    return _save(expired, "expired_folders", arguments)
 
 
 def _load_csv(spark: SparkSession, arguments: Arguments) -> int:
@@ -106,6 +143,9 @@ def _reconcile(spark: SparkSession, arguments: Arguments) -> int:
         always_diff=arguments.always_diff,
         extract=arguments.extract,
         single_file=arguments.single_file,
+        missing_tokens=arguments.missing or MISSING_TOKENS,
+        html_sample_rows=None if arguments.html_rows < 0 else arguments.html_rows,
+        html_columns=arguments.html_column or (),
     )
     _show(result.extraction_totals(), arguments)
     return _show(result.summary, arguments, trouble="failed")
@@ -114,7 +154,7 @@ def _reconcile(spark: SparkSession, arguments: Arguments) -> int:
 def _count(spark: SparkSession, arguments: Arguments) -> int:
     """Count the CSV records in every archive of a folder."""
     archives = list_archives(spark, {arguments.site: arguments.folder})
-    return _show(count_records(archives), arguments, trouble="csv_members IS NULL")
+    return _save(count_records(archives), "record_counts", arguments, "csv_members IS NULL")
 
 
 def _unpack(spark: SparkSession, arguments: Arguments) -> int:
@@ -124,20 +164,20 @@ def _unpack(spark: SparkSession, arguments: Arguments) -> int:
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> int:
-    """Run a ready-made query over a folder of Parquet tables."""
-    result = ready_made_queries()[arguments.name](spark, arguments.data_dir)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-        result = spark.read.schema(result.schema).parquet(arguments.save)
-    return _show(result, arguments)
+    """Run a ready-made query over a folder of Parquet tables; store its result and its files."""
+    with temporary_settings(spark, {OUTPUT_SETTING: arguments.output}):
+        result = ready_made_queries()[arguments.name](spark, arguments.data_dir)
+        table = Run.start(spark, arguments.name).folder
+    result.write.parquet(table)
+    print(table)
+    return 0
 
 
 # Every option, as the arguments of ``add_argument``.
 _OPTIONS = {
     "name": {"choices": ready_made_queries(), "metavar": "QUERY"},
-    "--save": {"metavar": "FOLDER", "help": "also store the result there as Parquet"},
     "--site": {"default": DEFAULT_SITE, "help": "the installation that the files belong to"},
-    "--show": {"type": int, "default": 200, "help": "how many result rows to print"},
+    "--show": {"type": int, "metavar": "ROWS", "help": "print only so many result rows"},
     "--dataset": {"action": "append", "help": "only this data set; may be repeated"},
     "--waves": {"type": int, "default": 1, "help": "how often to save progress"},
     "--detect-dialect": {"action": "store_true", "help": "detect delimiter, quote and header"},
@@ -147,6 +187,10 @@ _OPTIONS = {
     "--single-file": {"action": "store_true", "help": "write plain files, not folders of parts"},
     "--always-diff": {"action": "store_true", "help": "compare rows even where counts match"},
     "--extract": {"action": "store_true", "help": "also save the compared CSVs"},
+    "--missing": {"action": "append", "help": "a token that means missing; may be repeated"},
+    "--html-column": {"action": "append", "help": "a column that is HTML; may be repeated"},
+    "--html-rows": {"type": int, "default": HTML_SAMPLE_ROWS, "help": "records to search; -1: all"},
+    "--days": {"type": float, "default": 7, "help": "how long readers may still need a folder"},
 }
 
 
@@ -157,18 +201,21 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, run: Command, usage: str, **layout) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **layout)
         command.set_defaults(run=run)
-        for argument in [*usage.split(), "--show"]:
+        for argument in usage.split():
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
 
-    add("select", _select, "responses --dataset")
-    add("land", _land, "responses files output --dataset --waves")
-    add("build", _build, "folder mirror --site --detect-dialect")
-    add("refresh", _refresh, "folder mirror --site --detect-dialect --row-counts")
-    add("load-csv", _load_csv, "path mirror --site")
+    comparing = "--always-diff --extract --single-file --missing --html-column --html-rows"
+    add("select", _select, "responses output --dataset --single-file")
+    add("land", _land, "responses files output --dataset --waves --show")
+    add("build", _build, "folder mirror --site --detect-dialect --show")
+    add("refresh", _refresh, "folder mirror --site --detect-dialect --row-counts --show")
+    add("weekly", _weekly, "responses files folder mirror output --show")
+    add("expired", _expired, "mirror output --days --single-file")
+    add("load-csv", _load_csv, "path mirror --site --show")
     add("query", _query, "mirror output --site --course --sql --single-file")
-    add("reconcile", _reconcile, "edw dhub output --site --always-diff --extract --single-file")
-    add("count", _count, "folder --site")
-    add("unpack", _unpack, "folder output --site")
+    add("reconcile", _reconcile, f"edw dhub output --site {comparing} --show")
+    add("count", _count, "folder output --site --single-file")
+    add("unpack", _unpack, "folder output --site --show")
     listing = {"epilog": describe(), "formatter_class": argparse.RawDescriptionHelpFormatter}
-    add("run", _run, "name data_dir --save", **listing)
+    add("run", _run, "name data_dir output", **listing)
     return parser

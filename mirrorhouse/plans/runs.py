@@ -9,6 +9,9 @@ from mirrorhouse.functions.times import run_stamp
 from mirrorhouse.sinks.csv import CsvExport, export_csv
 from mirrorhouse.workspace import new_folder
 
+# The session setting that names the folder for the files of ready-made queries.
+OUTPUT_SETTING = "spark.mirrorhouse.output.dir"
+
 log = logging.getLogger(__name__)
 
 
@@ -21,8 +24,8 @@ class Run:
 
     @classmethod
     def start(cls, spark: SparkSession, label: str) -> "Run":
-        """A run with a new folder in the cluster's shared folder."""
-        run = cls(new_folder(spark, label))
+        """A run with a new folder under ``OUTPUT_SETTING``, or else in the shared folder."""
+        run = cls(new_folder(spark, label, parent=spark.conf.get(OUTPUT_SETTING, None)))
         log.info("%s writes to %s", label, run.folder)
         return run
 

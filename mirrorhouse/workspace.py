@@ -57,9 +57,10 @@ def _temporary_root(context: SparkContext) -> str:
     return folder
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path in ``parent``, or else in the shared folder."""
+    root = storage.qualify(spark, parent) if parent else shared_root(spark)
+    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -162,7 +162,10 @@ def test_the_command_line_from_folder_to_report(spark, tmp_path, capsys):
 
     assert main(["build", folder, mirror, "--detect-dialect"], spark) == 0
     assert main(["refresh", broken, mirror, "--row-counts", out], spark) == 1
-    assert main(["count", folder], spark) == 0
+    assert main(["count", folder, out], spark) == 0
+    [counts] = Path(out).glob("record_counts_*")
+    assert read_export(counts)[1] == ["default", "export", "Users.zip", "1", "2"]
+    assert main(["expired", mirror, out, "--days", "0"], spark) == 0
     assert main(["unpack", folder, out], spark) == 0
     assert main(["reconcile", folder, broken, out], spark) == 1
     capsys.readouterr()
@@ -172,9 +175,10 @@ def test_the_command_line_from_folder_to_report(spark, tmp_path, capsys):
 
 def test_the_command_line_from_listing_to_folder(spark, tmp_path):
     responses, files = str(tmp_path / "responses"), str(tmp_path / "files")
-    responses_of(spark, ["Users", "Other"]).write.parquet(responses)
+    responses_of(spark, ["Users", *map(str, range(300))]).write.parquet(responses)
     served_files(spark, 2).write.parquet(files)
-    assert main(["select", responses], spark) == 0
+    assert main(["select", responses, str(tmp_path), "--single-file"], spark) == 0
+    assert len(read_export(next(tmp_path.glob("selection_*")))) == 302
     assert main(["land", responses, files, str(tmp_path / "out"), "--dataset", "Users"], spark) == 0
     assert files_below(tmp_path / "out" / "s") == {"Users.zip": b"0"}
 
@@ -187,6 +191,26 @@ def test_the_command_line_loads_an_unpacked_file(spark, tmp_path):
 
 def test_the_command_line_runs_a_ready_made_query(spark, tmp_path):
     responses_of(spark, ["Users", "Other"]).write.parquet(str(tmp_path / "api_responses.parquet"))
-    saved = str(tmp_path / "saved")
-    assert main(["run", "select_listed_full_extracts", str(tmp_path), "--save", saved], spark) == 0
-    assert_rows(spark.read.parquet(saved).select("dataset_name", "status"), [("Users", "selected")])
+    out = tmp_path / "out"
+    assert main(["run", "select_latest_full_extracts", str(tmp_path), str(out)], spark) == 0
+    saved = spark.read.parquet(str(next(out.glob("select_latest_full_extracts-*"))))
+    assert_rows(saved.select("dataset_name"), [("Users",), ("Other",)])
+    assert len(list(out.glob("selection-*/unusable_listings_*.csv"))) == 1
+
+
+def test_a_second_week_lands_over_the_first(spark, tmp_path):
+    names = ["Users", "users", "Twin", "Twin", "long " * 30, "é" * 200]
+    for week in ("first", "second"):
+        link = F.concat("download_link", F.lit(week))
+        selection = select_extracts(responses_of(spark, names)).withColumn("download_link", link)
+        served = {"download_link": link, "content": F.lit(week.encode())}
+        status = Landing(selection, served_files(spark, 6).withColumns(served), str(tmp_path)).finish()
+    reported = [row.saved_as for row in status.collect()]
+    assert files_below(tmp_path / "s") == dict.fromkeys(reported, b"second")
+    assert len(set(reported)) == 6 and f"{names[4]}.zip" in reported
+
+
+def test_a_shortened_name_is_reported(spark, tmp_path):
+    name = "x" * 300 + ".csv"
+    [row] = unpack_flat(archives_of(spark, {"a.zip": zip_of((name, "v"))}), str(tmp_path)).collect()
+    assert row.csv_name == name and files_below(tmp_path) == {f"s/export/{row.saved_as}": b"v"}
