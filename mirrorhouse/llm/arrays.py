@@ -58,6 +58,15 @@ def occurs_once(*columns: np.ndarray) -> np.ndarray:
     return alone
 
 
+def occurrence_numbers(*columns: np.ndarray) -> np.ndarray:
+    """For each row, how many equal rows come before it."""
+    order, rank = np.lexsort(columns), np.arange(len(columns[0]))
+    first = changes(*(column[order] for column in columns))
+    numbers = np.empty_like(rank)
+    numbers[order] = rank - np.maximum.accumulate(rank * first)
+    return numbers
+
+
 def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """A structured array; the first field gives its length."""
     filled = np.empty(len(next(iter(fields.values()))), dtype)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.llm.arrays import binary_array, changes, offsets_of
+from mirrorhouse.llm.arrays import binary_array, changes, occurrence_numbers, offsets_of
 from mirrorhouse.session import task_count
 from mirrorhouse.workspace import ship_package
 
@@ -89,6 +89,12 @@ def group_bounds(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*codes)), len(rows))
 
 
+def distinct_rows(block: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    """The first row of a block for each value of some integer ``keys``."""
+    is_first = occurrence_numbers(*(block[key].to_numpy() for key in keys)) == 0
+    return block if is_first.all() else block.filter(is_first)
+
+
 def parcels(records: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
     """One row of ``PARCEL_SCHEMA`` for each partition that some of the records go to."""
     order = np.argsort(targets, kind="stable")

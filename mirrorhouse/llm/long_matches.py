@@ -33,6 +33,7 @@ from mirrorhouse.session import task_count
 from mirrorhouse.workspace import stage, staged_result
 
 # The windows that start from ``start`` up to, but without, ``stop`` all have this ``anchor``.
+# It is null if they are already known to repeat.
 PLACE_SCHEMA = f"{KEY_SCHEMA}, anchor int, start int, stop int"
 
 _WINDOW = np.dtype(
@@ -103,7 +104,10 @@ def _distinct_fragments(docs: DataFrame, per_document: DataFrame, shape: MatchSh
 def _cut_fragments(block: pa.RecordBatch, shape: MatchShape) -> pa.RecordBatch:
     data, offsets = byte_view(block["text"])
     owner, _ = spread(block["places"].value_lengths().to_numpy())
-    anchor, start, stop = (field.to_numpy() for field in block["places"].flatten().flatten())
+    places = block["places"].flatten()
+    in_doubt = places.field("anchor").is_valid().to_numpy(zero_copy_only=False)
+    anchor, start, stop = (field.to_numpy() for field in places.filter(in_doubt).flatten())
+    owner = owner[in_doubt]
     begins, ends = offsets[owner] + start, offsets[owner] + stop + shape.match_bytes - 1
     content = data.tobytes()
     cut = [content[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]

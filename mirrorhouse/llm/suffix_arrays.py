@@ -19,12 +19,24 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirrorhouse import storage
-from mirrorhouse.llm.arrays import GOLDEN, binary_array, byte_view, changes, eight_bytes
-from mirrorhouse.llm.blocks import map_blocks
+from mirrorhouse.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    byte_view,
+    changes,
+    eight_bytes,
+    hash_slices,
+    occurrence_numbers,
+    occurs_once,
+    records,
+)
+from mirrorhouse.llm.blocks import distinct_rows, map_blocks
 from mirrorhouse.llm.corpus import KEY, document_key, keyed_texts, unwrap, wrap
 from mirrorhouse.llm.long_matches import PLACE_SCHEMA, MatchShape, repeated_spans
 from mirrorhouse.llm.spans import SPANS_TYPE, span_total, without_spans
@@ -38,6 +50,7 @@ from mirrorhouse.llm.store import (
 from mirrorhouse.session import task_count
 from mirrorhouse.workspace import scratch_folder, scratch_space, staged_result
 
+_PLACE = np.dtype([(name, "i8") for name in ("owner", "anchor", "start", "stop")])
 _PLACE_TYPE = f"struct<{PLACE_SCHEMA}>"
 # Only the entry that ``leads`` its head takes part in scans. It is ``matched`` if it has company.
 _LEVEL_SCHEMA = f"head binary, place {_PLACE_TYPE}, leads boolean, matched boolean"
@@ -215,29 +228,54 @@ def _sample_suffixes(block: pa.RecordBatch, shape: MatchShape) -> pa.RecordBatch
 
     However many documents share a passage, its heads thus occur once per block.
     """
+    block = distinct_rows(block, KEY)
     data, offsets = byte_view(block["text"])
     anchors, starts = find_anchors(data, shape)
     owner = np.searchsorted(offsets, anchors, "right") - 1
     stops = np.minimum(np.append(starts, len(data))[1:], offsets[owner + 1] - shape.match_bytes + 1)
     starts = np.maximum(starts, offsets[owner])
-    inside = starts < stops
-    owner, anchors, starts, stops = owner[inside], anchors[inside], starts[inside], stops[inside]
-
-    positions = {"anchor": anchors, "start": starts, "stop": stops}
-    places = pa.record_batch(
-        {name: block[name].take(owner) for name in KEY}
-        | {name: (at - offsets[owner]).astype(np.int32) for name, at in positions.items()}
-    ).to_struct_array()
-    head_data = data[np.add.outer(anchors, np.arange(shape.head_bytes), dtype=np.int32)].ravel()
-    heads = binary_array(head_data, np.arange(len(anchors) + 1) * shape.head_bytes)
-    coded = heads.dictionary_encode()
+    places = records(_PLACE, owner=owner, anchor=anchors, start=starts, stop=stops)[starts < stops]
+    places, certain = _split_off_certain(data, places, shape)
+
+    head_data = sliding_window_view(np.pad(data, (0, shape.head_bytes)), shape.head_bytes)
+    head_offsets = np.arange(len(places) + 1) * shape.head_bytes
+    coded = binary_array(head_data[places["anchor"]].ravel(), head_offsets).dictionary_encode()
     codes = coded.indices.to_numpy()
     is_shared = np.bincount(codes) > 1
-    stand_ins = coded.dictionary.filter(is_shared)
     own_heads = coded.dictionary.take(pa.array(codes, mask=is_shared[codes]))
+    stand_ins = coded.dictionary.filter(is_shared)
+
+    def stored(some: np.ndarray, anchored: bool) -> pa.StructArray:
+        fields = {name: block[name].take(some["owner"]) for name in KEY}
+        for name in ("anchor", "start", "stop"):
+            fields[name] = (some[name] - offsets[some["owner"]]).astype(np.int32)
+        unanchored = {} if anchored else {"anchor": pa.nulls(len(some), pa.int32())}
+        return pa.record_batch(fields | unanchored).to_struct_array()
+
+    located = pa.concat_arrays([stored(places, True), stored(certain, False)])
     return pa.record_batch(
         {
-            "head": pa.concat_arrays([own_heads, stand_ins]),
-            "place": pa.concat_arrays([places, pa.nulls(len(stand_ins), places.type)]),
+            "head": pa.concat_arrays([own_heads, pa.nulls(len(certain), pa.binary()), stand_ins]),
+            "place": pa.concat_arrays([located, pa.nulls(len(stand_ins), located.type)]),
         }
     )
+
+
+def _split_off_certain(
+    data: np.ndarray, places: np.ndarray, shape: MatchShape
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places that need an entry, and merged runs of those whose windows certainly repeat.
+
+    A third copy of a fragment adds nothing to the first two. Without this, a text such as a megabyte
+    of dashes would need an entry for every byte.
+    """
+    head_hashes = hash_slices(data, places["anchor"], places["anchor"] + shape.head_bytes)
+    shared = np.flatnonzero(~occurs_once(head_hashes))
+    bounds = zip(places["start"][shared], places["stop"][shared] + shape.match_bytes - 1)
+    digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in bounds), np.uint64)
+    surplus = shared[occurrence_numbers(digests, head_hashes[shared]) >= 2]
+
+    opens = changes(surplus - np.arange(len(surplus)), places["owner"][surplus])
+    certain = places[surplus[opens]]
+    certain["stop"] = places["stop"][surplus[np.roll(opens, -1)]]
+    return np.delete(places, surplus), certain

@@ -30,6 +30,7 @@ from mirrorhouse.llm.blocks import (
     BLOCK_BYTES,
     PARCEL_SCHEMA,
     deliver,
+    distinct_rows,
     map_blocks,
     parcels,
     text_blocks,
@@ -216,6 +217,7 @@ def _tally(
 
 
 def _send_leaves(block: pa.RecordBatch, window: int, bounds: np.ndarray) -> pa.RecordBatch:
+    block = distinct_rows(block, KEY)
     words = Words(block["text"])
     text, start = words.windows(window)
     at = words.first[text] + start
@@ -239,10 +241,9 @@ def _send_leaves(block: pa.RecordBatch, window: int, bounds: np.ndarray) -> pa.R
 
 
 def _search_group(leaves: np.ndarray, window: int, partitions: int) -> pa.RecordBatch:
-    trees = Subtrees(leaves, min(window, MAX_DEPTH))
-    is_repeat = trees.leaves["path"] == _RESOLVED
-    is_repeat[trees.repeats()] = True
-    found = trees.leaves[is_repeat]
+    is_resolved = leaves["path"] == _RESOLVED
+    trees = Subtrees(leaves.compress(~is_resolved), min(window, MAX_DEPTH))
+    found = np.concatenate([leaves.compress(is_resolved), trees.leaves.take(trees.repeats())])
     place = {name: found[name] for name in (*KEY, "start")}
     return send_votes(records(VOTE, **place, stop=found["start"] + 1, weight=1), partitions)
 

@@ -54,6 +54,15 @@ def test_levels_merge_geometrically_and_later_batches_match_earlier_ones(spark,
     }
 
 
+def test_a_periodic_text_needs_few_entries(spark, tmp_path):
+    rows = [(1, "-" * 3_000_000), (2, "start " + ("=" * 15 + "b") * 100_000 + " end")]
+    family = SuffixArrayFamily(spark, str(tmp_path), buckets=2)
+    family.add("only", documents(spark, rows))
+    assert family.level_sizes()[0] < 500
+    found = family.repeated_spans(documents(spark, rows)).select("doc", "spans")
+    assert_rows(found, [(1, [(0, 3_000_000)]), (2, [(6, 1_600_006)])])
+
+
 def test_a_window_chooses_its_anchor_by_its_content_alone():
     data = np.frombuffer(prose(1, 15_000).encode(), np.uint8)
 
