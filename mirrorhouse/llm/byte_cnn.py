@@ -1,8 +1,8 @@
 """A small convolutional classifier over bytes, trained and applied in NumPy.
 
-Bytes are embedded, filters of several widths slide over a fixed-length window, each filter keeps its
-strongest response, and a softmax layer turns those into classes (after Kim, "Convolutional Neural
-Networks for Sentence Classification", 2014).
+Bytes are embedded, filters of several widths slide over a fixed-length window, each filter keeps
+its strongest response, and a softmax layer turns those into classes (after Kim, "Convolutional
+Neural Networks for Sentence Classification", 2014).
 """
 
 from collections.abc import Iterable, Sequence
@@ -90,7 +90,9 @@ class ByteCnn:
             symbols = windows[each[:, None], best[:, :, None] + np.arange(width)]
             d_inputs = (d_found[:, :, None] * filters[:, None, :]).reshape(symbols.size, -1)
             for dimension, column in enumerate(d_inputs.T):
-                gradients["embedding"][:, dimension] += np.bincount(symbols.ravel(), column, PAD + 1)
+                gradients["embedding"][:, dimension] += np.bincount(
+                    symbols.ravel(), column, PAD + 1
+                )
         return gradients
 
     def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.02):

@@ -81,7 +81,9 @@ def render_incrementally(template: Template, turns: Sequence[Turn]) -> Rendering
     return Rendering(previous, spans, None)
 
 
-def _locate_text(template: Template, turns: Sequence[Turn], at: int, output: str) -> tuple[int, int]:
+def _locate_text(
+    template: Template, turns: Sequence[Turn], at: int, output: str
+) -> tuple[int, int]:
     """A turn's text is the part of ``output`` that changes when other texts take its place."""
     probes = [template([*turns[:at], turns[at]._replace(text=t), *turns[at + 1 :]]) for t in "01"]
     start = min(_shared_prefix(output, probe) for probe in probes)
@@ -101,12 +103,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
-    Gives ``FORMATTED_SCHEMA``; the loss mask is the text of the spans marked ``loss``. A conversation
-    of more than ``part_turns`` is rendered as several examples, numbered by ``part``. That bounds
-    what one task holds, and the cost of rendering every prefix; no turn is left out.
+    Gives ``FORMATTED_SCHEMA``; the loss mask is the text of the spans marked ``loss``. A
+    conversation of more than ``part_turns`` is rendered as several examples, numbered by ``part``.
+    That bounds what one task holds, and the cost of rendering every prefix; no turn is left out.
 
-    A null text or role is empty, and long texts are rendered whole. Rows with a null ``conv_id`` are
-    one conversation. A null turn comes last, and turns that tie are ordered by role and text.
+    A null text or role is empty, and long texts are rendered whole. Rows with a null ``conv_id``
+    are one conversation. A null turn comes last, and turns that tie are ordered by role and text.
     Repeated rows are repeated turns. No rows give no rows. Other columns are not read.
     """
     rows = turns.select(

@@ -30,7 +30,7 @@ _AT_CONTROLS = re.compile(f"({_CONTROL})")
 
 
 def escape(text: str) -> str:
-    """Put a backslash after the first character of each control string, and after each backslash."""
+    """Put a backslash after each backslash and after the first character of a control string."""
     return _NEEDS_ESCAPE.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
 
 

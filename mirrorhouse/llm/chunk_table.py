@@ -71,7 +71,8 @@ def encode_documents(
     requests = blocks.select("block", F.inline("requests")).repartitionById(shards, F.col("shard"))
     answers = map_partitions(requests, partial(_answer, encoder=encoder), _ANSWER_SCHEMA)
     in_order = F.sort_array(F.collect_list(F.struct("shard", "lengths", "ids")))
-    per_block = answers.repartition(buckets, "block").groupBy("block").agg(in_order.alias("answers"))
+    gathered = answers.repartition(buckets, "block").groupBy("block")
+    per_block = gathered.agg(in_order.alias("answers"))
 
     answered = blocks.drop("requests").join(per_block.hint("merge"), "block", "left")
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")

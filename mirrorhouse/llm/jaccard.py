@@ -35,7 +35,9 @@ from mirrorhouse.workspace import stage, staged_result
 
 _TILE = ["band", "bucket", "low", "high"]
 _SIGNED_SCHEMA = f"{KEY_SCHEMA}, doc_id bigint, digest binary, n_words bigint, signature binary"
-_SURVIVOR_SCHEMA = "band int, bucket bigint, low int, high int, node bigint, slot bigint, partners binary"
+_SURVIVOR_SCHEMA = (
+    "band int, bucket bigint, low int, high int, node bigint, slot bigint, partners binary"
+)
 _PAIRS_AT_ONCE = 1 << 17
 _CELLS_AT_ONCE = 1 << 21
 
@@ -47,7 +49,7 @@ def similar_documents(
     block_texts: int = 512,
     block_words: int = 400_000,
 ) -> DataFrame:
-    """Every row's ``doc_id``, ``class_id``, ``n_links``, and whether it is the class's ``kept`` row.
+    """Every row's ``doc_id``, ``class_id``, ``n_links``, and whether its class has ``kept`` it.
 
     Two rows are linked if their similarity is at least the threshold; that is verified on all
     shingles. ``n_links`` counts a row's links, copies included. A class is a connected group of
@@ -104,7 +106,9 @@ def _sign(block: pa.RecordBatch, search: MinHashSearch) -> pa.RecordBatch:
     )
 
 
-def _tiles(texts: DataFrame, search: MinHashSearch, block_texts: int, block_words: int) -> DataFrame:
+def _tiles(
+    texts: DataFrame, search: MinHashSearch, block_texts: int, block_words: int
+) -> DataFrame:
     """Each text that shares a bucket, once for every tile that its block is part of."""
     width = search.band_rows * VALUE.itemsize
     values = F.col("signature").substr(F.col("band") * width + 1, F.lit(width))
@@ -127,7 +131,7 @@ def _tiles(texts: DataFrame, search: MinHashSearch, block_texts: int, block_word
 
 
 def _prune(rows: pa.RecordBatch, search: MinHashSearch) -> pa.RecordBatch:
-    """The rows with a surviving pair. Bit ``s`` of ``partners`` stands for the tile's slot ``s``."""
+    """The rows with a surviving pair. Bit ``s`` of ``partners`` stands for ``slot`` ``s``."""
     bounds = group_bounds(rows, _TILE)
     tile, slot = spread(np.diff(bounds))
     band, block, low, high = (rows[name].to_numpy() for name in ("band", "block", "low", "high"))
@@ -162,7 +166,9 @@ def _verify(rows: pa.RecordBatch, search: MinHashSearch) -> pa.RecordBatch:
     for first, last in pairwise(group_bounds(rows, _TILE)):
         bitmap = bitmaps[bitmap_offsets[first] : bitmap_offsets[last]].reshape(last - first, -1)
         survived = np.unpackbits(bitmap, axis=1).view(bool)[:, slot[first:last]]
-        shared = _overlaps(hashes[offsets[first] : offsets[last]], np.diff(offsets[first : last + 1]))
+        shared = _overlaps(
+            hashes[offsets[first] : offsets[last]], np.diff(offsets[first : last + 1])
+        )
         either = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
         linked = survived & (shared * threshold.denominator >= either * threshold.numerator)
         linked |= linked.T

@@ -1,8 +1,8 @@
 """Language identification by a byte convolutional network.
 
 The network is fitted to a bounded sample of labelled documents. Every text is then cut, whole, into
-overlapping windows of a fixed length; the windows of a block are scored in batches, and a document's
-language is the one that its windows make likeliest.
+overlapping windows of a fixed length; the windows of a block are scored in batches, and a
+document's language is the one that its windows make likeliest.
 """
 
 from collections.abc import Iterator
@@ -104,10 +104,11 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred``, and a ``score`` from 0 to 1, judged by ``text`` alone.
 
-    The score is the language's mean probability over the windows, so mixed texts score lower. A text
-    that is null or has no letter is ``und`` with score 0, as is any text for a model that knows no
-    language. Long texts are read whole. Equally likely languages give the first by name. A null id
-    is passed on, and repeated rows each get a row. No rows give no rows. Other columns are not read.
+    The score is the language's mean probability over the windows, so mixed texts score lower. A
+    text that is null or has no letter is ``und`` with score 0, as is any text for a model that
+    knows no language. Long texts are read whole. Equally likely languages give the first by name. A
+    null id is passed on, and repeated rows each get a row. No rows give no rows. Other columns are
+    not read.
     """
     has_letter = text_or_empty().rlike(_LETTER).alias("has_letter")
     texts = docs.select(docs["doc_id"].cast("bigint"), has_letter, text_bytes())

@@ -37,7 +37,14 @@ from mirrorhouse.workspace import stage, staged_result
 PLACE_SCHEMA = f"{KEY_SCHEMA}, anchor int, start int, stop int"
 
 _WINDOW = np.dtype(
-    [("high", "u8"), ("low", "u8"), ("start", "i4"), ("doc", "i8"), ("variant", "i8"), ("single", "?")]
+    [
+        ("high", "u8"),
+        ("low", "u8"),
+        ("start", "i4"),
+        ("doc", "i8"),
+        ("variant", "i8"),
+        ("single", "?"),
+    ]
 )
 _RECORDS_PER_TASK = 1_000_000
 _COMPACT = {"compression": "zstd"}
@@ -72,7 +79,8 @@ def repeated_spans(
     contested = stage(heads.where("open"))
     rivals = fragments.join(contested, "head")
 
-    sizes = per_document.select(F.size("places")).union(contested.select(F.col("size") * shape.reach))
+    windows = contested.select(F.col("size") * shape.reach)
+    sizes = per_document.select(F.size("places")).union(windows)
     most_records = sizes.toDF("records").agg(F.sum("records")).first()[0] or 0
     tasks = max(task_count(docs.sparkSession), -(-most_records // _RECORDS_PER_TASK))
 
@@ -89,7 +97,7 @@ def repeated_spans(
 
 @staged_result
 def _distinct_fragments(docs: DataFrame, per_document: DataFrame, shape: MatchShape) -> DataFrame:
-    """Each fragment's ``text``, with ``lead`` bytes before its anchor, and whether it is ``single``.
+    """Each fragment's ``text``, the ``lead`` bytes before its anchor, and if it is ``single``.
 
     ``KEY`` and ``start`` tell where it is, if it is single.
     """
@@ -146,7 +154,7 @@ def _compare_fragments(rows: pa.RecordBatch, shape: MatchShape, partitions: int)
 
 
 def _sort_contexts(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's rank, and by rank the length of the prefix that a row shares with the one before."""
+    """Each row's rank, and by rank how long a prefix a row shares with the one before."""
     contexts = np.ascontiguousarray(contexts)
     order = np.argsort(contexts.view(f"S{contexts.shape[1]}").ravel())
     differs = contexts[order] != contexts[np.roll(order, 1)]
@@ -159,11 +167,15 @@ def _scatter_windows(rows: pa.RecordBatch, shape: MatchShape, partitions: int) -
     data, offsets = byte_view(rows["text"])
     row, step = spread(np.diff(offsets) - shape.match_bytes + 1)
     content, begins = data.tobytes(), (offsets[row] + step).tolist()
-    digests = b"".join(xxhash.xxh3_128_digest(content[at : at + shape.match_bytes]) for at in begins)
+    digests = b"".join(
+        xxhash.xxh3_128_digest(content[at : at + shape.match_bytes]) for at in begins
+    )
     high, low = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
     fields = {name: rows[name].to_numpy(zero_copy_only=False)[row] for name in (*KEY, "single")}
     fields["single"] &= occurs_once(high, low)
-    windows = records(_WINDOW, high=high, low=low, start=rows["start"].to_numpy()[row] + step, **fields)
+    windows = records(
+        _WINDOW, high=high, low=low, start=rows["start"].to_numpy()[row] + step, **fields
+    )
     windows = windows.take(np.lexsort([high, low]))
     windows = windows[changes(windows["high"], windows["low"])]
     return parcels(windows, windows["high"] % partitions)

@@ -1,7 +1,7 @@
 """MinHash signatures of word shingles, and the Bayesian test that prunes pairs by them.
 
 Two texts agree in one MinHash value with a probability equal to their Jaccard similarity. After
-``m`` matches among ``n`` values, a uniform prior on the similarity has become Beta(m + 1, n - m + 1).
+``m`` matches and ``k`` mismatches, a uniform prior on the similarity has become Beta(m + 1, k + 1).
 A pair is dropped as soon as that leaves almost no chance of reaching the threshold (Satuluri and
 Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012).
 """
@@ -64,7 +64,9 @@ class MinHashSearch:
     def chance_of_similarity(self, matches: int, compared: int) -> float:
         """The posterior probability of reaching the threshold: a Beta tail, as a binomial sum."""
         trials, p = compared + 1, self.threshold
-        return sum(math.comb(trials, k) * p**k * (1 - p) ** (trials - k) for k in range(matches + 1))
+        return sum(
+            math.comb(trials, k) * p**k * (1 - p) ** (trials - k) for k in range(matches + 1)
+        )
 
     @cached_property
     def least_matches(self) -> dict[int, int]:
@@ -86,7 +88,9 @@ class MinHashSearch:
             pairs, matches, done = pairs[:, matches >= needed], matches[matches >= needed], compared
         return pairs
 
-    def first_met_in(self, signatures: np.ndarray, pairs: np.ndarray, band: np.ndarray) -> np.ndarray:
+    def first_met_in(
+        self, signatures: np.ndarray, pairs: np.ndarray, band: np.ndarray
+    ) -> np.ndarray:
         """Those ``pairs`` that agree in no band before ``band``, which is given per signature."""
         values = signatures.reshape(-1, self.bands, self.band_rows).astype(np.uint64)
         keys = mix(values + np.arange(self.band_rows, dtype=np.uint64) * GOLDEN).sum(axis=2)

@@ -2,14 +2,14 @@
 
 Each batch of documents gets a suffix array of its own. That is merge-scanned against the *levels*
 already stored, and then takes its place among them; two levels of one size class merge into the
-next. So there are logarithmically many levels, and an entry is rewritten as often (Bentley and Saxe,
-"Decomposable Searching Problems", 1980).
+next. So there are logarithmically many levels, and an entry is rewritten as often (Bentley and
+Saxe, "Decomposable Searching Problems", 1980).
 
 A full suffix array is many times larger than its text, so these are sparse. Of each window of
-``match_bytes`` only the suffix at its *anchor* is entered, a position chosen by the window's content
-alone (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal anchors, and
-neighboring windows mostly share one. Entries are sorted by the first bytes of their suffix, their
-*head*, and every long match shows as neighbors with one head. ``long_matches`` extends those.
+``match_bytes`` only the suffix at its *anchor* is entered, a position chosen by the window's
+content alone (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal anchors,
+and neighboring windows mostly share one. Entries are sorted by the first bytes of their suffix,
+their *head*, and every long match shows as neighbors with one head. ``long_matches`` extends those.
 
 A level is a table bucketed and sorted by head, so scans and merges are sort-merge joins that read
 the levels in place.
@@ -48,7 +48,7 @@ from mirrorhouse.llm.store import (
     write_bucketed,
 )
 from mirrorhouse.session import task_count
-from mirrorhouse.workspace import scratch_folder, scratch_space, staged_result
+from mirrorhouse.workspace import scratch_folder, staged_result
 
 _PLACE = np.dtype([(name, "i8") for name in ("owner", "anchor", "start", "stop")])
 _PLACE_TYPE = f"struct<{PLACE_SCHEMA}>"
@@ -108,11 +108,11 @@ class SuffixArrayFamily:
         return reduce(DataFrame.union, found).dropna().select("place.*")
 
     def repeated_spans(self, docs: DataFrame) -> DataFrame:
-        """The ``KEY`` and repeated byte ``spans`` of ``docs``, which are all the added documents."""
+        """The ``KEY`` and repeated byte ``spans`` of ``docs``: all the added documents."""
         paths = [self._log.path(name) for name in self._log.state()["matches"]]
-        return repeated_spans(docs, self.spark.read.schema(PLACE_SCHEMA).parquet(*paths), self.shape)
+        places = self.spark.read.schema(PLACE_SCHEMA).parquet(*paths)
+        return repeated_spans(docs, places, self.shape)
 
-    @scratch_space()
     def _build(self, docs: DataFrame) -> str:
         sample = partial(_sample_suffixes, shape=self.shape)
         schema = f"head binary, place {_PLACE_TYPE}"
@@ -121,15 +121,15 @@ class SuffixArrayFamily:
         is_settled = F.isnull("head")
         anywhere = F.xxhash64("place").cast("string").cast("binary")
         dealt = entries.withColumns({"settled": is_settled, "head": F.coalesce("head", anywhere)})
-        run = Window.partitionBy("head")
-        rank = F.row_number().over(run.orderBy("head"))
-        matched = F.col("settled") | (F.count("*").over(run.orderBy("head")) > 1)
-        leads = (rank == 1) & ~F.col("settled")
+        neighbors = Window.partitionBy("head").orderBy("head")
+        matched = F.col("settled") | (F.count("*").over(neighbors) > 1)
+        leads = (F.row_number().over(neighbors) == 1) & ~F.col("settled")
         return self._write(dealt.select("head", "place", leads, matched))
 
     def _merge(self, older: str, newer: str) -> str:
-        both = self._heads(older, "old").withColumn("in_old", F.lit(True)).hint("merge")
-        both = both.join(self._heads(newer, "new").withColumn("in_new", F.lit(True)), "head", "full")
+        old = self._heads(older, "old").withColumn("in_old", F.lit(True))
+        new = self._heads(newer, "new").withColumn("in_new", F.lit(True))
+        both = old.hint("merge").join(new, "head", "full")
         alone = F.isnull("in_old") | F.isnull("in_new")
         place = F.when(alone, F.coalesce("old", "new"))
         return self._write(both.select("head", place, F.lit(True), ~alone))
@@ -159,8 +159,8 @@ def remove_repeated_bytes(docs: DataFrame, **options) -> DataFrame:
     """Cut from each text the bytes covered by a long string that also starts anywhere else.
 
     Every occurrence goes, the first too, and strings are judged on the input. Gives all rows and
-    columns, with ``n_bytes``, ``n_removed``, the removed ``spans`` and ``kept_bytes``, which replace
-    columns of the same name. A span may end inside a character, so what is kept is binary.
+    columns, with ``n_bytes``, ``n_removed``, the removed ``spans`` and ``kept_bytes``, which
+    replace columns of the same name. A span may end inside a character, so what is kept is binary.
 
     A null text counts as empty, and long texts are searched whole. Null and shared ids are fine, as
     long as the texts differ. Repeated rows are one document, not copies of each other, and get the
@@ -266,8 +266,8 @@ def _split_off_certain(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places that need an entry, and merged runs of those whose windows certainly repeat.
 
-    A third copy of a fragment adds nothing to the first two. Without this, a text such as a megabyte
-    of dashes would need an entry for every byte.
+    A third copy of a fragment adds nothing to the first two. Without this, a text such as a
+    megabyte of dashes would need an entry for every byte.
     """
     head_hashes = hash_slices(data, places["anchor"], places["anchor"] + shape.head_bytes)
     shared = np.flatnonzero(~occurs_once(head_hashes))

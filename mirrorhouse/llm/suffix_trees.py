@@ -146,7 +146,10 @@ def count_prefixes(texts: DataFrame, window: int, capacity: int) -> tuple[np.nda
 
 
 def group_prefixes(prefixes: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
-    """Gather neighbors up to ``capacity``: group ``g`` has ``bounds[g] < path <= bounds[g + 1]``."""
+    """Gather neighbors into groups of up to ``capacity`` leaves.
+
+    Gives bounds such that the paths of group ``g`` have ``bounds[g] < path <= bounds[g + 1]``.
+    """
     upto, bounds, taken = np.cumsum(counts), [-1], 0
     while True:
         room = capacity + (upto[taken - 1] if taken else 0)
@@ -234,7 +237,7 @@ def _send_leaves(block: pa.RecordBatch, window: int, bounds: np.ndarray) -> pa.R
     leaves, resolved = local.leaves, local.repeats()
     targets = np.searchsorted(bounds, leaves["path"]) - 1
     # Resolved leaves only pass through, so they are spread by place instead of by path.
-    places = leaves["doc"][resolved] + leaves["variant"][resolved] + leaves["start"][resolved] // 256
+    places = (leaves["doc"] + leaves["variant"] + leaves["start"] // 256)[resolved]
     targets[resolved] = mix(places.view(np.uint64)) % (len(bounds) - 1)
     leaves["path"][resolved], leaves["fingerprint"][resolved] = _RESOLVED, 0
     return parcels(leaves, targets)

@@ -81,7 +81,7 @@ class TokenLedger:
         return self._read(*state["tables"][:upto][-1:])
 
     def rollup(self) -> DataFrame:
-        """The totals with subtotals per tokenizer; ``level`` names the columns a row is split by."""
+        """The totals and their subtotals; ``level`` names the columns that a row is split by."""
         level = F.concat_ws(
             ", ", F.lit("tokenizer"), *(F.when(F.grouping(n) == 0, n) for n in ("source", "lang"))
         )

@@ -14,8 +14,8 @@ from mirrorhouse.llm.corpus import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "doc variant row group digest spans n_words N_Removed kept words cut head node block a.b".split()
-)
+    "doc variant row group digest spans n_words N_Removed kept words cut head node block a.b"
+).split()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -43,7 +43,10 @@ def awkward_rows() -> list[tuple]:
     """Ids and texts with copies, shared passages, nulls, shared ids and repeated rows."""
     passage, body = prose(1, 60), prose(2, 300)
     return [
-        *((number, f"{prose(number, 30)} {passage}\n{prose(-number, 5 + number)}") for number in range(10, 40)),
+        *(
+            (number, f"{prose(number, 30)} {passage}\n{prose(-number, 5 + number)}")
+            for number in range(10, 40)
+        ),
         *((number, edited(body, number, number % 5)) for number in range(40, 60)),
         (-5, prose(3, 40_000) + " " + passage),
         (60, None),
@@ -54,7 +57,7 @@ def awkward_rows() -> list[tuple]:
         (65, "ha " * 400),
         (66, "x" * 3000),
         (67, f"  {prose(4, 50)}\n\n{prose(4, 50)}\r\n"),
-        (68, f"{prose(5, 60)} \x00\x1c 日本語 😀 " + body.replace(" ", "\n ", 90)),
+        (68, f"{prose(5, 60)} \x00\x1c\xa0\u2003日本語 😀 " + body.replace(" ", "\n ", 90)),
         (69, prose(6, 70)),
         (69, prose(6, 70)),
         (70, prose(7, 70)),
@@ -95,7 +98,9 @@ def words_left(rows: list[tuple], window: int) -> dict[tuple, list[str]]:
 def bytes_left(rows: list[tuple], length: int) -> dict[tuple, tuple[bytes, int]]:
     """Per distinct id and text: the bytes outside all repeated strings, and the number of cuts."""
     texts = {row[:2]: (row[1] or "").encode() for row in rows}
-    counts = Counter(t[at : at + length] for t in texts.values() for at in range(len(t) - length + 1))
+    counts = Counter(
+        t[at : at + length] for t in texts.values() for at in range(len(t) - length + 1)
+    )
     left = {}
     for row, text in texts.items():
         removed = bytearray(len(text))

@@ -19,8 +19,12 @@ from mirrorhouse.llm.corpus import CONVERSATION_SCHEMA, read_conversations
 from tests.llm.corpus import id_order, prose, sha256
 from tests.support.compare import assert_rows
 
-HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\[<01\n😀", "/s>", "INST]"]), max_size=6).map("".join)
-TURNS = st.lists(st.builds(Turn, st.sampled_from(["user", "assistant", "system"]) | HOSTILE, HOSTILE), max_size=5)
+HOSTILE = st.lists(
+    st.sampled_from([*CONTROL_STRINGS, *"\\[<01\n😀", "/s>", "INST]"]), max_size=6
+).map("".join)
+TURNS = st.lists(
+    st.builds(Turn, st.sampled_from(["user", "assistant", "system"]) | HOSTILE, HOSTILE), max_size=5
+)
 
 
 @settings(deadline=None, max_examples=300)
@@ -36,7 +40,9 @@ def test_any_turns_are_located_and_read_back(turns):
 
 def test_an_unknown_template_is_understood_from_its_output():
     def json_lines(turns):
-        return "".join(json.dumps({"from": role, "say": text.strip()}) + "\n" for role, text in turns)
+        return "".join(
+            json.dumps({"from": role, "say": text.strip()}) + "\n" for role, text in turns
+        )
 
     formatted, spans, _ = render_incrementally(json_lines, [Turn("say", "say"), Turn("b", ' é" ')])
     assert spans[0] == (0, 24, 27, 30)
@@ -49,7 +55,12 @@ def test_a_template_that_rewrites_history_is_detected():
         shown = [turn.text.rpartition("</think>")[2] for turn in earlier if turn.role != "tool"]
         return "|".join([*shown, last.text])
 
-    turns = [Turn("user", "hi"), Turn("assistant", "hm</think>yes"), Turn("tool", "x"), Turn("user", "ok")]
+    turns = [
+        Turn("user", "hi"),
+        Turn("assistant", "hm</think>yes"),
+        Turn("tool", "x"),
+        Turn("user", "ok"),
+    ]
     formatted, spans, rewritten_at = render_incrementally(forgetful, turns)
     assert (formatted, rewritten_at) == ("hi|yes|ok", 2)
     assert [formatted[span.text_start : span.text_end] for span in spans] == ["hi", "yes", "", "ok"]
@@ -58,7 +69,9 @@ def test_a_template_that_rewrites_history_is_detected():
 def plain_digests(rows: list[tuple]) -> list[tuple]:
     expected = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((id_order(n), role or "", text or "") for c, n, role, text in rows if c == conv_id)
+        own = sorted(
+            (id_order(n), role or "", text or "") for c, n, role, text in rows if c == conv_id
+        )
         loss = "".join(text for _, role, text in own if role == "assistant")
         whole = "".join(f"{role}\n{text}\n" for _, role, text in own)
         expected.append((conv_id, len(own), sha256(whole), len(loss), sha256(loss)))

@@ -57,7 +57,9 @@ def test_a_failed_batch_leaves_the_index_as_it_was(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=2)
     good = digests(spark, [(1, "a"), (2, "b")])
     with pytest.raises(PySparkException):
-        index.add("monday", good.withColumn("doc_id", F.raise_error("made-up failure").cast("long")))
+        index.add(
+            "monday", good.withColumn("doc_id", F.raise_error("made-up failure").cast("long"))
+        )
     assert index.entries().isEmpty()
     assert index.add("monday", good).count() == 2
 

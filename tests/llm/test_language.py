@@ -13,7 +13,9 @@ from tests.support.compare import assert_rows
 
 # Two languages made up for the tests.
 NORTH, SOUTH = "sk ø rn ge th ald", "za qui ño ble ci o"
-LABELLED = [(n, prose(n, 50, NORTH if n % 2 else SOUTH), "north" if n % 2 else "south") for n in range(60)]
+LABELLED = [
+    (n, prose(n, 50, NORTH if n % 2 else SOUTH), "north" if n % 2 else "south") for n in range(60)
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,12 +49,21 @@ def test_held_out_accuracy_on_the_sample(spark, corpus_dir, corpus_rows):
 def test_awkward_rows(spark, model):
     mostly_south = f"{prose(1, 2000, NORTH)} {prose(2, 150_000, SOUTH)}"
     north = prose(99, 20, NORTH)
-    rows = [(1, None), (2, ""), (3, "12 + 3 = 15 😀"), (None, north), (4, north), (4, north), (5, mostly_south)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "12 + 3 = 15 😀"),
+        (None, north),
+        (4, north),
+        (4, north),
+        (5, mostly_south),
+    ]
     result = identify_languages(documents(spark, rows, clashing=True), model).collect()
     assert model.languages == ("north", "south")
+    expected = [*[("und", 0)] * 3, *[("north", 1)] * 3, ("south", 1)]
     assert_rows(
         [(r.doc_id, r.lang_pred, round(r.score)) for r in result],
-        [(n, "und", 0) for n in (1, 2, 3)] + [(n, "north", 1) for n in (None, 4, 4)] + [(5, "south", 1)],
+        [(doc_id, *verdict) for (doc_id, _), verdict in zip(rows, expected)],
     )
 
 

@@ -54,7 +54,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, byte_pairs):
         assert tuple(docs.columns) == DOCUMENT_COLUMNS
         ids.append(sorted(row.doc_id or 0 for row in docs.collect()))
     assert ids == [[0, 1, 1, 4, 5, 6, 7], [0, 1, 5, 6, 7], [0, 1, 6, 7], [0, 1, 6]]
-    left = [(1, first, "xx", "web", None), (6, own, None, None, len(own)), (None, long, *[None] * 3)]
+    left = [
+        (1, first, "xx", "web", None), (6, own, None, None, len(own)), (None, long, *[None] * 3)
+    ]
     assert_rows(docs, left)
 
     library = Tokenizer.from_buffer(byte_pairs.content)

@@ -38,7 +38,9 @@ def test_no_rows_give_no_rows(spark):
 
 def test_levels_merge_geometrically_and_later_batches_match_earlier_ones(spark, tmp_path):
     passage = prose(0, 100)
-    rows = [(n, prose(n, 1200) + (passage if n in (1, 5) else prose(-n - 9, 100))) for n in range(1, 6)]
+    rows = [
+        (n, prose(n, 1200) + (passage if n in (1, 5) else prose(-n - 9, 100))) for n in range(1, 6)
+    ]
     levels = []
     for row in rows:
         family = SuffixArrayFamily(spark, str(tmp_path), buckets=2)
