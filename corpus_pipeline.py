@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept. Its result
-is written as Parquet and read again, so a lost executor costs at most part of one stage.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept. Its
+result is written as Parquet and read again, so a lost executor costs at most part of one stage.
 
 All stages but the last return the columns of the documents table and drop any others. Null, empty
 and long texts, null and shared ids, repeated rows and empty input are handled as each stage's
