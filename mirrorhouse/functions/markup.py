@@ -67,9 +67,12 @@ def _decode_after_ampersand(piece: Column) -> Column:
 
 @cache
 def _named_entities() -> Column:
-    """The HTML5 entities, in one map per initial. Spark searches maps in order: usual names lead."""
+    """The HTML5 entities, a map per initial. Spark searches maps in order, so usual names lead."""
+    names = sorted(
+        html5, key=lambda name: (name not in _FREQUENT_ENTITIES, name[:-1] not in name2codepoint)
+    )
     entries = defaultdict(list)
-    for name in sorted(html5, key=lambda n: (n not in _FREQUENT_ENTITIES, n[:-1] not in name2codepoint)):
+    for name in names:
         entries[name[0]].append(f"{name}\x1f{html5[name]}")
     separators, by_initial = (F.lit("\x1e"), F.lit("\x1f")), []
     for initial, own in entries.items():

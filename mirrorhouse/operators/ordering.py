@@ -46,7 +46,7 @@ class SortedRows:
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's place in its group, from 1: its position in its slice plus an offset."""
-        # Staging measures the offsets. Unless the groups are very many, the rows stay where they are.
+        # Staging measures the offsets. Unless groups are very many, rows stay where they are.
         placed = self._sliced.join(stage(self._offsets(F.lit(1))), self._in_slice)
         place = F.col("_before") + F.col("_position") - F.col("_first") + 1
         return placed.select(*self._columns, place.alias(name))

@@ -70,9 +70,9 @@ def id_references(
 ) -> DataFrame:
     """How the tables of each export folder refer to each other, and how many references dangle.
 
-    Columns whose names end in ``suffix`` and are equal in any case hold the same ids. A table can be
-    their parent if at least ``min_unique`` of its values are distinct, and the one with the most ids
-    is. Every other table with such values gets a row that counts those the parent lacks. Where
+    Columns whose names end in ``suffix`` and are equal in any case hold the same ids. A table can
+    be their parent if at least ``min_unique`` of its values are distinct, and the one with the most
+    ids is. Every other table with such values gets a row that counts those the parent lacks. Where
     tables share a column that is a key in none of them, parent and counts are null.
     """
     ids = stage(_id_counts(unpacked, suffix))

@@ -155,8 +155,8 @@ def check_table_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which id columns link a site's current tables, and how many rows a join on them drops.
 
     One row per table and id column that another table has too. The ``parent_file`` is the table in
-    which that column is a key, and null if there is none. ``orphan_values`` and ``orphan_ids`` count
-    the values and distinct ids that the parent lacks.
+    which that column is a key, and null if there is none. ``orphan_values`` and ``orphan_ids``
+    count the values and distinct ids that the parent lacks.
     """
     unpacked = unpack_archives(read_archives(spark, data_dir, CURRENT))
     return quality.id_references(unpacked).drop("folder")

@@ -99,7 +99,7 @@ def _plan_downloads(selection: DataFrame, remote: DataFrame) -> DataFrame:
 
 
 def copy_archives(archives: DataFrame, root: str) -> DataFrame:
-    """Copy each archive to ``{root}/{site}/{file_name}``, unless that file already has its bytes."""
+    """Copy each archive to ``{root}/{site}/{file_name}``, unless that file has its bytes."""
     folder = subfolder(storage.qualify(archives.sparkSession, root), "site")
     files = archives.withColumn("target", F.concat_ws("/", folder, storable(F.col("file_name"))))
     copied = visit_files(files, _land, "size_bytes bigint, md5 string", [*ARCHIVE_KEY, "target"])

@@ -78,8 +78,8 @@ def download_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """From listings to a current mirror: land new extracts over last week's files and refresh.
 
     The export folders and the mirror start with the previous export, and the current one serves the
-    download links. One row per archive in the folders afterwards, with whether it was ``downloaded``,
-    its ``record_count`` and what the refresh did.
+    download links. One row per archive in the folders afterwards, with whether it was
+    ``downloaded``, its ``record_count`` and what the refresh did.
     """
     mirror, run = empty_mirror(spark), Run.start(spark, "weekly")
     exports = f"{run.folder}/exports"
@@ -93,9 +93,9 @@ def download_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_up_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reclaim the storage of a mirror that was refreshed twice, with a stopped run in between.
 
-    One row per load of the two whole refreshes. Its ``state`` is 'current', 'replaced' or 'dropped'.
-    ``rows_retained`` counts its rows in storage after a clean-up with a week's retention, and
-    ``rows_left`` after one with none, which leaves only the current loads.
+    One row per load of the two whole refreshes. Its ``state`` is 'current', 'replaced' or
+    'dropped'. ``rows_retained`` counts its rows in storage after a clean-up with a week's
+    retention, and ``rows_left`` after one with none, which leaves only the current loads.
     """
     mirror, current = previous_mirror(spark, data_dir), read_archives(spark, data_dir, CURRENT)
     draft_refresh(mirror, current)

@@ -179,8 +179,8 @@ def report_row_counts(
 ) -> DataFrame:
     """Write ``{folder}/{site}/row_counts_{stamp}.csv`` from the saved counts, scanning no table.
 
-    Every site of the mirror and of ``sites`` gets a file, if only with the header. Gives each table's
-    ``row_count`` and whether the last run ``reloaded`` it.
+    Every site of the mirror and of ``sites`` gets a file, if only with the header. Gives each
+    table's ``row_count`` and whether the last run ``reloaded`` it.
     """
     entries = mirror.manifest.read()
     counts = entries.where("stored IS NOT NULL").select(

@@ -38,8 +38,8 @@ class Reconciliation:
     """What ``reconcile`` found; its files are already written.
 
     ``summary`` has one row per left archive. Its ``obstacle`` says why a pair's rows can't be
-    compared, and is null if they can. ``html_edw`` and ``html_dhub`` name the columns that lose their
-    markup on each side. ``extracted`` lists the saved CSVs if extraction was asked for.
+    compared, and is null if they can. ``html_edw`` and ``html_dhub`` name the columns that lose
+    their markup on each side. ``extracted`` lists the saved CSVs if extraction was asked for.
     """
 
     summary: DataFrame
@@ -103,7 +103,8 @@ def reconcile(
 
     counted = count_sides(paired.normalized_rows(wanted), [*PAIR_KEY, "field_values"])
     # Rows take their header into the sort, so that each slice can be written where it lies.
-    headed = counted.where(is_single()).join(paired.pairs.select(*PAIR_KEY, "left.header"), PAIR_KEY)
+    headers = paired.pairs.select(*PAIR_KEY, "left.header")
+    headed = counted.where(is_single()).join(headers, PAIR_KEY)
     singles = SortedRows(headed, ["field_values"], PAIR_KEY)
     summary = stage(_summarize(paired.pairs, singles.rows, wanted))
 

@@ -30,8 +30,8 @@ from mirrorhouse.workspace import stage
 class ValueRules:
     """Which values count as missing, and which columns lose their markup.
 
-    ``html_columns`` are HTML on both sides, by their exact name. Any other column is on a side where
-    one of the first ``html_sample_rows`` records looks like it; None searches all records.
+    ``html_columns`` are HTML on both sides, by their exact name. Any other column is on a side
+    where one of the first ``html_sample_rows`` records looks like it; None searches all records.
     """
 
     missing_tokens: Collection[str] = MISSING_TOKENS
@@ -52,7 +52,9 @@ class ArchivePairs:
     For each left column, a side has its own place of it in ``places``, and a flag in ``is_html``.
     """
 
-    def __init__(self, archives: DataFrame, left: str, right: str, rules: ValueRules = ValueRules()):
+    def __init__(
+        self, archives: DataFrame, left: str, right: str, rules: ValueRules = ValueRules()
+    ):
         self._rules = rules
         self._unpacked = unpack_archives(with_partners(archives, left, right))
         html = _html_places(self._unpacked, rules.html_sample_rows)
@@ -71,7 +73,9 @@ class ArchivePairs:
         facts = [f"side.{name}" for name in ("file_id", "block_count", "places", "is_html")]
         comparable = unpair(self.pairs.where(F.isnull("obstacle") & wanted))
         records = self._unpacked.records(comparable.select(*PAIR_KEY, "is_left", *facts))
-        values = F.zip_with(pick(F.col("fields"), F.col("places")), "is_html", self._rules.normalize)
+        values = F.zip_with(
+            pick(F.col("fields"), F.col("places")), "is_html", self._rules.normalize
+        )
         return records.select(*PAIR_KEY, "is_left", values.alias("field_values"))
 
 
@@ -142,7 +146,9 @@ def _aligned(side: str, html_columns: Collection[str]) -> Column:
         """The second column of a name goes to the side's second, if it has one."""
         earlier = F.filter(F.slice("left.header", 1, left_place), lambda other: other == name)
         namesakes = F.transform(header, lambda other, place: F.when(other == name, place))
-        return F.coalesce(F.get(F.array_compact(namesakes), F.size(earlier)), place_of(name, header))
+        return F.coalesce(
+            F.get(F.array_compact(namesakes), F.size(earlier)), place_of(name, header)
+        )
 
     def is_html(name: Column, place: Column) -> Column:
         return name.isin(*html_columns) | is_true(F.array_contains(f"{side}.html_places", place))

@@ -81,8 +81,8 @@ def reconcile_with_options(
     """Compare every pair's rows under your own rules for missing values and HTML.
 
     By default few tokens mean missing, so that a surname 'None' stays, and all records are searched
-    for HTML. One row per compared pair, with the columns that lost their markup on each side and the
-    rows that only each side has. The other pairs are exported as ``uncompared_pairs``.
+    for HTML. One row per compared pair, with the columns that lost their markup on each side and
+    the rows that only each side has. The other pairs are exported as ``uncompared_pairs``.
     """
     compared = _compare_all_pairs(
         spark,

@@ -4,8 +4,8 @@ Spark's writer takes one schema per job, which would mean a job for every table
 Here Spark cuts the records into parts of bounded size, and Arrow writes each part. A part's name
 and rows depend only on its task's input, so a retried task writes the same file again.
 
-A type can lose how a value was written: ``101.10`` is stored as 101.1. Beside each part, a file that
-Spark's reader skips keeps the spelling of such values, for readers that want a column as text.
+A type can lose how a value was written: ``101.10`` is stored as 101.1. Beside each part, a file
+that Spark's reader skips keeps the spelling of such values, for readers that want a column as text.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -44,11 +44,11 @@ _PART, _SPELLINGS = "part-", "_spellings-"
 def write_blocks(
     tables: DataFrame, blocks: DataFrame, fields: Column, root: str, part_size: int = PART_TEXT_SIZE
 ) -> DataFrame:
-    """Write each table to ``{root}/{location}`` from blocks of records, when the result is computed.
+    """Write each table to ``{root}/{location}`` from its blocks, when the result is computed.
 
     ``tables`` has ``file_id``, a new ``location``, ``text_size``, ``header`` and ``column_types``.
-    ``blocks`` has ``file_id``, ``block_no`` and ``text_offset``, and ``fields`` gives the fields of a
-    block's records. Blocks are written by the task that reads them; they move, whole, only if the
+    ``blocks`` has ``file_id``, ``block_no`` and ``text_offset``, and ``fields`` gives the fields of
+    a block's records. Blocks are written by the task that reads them; they move, whole, only if the
     tables' schemas are too many to broadcast. The result is ``tables`` with the ``part_count``,
     ``byte_count``, ``row_count``, ``column_names`` and ``column_types`` read back from the files.
     """
@@ -136,11 +136,12 @@ def _write_part(root: str, table: dict, number: int, fields: pa.ChunkedArray) ->
         for name, spelled, column in zip(distinct_names(header), header, columns)
     )
     files = {_PART: pa.table(columns, schema=schema)}
-    spellings = {
-        name: lost
+    lost = {
+        name: _lost_spellings(text, column)
         for name, text, column in zip(schema.names, texts, columns)
-        if column.type != pa.string() and (lost := _lost_spellings(text, column)).null_count < len(lost)
+        if column.type != pa.string()
     }
+    spellings = {name: text for name, text in lost.items() if text.null_count < len(text)}
     if spellings:
         files[_SPELLINGS] = pa.table(spellings)
 
@@ -199,7 +200,7 @@ def _zoned_microseconds(times: pa.ChunkedArray) -> pa.ChunkedArray:
 
 
 def measure_folder(folder: str) -> dict[str, int]:
-    """The ``part_count`` and ``byte_count`` of a table as it is in storage now, from one listing."""
+    """The ``part_count`` and ``byte_count`` of a table as it is in storage now."""
     sizes = {entry.base_name: entry.size for entry in storage.list_files(folder)}
     return {
         "part_count": sum(name.startswith(_PART) for name in sizes),

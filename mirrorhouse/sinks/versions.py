@@ -119,7 +119,9 @@ class KeyedTable:
         """
         buckets = [str(bucket) for [bucket] in keys.select(self._bucket()).distinct().collect()]
         in_buckets = f"key_bucket IN ({', '.join(buckets) or 'NULL'}) OR key_bucket IS NULL"
-        return self._merge(lambda rows: rows.where(in_buckets).join(keys, keys.columns, "left_semi"))
+        return self._merge(
+            lambda rows: rows.where(in_buckets).join(keys, keys.columns, "left_semi")
+        )
 
     def _merge(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         live = self._live_versions()

@@ -53,7 +53,7 @@ def list_site_archives(spark: SparkSession, root: str, folder: str = "export") -
 
 
 def subfolders(spark: SparkSession, root: str) -> DataFrame:
-    """The ``name`` and ``path`` of each folder directly inside ``root``, spread over the cluster."""
+    """The ``name`` and ``path`` of each folder directly in ``root``, spread over tasks."""
     root = storage.qualify(spark, root)
 
     def inside(_: dict) -> list[dict]:
@@ -129,7 +129,7 @@ def visit_files(
 
 
 def _deal_by_size(files: DataFrame) -> DataFrame:
-    """Deal the files of each partition out in turn, largest first, so large ones get a task each."""
+    """Deal each partition's files out in turn, largest first, so large ones get a task each."""
     size = F.octet_length("content") if "content" in files.columns else F.col("file_size")
     tasks = task_count(files.sparkSession)
     turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()

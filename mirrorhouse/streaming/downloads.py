@@ -42,7 +42,8 @@ def latest_full_extracts(responses: DataFrame, folder: str) -> StreamingJob:
         pointers.apply(listed.select(pointers.key).dropna(), batch_id)
 
         links = stage(batch.selectExpr("link AS extracts_link"))
-        waiting = pointers.lookup(links).join(links.toDF("listing_link"), "listing_link", "left_anti")
+        relisted = links.toDF("listing_link")
+        waiting = pointers.lookup(links).join(relisted, "listing_link", "left_anti")
         answered = selection.lookup(stage(waiting.select(key))).select(_DATASET_COLUMNS)
         affected = stage(listed.union(answered))
         offered = offers.lookup(affected.select("extracts_link"))

@@ -159,10 +159,14 @@ def test_check_table_references(spark, data_dir):
                 columns[a.site, name][a.file_name] = ids
     expected = []
     for (site, name), tables in columns.items():
-        keys = [(-len(i), i.total(), file) for file, i in tables.items() if len(i) >= 0.9 * i.total()]
+        keys = [
+            (-len(i), i.total(), file) for file, i in tables.items() if len(i) >= 0.9 * i.total()
+        ]
         parent = min(keys)[-1] if keys else None
         for file_name, ids in tables.items():
-            orphans = [copies for value, copies in ids.items() if value not in tables.get(parent, ())]
+            orphans = [
+                copies for value, copies in ids.items() if value not in tables.get(parent, ())
+            ]
             missing = (sum(orphans), len(orphans)) if parent else (None, None)
             if file_name != parent and len(tables) > 1:
                 expected.append((site, file_name, name, parent, ids.total(), len(ids), *missing))

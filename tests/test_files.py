@@ -204,7 +204,9 @@ def test_a_second_week_lands_over_the_first(spark, tmp_path):
         link = F.concat("download_link", F.lit(week))
         selection = select_extracts(responses_of(spark, names)).withColumn("download_link", link)
         served = {"download_link": link, "content": F.lit(week.encode())}
-        status = Landing(selection, served_files(spark, 6).withColumns(served), str(tmp_path)).finish()
+        status = Landing(
+            selection, served_files(spark, 6).withColumns(served), str(tmp_path)
+        ).finish()
     reported = [row.saved_as for row in status.collect()]
     assert files_below(tmp_path / "s") == dict.fromkeys(reported, b"second")
     assert len(set(reported)) == 6 and f"{names[4]}.zip" in reported

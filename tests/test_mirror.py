@@ -178,7 +178,11 @@ def test_a_site_without_tables_gets_a_row_count_file(spark, mirror, tmp_path):
 
 def test_csv_files_with_clashing_names_stay_readable(spark, mirror):
     def load(*names):
-        lines = [(2 * n + k, name, text) for n, name in enumerate(names) for k, text in enumerate(["v", name])]
+        lines = [
+            (2 * n + k, name, text)
+            for n, name in enumerate(names)
+            for k, text in enumerate(["v", name])
+        ]
         load_lines(mirror, spark.createDataFrame(lines, SCHEMAS["csv_lines"]), "s")
 
     load("A B.csv", "a-b.csv", "é.csv", "c.csv")
@@ -187,7 +191,8 @@ def test_csv_files_with_clashing_names_stay_readable(spark, mirror):
     refresh(mirror, archives_of(spark, {}))
     assert mirror.table_names("s") == names and len(set(names)) == 4 and "c" in names
     mirror.create_views("s")
-    assert {spark.table(name).first().v for name in names} == {"A B.csv", "a-b.csv", "é.csv", "c.csv"}
+    held = {spark.table(name).first().v for name in names}
+    assert held == {"A B.csv", "a-b.csv", "é.csv", "c.csv"}
 
 
 def test_dialects_are_detected_only_for_what_a_refresh_loads(spark, mirror, monkeypatch):
@@ -205,16 +210,22 @@ def test_dialects_are_detected_only_for_what_a_refresh_loads(spark, mirror, monk
     assert examined == [["B.zip"]]
 
 
-def test_reports_over_hundreds_of_sites_keep_spellings_and_collect_nothing(spark, mirror, monkeypatch):
+def test_reports_over_hundreds_of_sites_keep_spellings_and_collect_nothing(
+    spark, mirror, monkeypatch
+):
     texts = {
         "Organizational Units": "OrgUnitId,Code,Name\n1,101.10,TRUE\n2,20240101,\n3,12E3,false",
-        "Assignment Summary": "OrgUnitId,DropboxId,Name,PossibleScore\n1,1,2,5\n2,1,2.5,5\n3,1,-0,5",
+        "Assignment Summary": (
+            "OrgUnitId,DropboxId,Name,PossibleScore\n1,1,2,5\n2,1,2.5,5\n3,1,-0,5"
+        ),
         "Assignment Submissions": (
             "OrgUnitId,DropboxId,SubmitterId,Score,FeedbackIsRead,FeedbackReadDate,"
             "LastSubmissionDate,CompletionDate\n1,1,7,1,,,2024-01-02,\n2,1,7,1,,,,\n3,1,7,1,,,,"
         ),
         "Discussion Topics": "OrgUnitId,TopicId,Name\n3,1,2024-01-02T03:04:05+01:00",
-        "Discussion Posts": "OrgUnitId,TopicId,PostId,UserId,Thread,DatePosted,IsReply,Score\n3,1,1,7,1.0,,,",
+        "Discussion Posts": (
+            "OrgUnitId,TopicId,PostId,UserId,Thread,DatePosted,IsReply,Score\n3,1,1,7,1.0,,,"
+        ),
     }
     archives = archives_of(spark, {f"{name}.zip": csv_zip(text) for name, text in texts.items()})
     sites = [str(number) for number in range(200)]

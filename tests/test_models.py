@@ -75,7 +75,9 @@ def test_hidden_post_ids_are_recovered(read):
 
 
 def test_every_observed_agreement_of_a_wide_table_becomes_a_rule(spark):
-    patterns = [*combinations(range(12), 8), *combinations(range(12), 2), *combinations(range(12), 2)]
+    patterns = [
+        *combinations(range(12), 8), *combinations(range(12), 2), *combinations(range(12), 2)
+    ]
     rows = [
         (is_left, key, str(key), [int(is_left or place in agreeing) for place in range(12)])
         for key, agreeing in enumerate(patterns)

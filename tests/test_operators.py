@@ -96,7 +96,9 @@ def test_connected_components(spark, chunk_rows):
     assert_rows(graph.connected_components(frame, chunk_rows), expected)
 
 
-@pytest.mark.parametrize("threshold, crowd", [(0.3, 1000), (0.7, 1000), (1.0, 1000), (0.7, 0), (0.3, 1)])
+@pytest.mark.parametrize(
+    "threshold, crowd", [(0.3, 1000), (0.7, 1000), (1.0, 1000), (0.7, 0), (0.3, 1)]
+)
 def test_jaccard_join_misses_no_pair(spark, threshold, crowd):
     random = Random(5)
     sets = [set(), set()]

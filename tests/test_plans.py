@@ -73,7 +73,9 @@ def test_a_load_writes_its_blocks_without_shuffling_them(spark, tables, tmp_path
     assert "Exchange hashpartitioning" not in plan.partition("MapInArrow")[2]
 
 
-def test_diff_rows_pass_one_hash_and_one_range_exchange(spark, tables, tmp_path, capsys, monkeypatch):
+def test_diff_rows_pass_one_hash_and_one_range_exchange(
+    spark, tables, tmp_path, capsys, monkeypatch
+):
     plans, checkpoint = [], ordering.checkpoint
 
     def observed(frame):

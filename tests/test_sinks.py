@@ -31,11 +31,16 @@ def test_any_value_survives_an_export(spark, tmp_path, single_file):
 @pytest.mark.parametrize("single_file", [False, True])
 @pytest.mark.parametrize(
     "kind, values",
-    [("double", [None, 1.5, None, None]), ("string", [None, "", " ", "\n", r"\N", r"\\N", '""', None])],
+    [
+        ("double", [None, 1.5, None, None]),
+        ("string", [None, "", " ", "\n", r"\N", r"\\N", '""', None]),
+    ],
 )
 def test_a_lone_column_keeps_its_null_rows(spark, tmp_path, single_file, kind, values):
     rows = [(value,) for value in values]
-    export = export_csv(spark.createDataFrame(rows, f"v {kind}"), str(tmp_path), "t", "1", single_file)
+    export = export_csv(
+        spark.createDataFrame(rows, f"v {kind}"), str(tmp_path), "t", "1", single_file
+    )
     assert [len(record) for record in read_export(export.path)] == [1] * (len(rows) + 1)
     assert_rows(export.read(), rows)
 

@@ -153,9 +153,8 @@ def test_a_record_that_fits_no_value_is_an_error_and_not_a_status(spark, monkeyp
 
 def test_large_archives_get_a_task_each(spark):
     files = {f"{n}.zip": bytes(1000 if n % 8 == 0 else 1) for n in range(40)}
-    sizes = visit_files(
-        archives_of(spark, files).coalesce(1), lambda stream, _: [{"n": len(stream.read())}], "n int"
-    )
+    archives = archives_of(spark, files).coalesce(1)
+    sizes = visit_files(archives, lambda stream, _: [{"n": len(stream.read())}], "n int")
     tasks = sizes.where("n > 1").select(F.spark_partition_id()).collect()
     assert len(set(tasks)) == 5
 
