@@ -68,8 +68,12 @@ def document_key() -> list[Column]:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Each row's ``KEY`` and its text as bytes."""
-    return docs.select(*document_key(), text_bytes())
+    """Each row's ``KEY`` and its text as bytes.
+
+    Rows that come from a shuffle arrive in any order. They are put in a fixed one, so that a task
+    that is run again forms the same blocks and sends the same records as the one that was lost.
+    """
+    return docs.select(*document_key(), text_bytes()).sortWithinPartitions(KEY)
 
 
 def wrap(docs: DataFrame, *more: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 A piece longer than ``capacity / (k + 1)`` and at most ``capacity / k`` is of class ``k``, and a
 sequence of that class takes exactly ``k`` pieces. The shortest pieces share one last class that is
 filled until the next doesn't fit. A piece's class depends on nothing else, so every task packs its
-own documents as it reads them, with one open sequence per class and no shuffle.
+own documents in one pass, with one open sequence per class and no shuffle.
 
 Left alone, a piece just over half the capacity would waste the other half. Such a piece is cut to
 the next class boundary, where it fills its slot, and its remainder goes to a class of its own.
@@ -112,8 +112,8 @@ def pack_documents(
     ``offset``, as attention masks need. Sequence ids are unique but have gaps.
 
     A null or empty text is the end id alone, and a long text spans as many sequences as it needs.
-    A null id is passed on. Repeated rows are each packed; pieces of equal length keep the order in
-    which they were read. No rows give no rows. Other columns are not read.
+    A null id is passed on. Repeated rows are each packed; pieces of equal length are placed in
+    order of id. No rows give no rows. Other columns are not read.
     """
     ending, padding = np.array(end_id, _ID).tobytes(), np.array(pad_id, _ID).tobytes()
 
@@ -135,7 +135,8 @@ def pack_documents(
             yield _sequence_rows(some, numbers, packer.capacity, padding)
 
     texts = docs.select(docs["doc_id"].cast("bigint"), valid_text_bytes())
-    return map_partitions(texts, pack, SEQUENCE_SCHEMA)
+    # In a fixed order, a task that is run again packs the same sequences as the one that was lost.
+    return map_partitions(texts.sortWithinPartitions("doc_id", "text"), pack, SEQUENCE_SCHEMA)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
