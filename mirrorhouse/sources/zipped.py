@@ -59,7 +59,11 @@ class StoredFile(io.RawIOBase):
         return True
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # zipfile probes before the start of tiny archives, and expects what real files raise.
+            raise OSError(str(error)) from error
 
     def readinto(self, buffer: bytearray) -> int:
         try:

@@ -23,7 +23,14 @@ from mirrorhouse.sources.archives import list_archives, visit_files
 from mirrorhouse.sources.lines import count_line_records, parse_lines, read_lines
 from mirrorhouse.sources.records import unpack_archives
 from mirrorhouse.sources.tables import SCHEMAS
-from tests.support.builders import archives_of, csv_text, csv_zip, folder_of, with_bad_checksum
+from tests.support.builders import (
+    archives_of,
+    csv_text,
+    csv_zip,
+    folder_of,
+    with_bad_checksum,
+    zip_of,
+)
 from tests.support.compare import assert_rows
 from tests.support.odd_tables import TEXTS
 
@@ -89,6 +96,11 @@ def test_a_folder_lists_empty_and_underscored_archives(spark, tmp_path):
     assert_rows(take_inventory(archives).drop("site"), expected)
 
 
+def test_a_stored_archive_without_members_has_no_csv(spark, tmp_path):
+    archives = list_archives(spark, folder_of(tmp_path / "in", {"bare.zip": zip_of()}))
+    assert unpack_archives(archives).files.first().status == "no_csv"
+
+
 def test_a_missing_folder_is_an_error_and_not_an_empty_export(spark, tmp_path):
     with pytest.raises(PythonException, match="FileNotFoundError"):
         list_archives(spark, str(tmp_path / "typo"))
