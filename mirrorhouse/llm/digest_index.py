@@ -52,6 +52,17 @@ class DigestIndex:
             fresh = fresh.join(self._read(name, state).hint("merge"), "digest", "left_anti")
         return fresh
 
+    def with_keep_ids(self, digests: DataFrame) -> DataFrame:
+        """Add the ``keep_id`` of each distinct ``digest``, or null. The index is not shuffled."""
+        state = self._log.state()
+        bucketed = digests.repartition(state["buckets"], "digest")
+        found = bucketed.withColumn("keep_id", F.lit(None).cast("bigint"))
+        for name in state["segments"]:
+            segment = self._read(name, state).toDF("digest", name).hint("merge")
+            joined = found.join(segment, "digest", "left")
+            found = joined.withColumn("keep_id", F.coalesce("keep_id", name)).drop(name)
+        return found
+
     def add(self, batch_id: str, digests: DataFrame) -> DataFrame:
         """Append the ``unseen`` entries and return them.
 
@@ -106,7 +117,7 @@ def find_copies(
         F.count("*").alias("group_size"), F.min(F.struct(*KEY, "row")).row.alias("first_row")
     )
     # With the groups staged, adaptive execution can split the rows of a much-copied text.
-    groups = stage(sizes.join(index.entries(), "digest"))
+    groups = stage(index.with_keep_ids(sizes))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row") == F.col("first_row"))
     return digests.join(groups, "digest").select(
         *KEY, "doc_id", "digest", "keep_id", "group_size", kept.alias("kept")

@@ -72,3 +72,7 @@ def test_only_the_new_batch_is_shuffled_and_sorted(spark, tmp_path, capsys):
         plan = executed_plan(index.unseen(digests(spark, [(1, "new"), (2, "0 2")])), capsys)
     assert len(re.findall(r"SortMergeJoin .*LeftAnti", plan)) == 2
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+    known = index.with_keep_ids(digests(spark, [(1, "new"), (2, "0 7")])).drop("digest")
+    assert_rows(known, [(1, None), (2, 7)])
+    assert executed_plan(known, capsys).count("Exchange") == 1
