@@ -11,6 +11,9 @@ OWN_SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs build many long expressions and run the same ones again in later steps.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # For every session in which a job runs.
