@@ -155,10 +155,11 @@ def _plan(
         .when(F.isnull("stored"), "table_missing")
         .otherwise("rebuilt" if rebuild else "skipped")
     )
+    proper_name = F.when(F.col("found.name_ok"), F.col("found.table_name"))
     entries = mirror.verified_entries().join(found, PAIR_KEY, "full")
     return entries.withColumn("action", action).select(
         *PAIR_KEY,
-        F.coalesce("found.table_name", "table_name").alias("table_name"),
+        F.coalesce(proper_name, "table_name", "found.table_name").alias("table_name"),
         F.coalesce("found.md5", "seen_md5").alias("seen_md5"),
         F.when(~F.col("action").eqNullSafe("removed"), F.col("stored")).alias("stored"),
         "action",
