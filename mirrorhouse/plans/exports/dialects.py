@@ -12,7 +12,7 @@ from mirrorhouse.functions.types import fitting_types
 from mirrorhouse.operators.ordering import latest_per_key
 from mirrorhouse.sources.archives import ARCHIVE_KEY
 from mirrorhouse.sources.records import DIALECT_COLUMNS, unpack_archives
-from mirrorhouse.workspace import stage
+from mirrorhouse.workspace import stage, staged_result
 
 # Candidates in order of preference.
 DELIMITERS = (",", ";", "\t", "|")
@@ -30,6 +30,7 @@ _YEAR = r"^(?:19|20)\d\d\z"
 _CANDIDATE = [*ARCHIVE_KEY, "preference", "delimiter", "quote"]
 
 
+@staged_result
 def detect_dialects(archives: DataFrame) -> DataFrame:
     """Per readable archive: ``delimiter``, ``quote``, ``has_header`` and the evidence for them.
 
@@ -48,7 +49,7 @@ def detect_dialects(archives: DataFrame) -> DataFrame:
 
 def with_dialects(archives: DataFrame) -> DataFrame:
     """``archives`` with their detected dialects, which every job that loads them then follows."""
-    dialects = stage(detect_dialects(archives).select(*ARCHIVE_KEY, *DIALECT_COLUMNS))
+    dialects = detect_dialects(archives).select(*ARCHIVE_KEY, *DIALECT_COLUMNS)
     return archives.join(dialects, ARCHIVE_KEY, "left").fillna(DEFAULT_DIALECT)
 
 

@@ -13,12 +13,13 @@ from mirrorhouse.sinks.typed_tables import describe_columns, write_tables
 from mirrorhouse.sources.archives import DEFAULT_SITE
 from mirrorhouse.sources.lines import parse_lines
 from mirrorhouse.sources.records import READABLE, unpack_archives
-from mirrorhouse.workspace import stage
+from mirrorhouse.workspace import stage, staged_result
 
 ALL_SITES = "all-sites"
 SITE_COLUMN = "export_site"
 
 
+@staged_result
 def combine_sites(mirror: Mirror, archives: DataFrame, site: str = ALL_SITES) -> DataFrame:
     """Store each data set of all sites as one table of ``site``, matching columns by name.
 
@@ -92,6 +93,7 @@ def _place_sources(sources: SortedRows, layouts: DataFrame) -> DataFrame:
     )
 
 
+@staged_result
 def load_lines(mirror: Mirror, lines: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """Store each file of a lines DataFrame as a typed table, dropping malformed records.
 

@@ -25,7 +25,7 @@ from mirrorhouse.plans.reconcile.pairs import ArchivePairs, ValueRules, with_par
 from mirrorhouse.sinks.csv import write_many_csvs
 from mirrorhouse.sources.archives import PAIR_KEY, list_archives
 from mirrorhouse.sources.records import UNREADABLE
-from mirrorhouse.workspace import stage
+from mirrorhouse.workspace import checkpoint, scratch_space
 
 # The header of each site's summary file.
 SUMMARY_HEADER = ["File", "Rows_EDW", "Rows_DHUB", "Difference", "Diff_File"]
@@ -99,14 +99,10 @@ def reconcile(
     stamp = stamp or run_stamp()
     wanted = F.isnotnull("difference") if always_diff else F.col("difference") != 0
     rules = ValueRules(missing_tokens, html_sample_rows, html_columns)
-    paired = ArchivePairs(archives, left, right, rules)
-
-    counted = count_sides(paired.normalized_rows(wanted), [*PAIR_KEY, "field_values"])
-    # Rows take their header into the sort, so that each slice can be written where it lies.
-    headers = paired.pairs.select(*PAIR_KEY, "left.header")
-    headed = counted.where(is_single()).join(headers, PAIR_KEY)
-    singles = SortedRows(headed, ["field_values"], PAIR_KEY)
-    summary = stage(_summarize(paired.pairs, singles.rows, wanted))
+    with scratch_space():
+        paired = ArchivePairs(archives, left, right, rules)
+        singles = _sorted_singles(paired, wanted)
+        summary = checkpoint(_summarize(paired.pairs, singles.rows, wanted))
 
     lines = _diff_lines(singles.with_slice("part_no"), output, stamp)
     whole_files = lines.drop("part_no").withColumn("position", F.col("field_values"))
@@ -116,6 +112,14 @@ def reconcile(
     return Reconciliation(summary, singles, extracted)
 
 
+def _sorted_singles(paired: ArchivePairs, wanted: Column) -> SortedRows:
+    """Rows take their header into the sort, so that each slice can be written where it lies."""
+    counted = count_sides(paired.normalized_rows(wanted), [*PAIR_KEY, "field_values"])
+    headers = paired.pairs.select(*PAIR_KEY, "left.header")
+    singles = counted.where(is_single()).join(headers, PAIR_KEY)
+    return SortedRows(singles, ["field_values"], PAIR_KEY)
+
+
 def _summarize(pairs: DataFrame, singles: DataFrame, wanted: Column) -> DataFrame:
     totals = singles.groupBy(PAIR_KEY).agg(
         F.sum("left_count").alias("only_edw"), F.sum("right_count").alias("only_dhub")

@@ -135,6 +135,18 @@ def test_scratch_space_removes_only_what_was_staged_inside_it(spark):
     assert earlier.count() == 3
 
 
+def test_a_staged_result_outlives_the_tables_that_it_was_made_from(spark):
+    passing = []
+
+    @workspace.staged_result
+    def job():
+        step = workspace.stage(spark.range(0, 3, 1, 1))
+        passing.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert job().count() == 2 and not storage.exists(*passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
