@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from mirrorhouse.llm.long_matches import MatchShape
+from mirrorhouse.llm.store import merge_settings
 from mirrorhouse.llm.suffix_arrays import SuffixArrayFamily, find_anchors, remove_repeated_bytes
 from tests.llm.corpus import awkward_rows, bytes_left, documents, prose
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, executed_plan
 
 
 @pytest.mark.parametrize("shape, batches", [(MatchShape(), 3), (MatchShape(21, 8), 1)])
@@ -56,6 +57,16 @@ def test_levels_merge_geometrically_and_later_batches_match_earlier_ones(spark,
     }
 
 
+def test_a_scan_reads_the_levels_in_place(spark, tmp_path, capsys):
+    family = SuffixArrayFamily(spark, str(tmp_path), buckets=4)
+    for day in range(2):
+        family.add(str(day), documents(spark, [(day, prose(day + 1, 1300))]))
+    [merged] = tmp_path.glob("level_*")
+    with merge_settings(spark, 4):
+        plan = executed_plan(family.scan(merged.name), capsys)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
+
+
 def test_a_periodic_text_needs_few_entries(spark, tmp_path):
     rows = [(1, "-" * 3_000_000), (2, "start " + ("=" * 15 + "b") * 100_000 + " end")]
     family = SuffixArrayFamily(spark, str(tmp_path), buckets=2)
