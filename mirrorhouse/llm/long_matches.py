@@ -101,10 +101,10 @@ def _distinct_fragments(docs: DataFrame, per_document: DataFrame, shape: MatchSh
 
     ``KEY`` and ``start`` tell where it is, if it is single.
     """
-    # With the texts staged, the shuffle of the whole corpus is released before the next begins.
-    texts = stage(keyed_texts(docs).join(per_document, KEY), _COMPACT).dropDuplicates(KEY)
+    texts = keyed_texts(docs).join(per_document, KEY).dropDuplicates(KEY)
     schema = f"{KEY_SCHEMA}, start int, lead int, text binary"
-    fragments = map_blocks(texts, partial(_cut_fragments, shape=shape), schema)
+    # With the fragments staged, the shuffle of the whole corpus is released before theirs begins.
+    fragments = stage(map_blocks(texts, partial(_cut_fragments, shape=shape), schema), _COMPACT)
     where = (F.min(name).alias(name) for name in (*KEY, "start"))
     return fragments.groupBy("text", "lead").agg((F.count("*") == 1).alias("single"), *where)
 
