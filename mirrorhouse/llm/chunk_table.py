@@ -32,12 +32,12 @@ from mirrorhouse.llm.arrays import (
 from mirrorhouse.llm.blocks import Batches, map_blocks, map_partitions
 from mirrorhouse.llm.corpus import valid_text_bytes
 from mirrorhouse.llm.encoders import PieceEncoder, ids_by_position
-from mirrorhouse.llm.store import read_bucketed, write_bucketed
+from mirrorhouse.llm.store import MAX_BUCKETS, read_bucketed, write_bucketed
 from mirrorhouse.session import task_count
 from mirrorhouse.workspace import scratch_folder, ship_package
 
 _BLOCK_SCHEMA = (
-    "doc_ids array<bigint>, bounds array<bigint>, layout binary,"
+    "doc_ids array<bigint>, bounds array<bigint>, layout binary, shards binary,"
     " requests array<struct<shard: int, lengths: binary, words: binary>>"
 )
 _ANSWER_SCHEMA = "block bigint, shard int, lengths binary, ids binary"
@@ -49,7 +49,7 @@ def encode_documents(
     encoder: PieceEncoder,
     with_decoded: bool = False,
     shards: int | None = None,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 12 << 20,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, and on request the text ``decoded`` from them.
 
@@ -59,8 +59,9 @@ def encode_documents(
     Other columns are not read.
     """
     spark = docs.sparkSession
-    buckets, folder = task_count(spark), scratch_folder(spark)
-    shards = shards or buckets
+    shards, folder = shards or task_count(spark), scratch_folder(spark)
+    # Blocks are few and large, so it takes spare buckets to keep several from meeting in one.
+    buckets = min(4 * task_count(spark), MAX_BUCKETS)
     texts = docs.select(docs["doc_id"].cast("bigint"), valid_text_bytes())
     lay_out = partial(_lay_out, encoder=encoder, shards=shards)
     laid_out = map_blocks(texts, lay_out, _BLOCK_SCHEMA, block_bytes)
@@ -92,13 +93,13 @@ def decode_ids(frame: DataFrame, encoder: PieceEncoder, ids: str | Column = "ids
 
 
 def _lay_out(block: pa.RecordBatch, encoder: PieceEncoder, shards: int) -> pa.RecordBatch:
-    """One row for a block, with its distinct words numbered in order of shard."""
+    """One row for a block. Its ``layout`` holds word numbers, and ``shards`` the shard of each."""
     chunks = encoder.split(block["text"])
     data, offsets = byte_view(chunks.distinct)
     shard = (hash_slices(data, offsets[:-1], offsets[1:]) % shards).astype(np.int32)
-    order = np.argsort(shard, kind="stable")
-    number = np.empty(len(order), np.int32)
-    number[order] = np.arange(len(order))
+    # Frequent words get small numbers, and equally frequent ones go by shard: both compress well.
+    numbered = np.lexsort([shard, -np.bincount(chunks.layout)])
+    order = numbered[np.argsort(shard[numbered], kind="stable")]
 
     data, offsets = byte_view(chunks.distinct.take(order))
     requests = [
@@ -114,7 +115,8 @@ def _lay_out(block: pa.RecordBatch, encoder: PieceEncoder, shards: int) -> pa.Re
         {
             "doc_ids": list_array(block["doc_id"], np.array([0, len(block)])),
             "bounds": [chunks.bounds],
-            "layout": [_deflate(number[chunks.layout])],
+            "layout": [_deflate(np.argsort(numbered)[chunks.layout])],
+            "shards": [_deflate(shard[numbered])],
             "requests": pa.array([requests], pa.list_(request)),
         }
     )
@@ -151,7 +153,9 @@ def _assemble(batches: Batches, decoder: PieceEncoder | None) -> Batches:
             for name in ("lengths", "ids")
         )
         word_ids = list_array(values, offsets_of(lengths))
-        layout, bounds = _inflate(block["layout"].as_py()), block["bounds"].values.to_numpy()
+        answer_of = np.argsort(np.argsort(_inflate(block["shards"].as_py()), kind="stable"))
+        layout = answer_of[_inflate(block["layout"].as_py())]
+        bounds = block["bounds"].values.to_numpy()
         starts = np.flatnonzero(changes(bounds[:-1] // _WORDS_PER_BATCH))
         for first, last in pairwise([*starts, len(bounds) - 1]):
             ids = ids_by_position(word_ids, layout, bounds[first : last + 1])

@@ -15,6 +15,9 @@ from mirrorhouse import storage
 from mirrorhouse.session import temporary_settings
 from mirrorhouse.workspace import FREE_SHUFFLE_FILES
 
+# The most that Spark allows a table by default.
+MAX_BUCKETS = 100_000
+
 
 class CommitLog:
     """Numbered JSON files under ``folder``, of which the last holds the current ``state``."""
