@@ -62,11 +62,13 @@ def map_groups(
     schema: str,
     order: Sequence[str | Column] = (),
     payload: str = "text",
+    balanced: bool = False,
 ) -> DataFrame:
     """Like ``map_blocks``, with each block made of whole groups of ``keys``, sorted by ``order``.
 
     Unlike ``applyInArrow``, one call serves many small groups. The caller bounds their size. Blocks
-    are measured by the column ``payload``.
+    are measured by the column ``payload``. ``balanced`` samples the rows first, so that large
+    groups don't meet in one task by chance.
     """
 
     def blocks(batches: Batches) -> Batches:
@@ -78,8 +80,8 @@ def map_groups(
             unfinished = [rows.slice(starts[-1])]
         yield from unfinished
 
-    dealt = frame.repartition(task_count(frame.sparkSession), *keys)
-    ordered = dealt.sortWithinPartitions(*keys, *order)
+    deal = frame.repartitionByRange if balanced else frame.repartition
+    ordered = deal(task_count(frame.sparkSession), *keys).sortWithinPartitions(*keys, *order)
     return map_partitions(ordered, lambda batches: map(convert, blocks(batches)), schema)
 
 

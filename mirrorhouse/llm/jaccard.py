@@ -33,10 +33,10 @@ from mirrorhouse.operators.graph import connected_components
 from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.workspace import stage, staged_result
 
-_TILE = ["band", "bucket", "low", "high"]
+_TILE = ["bucket", "band", "low", "high"]
 _SIGNED_SCHEMA = f"{KEY_SCHEMA}, doc_id bigint, digest binary, n_words bigint, signature binary"
 _SURVIVOR_SCHEMA = (
-    "band int, bucket bigint, low int, high int, node bigint, slot bigint, partners binary"
+    "bucket bigint, band int, low int, high int, node bigint, slot bigint, partners binary"
 )
 _PAIRS_AT_ONCE = 1 << 17
 _CELLS_AT_ONCE = 1 << 21
@@ -71,12 +71,15 @@ def similar_documents(
 
     tiles = _tiles(texts, search, block_texts, block_words)
     prune = partial(_prune, search=search)
-    survivors = stage(map_groups(tiles, _TILE, prune, _SURVIVOR_SCHEMA, ["block"], "signature"))
+    survivors = stage(
+        map_groups(tiles, _TILE, prune, _SURVIVOR_SCHEMA, ["block"], "signature", balanced=True)
+    )
     wanted = texts.join(survivors, "node", "left_semi").select("node", "copies", "first.*")
     fetched = keyed.join(wanted, KEY).select("node", "copies", "text").dropDuplicates(["node"])
     verify = partial(_verify, search=search)
     schema = "node bigint, root bigint, links bigint"
-    links = stage(map_groups(survivors.join(fetched, "node"), _TILE, verify, schema, ["node"]))
+    with_texts = survivors.join(fetched, "node")
+    links = stage(map_groups(with_texts, _TILE, verify, schema, ["node"], balanced=True))
 
     return rows.join(stage(_classes(texts, links)), "digest").select(
         *KEY,
