@@ -9,7 +9,7 @@ that it never saw while answering.
 
 import hashlib
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
@@ -35,11 +35,12 @@ from mirrorhouse.session import task_count
 from mirrorhouse.workspace import stage
 
 FORMATTED_SCHEMA = (
-    "conv_id bigint, part bigint, formatted string, rewritten_at int, spans array<struct<"
+    "conv_id bigint, part bigint, parts bigint, formatted string, rewritten_at int,"
+    " spans array<struct<"
     "role: string, start: int, text_start: int, text_end: int, end: int, loss: boolean>>"
 )
-_READ_BACK_SCHEMA = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
+_AUDIT_FIELDS = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint, rewrites_history boolean"
 )
 
@@ -104,7 +105,7 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
     Gives ``FORMATTED_SCHEMA``; the loss mask is the text of the spans marked ``loss``. A
-    conversation of more than ``part_turns`` is rendered as several examples, numbered by ``part``.
+    conversation of more than ``part_turns`` is rendered as several examples, its ``parts``.
     That bounds what one task holds, and the cost of rendering every prefix; no turn is left out.
 
     A null text or role is empty, and long texts are rendered whole. Rows with a null ``conv_id``
@@ -128,10 +129,14 @@ def _with_parts(rows: DataFrame, order: list[str], part_turns: int) -> DataFrame
     """Only long conversations need their turns numbered, which a range sort does in many tasks."""
     keyed = rows.withColumn("conversation", F.struct("conv_id"))
     long = stage(keyed.groupBy("conversation").count().where(F.col("count") > part_turns))
-    whole = keyed.join(long, "conversation", "left_anti").withColumn("part", F.lit(0))
-    ordered = SortedRows(keyed.join(long, "conversation", "left_semi"), order, ["conversation"])
-    cut = ordered.numbered("part").withColumn("part", F.expr(f"(part - 1) div {part_turns}"))
-    return whole.unionByName(cut).drop("conversation")
+    whole = keyed.join(long, "conversation", "left_anti").select(*rows.columns, F.lit(0), F.lit(1))
+    ordered = SortedRows(keyed.join(long, "conversation"), order, ["conversation"])
+    cut = ordered.numbered("number").selectExpr(
+        *rows.columns,
+        f"(number - 1) div {part_turns} AS part",
+        f"(count - 1) div {part_turns} + 1 AS parts",
+    )
+    return cut.union(whole)
 
 
 def _render(
@@ -146,7 +151,7 @@ def _render(
             span._asdict() | {"role": turn.role, "loss": turn.role in loss_roles}
             for turn, span in zip(turns, rendering.spans)
         ]
-        identity = {name: rows[name][first].as_py() for name in ("conv_id", "part")}
+        identity = {name: rows[name][first].as_py() for name in ("conv_id", "part", "parts")}
         examples.append(identity | rendering._asdict() | {"spans": spans})
     return pa.RecordBatch.from_pylist(examples, schema)
 
@@ -155,21 +160,41 @@ def read_back(examples: DataFrame) -> DataFrame:
     """Audit output of the instruction template: per conversation, what its text and mask give back.
 
     ``turns_sha256`` covers the parsed role, a line feed, the text and a line feed of each turn, and
-    ``loss_sha256`` all unescaped text under the loss mask. A digest has to be computed in order, so
-    the parts of a conversation stream through one task, which holds one batch of them at a time.
+    ``loss_sha256`` all unescaped text under the loss mask. A conversation of one part is audited
+    where it lies. A digest has to be computed in order, so the parts of a longer one stream through
+    one task, which holds one batch of them at a time.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_READ_BACK_SCHEMA))
 
-    def audit(batches: Batches) -> Batches:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        audits = (_audit(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
-        return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(audits, 1024))
+    def audit_whole(examples: Iterator[dict]) -> Iterator[dict]:
+        for example in examples:
+            if example["parts"] == 1:
+                example = {"conv_id": example["conv_id"], "audit": _audit([example])}
+            yield example
+
+    def audit_parts(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, audit), parts in groupby(rows, itemgetter("conv_id", "audit")):
+            yield {"conv_id": conv_id} | (audit or _audit(parts))
+
+    begun = _map_dicts(examples, audit_whole, f"{FORMATTED_SCHEMA}, audit struct<{_AUDIT_FIELDS}>")
+    dealt = begun.repartition(task_count(examples.sparkSession), "conv_id")
+    ordered = dealt.sortWithinPartitions("conv_id", "part")
+    return _map_dicts(ordered, audit_parts, f"conv_id bigint, {_AUDIT_FIELDS}")
+
+
+def _map_dicts(
+    frame: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Batches) -> Batches:
+        results = convert(row.as_py() for batch in batches for row in batch.to_struct_array())
+        for some in batched(results, 256):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    dealt = examples.repartition(task_count(examples.sparkSession), "conv_id")
-    return map_partitions(dealt.sortWithinPartitions("conv_id", "part"), audit, _READ_BACK_SCHEMA)
+    return map_partitions(frame, run, schema)
 
 
-def _audit(conv_id: int | None, parts) -> dict:
+def _audit(parts: Iterable[dict]) -> dict:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
     for part in parts:
@@ -184,4 +209,4 @@ def _audit(conv_id: int | None, parts) -> dict:
         totals["formatted_chars"] += len(formatted)
         totals["rewrites_history"] |= part["rewritten_at"] is not None
     digests = {"turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}
-    return {"conv_id": conv_id} | totals | digests
+    return totals | digests
