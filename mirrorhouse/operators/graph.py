@@ -107,12 +107,15 @@ def ancestors(edges: DataFrame) -> DataFrame:
     return paths.drop("steps")
 
 
-def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def connected_components(
+    edges: DataFrame, chunk_rows: int = CHUNK_ROWS, edge_count: int | None = None
+) -> DataFrame:
     """Components of many graphs at once, from edges of ``graph``, ``a`` and ``b``.
 
     Gives ``graph``, ``node`` and ``component`` (its smallest node) for every linked node other
     than that smallest one. Graphs that one chunk doesn't settle go through the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    If the ``edge_count`` is known, chunks are filled, which saves passes.
     """
     pending = edges.where("a != b").select(
         "graph", F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
@@ -120,6 +123,8 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
     settled = []
     while True:
         ordered = pending.distinct().orderBy("graph", "high", "low")
+        if edge_count is not None:
+            ordered = ordered.coalesce(edge_count // chunk_rows + 1)
         stars = stage(map_chunks(ordered, _stars_within, _EDGE_SCHEMA, chunk_rows))
         tangled = stage(_tangled_graphs(stars))
         if tangled.isEmpty():
