@@ -1,8 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with the same words count as one *text*, so any number of copies costs one row.
-2. Texts that share a band of their MinHash signatures meet in a bucket. A large bucket is cut into
-   *tiles*, each pairing two blocks of a bounded number of texts and words.
+2. Texts that share a band of their MinHash signatures meet in a bucket. A large bucket loses its
+   ``loners`` and is cut into *tiles*, each pairing two blocks of boundedly many texts and words.
 3. A tile prunes its pairs by the Bayesian test of ``minhash``. A pair is handled only in the first
    band that it shares, and the survivors are a bitmap per text; pairs never become rows.
 4. Only texts with a survivor are fetched. Their tile counts the shared shingles exactly, and gives
@@ -27,6 +27,7 @@ from mirrorhouse.functions.columns import each_below
 from mirrorhouse.llm.arrays import binary_array, byte_view, changes, offsets_of, spread
 from mirrorhouse.llm.blocks import group_bounds, map_blocks, map_groups
 from mirrorhouse.llm.corpus import KEY, KEY_SCHEMA, document_key, one_row_each, text_bytes
+from mirrorhouse.llm.loners import find_loners
 from mirrorhouse.llm.minhash import VALUE, MinHashSearch
 from mirrorhouse.llm.words import Words
 from mirrorhouse.operators.graph import connected_components
@@ -69,19 +70,25 @@ def similar_documents(
     )
     texts = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = _tiles(texts, search, block_texts, block_words)
+    shared = partial(_in_shared_buckets, block_texts=block_texts, block_words=block_words)
+    members = shared(_band_members(texts, search))
+    crowded = members.where("blocks > 1")
+    if words := crowded.select("node", "n_words").distinct().agg(F.sum("n_words")).first()[0]:
+        loners = find_loners(_fetch(keyed, texts, crowded), words, search)
+        thinned = crowded.drop("blocks").join(loners, "node", "left_anti")
+        members = members.where("blocks = 1").unionByName(shared(thinned))
+
+    tiles = _tiles(members, texts)
     prune = partial(_prune, search=search)
     survivors = stage(
         map_groups(tiles, _TILE, prune, _SURVIVOR_SCHEMA, ["block"], "signature", balanced=True)
     )
-    wanted = texts.join(survivors, "node", "left_semi").select("node", "copies", "first.*")
-    fetched = keyed.join(wanted, KEY).select("node", "copies", "text").dropDuplicates(["node"])
     verify = partial(_verify, search=search)
     schema = "node bigint, root bigint, links bigint"
-    with_texts = survivors.join(fetched, "node")
+    with_texts = survivors.join(_fetch(keyed, texts, survivors).dropDuplicates(["node"]), "node")
     links = stage(map_groups(with_texts, _TILE, verify, schema, ["node"], balanced=True))
 
-    return rows.join(stage(_classes(texts, links)), "digest").select(
+    return lookup_join(rows, _classes(texts, links), "digest").select(
         *KEY,
         "doc_id",
         F.col("leader.doc_id").alias("class_id"),
@@ -109,22 +116,33 @@ def _sign(block: pa.RecordBatch, search: MinHashSearch) -> pa.RecordBatch:
     )
 
 
-def _tiles(
-    texts: DataFrame, search: MinHashSearch, block_texts: int, block_words: int
-) -> DataFrame:
-    """Each text that shares a bucket, once for every tile that its block is part of."""
+def _fetch(keyed: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows that hold some nodes' ``text``. If those are few, the corpus isn't shuffled."""
+    wanted = stage(texts.join(nodes, "node", "left_semi").select("node", "copies", "first.*"))
+    return keyed.join(wanted, KEY).select("node", "copies", "text")
+
+
+def _band_members(texts: DataFrame, search: MinHashSearch) -> DataFrame:
     width = search.band_rows * VALUE.itemsize
     values = F.col("signature").substr(F.col("band") * width + 1, F.lit(width))
-    members = texts.withColumn("band", each_below(F.lit(search.bands))).select(
+    return texts.withColumn("band", each_below(F.lit(search.bands))).select(
         "node", "n_words", "band", F.xxhash64(values).alias("bucket")
     )
+
+
+def _in_shared_buckets(members: DataFrame, block_texts: int, block_words: int) -> DataFrame:
+    """The members that aren't alone in their bucket, with the ``blocks`` that it needs."""
     needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("n_words") / block_words))
     buckets = members.groupBy("band", "bucket").agg(
         F.count("*").alias("size"), F.least(needed, F.count("*")).cast("int").alias("blocks")
     )
-    shared = members.join(stage(buckets.where("size > 1")), ["band", "bucket"])
+    return stage(lookup_join(members, buckets.where("size > 1").drop("size"), ["band", "bucket"]))
+
+
+def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member with its signature, once for every tile that its block is part of."""
     return (
-        shared.select("node", "band", "bucket", "blocks")
+        members.drop("n_words")
         .join(texts.select("node", "signature"), "node")
         .withColumn("block", F.pmod(F.hash("node"), "blocks"))
         .withColumn("other", each_below(F.col("blocks")))
@@ -213,7 +231,8 @@ def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``digest``: the ``n_links`` of each of its rows, and the first row of its class."""
     edges = links.select(F.lit(0).cast("bigint"), "node", "root").toDF("graph", "a", "b")
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = totals.join(connected_components(edges).drop("graph"), "node", "left")
+    components = connected_components(edges, edge_count=links.count())
+    linked = totals.join(components.drop("graph"), "node", "left")
     members = texts.join(linked, "node", "left").select(
         "digest",
         "first",

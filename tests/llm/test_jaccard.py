@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from mirrorhouse.llm.jaccard import drop_near_copies, similar_documents
+from mirrorhouse.llm.loners import find_loners
 from mirrorhouse.llm.minhash import MinHashSearch
 from mirrorhouse.llm.queries import near_copies
 from mirrorhouse.llm.words import Words
@@ -42,6 +43,16 @@ def test_no_rows_give_no_rows(spark):
     assert drop_near_copies(documents(spark, [])).collect() == []
 
 
+def test_texts_that_share_only_a_passage_are_never_compared(spark):
+    passage = numbered_words(0, 84)
+    # With 80 shingles of the passage, 20 of its own leave a text exactly at the threshold.
+    own_words = [0, 20, 21, *range(30, 130)]
+    texts = [f"{passage} {numbered_words(1000 * n, 1000 * n + n)}" for n in own_words]
+    frame = documents(spark, enumerate([*texts, texts[-1] + " again"]))
+    loners = find_loners(frame.selectExpr("doc_id AS node", "text"), 20_000, MinHashSearch())
+    assert sorted(row.node for row in loners.collect()) == list(range(2, len(texts) - 1))
+
+
 def test_the_posterior_is_a_beta_tail():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**22 * (1 - grid) ** 10
