@@ -74,7 +74,8 @@ def similar_documents(
     members = shared(_band_members(texts, search))
     crowded = members.where("blocks > 1")
     if words := crowded.select("node", "n_words").distinct().agg(F.sum("n_words")).first()[0]:
-        loners = find_loners(_fetch(keyed, texts, crowded), words, search)
+        # Crowded texts are often few. Staging shows that, and then the corpus isn't shuffled.
+        loners = find_loners(keyed.join(stage(_locate(texts, crowded)), KEY), words, search)
         thinned = crowded.drop("blocks").join(loners, "node", "left_anti")
         members = members.where("blocks = 1").unionByName(shared(thinned))
 
@@ -85,7 +86,8 @@ def similar_documents(
     )
     verify = partial(_verify, search=search)
     schema = "node bigint, root bigint, links bigint"
-    with_texts = survivors.join(_fetch(keyed, texts, survivors).dropDuplicates(["node"]), "node")
+    fetched = keyed.join(_locate(texts, survivors), KEY).select("node", "copies", "text")
+    with_texts = survivors.join(fetched.dropDuplicates(["node"]), "node")
     links = stage(map_groups(with_texts, _TILE, verify, schema, ["node"], balanced=True))
 
     return lookup_join(rows, _classes(texts, links), "digest").select(
@@ -116,10 +118,10 @@ def _sign(block: pa.RecordBatch, search: MinHashSearch) -> pa.RecordBatch:
     )
 
 
-def _fetch(keyed: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rows that hold some nodes' ``text``. If those are few, the corpus isn't shuffled."""
-    wanted = stage(texts.join(nodes, "node", "left_semi").select("node", "copies", "first.*"))
-    return keyed.join(wanted, KEY).select("node", "copies", "text")
+def _locate(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each of some ``nodes``, its number of ``copies`` and the ``KEY`` of one of them."""
+    key = [f"first.{name}" for name in KEY]
+    return texts.join(nodes, "node", "left_semi").select("node", "copies", *key)
 
 
 def _band_members(texts: DataFrame, search: MinHashSearch) -> DataFrame:
