@@ -30,7 +30,14 @@ Convert = Callable[[pa.RecordBatch], pa.RecordBatch]
 def map_partitions(frame: DataFrame, run: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(run, schema)
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from run(batches)
+        # A worker outlives its task, and would hold its peak memory while later stages need it.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return frame.mapInArrow(run_and_release, schema)
 
 
 def map_blocks(
