@@ -1,11 +1,14 @@
 """Handing array code its input in blocks of bounded size, and shuffling its small records.
 
 Spark spends far more on a row than on a few bytes. Records that exist once per word or window
-therefore travel in *parcels*: one row holds all records of a block that go to one partition.
+therefore travel in *parcels*: one row holds all records of a block that go to one target.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ PARCEL_SCHEMA = "target int, records binary"
 
 # Added to the size of each row, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
+# Spark tracks every partition of a shuffle, so further targets share tasks.
+_MAX_RECEIVERS = 1 << 15
 
 Batches = Iterator[pa.RecordBatch]
 Convert = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -105,7 +110,7 @@ def distinct_rows(block: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
 
 
 def parcels(records: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PARCEL_SCHEMA`` for each partition that some of the records go to."""
+    """One row of ``PARCEL_SCHEMA`` for each target that some of the records go to."""
     order = np.argsort(targets, kind="stable")
     starts = np.flatnonzero(changes(targets[order]))
     offsets = np.append(starts, len(order)) * records.itemsize
@@ -119,22 +124,44 @@ def parcels(records: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
 
 def deliver(
     sent: DataFrame,
-    partitions: int,
+    targets: int,
     dtype: np.dtype,
     convert: Callable[[np.ndarray], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
     """Shuffle parcels to their targets and ``convert`` the records of each target at once.
 
-    The sender chooses enough ``partitions`` for the records of one to fit in memory.
+    The sender chooses enough ``targets`` for the records of one to fit in memory.
     """
+    return deliver_in_portions(sent, targets, dtype, partial(map, convert), schema, math.inf)
 
-    def receive(batches: Batches) -> Batches:
+
+def deliver_in_portions(
+    sent: DataFrame,
+    targets: int,
+    dtype: np.dtype,
+    convert: Callable[[Iterator[np.ndarray]], Batches],
+    schema: str,
+    portion: float,
+) -> DataFrame:
+    """Like ``deliver``, but ``convert`` takes a target's records about ``portion`` at a time."""
+
+    def portions(rows: Iterator[tuple[int, pa.BinaryScalar]]) -> Iterator[np.ndarray]:
         received = bytearray()
-        for batch in batches:
-            for parcel in batch["records"]:
-                received += parcel.as_buffer()
+        for _, parcel in rows:
+            received += parcel.as_buffer()
+            if len(received) >= portion * dtype.itemsize:
+                yield np.frombuffer(received, dtype)
+                received = bytearray()
         if received:
-            yield convert(np.frombuffer(received, dtype))
+            yield np.frombuffer(received, dtype)
 
-    return map_partitions(sent.repartitionById(partitions, F.col("target")), receive, schema)
+    def receive(batches: Batches) -> Batches:
+        rows = (zip(batch["target"].to_pylist(), batch["records"]) for batch in batches)
+        for _, own in groupby(chain.from_iterable(rows), itemgetter(0)):
+            yield from convert(portions(own))
+
+    tasks = min(targets, max(task_count(sent.sparkSession), _MAX_RECEIVERS))
+    dealt = sent.repartitionById(tasks, F.col("target") % tasks)
+    ordered = dealt.sortWithinPartitions("target") if tasks < targets else dealt
+    return map_partitions(ordered, receive, schema)

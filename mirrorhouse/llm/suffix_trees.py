@@ -15,9 +15,11 @@ that a leaf has a small, fixed size. Unequal words may share a class, so the lea
 must also agree in a 64-bit fingerprint of their actual words.
 
 Each block of input first resolves its own repeats and sends one leaf for them. A passage that is
-in a third of all documents thus reaches its subtree once per block, not once per document.
+in a third of all documents thus reaches its subtree once per block, not once per document. The
+subtree takes its leaves in portions, and keeps only the earliest of a passage between them.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -29,7 +31,8 @@ from mirrorhouse.llm.arrays import changes, mix, records
 from mirrorhouse.llm.blocks import (
     BLOCK_BYTES,
     PARCEL_SCHEMA,
-    deliver,
+    Batches,
+    deliver_in_portions,
     distinct_rows,
     map_blocks,
     parcels,
@@ -60,8 +63,7 @@ LEAF = np.dtype(
 _RESOLVED = -1
 
 _FIRST_PREFIX, _PREFIX_STEP = 4, 2
-# Tasks are sent the bounds of their wave's groups, eight bytes each.
-_MAX_WAVE_GROUPS = 1 << 17
+_PLANNED_GROUPS = 1 << 16
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, **options) -> DataFrame:
@@ -97,35 +99,48 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, **options) -> Da
 
 @staged_result
 def find_repeated_passages(
-    docs: DataFrame, window: int = 20, group_leaves: int = 1_000_000, waves: int = 3
+    docs: DataFrame,
+    window: int = 20,
+    group_leaves: int = 1_000_000,
+    waves: int = 3,
+    planned_groups: int = _PLANNED_GROUPS,
 ) -> DataFrame:
     """The ``KEY`` of each document that repeats something, and the ``spans`` of words that do.
 
-    One task builds the subtrees of about ``group_leaves`` suffixes, in some 100 bytes each. Groups
-    are built in ``waves``; each reads the texts again, but shuffles only its share of the leaves.
+    A task builds the subtrees of about ``group_leaves`` suffixes at a time, in some 100 bytes each.
+    Groups are built in ``waves``; each reads the texts again, but shuffles only its share of the
+    leaves. The plan that tasks are sent lists at most twice ``planned_groups``, whatever the size
+    of the corpus. A listed group with too many leaves is built in parts, each with all leaves of
+    some of its paths. None of these sizes changes the result.
     """
     texts = keyed_texts(docs)
-    prefixes, counts = count_prefixes(texts, window, group_leaves)
-    share = -(-counts.sum() // task_count(docs.sparkSession))
-    bounds = group_prefixes(prefixes, counts, min(group_leaves, share))
-    groups = len(bounds) - 1
+    prefixes, counts = count_prefixes(texts, window, group_leaves, planned_groups)
+    total = int(counts.sum())
+    share = -(-total // task_count(docs.sparkSession))
+    capacity = max(min(group_leaves, share), total // planned_groups + 1)
+    bounds = group_prefixes(prefixes, counts, capacity)
+    groups, parts = len(bounds) - 1, -(-capacity // group_leaves)
 
     def build(wave: np.ndarray) -> DataFrame:
-        send = partial(_send_leaves, window=window, bounds=bounds[wave[0] : wave[-1] + 2].copy())
-        search = partial(_search_group, window=window, partitions=groups)
-        leaves = map_blocks(texts, send, PARCEL_SCHEMA)
-        return stage(deliver(leaves, len(wave), LEAF, search, PARCEL_SCHEMA))
+        own_bounds = bounds[wave[0] : wave[-1] + 2].copy()
+        send = partial(_send_leaves, window=window, bounds=own_bounds, parts=parts)
+        search = partial(_search_group, window=window, partitions=groups * parts)
+        leaves, targets = map_blocks(texts, send, PARCEL_SCHEMA), len(wave) * parts
+        votes = deliver_in_portions(leaves, targets, LEAF, search, PARCEL_SCHEMA, 2 * group_leaves)
+        return stage(votes)
 
-    waves = min(max(waves, -(-groups // _MAX_WAVE_GROUPS)), groups)
-    votes = reduce(DataFrame.union, map(build, np.array_split(np.arange(groups), waves)))
-    return covered_spans(votes, groups, window)
+    votes = map(build, np.array_split(np.arange(groups), min(waves, groups)))
+    return covered_spans(reduce(DataFrame.union, votes), groups * parts, window)
 
 
-def count_prefixes(texts: DataFrame, window: int, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def count_prefixes(
+    texts: DataFrame, window: int, capacity: int, planned_groups: int = _PLANNED_GROUPS
+) -> tuple[np.ndarray, np.ndarray]:
     """Ascending prefixes that cover all leaves, and the number of leaves below each.
 
-    A prefix is lengthened while it has more than ``capacity`` and isn't a whole path. There are a
-    few dozen of them per ``capacity`` leaves at most, beyond the first four thousand.
+    A prefix that isn't a whole path is lengthened while it has more than ``capacity`` leaves, and
+    more than one in ``planned_groups`` of all. So each length after the first, which has 4096
+    prefixes, adds fewer than 64 times ``planned_groups``.
     """
     depth = min(window, MAX_DEPTH)
     settled, crowded, length, parent_length = [], np.zeros(1, np.int64), _FIRST_PREFIX, 0
@@ -137,6 +152,7 @@ def count_prefixes(texts: DataFrame, window: int, capacity: int) -> tuple[np.nda
         tallies = map_blocks(texts.select("text"), tally, "prefix bigint, leaves bigint")
         totals = tallies.groupBy("prefix").agg(F.sum("leaves")).toArrow()
         found = np.array([column.to_numpy() for column in totals.columns])
+        capacity = max(capacity, found[1].sum() // planned_groups)
         too_many = (found[1] > capacity) & (length < depth)
         settled.append(found[:, ~too_many])
         crowded, length, parent_length = found[0, too_many], length + _PREFIX_STEP, length
@@ -192,6 +208,20 @@ class Subtrees:
         return below[order[place > np.maximum.accumulate(place * earliest)]]
 
 
+def repeated_leaves(portions: Iterator[np.ndarray], depth: int) -> Iterator[np.ndarray]:
+    """Grow subtrees by one portion of leaves after another, and give the repeats that each shows.
+
+    Repeats are pruned before the next portion, so memory follows the number of distinct passages.
+    """
+    earliest = np.empty(0, LEAF)
+    for leaves in portions:
+        is_resolved = leaves["path"] == _RESOLVED
+        trees = Subtrees(np.concatenate([earliest, leaves.compress(~is_resolved)]), depth)
+        repeats = trees.repeats()
+        yield np.concatenate([leaves.compress(is_resolved), trees.leaves.take(repeats)])
+        earliest = trees.leaves.take(np.delete(np.arange(len(trees.leaves)), repeats))
+
+
 def _paths(words: Words, window: int) -> np.ndarray:
     """The path of the suffix from each word; it is whole only if the text has a window left."""
     paths = (words.hashes >> (64 - SYMBOL_BITS)).view(np.int64) << (_PATH_BITS - SYMBOL_BITS)
@@ -219,7 +249,9 @@ def _tally(
     return pa.record_batch({"prefix": prefixes[wanted], "leaves": counts[wanted]})
 
 
-def _send_leaves(block: pa.RecordBatch, window: int, bounds: np.ndarray) -> pa.RecordBatch:
+def _send_leaves(
+    block: pa.RecordBatch, window: int, bounds: np.ndarray, parts: int
+) -> pa.RecordBatch:
     block = distinct_rows(block, KEY)
     words = Words(block["text"])
     text, start = words.windows(window)
@@ -235,20 +267,19 @@ def _send_leaves(block: pa.RecordBatch, window: int, bounds: np.ndarray) -> pa.R
     )
     local = Subtrees(own, min(window, MAX_DEPTH))
     leaves, resolved = local.leaves, local.repeats()
-    targets = np.searchsorted(bounds, leaves["path"]) - 1
+    part = (mix(leaves["path"].astype(np.uint64)) % parts).view(np.int64)
+    targets = (np.searchsorted(bounds, leaves["path"]) - 1) * parts + part
     # Resolved leaves only pass through, so they are spread by place instead of by path.
     places = (leaves["doc"] + leaves["variant"] + leaves["start"] // 256)[resolved]
-    targets[resolved] = mix(places.view(np.uint64)) % (len(bounds) - 1)
+    targets[resolved] = mix(places.view(np.uint64)) % ((len(bounds) - 1) * parts)
     leaves["path"][resolved], leaves["fingerprint"][resolved] = _RESOLVED, 0
     return parcels(leaves, targets)
 
 
-def _search_group(leaves: np.ndarray, window: int, partitions: int) -> pa.RecordBatch:
-    is_resolved = leaves["path"] == _RESOLVED
-    trees = Subtrees(leaves.compress(~is_resolved), min(window, MAX_DEPTH))
-    found = np.concatenate([leaves.compress(is_resolved), trees.leaves.take(trees.repeats())])
-    place = {name: found[name] for name in (*KEY, "start")}
-    return send_votes(records(VOTE, **place, stop=found["start"] + 1, weight=1), partitions)
+def _search_group(portions: Iterator[np.ndarray], window: int, partitions: int) -> Batches:
+    for found in repeated_leaves(portions, min(window, MAX_DEPTH)):
+        place = {name: found[name] for name in (*KEY, "start")}
+        yield send_votes(records(VOTE, **place, stop=found["start"] + 1, weight=1), partitions)
 
 
 def _cut_words(block: pa.RecordBatch) -> pa.StructArray:

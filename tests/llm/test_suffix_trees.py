@@ -11,13 +11,20 @@ from mirrorhouse.llm.suffix_trees import (
     count_prefixes,
     group_prefixes,
     remove_repeated_passages,
+    repeated_leaves,
 )
 from tests.llm.corpus import awkward_rows, documents, prose, words_left, words_of
 from tests.support.compare import assert_rows
 
 
 @pytest.mark.parametrize(
-    "options", [{"window": 20}, {"window": 3, "waves": 1}, {"window": 30, "group_leaves": 3000}]
+    "options",
+    [
+        {"window": 20},
+        {"window": 3, "waves": 1},
+        {"window": 30, "group_leaves": 3000},
+        {"window": 20, "group_leaves": 3000, "planned_groups": 2},
+    ],
 )
 def test_removes_what_a_plain_scan_does(spark, options):
     rows = awkward_rows()
@@ -54,6 +61,21 @@ def test_crowded_prefixes_are_lengthened_until_they_fit(spark):
     assert groups.min() == 0 and np.bincount(groups, counts).max() <= 50
 
 
+def test_the_plan_does_not_grow_with_the_corpus(spark):
+    rows = [(number, prose(number, 400)) for number in range(100)]
+    texts = keyed_texts(documents(spark, rows))
+    prefixes, counts = count_prefixes(texts, 20, capacity=1, planned_groups=16)
+    assert counts.sum() == 100 * 381 and len(prefixes) <= 4096
+
+
+@pytest.mark.parametrize("portions", [1, 7, 300])
+def test_leaves_may_arrive_in_any_portions(portions):
+    doc = np.random.default_rng(0).permutation(300)
+    leaves = records(LEAF, path=doc % 3, fingerprint=doc % 2, start=0, doc=doc, variant=0)
+    found = np.concatenate(list(repeated_leaves(np.array_split(leaves, portions), 21)))
+    assert sorted(found["doc"]) == list(range(6, 300))
+
+
 def test_nodes_are_the_prefixes_that_several_suffixes_share():
     suffixes = ["1203", "1200", "7", "1203", "13"]
     paths = [int(suffix.ljust(21, "0"), 8) for suffix in suffixes]
