@@ -32,7 +32,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
