@@ -32,7 +32,7 @@ from mirrorhouse.llm.arrays import (
 from mirrorhouse.llm.blocks import Batches, map_blocks, map_partitions
 from mirrorhouse.llm.corpus import valid_text_bytes
 from mirrorhouse.llm.encoders import PieceEncoder, ids_by_position
-from mirrorhouse.llm.store import MAX_BUCKETS, read_bucketed, write_bucketed
+from mirrorhouse.llm.store import default_buckets, read_bucketed, write_bucketed
 from mirrorhouse.session import task_count
 from mirrorhouse.workspace import scratch_folder, ship_package
 
@@ -61,7 +61,7 @@ def encode_documents(
     spark = docs.sparkSession
     shards, folder = shards or task_count(spark), scratch_folder(spark)
     # Blocks are few and large, so it takes spare buckets to keep several from meeting in one.
-    buckets = min(4 * task_count(spark), MAX_BUCKETS)
+    buckets = default_buckets(spark, per_task=4)
     texts = docs.select(docs["doc_id"].cast("bigint"), valid_text_bytes())
     lay_out = partial(_lay_out, encoder=encoder, shards=shards)
     laid_out = map_blocks(texts, lay_out, _BLOCK_SCHEMA, block_bytes)

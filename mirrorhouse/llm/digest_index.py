@@ -12,8 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorhouse.llm.corpus import KEY, document_key, one_row_each, single_spaced, text_or_empty
-from mirrorhouse.llm.store import CommitLog, read_bucketed, unused_name, write_bucketed
-from mirrorhouse.session import task_count
+from mirrorhouse.llm.store import (
+    CommitLog,
+    default_buckets,
+    read_bucketed,
+    unused_name,
+    write_bucketed,
+)
 from mirrorhouse.workspace import scratch_folder, stage
 
 _ENTRY_SCHEMA = "digest binary, keep_id bigint"
@@ -36,9 +41,14 @@ class DigestIndex:
         self.spark = spark
         self.max_segments = max_segments
         self._log = CommitLog(
-            spark, folder, buckets=buckets or task_count(spark), segments=[], added={}
+            spark, folder, buckets=buckets or default_buckets(spark), segments=[], added={}
         )
 
+    @property
+    def buckets(self) -> int:
+        """How many buckets each segment has."""
+        return self._log.state()["buckets"]
+
     def entries(self) -> DataFrame:
         """Every ``digest`` with its ``keep_id``."""
         paths = [self._log.path(name) for name in self._log.state()["segments"]]

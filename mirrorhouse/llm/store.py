@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorhouse import storage
-from mirrorhouse.session import temporary_settings
+from mirrorhouse.session import task_count, temporary_settings
 from mirrorhouse.workspace import FREE_SHUFFLE_FILES
 
 # The most that Spark allows a table by default.
@@ -54,6 +54,11 @@ def unused_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+def default_buckets(spark: SparkSession, per_task: int = 1) -> int:
+    """``per_task`` buckets for each shuffle partition, as far as a table can have so many."""
+    return min(per_task * task_count(spark), MAX_BUCKETS)
+
+
 def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write ``frame`` as Parquet, bucketed and sorted by ``key``.
 

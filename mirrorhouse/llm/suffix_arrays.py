@@ -42,12 +42,12 @@ from mirrorhouse.llm.long_matches import PLACE_SCHEMA, MatchShape, repeated_span
 from mirrorhouse.llm.spans import SPANS_TYPE, span_total, without_spans
 from mirrorhouse.llm.store import (
     CommitLog,
+    default_buckets,
     merge_settings,
     read_bucketed,
     unused_name,
     write_bucketed,
 )
-from mirrorhouse.session import task_count
 from mirrorhouse.workspace import scratch_folder, staged_result
 
 _PLACE = np.dtype([(name, "i8") for name in ("owner", "anchor", "start", "stop")])
@@ -69,9 +69,8 @@ class SuffixArrayFamily:
         buckets: int | None = None,
     ):
         self.spark = spark
-        self._log = CommitLog(
-            spark, folder, shape=shape, buckets=buckets or task_count(spark), levels=[], matches=[]
-        )
+        buckets = buckets or default_buckets(spark)
+        self._log = CommitLog(spark, folder, shape=shape, buckets=buckets, levels=[], matches=[])
         stored = self._log.state()
         self.shape, self.buckets = MatchShape(*stored["shape"]), stored["buckets"]
         self._written_here: set[str] = set()
