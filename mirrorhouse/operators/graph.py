@@ -91,19 +91,22 @@ def _extend_walks(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
 def ancestors(edges: DataFrame) -> DataFrame:
     """Every ``node`` with each ``ancestor`` above it, once, from edges of ``node`` and ``parent``.
 
-    Nodes may have several parents, and edges may loop. Each pass doubles the distance covered.
+    Nodes may have several parents, and edges may loop. Each pass doubles the distance covered,
+    and stores only the pairs that it adds.
     """
     parents = edges.where("node != parent").select("node", F.col("parent").alias("ancestor"))
-    paths, reach = stage(parents.distinct().withColumn("steps", F.lit(1))), 1
-    while not (longest := paths.where(F.col("steps") == reach)).isEmpty():
+    newest = stage(parents.distinct().withColumn("steps", F.lit(1)))
+    paths, reach = newest, 1
+    while not (longest := newest.where(F.col("steps") == reach)).isEmpty():
         longer = (
             longest.select("node", F.col("ancestor").alias("via"))
             .join(paths.withColumnRenamed("node", "via"), "via")
             .where("node != ancestor")
-            .select("node", "ancestor", F.col("steps") + reach)
+            .groupBy("node", "ancestor")
+            .agg((F.min("steps") + reach).alias("steps"))
         )
-        routes = paths.union(longer).groupBy("node", "ancestor")
-        paths, reach = stage(routes.agg(F.min("steps").alias("steps"))), 2 * reach
+        newest = stage(longer.join(paths, ["node", "ancestor"], "left_anti"))
+        paths, reach = paths.union(newest), 2 * reach
     return paths.drop("steps")
 
 

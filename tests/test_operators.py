@@ -79,6 +79,17 @@ def test_find_roots(spark, chunk_rows):
     assert_rows(graph.find_roots(nodes, chunk_rows), [(node, *walk(node)) for node in parents])
 
 
+def test_ancestors_come_once_through_chains_loops_and_several_parents(spark):
+    random = Random(2)
+    edges = [(n, n + 1) for n in range(100, 120)] + [(200 + n, 200 + (n + 1) % 9) for n in range(9)]
+    edges += [(random.randrange(30), random.randrange(30)) for _ in range(40)]
+    pairs = set(edges)
+    while more := {(a, c) for a, b in pairs for via, c in edges if via == b} - pairs:
+        pairs |= more
+    frame = spark.createDataFrame([*edges, (None, 1), (1, None)], "node long, parent long")
+    assert_rows(graph.ancestors(frame), [(a, b) for a, b in pairs if a != b])
+
+
 @pytest.mark.parametrize("chunk_rows", [3, 10_000])
 def test_connected_components(spark, chunk_rows):
     random = Random(chunk_rows)
