@@ -166,23 +166,26 @@ def fit_thresholds(sketched: DataFrame, min_documents: int = 50) -> DataFrame:
     """Per ``group`` of language and source, a map from each signal to its ``quartiles``.
 
     A group of fewer than ``min_documents`` takes those of its language's merged sketches. If the
-    language has too few as well, the group gets no thresholds and only the base rules apply.
+    language has too few as well, it takes those of the whole corpus, however small that is. So
+    every group gets thresholds, but a rare language is held to what is usual in the others.
     """
 
-    def per(frame: DataFrame, key: str, name: str) -> DataFrame:
+    def per(frame: DataFrame, key: str, name: str, at_least: int) -> DataFrame:
         keys = [key, "signal"]
         found = sketches.quantiles(sketches.merge(frame, keys), keys, _QUARTILES)
         entries = F.collect_list(F.struct("signal", F.struct(*_QUARTILES)))
-        enough = found.where(F.col("n") >= min_documents)
+        enough = found.where(F.col("n") >= at_least)
         return enough.groupBy(key).agg(F.map_from_entries(entries).alias(name))
 
     keyed = sketched.withColumns({"group": _group(), "language": F.struct("lang")})
+    overall = per(sketched.withColumn("corpus", F.lit(True)), "corpus", "overall", at_least=1)
     return (
         keyed.select("group", "language")
         .distinct()
-        .join(per(keyed, "group", "own"), "group", "left")
-        .join(per(keyed, "language", "pooled"), "language")
-        .select("group", F.coalesce("own", "pooled").alias("quartiles"))
+        .join(per(keyed, "group", "own", min_documents), "group", "left")
+        .join(per(keyed, "language", "pooled", min_documents), "language", "left")
+        .crossJoin(F.broadcast(overall))
+        .select("group", F.coalesce("own", "pooled", "overall").alias("quartiles"))
     )
 
 
