@@ -62,19 +62,20 @@ class Rendering(NamedTuple):
     rewritten_at: int | None
 
 
-def render_incrementally(template: Template, turns: Sequence[Turn]) -> Rendering:
-    """Render ``turns`` and locate each of them.
+def render_incrementally(template: Template, turns: Sequence[Turn], context: int = 0) -> Rendering:
+    """Render ``turns``, and locate and check each of them after the first ``context``.
 
     Once history is rewritten, earlier spans no longer hold. Each text is then located in the final
     output instead, without its markers, and one that the template has left out gets an empty span.
     """
-    previous, spans = "", []
-    for number in range(len(turns)):
+    previous = template(turns[:context]) if context else ""
+    own, spans = range(context, len(turns)), []
+    for number in own:
         prefix = turns[: number + 1]
         current = template(prefix)
         if not current.startswith(previous):
             final = template(turns)
-            texts = (_locate_text(template, turns, at, final) for at in range(len(turns)))
+            texts = (_locate_text(template, turns, at, final) for at in own)
             return Rendering(final, [TurnSpan(a, a, b, b) for a, b in texts], number)
         text_span = _locate_text(template, prefix, number, current)
         spans.append(TurnSpan(len(previous), *text_span, len(current)))
@@ -106,7 +107,9 @@ def format_conversations(
 
     Gives ``FORMATTED_SCHEMA``; the loss mask is the text of the spans marked ``loss``. A
     conversation of more than ``part_turns`` is rendered as several examples, its ``parts``.
-    That bounds what one task holds, and the cost of rendering every prefix; no turn is left out.
+    Each has all earlier turns as context, so the last is the whole conversation, but ``spans`` and
+    ``rewritten_at`` cover only its own turns. Rendering every prefix takes time quadratic in the
+    number of turns. Parts spread that over tasks, but a conversation has to fit in one of them.
 
     A null text or role is empty, and long texts are rendered whole. Rows with a null ``conv_id``
     are one conversation. A null turn comes last, and turns that tie are ordered by role and text.
@@ -120,38 +123,47 @@ def format_conversations(
     )
     order = ["order", "role", "text"]
     schema = to_arrow_schema(StructType.fromDDL(FORMATTED_SCHEMA))
-    render = partial(_render, template=template, loss_roles=loss_roles, schema=schema)
+    render = partial(
+        _render, template=template, loss_roles=loss_roles, part_turns=part_turns, schema=schema
+    )
     parts = _with_parts(rows, order, part_turns)
     return map_groups(parts, ["conv_id", "part"], render, FORMATTED_SCHEMA, order)
 
 
 def _with_parts(rows: DataFrame, order: list[str], part_turns: int) -> DataFrame:
-    """Only long conversations need their turns numbered, which a range sort does in many tasks."""
+    """Each turn once for its own ``part`` and once for every later one.
+
+    Only long conversations need their turns numbered, which a range sort does in many tasks.
+    """
     keyed = rows.withColumn("conversation", F.struct("conv_id"))
     long = stage(keyed.groupBy("conversation").count().where(F.col("count") > part_turns))
     whole = keyed.join(long, "conversation", "left_anti").select(*rows.columns, F.lit(0), F.lit(1))
     ordered = SortedRows(keyed.join(long, "conversation"), order, ["conversation"])
     cut = ordered.numbered("number").selectExpr(
         *rows.columns,
-        f"(number - 1) div {part_turns} AS part",
+        f"explode(sequence((number - 1) div {part_turns}, (count - 1) div {part_turns})) AS part",
         f"(count - 1) div {part_turns} + 1 AS parts",
     )
     return cut.union(whole)
 
 
 def _render(
-    rows: pa.RecordBatch, template: Template, loss_roles: Sequence[str], schema: pa.Schema
+    rows: pa.RecordBatch,
+    template: Template,
+    loss_roles: Sequence[str],
+    part_turns: int,
+    schema: pa.Schema,
 ) -> pa.RecordBatch:
     all_turns = list(map(Turn, rows["role"].to_pylist(), rows["text"].to_pylist()))
     examples = []
     for first, last in pairwise(group_bounds(rows, ["conv_id", "part"])):
-        turns = all_turns[first:last]
-        rendering = render_incrementally(template, turns)
+        identity = {name: rows[name][first].as_py() for name in ("conv_id", "part", "parts")}
+        turns, context = all_turns[first:last], identity["part"] * part_turns
+        rendering = render_incrementally(template, turns, context)
         spans = [
             span._asdict() | {"role": turn.role, "loss": turn.role in loss_roles}
-            for turn, span in zip(turns, rendering.spans)
+            for turn, span in zip(turns[context:], rendering.spans)
         ]
-        identity = {name: rows[name][first].as_py() for name in ("conv_id", "part", "parts")}
         examples.append(identity | rendering._asdict() | {"spans": spans})
     return pa.RecordBatch.from_pylist(examples, schema)
 
@@ -195,18 +207,18 @@ def _map_dicts(
 
 
 def _audit(parts: Iterable[dict]) -> dict:
-    turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
+    loss_digest = hashlib.sha256()
+    totals = {"loss_chars": 0, "rewrites_history": False}
     for part in parts:
         formatted = part["formatted"]
-        turns = parse_instructions(formatted)
         masked = (formatted[s["text_start"] : s["text_end"]] for s in part["spans"] if s["loss"])
         loss_text = "".join(map(unescape, masked))
-        turns_digest.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         loss_digest.update(loss_text.encode())
-        totals["n_turns"] += len(turns)
         totals["loss_chars"] += len(loss_text)
-        totals["formatted_chars"] += len(formatted)
         totals["rewrites_history"] |= part["rewritten_at"] is not None
+    # The last part holds the whole conversation.
+    turns = parse_instructions(formatted)
+    turns_digest = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+    totals |= {"n_turns": len(turns), "formatted_chars": len(formatted)}
     digests = {"turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}
     return totals | digests

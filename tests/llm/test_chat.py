@@ -97,6 +97,35 @@ def test_awkward_rows_and_a_conversation_in_several_parts(spark):
     assert_rows([row[:5] for row in read_back(examples).collect()], plain_digests(rows))
 
 
+def long_conversation(spark, length: int):
+    """A made-up system turn, then questions and answers: as turns and as a table."""
+    turns = [Turn("system", "Be brief.")]
+    turns += [Turn(("assistant", "user")[n % 2], f"turn {n}") for n in range(1, length)]
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)]
+    return turns, spark.createDataFrame(rows, CONVERSATION_SCHEMA)
+
+
+def test_later_parts_have_all_earlier_turns_as_context_outside_the_mask(spark):
+    turns, table = long_conversation(spark, 300)
+    whole = render_incrementally(instruction_template, turns)
+    examples = format_conversations(table)
+    parts = sorted(examples.collect())
+    expected = [instruction_template(turns[:end]) for end in (128, 256, 300)]
+    assert [part.formatted for part in parts] == expected
+    assert [span[1:5] for part in parts for span in part.spans] == whole.spans
+    [audit] = read_back(examples).collect()
+    assert [audit[:5]] == plain_digests(table.collect())
+    assert (audit.formatted_chars, audit.rewrites_history) == (len(whole.formatted), False)
+
+
+def test_a_rewrite_that_shows_only_across_parts_is_detected(spark):
+    def latest_only(turns):
+        return instruction_template(turns[-128:])
+
+    examples = format_conversations(long_conversation(spark, 130)[1], latest_only)
+    assert_rows(examples.select("part", "rewritten_at"), [(0, None), (1, 128)])
+
+
 def test_the_sample(spark, corpus_dir):
     table = pq.read_table(f"{corpus_dir}/conversations.parquet")
     result = read_back(format_conversations(read_conversations(spark, corpus_dir))).collect()
