@@ -233,7 +233,7 @@ def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``digest``: the ``n_links`` of each of its rows, and the first row of its class."""
     edges = links.select(F.lit(0).cast("bigint"), "node", "root").toDF("graph", "a", "b")
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(edges, edge_count=links.count())
+    components = connected_components(edges)
     linked = totals.join(components.drop("graph"), "node", "left")
     members = texts.join(linked, "node", "left").select(
         "digest",

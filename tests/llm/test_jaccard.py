@@ -1,5 +1,7 @@
 """The similarity join against a comparison of all pairs, and the Bayesian test on its own."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +11,8 @@ from mirrorhouse.llm.loners import find_loners
 from mirrorhouse.llm.minhash import MinHashSearch
 from mirrorhouse.llm.queries import near_copies
 from mirrorhouse.llm.words import Words
+from mirrorhouse.operators import graph
+from mirrorhouse.session import temporary_settings
 from tests.llm.corpus import awkward_rows, documents, edited, prose, similarity_classes
 from tests.support.compare import assert_rows
 
@@ -28,6 +32,16 @@ def test_finds_what_comparing_all_pairs_does(spark, options):
     assert_rows(found.select("doc_id", "class_id", "n_links", "kept"), similarity_classes(rows))
 
 
+def test_links_stay_spread_over_tasks_and_star_passes_join_them(spark):
+    chain = [(n, numbered_words(10 * n, 10 * n + 104)) for n in range(12)]
+    # Spark would otherwise merge partitions as small as these by itself.
+    spread = temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with spread, patch.object(graph, "_large_star", wraps=graph._large_star) as large_star:
+        found = similar_documents(documents(spark, chain))
+    assert_rows(found.select("doc_id", "class_id", "n_links", "kept"), similarity_classes(chain))
+    assert large_star.called
+
+
 def test_the_sample(spark, corpus_dir, corpus_rows):
     assert_rows(near_copies(spark, corpus_dir), similarity_classes(corpus_rows))
 
