@@ -1,16 +1,19 @@
 """Storing many typed Parquet tables, each with its own schema, in one Spark job.
 
 Spark's writer takes one schema per job, which would mean a job for every table of every site.
-Here Spark cuts the records into parts of bounded size, and Arrow writes each part. A part's name
-and rows depend only on its task's input, so a retried task writes the same file again.
+Here Spark cuts the records into parts of bounded size and sorts them, and Arrow writes each part
+as its records arrive, one row group at a time. A part's name and rows depend only on its task's
+input, so a retried task writes the same file again.
 
 A type can lose how a value was written: ``101.10`` is stored as 101.1. Beside each part, a file
 that Spark's reader skips keeps the spelling of such values, for readers that want a column as text.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +21,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from mirrorhouse import storage
 from mirrorhouse.functions.columns import each_below
@@ -27,6 +31,8 @@ from mirrorhouse.tasks import expand_rows
 from mirrorhouse.workspace import ship_package, stage
 
 PART_TEXT_SIZE = 64 << 20
+# Converting and encoding fields takes several times their size, so this sets a worker's memory.
+ROW_GROUP_BYTES = 4 << 20
 
 _ARROW_TYPES = {
     "boolean": pa.bool_(),
@@ -37,7 +43,12 @@ _ARROW_TYPES = {
     "string": pa.string(),
 }
 _TYPE_NAMES = {arrow_type: name for name, arrow_type in _ARROW_TYPES.items()}
+_PART_KEY = ("file_id", "part_no")
 _PART_TOTALS = ("part_count", "byte_count", "row_count")
+_FOUND_SCHEMA = (
+    "part_count bigint, byte_count bigint, row_count bigint,"
+    " column_names array<string>, column_types array<string>"
+)
 _PART, _SPELLINGS = "part-", "_spellings-"
 
 
@@ -61,9 +72,10 @@ def write_blocks(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_struct_array())
         for _, run in groupby(rows, key=lambda row: (row["file_id"], row["part_no"])):
-            first, *_ = run = list(run)
-            table, records = first["table"].as_py(), [row["records"].values for row in run]
-            found = _write_part(root, table, first["block_no"].as_py(), pa.chunked_array(records))
+            first = next(run)
+            table = first["table"].as_py()
+            records = (row["records"].values for row in chain([first], run))
+            found = _write_part(root, table, first["block_no"].as_py(), records)
             yield pa.RecordBatch.from_pylist([table | found], arrow_result)
 
     content = ordered.select("file_id", "part_no", "block_no", "table", fields.alias("records"))
@@ -77,25 +89,39 @@ def write_tables(
 
     ``records`` has ``file_id``, ``text_offset``, ``record_no`` and ``fields``.
     """
-    specs = _part_specs(tables, part_size).withColumnRenamed("file_id", "table_id")
+    tables = stage(tables)
+    # Beside each record the spec is null, which Spark sends far faster as text than as arrays.
+    spec = F.to_json(F.struct("table.location", "table.header", "table.column_types"))
+    specs = _part_specs(tables, part_size).select(*_PART_KEY, spec.alias("spec"))
     rows = records.selectExpr(
-        "file_id AS target_id",
-        f"text_offset div {part_size} AS target_part",
-        "text_offset",
-        "record_no",
-        "fields",
+        "file_id", f"text_offset div {part_size} AS part_no", "text_offset", "record_no", "fields"
     )
-    result = specs.schema["table"].dataType.toNullable()
+    gathered = specs.unionByName(rows, allowMissingColumns=True).repartition(*_PART_KEY)
+    # A part's spec has no offset, so it sorts ahead of the part's records.
+    ordered = gathered.sortWithinPartitions(*_PART_KEY, "text_offset", "record_no")
+    result = StructType([tables.schema["file_id"], *StructType.fromDDL(_FOUND_SCHEMA)])
     arrow_result = to_arrow_schema(result)
 
-    def write(spec: pa.Table, content: pa.Table) -> pa.Table:
-        [part] = spec.to_pylist()
-        ordered = content.sort_by([("text_offset", "ascending"), ("record_no", "ascending")])
-        found = _write_part(root, part["table"], part["part_no"], ordered["fields"])
-        return pa.Table.from_pylist([part["table"] | found], arrow_result)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in _cut_between_parts(batch))
+        for (file_id, part_no), run in groupby(pieces, key=_part_key):
+            first = next(run)
+            fields = (piece["fields"] for piece in chain([first.slice(1)], run))
+            found = _write_part(root, json.loads(first["spec"][0].as_py()), part_no, fields)
+            yield pa.RecordBatch.from_pylist([{"file_id": file_id} | found], arrow_result)
+
+    parts = ordered.select(*_PART_KEY, "spec", "fields").mapInArrow(write, result)
+    return tables.drop("column_types").join(_total_parts(parts), "file_id")
+
 
-    groups = specs.groupBy("table_id", "part_no").cogroup(rows.groupBy("target_id", "target_part"))
-    return _total_parts(groups.applyInArrow(write, result))
+def _cut_between_parts(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _PART_KEY)
+    cuts = [place + 1 for place in pc.indices_nonzero(pc.or_(*changes)).to_pylist()]
+    return [batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]) if start < end]
+
+
+def _part_key(piece: pa.RecordBatch) -> tuple:
+    return tuple(piece[name][0].as_py() for name in _PART_KEY)
 
 
 def _part_specs(tables: DataFrame, part_size: int) -> DataFrame:
@@ -127,30 +153,73 @@ def distinct_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def _write_part(root: str, table: dict, number: int, fields: pa.ChunkedArray) -> dict:
+def _row_groups(records: Iterable[pa.Array]) -> Iterator[pa.ChunkedArray]:
+    """The same records in non-empty runs of about ``ROW_GROUP_BYTES``."""
+    pending, size = [], 0
+    for batch in filter(len, records):
+        step = max(1, len(batch) * ROW_GROUP_BYTES // batch.nbytes)
+        for start in range(0, len(batch), step):
+            piece = batch[start : start + step]
+            if pending and size + piece.nbytes > ROW_GROUP_BYTES:
+                yield pa.chunked_array(pending)
+                pending, size = [], 0
+            pending.append(piece)
+            size += piece.nbytes
+    if pending:
+        yield pa.chunked_array(pending)
+
+
+def _convert_rows(fields: pa.ChunkedArray, schema: pa.Schema) -> tuple[pa.Table, pa.Table]:
+    """Records as rows of ``schema``, and the spellings that its columns other than text lose."""
+    columns, spellings = [], {}
+    for place, field in enumerate(schema):
+        texts = _empty_as_null(pc.list_element(fields, place))
+        columns.append(_convert(texts, _TYPE_NAMES[field.type]))
+        if field.type != pa.string():
+            spellings[field.name] = _lost_spellings(texts, columns[-1])
+    return pa.table(columns, schema=schema), pa.table(spellings)
+
+
+def _write_files(
+    paths: Mapping[str, str], schema: pa.Schema, records: Iterable[pa.Array]
+) -> list[str]:
+    """Write a part and, if it loses any, its spellings. Gives the paths that were written."""
+    with ExitStack() as files:
+        writers, earlier_sizes = {}, []
+
+        def start(kind: str, columns: pa.Schema) -> None:
+            target = files.enter_context(storage.write_file(paths[kind]))
+            writers[kind] = files.enter_context(pq.ParquetWriter(target, columns))
+
+        start(_PART, schema)
+        for fields in _row_groups(records):
+            rows, lost = _convert_rows(fields, schema)
+            writers[_PART].write_table(rows)
+            loses_some = any(texts.null_count < len(texts) for texts in lost.columns)
+            if loses_some and _SPELLINGS not in writers:
+                start(_SPELLINGS, lost.schema)
+                # Spellings are matched to rows by position, so earlier rows get nulls.
+                for size in earlier_sizes:
+                    nulls = [pa.nulls(size, kind) for kind in lost.schema.types]
+                    writers[_SPELLINGS].write_table(pa.table(nulls, schema=lost.schema))
+            if _SPELLINGS in writers:
+                writers[_SPELLINGS].write_table(lost)
+            earlier_sizes.append(len(rows))
+    return [paths[kind] for kind in writers]
+
+
+def _write_part(root: str, table: dict, number: int, records: Iterable[pa.Array]) -> dict:
     header = table["header"]
-    texts = [_empty_as_null(pc.list_element(fields, place)) for place in range(len(header))]
-    columns = list(map(_convert, texts, table["column_types"]))
     schema = pa.schema(
-        pa.field(name, column.type, metadata={"header": spelled})
-        for name, spelled, column in zip(distinct_names(header), header, columns)
+        pa.field(name, _ARROW_TYPES[kind], metadata={"header": spelled})
+        for name, spelled, kind in zip(distinct_names(header), header, table["column_types"])
     )
-    files = {_PART: pa.table(columns, schema=schema)}
-    lost = {
-        name: _lost_spellings(text, column)
-        for name, text, column in zip(schema.names, texts, columns)
-        if column.type != pa.string()
-    }
-    spellings = {name: text for name, text in lost.items() if text.null_count < len(text)}
-    if spellings:
-        files[_SPELLINGS] = pa.table(spellings)
-
-    paths = {kind: f"{root}/{table['location']}/{kind}{number:07d}.parquet" for kind in files}
+    folder = f"{root}/{table['location']}"
+    paths = {kind: f"{folder}/{kind}{number:07d}.parquet" for kind in (_PART, _SPELLINGS)}
     byte_count = 0
-    for kind, content in files.items():
-        with storage.write_file(paths[kind]) as target:
-            pq.write_table(content, target)
-            byte_count += target.tell()
+    for path in _write_files(paths, schema, records):
+        with storage.open_file(path) as source:
+            byte_count += source.size()
 
     with storage.open_file(paths[_PART]) as source:
         stored = pq.ParquetFile(source)
@@ -289,17 +358,30 @@ def describe_columns(tables: DataFrame, root: str, distinct: bool = False) -> Da
 
 
 def _read_columns(part: dict, distinct: bool) -> Iterator[dict]:
+    """The figures of each column in a part, one row group at a time, for Spark to add up."""
     with storage.open_file(part["path"]) as source:
-        stored = pq.ParquetFile(source).read(use_threads=False)
-    for column_no, (field, values) in enumerate(zip(stored.schema, stored.columns), start=1):
-        column = {
-            "column_no": column_no,
-            "column_name": _header_name(field),
-            "column_type": _TYPE_NAMES[field.type],
-        }
-        yield column | {"row_count": len(values), "null_count": values.null_count}
+        stored = pq.ParquetFile(source)
+        columns = [
+            {
+                "column_no": column_no,
+                "column_name": _header_name(field),
+                "column_type": _TYPE_NAMES[field.type],
+            }
+            for column_no, field in enumerate(stored.schema_arrow, start=1)
+        ]
+        if not stored.num_row_groups:
+            yield from (column | {"row_count": 0, "null_count": 0} for column in columns)
+        for number in range(stored.num_row_groups):
+            rows = stored.read_row_group(number, use_threads=False)
+            for column, values in zip(columns, rows.columns):
+                yield column | {"row_count": len(values), "null_count": values.null_count}
         if distinct:
-            # Adding zero turns -0.0 into 0.0, which it equals.
-            comparable = pc.add(values, 0.0) if field.type == pa.float64() else values
-            texts = pc.unique(comparable).drop_null().cast(pa.string())
-            yield column | {"distinct_values": texts.to_numpy(zero_copy_only=False)}
+            for column, values in zip(columns, stored.read(use_threads=False).columns):
+                texts = _distinct_texts(values)
+                yield column | {"distinct_values": texts.to_numpy(zero_copy_only=False)}
+
+
+def _distinct_texts(values: pa.ChunkedArray) -> pa.Array:
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    comparable = pc.add(values, 0.0) if values.type == pa.float64() else values
+    return pc.unique(comparable).drop_null().cast(pa.string())
