@@ -375,10 +375,9 @@ def _read_columns(part: dict, distinct: bool) -> Iterator[dict]:
             rows = stored.read_row_group(number, use_threads=False)
             for column, values in zip(columns, rows.columns):
                 yield column | {"row_count": len(values), "null_count": values.null_count}
-        if distinct:
-            for column, values in zip(columns, stored.read(use_threads=False).columns):
-                texts = _distinct_texts(values)
-                yield column | {"distinct_values": texts.to_numpy(zero_copy_only=False)}
+                if distinct:
+                    texts = _distinct_texts(values)
+                    yield column | {"distinct_values": texts.to_numpy(zero_copy_only=False)}
 
 
 def _distinct_texts(values: pa.ChunkedArray) -> pa.Array:

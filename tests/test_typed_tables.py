@@ -6,10 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from mirrorhouse.plans.mirror.combine import combine_sites
+from mirrorhouse.plans.mirror.combine import combine_sites, load_lines
 from mirrorhouse.plans.mirror.refresh import build
 from mirrorhouse.plans.mirror.store import Mirror
 from mirrorhouse.sinks import typed_tables
+from mirrorhouse.sources.tables import SCHEMAS
 from tests.support.builders import archives_of, csv_text, csv_zip
 from tests.support.compare import assert_rows
 
@@ -65,3 +66,21 @@ def test_parts_that_share_a_task_keep_their_own_records(spark, tmp_path):
         [("a", 3, 20), ("b", 3, 0), ("c", 3, 30)],
     )
     assert {name: pq.read_table(tmp_path / name)["n"].to_pylist() for name in offsets} == offsets
+
+
+def test_distinct_values_are_exact_although_they_are_read_in_pieces(spark, tmp_path):
+    numbers = ["1", "1.0", "-0.0", "0", ""]
+    records = [f"{numbers[n // 4000]},{text}" for n, text in enumerate(long_texts(0, 10_000) * 2)]
+    lines = [(n, "T.csv", text) for n, text in enumerate(["x,note", *records, "too,many,fields"])]
+    mirror = Mirror(spark, str(tmp_path))
+    assert_rows(
+        load_lines(mirror, spark.createDataFrame(lines, SCHEMAS["csv_lines"])),
+        [
+            ("T.csv", 1, "x", "double", 20_000, 4000, 2, 1),
+            ("T.csv", 2, "note", "string", 20_000, 0, 10_000, 1),
+        ],
+    )
+
+    [path] = Path(mirror.root, "tables").rglob("part-*.parquet")
+    found = typed_tables._read_columns({"path": str(path)}, distinct=True)
+    assert max(sum(map(len, row.get("distinct_values", []))) for row in found) < 8 * MB
