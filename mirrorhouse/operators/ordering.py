assignment_score_summary: shuffle the submissions once

Symptom: Summarizing assignments wrote 119 MB and read 135 MB of shuffle for 0.03 GB of input.
Evidence: Submissions moved five times: 44 MB to drop repeats, 33 MB to meet their due dates, and 36 MB in three steps that sliced even the smallest group for its median.
Fix: Join the due dates first, then drop repeats, count and take medians in the join's partitions, which are kept on disk until the result is stored. Only assignments of over 50,000 rows are still spread over tasks and sliced.
Effect: at 1 GB of input CPU 432 -> 477 s, shuffle 1.27 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 1.56 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 493 -> 302 MB; at 6 GB of input CPU 1589 -> 995 s, shuffle 11.17 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 7.71 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 369 -> 407 MB; with hot keys, at 1 GB of input CPU 407 -> 388 s, shuffle 1.29 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 1.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 427 -> 275 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.columns import quoted
+from mirrorhouse.operators.groups import GROUP_ROWS, large_groups
 from mirrorhouse.workspace import checkpoint, stage
 
 
@@ -64,9 +65,26 @@ class SortedRows:
         )
 
 
-def exact_medians(frame: DataFrame, group_by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group with a non-null ``value``: the middle one, or the mean of the middle two."""
-    counts = frame.where(F.col(value).isNotNull()).groupBy(*group_by, value).count()
+def exact_medians(
+    frame: DataFrame, group_by: Sequence[str], value: str, name: str, group_rows: int = GROUP_ROWS
+) -> DataFrame:
+    """Per group with a non-null ``value``: the middle one, or the mean of the middle two.
+
+    Rows with a null key are in no group. Spark's own median holds a group's values in memory, so
+    groups of more than ``group_rows`` are sorted in slices instead.
+    """
+    keys = list(group_by)
+    for column in [*keys, value]:
+        frame = frame.where(F.col(column).isNotNull())
+    if not keys:
+        return _sliced_medians(frame, keys, value, name)
+    large = large_groups(frame, keys, group_rows)
+    small = frame.join(large, keys, "left_anti").groupBy(keys).agg(F.median(value).alias(name))
+    return small.union(_sliced_medians(frame.join(large, keys, "left_semi"), keys, value, name))
+
+
+def _sliced_medians(frame: DataFrame, group_by: Sequence[str], value: str, name: str) -> DataFrame:
+    counts = frame.groupBy(*group_by, value).count()
     ranked = SortedRows(counts, [value], group_by).with_running_total("upto", F.col("count"), "n")
     middle = ranked.where("upto >= (n + 1) div 2 AND upto - count <= n div 2")
     return middle.groupBy(*group_by).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.columns import finite, is_true
+from mirrorhouse.operators.groups import GROUP_ROWS, large_groups
 from mirrorhouse.operators.joins import fan_out_join, lookup_join
 from mirrorhouse.operators.ordering import exact_medians, latest_per_key
-from mirrorhouse.workspace import checkpoint
+from mirrorhouse.workspace import checkpoint, kept_on_disk, stage
 
 ASSIGNMENT = ["orgunitid", "dropboxid"]
 ATTEMPTS = [*ASSIGNMENT, "submitterid"]
@@ -35,40 +36,49 @@ def due_dates(summary: DataFrame) -> DataFrame:
     return assignments.agg(F.max("duedate").alias("duedate"))
 
 
-def summarize_assignments(summary: DataFrame, submissions: DataFrame) -> DataFrame:
+def summarize_assignments(
+    summary: DataFrame, submissions: DataFrame, group_rows: int = GROUP_ROWS
+) -> DataFrame:
     """Per assignment: submissions, submitters, grading, scores, late work and feedback read.
 
-    Identical rows count once, further attempts separately. The median is exact.
+    Identical rows count once, further attempts separately. The median is exact. An assignment is
+    summed up in the task where it meets its due date, unless it has more than ``group_rows``
+    submissions; those are spread over many tasks.
     """
     assignments = due_dates(summary)
-    facts = [*ATTEMPTS, "lastsubmissiondate", "feedbackisread"]
     points = finite(F.col("score")).alias("points")
-    attempts = checkpoint(submissions.distinct().select(*facts, points))
-    counts = {
-        "submission_count": F.count("*"),
-        "submitter_count": F.count_distinct("submitterid"),
-        "graded_count": F.count("points"),
-        "late_count": F.count_if(F.col("lastsubmissiondate") > F.col("duedate")),
-        "feedback_read_count": F.count_if("feedbackisread"),
-    }
-    by_assignment = lookup_join(attempts, assignments, ASSIGNMENT).groupBy(ASSIGNMENT)
-    totals = by_assignment.agg(
-        F.avg("points").alias("mean_score"), *(count.alias(name) for name, count in counts.items())
+    facts = [*ATTEMPTS, "lastsubmissiondate", "duedate", "feedbackisread", points]
+    large = large_groups(submissions, ASSIGNMENT, group_rows)
+
+    crowded = submissions.join(large, ASSIGNMENT, "left_semi").distinct()
+    spread = checkpoint(lookup_join(crowded, assignments, ASSIGNMENT).select(facts))
+    # With the join first, dropping repeats and all aggregates can use its partitions.
+    usual = lookup_join(submissions.join(large, ASSIGNMENT, "left_anti"), assignments, ASSIGNMENT)
+    with kept_on_disk(usual.dropDuplicates(submissions.columns).select(facts)) as gathered:
+        totals = _sum_up(gathered, group_rows).union(_sum_up(spread, group_rows))
+        counts = [name for name in totals.columns if name.endswith("_count")]
+        return stage(assignments.drop("duedate").join(totals, ASSIGNMENT, "left").fillna(0, counts))
+
+
+def _sum_up(attempts: DataFrame, group_rows: int) -> DataFrame:
+    totals = attempts.groupBy(ASSIGNMENT).agg(
+        F.count("*").alias("submission_count"),
+        F.count_distinct("submitterid").alias("submitter_count"),
+        F.count("points").alias("graded_count"),
+        F.avg("points").alias("mean_score"),
+        F.count_if(F.col("lastsubmissiondate") > F.col("duedate")).alias("late_count"),
+        F.count_if("feedbackisread").alias("feedback_read_count"),
     )
-    return (
-        assignments.join(totals, ASSIGNMENT, "left")
-        .join(exact_medians(attempts, ASSIGNMENT, "points", "median_score"), ASSIGNMENT, "left")
-        .fillna(0, list(counts))
-        .select(
-            *ASSIGNMENT,
-            "submission_count",
-            "submitter_count",
-            "graded_count",
-            "mean_score",
-            "median_score",
-            "late_count",
-            "feedback_read_count",
-        )
+    medians = exact_medians(attempts, ASSIGNMENT, "points", "median_score", group_rows)
+    return totals.join(medians, ASSIGNMENT, "left").select(
+        *ASSIGNMENT,
+        "submission_count",
+        "submitter_count",
+        "graded_count",
+        "mean_score",
+        "median_score",
+        "late_count",
+        "feedback_read_count",
     )
 
 

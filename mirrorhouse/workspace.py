@@ -14,7 +14,7 @@ from functools import wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorhouse import storage
@@ -76,6 +76,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def kept_on_disk(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors' disks for a ``with`` block; lost parts are computed again.
+
+    Unlike after a checkpoint, Spark still knows by which key the rows are partitioned.
+    """
+    # Without this, adaptive execution would not merge the small partitions of a cached plan.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with temporary_settings(frame.sparkSession, adaptive):
+        frame.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield frame
+        finally:
+            frame.unpersist()
+
+
 def stage(frame: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` now as a Parquet table in the shared folder.
 

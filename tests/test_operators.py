@@ -3,6 +3,7 @@
 import statistics
 from collections import defaultdict
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -49,6 +50,17 @@ def test_exact_medians(spark):
     assert_rows(medians, [(key, statistics.median(found)) for key, found in groups.items()])
 
 
+def test_only_large_groups_are_sliced_for_their_medians(spark):
+    random = Random(2)
+    groups = {size: [random.randrange(9) / 10 for _ in range(size)] for size in range(1, 12)}
+    rows = [(key, value) for key, found in groups.items() for value in [*found, None]]
+    frame = spark.createDataFrame([*rows, (100, None), (None, 1.0)], "g long, v double")
+    with patch("mirrorhouse.operators.ordering.SortedRows", wraps=SortedRows) as sliced:
+        medians = exact_medians(frame, ["g"], "v", "median", group_rows=7)
+    assert dict(medians.collect()) == {key: statistics.median(v) for key, v in groups.items()}
+    assert {row.g for row in sliced.call_args.args[0].collect()} == {8, 9, 10, 11}
+
+
 def test_fan_out_join_spreads_one_key(spark):
     with_repeats = [(min(n, 3) or None, n % 190) for n in range(200)]
     left = spark.createDataFrame(with_repeats, "k long, a long")
