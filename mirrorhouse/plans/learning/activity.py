learner_engagement: gather each learner's activity in one aggregate

Symptom: Building the engagement records wrote and read 79 MB of shuffle for 0.05 GB of input.
Evidence: Activities moved four times, hardly reduced: by object (23 MB) and then by learner (25 MB), and by day (19 MB) and then by learner (11 MB).
Fix: Each task merges a learner's days and assignments into sets before a single shuffle, and gaps come from the sorted days. Posts, and courses of over 50,000 assignments, are still counted as rows, so no set grows with the input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 292 -> 241 s, shuffle 0.89 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.27 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 300 -> 180 MB; at 6 GB of input CPU 790 -> 648 s, shuffle 5.64 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.61 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 246 -> 246 s, shuffle 0.81 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 306 -> 179 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mirrorhouse.functions.columns import each_below
 from mirrorhouse.operators.clustering import fit_centers, nearest_center
 from mirrorhouse.operators.graph import ancestors
+from mirrorhouse.operators.groups import GROUP_ROWS, large_groups
 from mirrorhouse.operators.joins import lookup_join
 from mirrorhouse.workspace import checkpoint
 
@@ -25,29 +26,42 @@ def activities(submissions: DataFrame, posts: DataFrame) -> DataFrame:
     return both.withColumn("day", F.col("time").cast("date"))
 
 
-def engagement(enrollments: DataFrame, submissions: DataFrame, posts: DataFrame) -> DataFrame:
-    """One activity record per learner and course, inactive learners included."""
+def engagement(
+    enrollments: DataFrame, submissions: DataFrame, posts: DataFrame, group_rows: int = GROUP_ROWS
+) -> DataFrame:
+    """One activity record per learner and course, inactive learners included.
+
+    A learner's days and assignments are gathered in sets, which the calendar and the course keep
+    small. Posts have no such bound, so they are counted as rows, and so are the assignments of a
+    course that has more than ``group_rows`` of them.
+    """
     learners = enrollments.where("rolename = 'Learner'").select(LEARNER).dropna().distinct()
-    done = activities(submissions, posts).dropna(subset=LEARNER)
-    touched = done.select(*LEARNER, "dropboxid", "postid").distinct()
-    objects = touched.groupBy(LEARNER).agg(
-        F.count("dropboxid").alias("assignment_count"), F.count("postid").alias("post_count")
+    assignments = submissions.select("orgunitid", "dropboxid").distinct()
+    large = large_groups(assignments, ["orgunitid"], group_rows)
+
+    done = activities(submissions, posts).dropna(subset=LEARNER).join(large, "orgunitid", "left")
+    in_small_course = F.when(F.col("parts").isNull(), F.col("dropboxid"))
+    gathered = done.groupBy(LEARNER).agg(
+        F.size(F.collect_set(in_small_course)).alias("gathered"),
+        F.sort_array(F.collect_set("day")).alias("days"),
+        F.max("time").alias("last_active"),
     )
-    # A learner's window has one row per calendar day, however many activities there are.
-    active_before = F.lag("day").over(Window.partitionBy(LEARNER).orderBy("day"))
-    days = (
-        done.groupBy(*LEARNER, "day")
-        .agg(F.max("time").alias("time"))
-        .withColumn("gap", F.datediff("day", active_before).cast("bigint"))
-        .groupBy(LEARNER)
-        .agg(
-            F.count("day").alias("active_days"),
-            F.max("time").alias("last_active"),
-            F.max("gap").alias("longest_gap_days"),
-        )
+    unbounded = activities(submissions.join(large, "orgunitid", "left_semi"), posts)
+    touched = unbounded.dropna(subset=LEARNER).select(*LEARNER, "dropboxid", "postid").distinct()
+    counted = touched.groupBy(LEARNER).agg(
+        F.count("dropboxid").alias("counted"), F.count("postid").alias("post_count")
     )
-    records = learners.join(objects, LEARNER, "left").join(days, LEARNER, "left")
-    return records.fillna(0, ENGAGEMENT_COUNTS)
+
+    gaps = F.transform("days", lambda day, at: F.datediff(day, F.get("days", at - 1)))
+    records = learners.join(gathered, LEARNER, "left").join(counted, LEARNER, "left")
+    return records.select(
+        *LEARNER,
+        (F.col("gathered") + F.zeroifnull("counted")).alias("assignment_count"),
+        "post_count",
+        F.array_size("days").cast("bigint").alias("active_days"),
+        "last_active",
+        F.array_max(gaps).cast("bigint").alias("longest_gap_days"),
+    ).fillna(0, ENGAGEMENT_COUNTS)
 
 
 def engagement_segments(learners: DataFrame, segments: int = 4) -> DataFrame:

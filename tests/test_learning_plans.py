@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from mirrorhouse.operators.ordering import exact_medians
-from mirrorhouse.plans.learning import grades
+from mirrorhouse.plans.learning import activity, grades
 from mirrorhouse.session import temporary_settings
 from mirrorhouse.sources.tables import SCHEMAS, read_tables
 from mirrorhouse.statements import statement
@@ -43,6 +43,21 @@ def summary(spark):
     return spark.createDataFrame(rows, SCHEMAS["assignment_summary"])
 
 
+@pytest.fixture
+def posts(spark):
+    # Made up for the test: post, user and time.
+    written = [*[(1, 100, march(3))] * 2, (1, 100, march(4)), (None, 100, None), (2, None, None)]
+    rows = [(post, 7, None, None, None, user, at, None, None, None) for post, user, at in written]
+    return spark.createDataFrame(rows, SCHEMAS["discussion_posts"])
+
+
+@pytest.fixture
+def enrollments(spark):
+    roles = [*((user, "Learner") for user in (100, 100, 101, 102, None)), (103, "Instructor")]
+    rows = [(7, user, role, None, None) for user, role in roles]
+    return spark.createDataFrame(rows, SCHEMAS["user_enrollments"])
+
+
 def test_assignments_with_null_keys_repeats_and_no_submissions(summary, submissions):
     untouched = (0, 0, 0, None, None, 0, 0)
     assert_rows(
@@ -74,3 +89,29 @@ def test_spreading_large_assignments_changes_no_summary(spark, data_dir):
     tables = read_tables(spark, data_dir, "assignment_summary", "assignment_submissions")
     expected = run_sql(data_dir, statement("assignment_score_summary")).fetchall()
     assert_rows(grades.summarize_assignments(*tables, group_rows=5), expected)
+
+
+@pytest.mark.parametrize("options", [{}, {"group_rows": 1}])
+def test_learners_with_null_keys_repeats_and_no_activity(enrollments, submissions, posts, options):
+    inactive = (0, 0, 0, None, None)
+    assert_rows(
+        activity.engagement(enrollments, submissions, posts, **options),
+        [(7, 100, 3, 1, 4, march(9), 5), (7, 101, 1, 0, 1, march(5), None), (7, 102, *inactive)],
+    )
+    assert_rows(
+        activity.engagement(enrollments, submissions.limit(0), posts.limit(0), **options),
+        [(7, user, *inactive) for user in (100, 101, 102)],
+    )
+
+
+def test_submissions_are_shuffled_once_by_learner(enrollments, submissions, posts, capsys):
+    plan = executed_plan(activity.engagement(enrollments, submissions, posts), capsys)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("day#" in line for line in shuffles)
+    assert plan.count("Scan ExistingRDD[dropboxid") == 1
+
+
+def test_assignments_of_large_courses_are_counted_alike(spark, data_dir):
+    names = "user_enrollments", "assignment_submissions", "discussion_posts"
+    expected = run_sql(data_dir, statement("learner_engagement")).fetchall()
+    assert_rows(activity.engagement(*read_tables(spark, data_dir, *names), group_rows=5), expected)
